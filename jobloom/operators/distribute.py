@@ -1,0 +1,134 @@
+"""Building blocks that keep work evenly spread, however skewed the keys are."""
+
+import math
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from jobloom.sources.storage import materialize
+
+T = TypeVar("T")
+
+BROADCAST_BYTES = 8 * 2**20
+SCAN_BYTES_PER_CORE = 16 * 2**20
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 100_000
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which starts from the sizes of the input files. No job runs."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Broadcast a join side that is known to be small; leave any other to an adaptive shuffle join."""
+    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+
+
+def broadcast_if_few(computed: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for the result of an aggregation, whose size is known only once it is computed."""
+    rows = materialize(computed)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Before CPU-heavy work, deal a small input out to all cores. A large one splits by itself and is not moved."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * SCAN_BYTES_PER_CORE else rows
+
+
+def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+    """The first row of each key.
+
+    Spark plans this form as a group limit on both sides of the shuffle, so each task sends on at most one row
+    of a hot key.
+    """
+    position = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+
+
+def with_group_totals(
+    rows: DataFrame, key: str, row_id: str, hot_rows: int = HOT_KEY_ROWS, **totals: Column
+) -> DataFrame:
+    """Add aggregates over each row's group, like a window over the non-null `key` that tolerates hot keys.
+
+    The largest groups are aggregated map-side and their totals broadcast; their rows are then scattered by the
+    unique `row_id`. The others go through the window, and none of those has more than `hot_rows` rows or a
+    `MAX_HOT_KEYS`-th of the table. `rows` is read twice.
+    """
+    hot = (
+        rows.groupBy(key)
+        .agg(F.count("*").alias("_hot_rows"), *(total.alias(f"_hot_{name}") for name, total in totals.items()))
+        .where(F.col("_hot_rows") > hot_rows)
+        .orderBy(F.desc("_hot_rows"))
+        .limit(MAX_HOT_KEYS)
+    )
+    group = Window.partitionBy(key, F.when(F.isnotnull("_hot_rows"), F.col(row_id)))
+    return rows.join(F.broadcast(hot), key, "left").select(
+        *rows.columns, *(F.coalesce(f"_hot_{name}", total.over(group)).alias(name) for name, total in totals.items())
+    )
+
+
+def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 in a total `order`, starting again in each `within` group, without a single-task sort.
+
+    The rows are range-sorted once. Only one row for each partition and group goes through a window, to learn how
+    many rows come before it.
+    """
+    ordered = materialize(
+        rows.orderBy(*within, *order).withColumns(
+            {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+        )
+    )
+    earlier_parts = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum("_rows").over(earlier_parts), F.lit(0))
+    shifts = (
+        ordered.groupBy(*within, "_part")
+        .agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
+        .select(*within, "_part", (rows_before + 1 - F.col("_first")).alias("_shift"))
+    )
+    shifted = ordered.join(shifts if within else F.broadcast(shifts), [*within, "_part"])
+    return shifted.select((F.col(name) + F.col("_shift")).alias(name), *rows.columns)
+
+
+def ranked(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """`numbered` for reports, where the number is an int."""
+    return numbered(rows, name, order, within).withColumn(name, F.col(name).cast("int"))
+
+
+def matrix_cells(row_axis: DataFrame, column_axis: DataFrame) -> DataFrame:
+    """Every cell of a report matrix, from its two already aggregated axes.
+
+    The matrix is cut into square tiles and each axis value is sent to the tiles it borders, so an equi-join on
+    the tile builds each cell once and neither axis has to fit into one task.
+    """
+    side = math.isqrt(row_axis.sparkSession.sparkContext.defaultParallelism) + 1
+
+    def tiled(axis: DataFrame, own: str, other: str) -> DataFrame:
+        return axis.select(
+            "*",
+            F.pmod(F.hash(axis.columns[0]), F.lit(side)).alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(side - 1))).alias(other),
+        )
+
+    tile = ["_tile_row", "_tile_column"]
+    return tiled(row_axis, *tile).join(tiled(column_axis, *reversed(tile)), tile).drop(*tile)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on columns in which null is a value like any other, keeping the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def concurrently(spark: SparkSession, **actions: Callable[[], T]) -> dict[str, T]:
+    """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        return {name: future.result() for name, future in futures.items()}

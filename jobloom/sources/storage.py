@@ -1,0 +1,76 @@
+"""Shared storage: the scratch folder every executor can reach, and small files on any Hadoop file system."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobloom.errors import ConfigurationError
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`. Only a local session may fall back on a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not runs_in_one_process(spark):
+            raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="jobloom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_dir(spark: SparkSession, requested: str | None, label: str) -> str:
+    """The folder the caller asked for, or else a new one in the shared folder."""
+    return requested or f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder, where they outlive any executor, and cut their lineage."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class Location:
+    """A file or folder on whichever file system its path names."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def names(self) -> Iterator[str]:
+        """The names in a folder, in no order and listed only as far as they are read; none if it does not exist."""
+        if self.exists():
+            entries = self._fs.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
+
+    def first_line(self) -> str:
+        """The first line of a UTF-8 file, empty if the file is."""
+        characters = getattr(self._jvm, "java.io.InputStreamReader")(self._fs.open(self._path), "UTF-8")
+        with closing(getattr(self._jvm, "java.io.BufferedReader")(characters)) as reader:
+            return reader.readLine() or ""
+
+    def write_line(self, line: str) -> None:
+        """Make the file hold exactly this line."""
+        with closing(self._fs.create(self._path, True)) as stream:
+            stream.write(f"{line}\n".encode())
+
+    def rename_to_new(self, target: "Location") -> bool:
+        """Give the file a name that is not taken yet; false if it is."""
+        return not target.exists() and self._fs.rename(self._path, target._path)
