@@ -148,6 +148,6 @@ def _read_field(outline: Outline, card: Element, selectors: list[str]) -> tuple[
 
 
 def _read_link(outline: Outline, card: Element, base_url: str) -> str | None:
-    hrefs = [" ".join(a.attributes["href"].split()) for a in outline.select("a", card) if "href" in a.attributes]
+    hrefs = [" ".join(a.href.split()) for a in outline.select("a", card) if a.href is not None]
     candidates = (next((href for href in hrefs if hint in href), "") for hint in LINK_HINTS)
     return next((resolve_url(base_url, href) for href in candidates if href), None)

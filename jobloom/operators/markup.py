@@ -1,14 +1,13 @@
 """The per-page helper behind card extraction: a flat outline of an HTML page, and link resolution.
 
-Spark has no HTML parser, so this much runs in Python, on top of the standard library's tokenizer. It implies
-omitted end tags as a browser does, but does not move misnested formatting or stray table content around.
+Spark has no HTML parser, so this much runs in Python. It implies omitted end tags as a browser does and accepts
+any text, but does not move misnested formatting or stray table content around.
 """
 
 import re
 from bisect import bisect_right
-from collections.abc import Callable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Element groups of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,18 +19,32 @@ _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
 )
-_ITEM_SCOPES = (_BLOCKS | _SCOPES) - {"address", "div", "p"}
+_STRUCTURE = _BLOCKS | _SCOPES
+_ITEM_SCOPES = _STRUCTURE - {"address", "div", "p"}
 
 # For a start tag: the open elements it ends, and the elements that shield those from it.
 _IMPLIED_ENDS = {
     "li": ({"li"}, _ITEM_SCOPES),
     "dd": ({"dd", "dt"}, _ITEM_SCOPES),
     "dt": ({"dd", "dt"}, _ITEM_SCOPES),
-    "a": ({"a"}, _BLOCKS | _SCOPES),
+    "a": ({"a"}, _STRUCTURE),
     "option": ({"option"}, _SCOPES),
     "body": ({"head"}, _SCOPES),
 }
 
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+# An element whose content is not markup; a tag; a cut-off tag, comment or declaration; or text.
+_TOKEN = re.compile(
+    rf"<(?P<raw_tag>script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}>(?P<raw_text>.*?)(?:</(?P=raw_tag)[^>]*>|\Z)"
+    rf"|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>"
+    r"|<[a-z].*|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?"
+    r"|(?P<text>.[^<]*+)",
+    re.ASCII | re.IGNORECASE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# In an attribute a name needs its semicolon, so that `?a=1&region=2` keeps its `&reg`.
+_ENTITY_IN_TEXT = re.compile(r"&#?\w{1,32};?")
+_ENTITY_IN_ATTRIBUTE = re.compile(r"&#\w{1,32};?|&\w{1,32};")
 _SELECTOR = re.compile(
     r"(?P<tag>[A-Za-z][\w-]*)?(?P<classes>(?:\.[\w-]+)*)(?:\[class\*=['\"](?P<part>[^'\"]+)['\"]\])?"
     r"(?::(?:(?P<edge>first|last)-child|nth-child\((?P<nth>\d+)\)))?"
@@ -44,100 +57,91 @@ class Element:
     """An element. Its descendants follow it in the outline, up to but not including position `end`."""
 
     tag: str
-    attributes: dict[str, str]
+    classes: str = ""
+    href: str | None = None
     parent: "Element | None" = None
     index: int = -1
     child_number: int = 0
     text_start: int = 0
-    text_end: int | None = None
-    end: int | None = None
+    text_end: int = 0
+    end: int = 0
     children: int = 0
 
 
-def selector_test(selector: str) -> Callable[[Element], bool]:
-    """A test for `tag`, `.class`, `[class*='x']`, `:first-child`, `:last-child` and `:nth-child(n)`, combined."""
-    parts = _SELECTOR.fullmatch(selector)
-    if not selector or not parts:
-        raise ValueError(f"Unsupported selector: {selector!r}")
-    tag, classes, part = (parts["tag"] or "").lower(), set(parts["classes"].split(".")[1:]), parts["part"]
-    nth = 1 if parts["edge"] == "first" else parts["nth"] and int(parts["nth"])
-    last = parts["edge"] == "last"
-    return lambda element: (
-        (not tag or element.tag == tag)
-        and (not classes or classes.issubset(element.attributes.get("class", "").split()))
-        and (not part or part in element.attributes.get("class", ""))
-        and (nth is None or element.child_number == nth)
-        and (not last or element.child_number == element.parent.children)
-    )
-
-
-class Outline(HTMLParser):
+class Outline:
     """The elements of one page in document order, with their visible text."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self._elements: list[Element] = []
         self._texts: list[str] = []
-        self._open = [Element("", {})]
+        self._open = [Element("")]
         self._matches: dict[str, list[int]] = {}
-        self.feed(html)
-        self.close()
+        for raw_tag, raw_text, closing, tag, attributes, text in _TOKEN.findall(html):
+            if text:
+                self._texts.append(_decoded(text, _ENTITY_IN_TEXT))
+            elif closing:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+            elif raw_tag:
+                self._push(raw_tag.lower())
+                if raw_tag.lower() not in ("script", "style"):
+                    self._texts.append(_decoded(raw_text, _ENTITY_IN_TEXT))
+                self._close_from(-1)
+            else:
+                self._texts.append(" ")
+        self._close_from(1)
 
     def select(self, selector: str, within: Element | None = None) -> list[Element]:
         """The matching elements of the page, or among the descendants of one element."""
         if selector not in self._matches:
-            self._matches[selector] = [element.index for element in filter(selector_test(selector), self._elements)]
+            self._matches[selector] = [element.index for element in _matching(self._elements, selector)]
         found = self._matches[selector]
         if within:
-            last = (within.end or len(self._elements)) - 1
-            found = found[bisect_right(found, within.index) : bisect_right(found, last)]
+            found = found[bisect_right(found, within.index) : bisect_right(found, within.end - 1)]
         return [self._elements[index] for index in found]
 
     def text(self, element: Element) -> str:
         """The element's text nodes, joined by single spaces."""
         return " ".join("".join(self._texts[element.text_start : element.text_end]).split())
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _TABLE_PARTS and not self._make_room_in_table(tag):
             return
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
-            self._end({"p"}, _SCOPES)
-        if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
-            self._end(_HEADINGS, _SCOPES)
-        self._start(tag, {name: value or "" for name, value in reversed(attrs)})
+            self._end({"p"}, _STRUCTURE)
+            if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
+                self._close_from(-1)
+        self._push(tag, attributes)
         if tag in _VOID:
-            self._close_from(len(self._open) - 1)
+            self._close_from(-1)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag == "table" or tag in _TABLE_PARTS:
+    def _end_tag(self, tag: str) -> None:
+        if tag == self._open[-1].tag:
+            self._close_from(-1)
+        elif tag == "table" or tag in _TABLE_PARTS:
             self._end({tag}, {"table"})
-        elif tag in _BLOCKS or tag in _SCOPES:
+        elif tag in _STRUCTURE:
             shields = _SCOPES | {"ul", "ol"} if tag == "li" else _SCOPES
             if not self._end(_HEADINGS if tag in _HEADINGS else {tag}, shields) and tag == "p":
-                self._start("p", {})
-                self._close_from(len(self._open) - 1)
+                self._push("p")
+                self._close_from(-1)
         elif tag == "br":
-            self.handle_starttag(tag, [])
+            self._start_tag(tag, "")
         elif tag not in ("body", "html"):
-            self._end({tag}, _BLOCKS | _SCOPES)
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1].tag not in ("script", "style"):
-            self._texts.append(data)
+            self._end({tag}, _STRUCTURE)
 
-    def handle_comment(self, data: str) -> None:
-        self._texts.append(" ")
-
-    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+    def _push(self, tag: str, attributes: str = "") -> None:
+        values: dict[str, str] = {}
+        for name, *spellings in _ATTRIBUTE.findall(attributes):
+            values.setdefault(name.lower(), _decoded("".join(spellings), _ENTITY_IN_ATTRIBUTE))
         parent = self._open[-1]
         parent.children += 1
         self._texts.append(" ")
-        element = Element(tag, attributes, parent, len(self._elements), parent.children, len(self._texts))
+        position = len(self._elements), parent.children, len(self._texts)
+        element = Element(tag, values.get("class", ""), values.get("href"), parent, *position)
         self._elements.append(element)
         self._open.append(element)
 
@@ -164,12 +168,34 @@ class Outline(HTMLParser):
         if not self._end(holders, set(), inside_only=True):
             return False
         if (is_cell or tag == "tr") and self._open[-1].tag == "table":
-            self._start("tbody", {})
+            self._push("tbody")
         if is_cell and self._open[-1].tag != "tr":
-            self._start("tr", {})
+            self._push("tr")
         return True
 
 
+def _matching(elements: list[Element], selector: str) -> list[Element]:
+    """Select by `tag`, `.class`, `[class*='x']`, `:first-child`, `:last-child` and `:nth-child(n)`, combined."""
+    parts = _SELECTOR.fullmatch(selector)
+    if not selector or not parts:
+        raise ValueError(f"Unsupported selector: {selector!r}")
+    if tag := (parts["tag"] or "").lower():
+        elements = [element for element in elements if element.tag == tag]
+    for name in parts["classes"].split(".")[1:]:
+        elements = [element for element in elements if name in element.classes and name in element.classes.split()]
+    if part := parts["part"]:
+        elements = [element for element in elements if part in element.classes]
+    if parts["edge"] == "last":
+        return [element for element in elements if element.child_number == element.parent.children]
+    if parts["edge"] or parts["nth"]:
+        return [element for element in elements if element.child_number == int(parts["nth"] or 1)]
+    return elements
+
+
+def _decoded(text: str, entity: re.Pattern) -> str:
+    return entity.sub(lambda found: unescape(found[0]), text) if "&" in text else text
+
+
 def resolve_url(base: str, href: str) -> str:
     """Resolve a link by RFC 3986, section 5.2. Unlike `urljoin`, this keeps empty parts and never fails."""
     scheme, host, path, query, fragment = _URI.fullmatch(href).groups("")

@@ -1,6 +1,6 @@
 """Cheap estimates over the raw crawl, from summaries of fixed size that can be merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.names import standard_company, standard_source
@@ -10,7 +10,7 @@ from jobloom.functions.text import NOT_SPECIFIED, or_default
 REGISTER_BITS = 14
 # With this many counters an estimate is off by less than 0.04% of all rows.
 TRACKED_NAMES = 10_000
-_MERGE_TASKS = 256
+_MERGE_GROUPS = 256
 
 _REACH = {"approx_job_ids": "job_id", "approx_companies": "company_name"}
 
@@ -36,23 +36,25 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 def heavy_employers(raw: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The employers estimated to have `min_share` of the rows that name one.
 
-    No name is shuffled, only one frequent-items sketch for each task. Those are merged in two steps, so the last
-    step sees a fixed number of them.
+    Each task sends on one frequent-items sketch instead of its names. The sketches are merged in a fixed number
+    of groups, whose estimates are then added up.
     """
-    named = raw.select(F.nullif(standard_company("company_name"), F.lit(NOT_SPECIFIED)).alias("name"))
-    tracked, at_most = F.lit(TRACKED_NAMES), F.lit(min(TRACKED_NAMES, int(2 / min_share)))
+    name = F.nullif(standard_company("company_name"), F.lit(NOT_SPECIFIED))
+    top = F.call_function("approx_top_k", F.col("name"), F.lit(TRACKED_NAMES), F.lit(TRACKED_NAMES))
+    # The number of rows travels with the estimates, as the count of the null name.
+    all_rows = F.struct(F.lit(None).cast("string").alias("item"), F.count("name").alias("count"))
+    estimates = F.array_append(F.filter(top, lambda entry: entry["item"].isNotNull()), all_rows)
+    total = F.max(F.when(F.isnull("company_name"), F.col("approx_count"))).over(Window.partitionBy())
     return (
-        named.withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
-        .groupBy("merge_task")
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col("name"), tracked).alias("sketch"),
-            F.count("name").alias("total_rows"),
-        )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-            F.sum("total_rows").alias("total_rows"),
-        )
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), at_most)), "total_rows")
-        .toDF("company_name", "approx_count", "total_rows")
+        raw.select(name.alias("name"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(estimates.alias("estimates"))
+        .select(F.inline("estimates"))
+        .groupBy(F.col("item").alias("company_name"))
+        .agg(F.sum("count").alias("approx_count"))
+        # No more than 1 / min_share names can have that share.
+        .orderBy(F.desc("approx_count"))
+        .limit(int(2 / min_share))
+        .withColumn("total_rows", total)
         .where(F.isnotnull("company_name") & (F.col("approx_count") >= F.col("total_rows") * min_share))
     )

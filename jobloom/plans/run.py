@@ -1,6 +1,7 @@
 """The whole run behind one entry point: collect, clean, tag, load and export."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -37,13 +38,13 @@ def run_stages(
     skip_collect: bool = False,
     skip_load: bool = False,
     resume: bool = False,
-    stop_after: str = STAGES[-1],
+    only: Collection[str] = STAGES,
 ) -> RunReport:
     """Turn listing `pages`, delivered `raw_files` or a `raw_jobs` table into the model and the nine exports.
 
-    With none of the three, or with `skip_collect`, the run starts from what the workspace collected last. With
-    `resume` it continues a stopped run on the same input, taking over the stages that finished. The exports do
-    not depend on the load, so a failed load is reported and the run goes on.
+    With none of the three, or with `skip_collect`, the run starts from what the workspace collected last. `only`
+    limits it to some stages. With `resume` it continues a stopped run on the same input, taking over the stages
+    that finished. The exports do not depend on the load, so a failed load is reported and the run goes on.
     """
     if sum(source is not None for source in (pages, raw_files, raw_jobs)) > 1 or (pages and not profiles):
         raise ConfigurationError("Give one input: pages with their profiles, raw files, or a raw table")
@@ -64,8 +65,8 @@ def run_stages(
     skipped = {"collect": skip_collect or not (pages or raw_files), "load": skip_load}
 
     report = RunReport()
-    for name in STAGES[: STAGES.index(stop_after) + 1]:
-        if skipped.get(name):
+    for name in STAGES:
+        if name not in only or skipped.get(name):
             logger.info("Stage '%s' skipped", name)
         elif resume and name in (finished := workspace.finished()):
             logger.info("Stage '%s' had finished: %s", name, finished[name])

@@ -49,8 +49,8 @@ class Dialect:
             for name, data_type in schemas.types_of(schema).items()
         )
 
-    def definitions(self) -> dict[str, list[str]]:
-        """The statements that create each table and the view."""
+    def definitions(self) -> dict[str, str]:
+        """The statement that creates each table and the view."""
         # Where 'a' equals 'a ', a text key stays exact by taking the text's length in as well.
         padded = self.ignores_trailing_spaces
         length = {key: f"{key}_length INT NOT NULL GENERATED ALWAYS AS (LENGTH({key})), " * padded for key in _TEXT_KEYS}
@@ -62,9 +62,9 @@ class Dialect:
             f"FOREIGN KEY ({job_key}) REFERENCES jobs ON DELETE CASCADE, "
             "FOREIGN KEY (skill_id) REFERENCES skills ON DELETE CASCADE",
         }
-        tables = {name: [f"CREATE TABLE {name} ({self.columns(TABLES[name])}, {keys[name]})"] for name in TABLES}
+        tables = {name: f"CREATE TABLE {name} ({self.columns(TABLES[name])}, {keys[name]})" for name in TABLES}
         view = "SELECT job_id, skill_id, skill_name AS skill FROM job_skills JOIN skills USING (skill_id)"
-        return tables | {PAIR_VIEW: [f"CREATE VIEW {PAIR_VIEW} AS {view}"]}
+        return tables | {PAIR_VIEW: f"CREATE VIEW {PAIR_VIEW} AS {view}"}
 
 
 DIALECTS = {
@@ -107,13 +107,12 @@ class Database:
 
     def create_missing_tables(self) -> None:
         """Create those of the three tables and the pair view that do not exist."""
-        present = set()
+        missing = self.dialect.definitions()
         with self._connection() as connection:
             tables = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
             while tables.next():
-                present.add(tables.getString("TABLE_NAME").lower())
-        definitions = self.dialect.definitions()
-        self.execute([statement for name in definitions if name not in present for statement in definitions[name]])
+                missing.pop(tables.getString("TABLE_NAME").lower(), None)
+        self.execute(list(missing.values()))
 
     def replace_model(self, model: Model) -> None:
         """Replace all jobs and pairs, and add the skills whose ids are new.

@@ -39,7 +39,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     header = read_header(spark, path)
     if header != schema.names:
         raise SchemaMismatchError(f"{path} has the columns {header}, but {schema.names} are declared")
-    return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    # Left to its default, the parser takes a NUL character next to a quote for an escape and drops it.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"')
+    return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

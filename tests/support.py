@@ -1,14 +1,16 @@
 """Building small tables and comparing results."""
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from jobloom import schemas
 from jobloom.queries import sql
 
 
@@ -21,6 +23,23 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def evaluate(spark, expression, texts):
+    """What a Column-to-Column function makes of each text, as a dict."""
+    rows = frame(spark, schemas.table(text=schemas.TEXT), ({"text": text} for text in texts))
+    return {row["text"]: row["result"] for row in records(rows.withColumn("result", expression(rows["text"])))}
+
+
+def raw_jobs(spark, rows):
+    """A raw table whose rows arrive in the order given, in the run of 15 March 2026 unless they say otherwise."""
+    filled = ({"ingest_seq": seq, "run_date": date(2026, 3, 15)} | row for seq, row in enumerate(rows, start=1))
+    return frame(spark, schemas.RAW_JOBS, filled)
+
+
+def stored_table(data_dir, name):
+    """The rows of an input table as dicts."""
+    return records(pq.read_table(f"{data_dir}/{name}.parquet"))
+
+
 def records(table):
     """The rows of a DataFrame or Arrow table as dicts, with instants in UTC."""
     if isinstance(table, list):
