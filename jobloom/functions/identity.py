@@ -19,7 +19,7 @@ def posting_id(*attributes: Column | str) -> Column:
 
 def comparable(text: Column | str) -> Column:
     """Lower-case Latin letters, digits and Khmer, with one space for everything between them; never null."""
-    return F.trim(F.regexp_replace(F.lower(or_empty(text)), f"[^a-z0-9{KHMER_BLOCK}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(or_empty(text)), rf"[^\p{{Alnum}}{KHMER_BLOCK}]+", " "))
 
 
 def duplicate_key(title: Column | str, company: Column | str, location: Column | str) -> Column:

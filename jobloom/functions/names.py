@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import NON_WORD_CHAR, NOT_SPECIFIED, WORD_CHAR, or_default, strip_separators, tidy
+from jobloom.functions.text import NOT_SPECIFIED, WORD_CHAR, or_default, squish_prose, strip_separators, tidy
 
 UNKNOWN_SOURCE = "Unknown"
 NO_DESCRIPTION = "No description available"
@@ -11,8 +11,8 @@ NO_DESCRIPTION = "No description available"
 # Words of two or three letters that stay in capitals in a title.
 ACRONYMS = ("HR", "IT", "UI", "UX", "SEO", "CFO", "CEO")
 
-_CASED_RUN = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
-_ACRONYM_LETTERS = rf"(\A|{NON_WORD_CHAR})(?=(?i:{'|'.join(ACRONYMS)})(?!{WORD_CHAR}))(.)(.)(\p{{L}}?)"
+_BEFORE_CASED_RUN = r"\P{LC}(?<! )(?=\p{LC})"
+_ACRONYM_LETTERS = rf"(\P{{L}})(?<![\p{{N}}_])(?=(?i:{'|'.join(ACRONYMS)})(?!{WORD_CHAR}))(.)(.)(\p{{L}}?)"
 
 # `initcap` only capitalises after a space. This mark adds one that can be told from the real ones, because
 # tidied text has no line breaks.
@@ -21,9 +21,9 @@ _CAPITAL_MARK = "\n "
 
 def standard_title(title: Column | str) -> Column:
     """Title case without edge separators: `- ui/ux designer (b2b)` becomes `UI/UX Designer (B2B)`."""
-    text = strip_separators(tidy(title, NOT_SPECIFIED))
+    text = F.concat(F.lit(_CAPITAL_MARK), strip_separators(tidy(title, NOT_SPECIFIED)))
     spelt_out = F.regexp_replace(text, _ACRONYM_LETTERS, f"$1$2{_CAPITAL_MARK}$3{_CAPITAL_MARK}$4")
-    marked = F.regexp_replace(spelt_out, _CASED_RUN, f"{_CAPITAL_MARK}$0")
+    marked = F.regexp_replace(spelt_out, _BEFORE_CASED_RUN, f"$0{_CAPITAL_MARK}")
     return or_default(F.replace(F.initcap(marked), F.lit(_CAPITAL_MARK)), NOT_SPECIFIED)
 
 
@@ -38,6 +38,6 @@ def standard_source(source: Column | str) -> Column:
     return tidy(source, UNKNOWN_SOURCE)
 
 
-def standard_description(description: Column | str) -> Column:
+def standard_description(description: str) -> Column:
     """The description on one line, or a sentence saying that there is none."""
-    return tidy(description, NO_DESCRIPTION)
+    return or_default(squish_prose(description), NO_DESCRIPTION)

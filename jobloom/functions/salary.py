@@ -15,18 +15,23 @@ USD_MARKERS = ("$", "usd")
 RIEL_MARKERS = ("khr", "riel", "៛")
 YEARLY_MARKERS = ("year", "annual", "annum")
 
-# The shapes of a pay phrase in tidied text, in order of preference.
+# The shapes of a pay phrase in tidied text, by the marker they start with, in order of preference.
 _AMOUNT = r"\p{Nd}[\p{Nd},]*"
-PHRASE_PATTERNS = (
-    rf"\$ ?{_AMOUNT}(?: ?[-+] ?\$? ?{_AMOUNT})?(?i: ?(?:per month|/month|monthly))?",
-    rf"(?i:USD) ?{_AMOUNT}(?: ?[-+] ?{_AMOUNT})?",
-    rf"(?i:KHR) ?{_AMOUNT}(?: ?[-+] ?{_AMOUNT})?",
-)
+PHRASE_PATTERNS = {
+    "$": rf"\$ ?{_AMOUNT}(?: ?[-+] ?\$? ?{_AMOUNT})?(?i: ?(?:per month|/month|monthly))?",
+    "usd": rf"(?i:USD) ?{_AMOUNT}(?: ?[-+] ?{_AMOUNT})?",
+    "khr": rf"(?i:KHR) ?{_AMOUNT}(?: ?[-+] ?{_AMOUNT})?",
+}
 
 
 def salary_phrase(tidied: Column) -> Column:
     """The amount or range that follows a currency marker in tidied text, null if there is none."""
-    return F.coalesce(*(F.regexp_substr(tidied, F.lit(pattern)) for pattern in PHRASE_PATTERNS))
+    # Most texts have no marker, and a substring test says so much sooner than a pattern.
+    phrases = (
+        F.when(F.contains(F.lower(tidied), F.lit(marker)), F.regexp_substr(tidied, F.lit(pattern)))
+        for marker, pattern in PHRASE_PATTERNS.items()
+    )
+    return F.coalesce(*phrases)
 
 
 def currency(lowered: Column) -> Column:

@@ -14,7 +14,8 @@ from jobloom.sources.storage import materialize
 T = TypeVar("T")
 
 BROADCAST_BYTES = 8 * 2**20
-SCAN_BYTES_PER_CORE = 16 * 2**20
+# Spark cuts no scan into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
 
@@ -39,7 +40,7 @@ def broadcast_if_few(computed: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Before CPU-heavy work, deal a small input out to all cores. A large one splits by itself and is not moved."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SCAN_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
 def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:

@@ -9,7 +9,7 @@ from jobloom.functions.labels import provisional_labels
 from jobloom.functions.places import COUNTRY
 from jobloom.functions.salary import salary_phrase
 from jobloom.functions.screening import QualityGate, is_detail_link, is_informative, verdict
-from jobloom.functions.text import squish, tidy
+from jobloom.functions.text import squish, squish_prose, tidy
 from jobloom.operators.collection import POSTINGS_PER_FETCH
 from jobloom.operators.distribute import broadcast_if_small
 from jobloom.vocabulary import Vocabulary
@@ -28,13 +28,13 @@ def with_verdict(raw: DataFrame, profiles: DataFrame, vocabulary: Vocabulary) ->
 
 def with_salary_phrase(raw: DataFrame) -> DataFrame:
     """Add `salary_phrase`, the pay that the description quotes."""
-    tidied = raw.withColumn("salary_phrase", squish("job_description"))
+    tidied = raw.withColumn("salary_phrase", squish_prose("job_description"))
     return tidied.withColumn("salary_phrase", salary_phrase(F.col("salary_phrase")))
 
 
 def with_provisional_labels(raw: DataFrame) -> DataFrame:
     """Set `employment_type` and `experience_level` from title and description, ignoring supplied labels."""
-    text = F.lower(squish(F.concat_ws(" ", "job_title", "job_description")))
+    text = F.lower(F.concat_ws(" ", squish("job_title"), squish_prose("job_description")))
     return raw.withColumn("_text", text).withColumns(provisional_labels(F.col("_text"))).drop("_text")
 
 
