@@ -69,5 +69,5 @@ def _age_in_days(text: Column) -> Column:
 
 
 def _count(text: Column, pattern: str) -> Column:
-    count = ascii_digits(F.regexp_extract(text, pattern, 1)).try_cast("int")
+    count = F.regexp_extract(ascii_digits(text), pattern, 1).try_cast("int")
     return F.when(count <= LARGEST_AGE, count)

@@ -42,7 +42,7 @@ def currency(lowered: Column) -> Column:
 
 def amounts(lowered: Column) -> Column:
     """Every number in a tidied, lower-case salary text that could be pay, with `k` read as thousands."""
-    plain = ascii_digits(F.replace(lowered, F.lit(",")))
+    plain = F.replace(ascii_digits(lowered), F.lit(","))
     figures = F.regexp_extract_all(plain, F.lit(r"\d+(?:\.\d+)?(?: *k)?"), 0)
     values = F.transform(figures, lambda figure: F.regexp_replace(figure, " *k", "e3").cast("double"))
     return F.filter(values, lambda value: value >= SMALLEST_AMOUNT)

@@ -9,6 +9,8 @@ layers with a scan each. Real vocabularies need one or two.
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from jobloom.vocabulary import Rule
 
 SKILL_SEPARATOR = "; "
 
+# For a layer this small, substring tests that usually spare the scan cost less than the scan.
+_FEW_RULES = 12
+
 
 def search_text(*fields: Column | str) -> Column:
     """The fields as one lower-case text with a space in front of each, the form that `find_skills` takes."""
@@ -55,7 +60,11 @@ def _scan(text: Column, layer: Sequence[Rule]) -> Column:
     lookup = constant(skills_by_term, "map<string,array<string>>")
     # Capturing inside a lookahead consumes nothing, so a term is still found inside a longer phrase.
     matches = F.regexp_extract_all(text, F.lit(f"{NON_WORD_CHAR}(?=({terms_pattern(layer)}))"), 1)
-    return F.flatten(F.transform(matches, lambda match: F.element_at(lookup, F.regexp_replace(match, SPACE, ""))))
+    found = F.flatten(F.transform(matches, lambda match: F.element_at(lookup, F.regexp_replace(match, SPACE, ""))))
+    if len(layer) > _FEW_RULES:
+        return found
+    first_words = (F.contains(text, F.lit(rule.term.partition(" ")[0])) for rule in layer)
+    return F.when(reduce(or_, first_words), found).otherwise(F.array())
 
 
 def _layers(rules: Sequence[Rule]) -> list[list[Rule]]:

@@ -84,9 +84,9 @@ def first_label(lowered: Column, rules: Sequence[Rule], default: str) -> Column:
     return F.coalesce(*hits, F.lit(default))
 
 
-def ascii_digits(text: Column | str) -> Column:
+def ascii_digits(text: Column) -> Column:
     """Rewrite the decimal digits of every script, such as Khmer, as 0-9."""
-    return F.translate(text, *_digit_translation())
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(F.translate(text, *_digit_translation()))
 
 
 def constant(value: object, data_type: str) -> Column:

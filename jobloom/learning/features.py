@@ -39,7 +39,8 @@ def words(text: Column | str) -> Column:
 def phrases(word_list: Column | str, longest: int) -> Column:
     """The distinct runs of up to `longest` neighbouring words of a projected array of words."""
     spaced = F.concat_ws(" ", F.lit(""), word_list)
-    runs = (F.regexp_extract_all(spaced, F.lit(rf" (?=([^ ]++(?: [^ ]++){{{more}}}))"), 1) for more in range(1, longest))
+    patterns = (rf" (?=([^ ]++(?: [^ ]++){{{more}}}))" for more in range(1, longest))
+    runs = (F.regexp_extract_all(spaced, F.lit(pattern), 1) for pattern in patterns)
     return F.array_distinct(F.concat(word_list, *runs))
 
 

@@ -1,6 +1,6 @@
 """Grouping differently worded job titles into role families."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.means import mean_of
@@ -19,31 +19,37 @@ def role_families(jobs: DataFrame, pairs: DataFrame, min_jobs: int = 5) -> DataF
 
     Words such as `Senior` or `Night Shift` occur on jobs of every kind, whereas the jobs of `Database Keeper` have
     a mix of skills and categories of their own. So a title's family is the phrase in it whose jobs differ most
-    from the market, among phrases that at least `min_jobs` jobs have. No two titles are ever compared.
+    from the market. Every family has at least `min_jobs` jobs, and no two titles are ever compared.
     """
-    traits = F.concat(marked(F.col("skill_ids"), "skill"), F.array(F.concat_ws(":", F.lit("category"), "job_category")))
-    wording = F.array_join(words("job_title"), " ").alias("wording")
-    described = materialize(with_skill_ids(jobs, pairs).select("job_title", "salary_avg", wording, traits.alias("traits")))
-    phrase = F.explode(phrases(F.split("wording", " "), LONGEST_ROLE_NAME)).alias("phrase")
-
-    worded = described.where(F.col("wording") != "")
-    candidates = broadcast_if_few(_distinctiveness(worded.select(phrase, "traits"), described, min_jobs))
-    best_first = F.struct(-F.col("score"), -F.length("phrase"), "phrase")
+    category = F.array(F.concat_ws(":", F.lit("category"), "job_category"))
+    described = materialize(
+        with_skill_ids(jobs, pairs).select(
+            "job_title",
+            "salary_avg",
+            F.array_join(words("job_title"), " ").alias("wording"),
+            F.concat(marked(F.col("skill_ids"), "skill"), category).alias("traits"),
+        )
+    )
     titles = described.groupBy("job_title", "wording").agg(
-        F.count("*").alias("job_count"), F.sum("salary_avg").alias("salary_sum"), F.count("salary_avg").alias("salaried")
+        F.count("*").alias("job_count"),
+        F.sum("salary_avg").alias("salary_sum"),
+        F.count("salary_avg").alias("salaried_jobs"),
     )
-    scored = titles.select("*", phrase).join(candidates, "phrase", "left").fillna({"score": float("-inf")})
-    family = F.when(F.col("score") > float("-inf"), standard_title("phrase")).otherwise(UNGROUPED)
-    assigned = materialize(first_per_key(scored, "job_title", best_first).withColumn("role_family", family))
+    candidates = broadcast_if_few(materialize(_distinctive_phrases(described, min_jobs)))
+    options = materialize(titles.select("job_title", "job_count", _phrase()).join(candidates, "phrase"))
 
+    # A phrase that too few jobs prefer is withdrawn. Their second choices only make other families larger.
+    first_choices = _best(options).groupBy("phrase").agg(F.sum("job_count").alias("jobs"))
+    chosen = _best(options.join(first_choices.where(F.col("jobs") >= min_jobs), "phrase", "left_semi"))
+    named = chosen.select("job_title", standard_title("phrase").alias("role_family"))
     families = with_group_totals(
-        assigned,
+        materialize(titles.join(named, "job_title", "left").fillna({"role_family": UNGROUPED})),
         "role_family",
         "job_title",
         family_titles=F.count("*"),
         family_jobs=F.sum("job_count"),
         family_salary_sum=F.sum("salary_sum"),
-        family_salaried_jobs=F.sum("salaried"),
+        family_salaried_jobs=F.sum("salaried_jobs"),
     )
     family_salary = mean_of(F.col("family_salary_sum"), F.col("family_salaried_jobs")).alias("family_salary_usd")
     return families.select(
@@ -51,24 +57,34 @@ def role_families(jobs: DataFrame, pairs: DataFrame, min_jobs: int = 5) -> DataF
     )
 
 
-def _distinctiveness(uses: DataFrame, market: DataFrame, min_jobs: int) -> DataFrame:
-    """Score each phrase by the Kullback-Leibler divergence of its traits from the market's, and by its jobs."""
-    market_traits = market.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    all_traits = market.agg(F.sum(F.size("traits"))).scalar()
-    shares = broadcast_if_few(market_traits.select("trait", (F.col("count") / all_traits).alias("market_share")))
+def _phrase() -> Column:
+    return F.explode(phrases(F.split("wording", " "), LONGEST_ROLE_NAME)).alias("phrase")
+
 
+def _best(options: DataFrame) -> DataFrame:
+    """Each title's best phrase; of two that mark the same jobs, the longer is the better name."""
+    return first_per_key(options, "job_title", F.struct(-F.col("score"), -F.length("phrase"), "phrase"))
+
+
+def _distinctive_phrases(described: DataFrame, min_jobs: int) -> DataFrame:
+    """Score each phrase by the Kullback-Leibler divergence of its traits from the market's, and by its jobs."""
+    traits = described.select("wording", F.explode("traits").alias("trait")).groupBy("wording", "trait").count()
     count = F.col("count")
+    market = materialize(traits.groupBy("trait").agg(F.sum(count).alias("count")))
+    shares = market.select("trait", (count / market.agg(F.sum(count)).scalar()).alias("market_share"))
+
     total, jobs = F.sum(count), F.sum(F.when(F.col("trait").startswith("category"), count))
     divergence = F.sum(count * F.log(count / F.col("market_share"))) / total - F.log(total)
-    # A few jobs look distinctive by chance alone, and by about this much.
-    chance = F.count("*") / total
+    # A few jobs look distinctive by chance alone, though seldom by more than this.
+    chance = 2 * F.count("*") / total
     return (
-        uses.select("phrase", F.explode("traits").alias("trait"))
+        traits.where(F.col("wording") != "")
+        .select(_phrase(), "trait", count)
         .groupBy("phrase", "trait")
-        .count()
-        .join(shares, "trait")
+        .agg(F.sum(count).alias("count"))
+        .join(broadcast_if_few(shares), "trait")
         .groupBy("phrase")
         .agg(jobs.alias("jobs"), F.round((divergence - chance) * F.log(jobs), 6).alias("score"))
-        .where(F.col("jobs") >= min_jobs)
+        .where((F.col("jobs") >= min_jobs) & (F.col("score") > 0))
         .drop("jobs")
     )

@@ -1,6 +1,6 @@
 """Learning to tag skills from jobs that are tagged already."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.learning.features import HOLDOUT, TRAIN, Learned, data_split, in_split, phrases, words
@@ -8,6 +8,7 @@ from jobloom.model import with_skill_ids
 from jobloom.operators.distribute import broadcast_if_few, spread
 from jobloom.sources.storage import materialize
 
+LONGEST_CUE = 2
 MIN_CONFIDENCE = 0.7
 
 # Imaginary jobs that use a phrase without having the skill, so that a rare phrase cannot convince by chance.
@@ -16,18 +17,13 @@ DOUBT = 2
 
 def learn_skill_tags(jobs: DataFrame, pairs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Learned:
     """Predict every job's skills from the one- and two-word phrases that go with a skill in the training jobs."""
-    texts = (
-        spread(jobs)
-        .select("job_id", data_split(), words(F.concat_ws(" ", "job_title", "job_description")).alias("words"))
-        .transform(with_skill_ids, pairs)
-    )
-    phrased = materialize(texts).select("job_id", "data_split", "skill_ids", phrases("words", 2).alias("phrases"))
-    cues = broadcast_if_few(skill_cues(phrased.where(in_split(TRAIN)), min_confidence).select("phrase", "skill_id"))
+    worded = spread(jobs).withColumn("words", words(F.concat_ws(" ", "job_title", "job_description")))
+    train = with_skill_ids(worded.select("job_id", data_split(), "words").where(in_split(TRAIN)), pairs)
+    cues = materialize(skill_cues(train, min_confidence).select("phrase", "skill_id"))
 
-    found = phrased.select("job_id", F.explode("phrases").alias("phrase")).join(cues, "phrase")
-    known = phrased.select("job_id", "data_split", F.col("skill_ids").alias("stored_skill_ids"))
-    tagged = with_skill_ids(known, found.select("job_id", "skill_id").distinct())
-    predictions = materialize(tagged.withColumnRenamed("skill_ids", "predicted_skill_ids"))
+    found = worded.select("job_id", _phrase()).join(broadcast_if_few(cues), "phrase")
+    known = with_skill_ids(jobs.select("job_id", data_split()), pairs, "stored_skill_ids")
+    predictions = materialize(with_skill_ids(known, found, "predicted_skill_ids"))
 
     stored, predicted = F.sum(F.size("stored_skill_ids")), F.sum(F.size("predicted_skill_ids"))
     right = F.sum(F.size(F.array_intersect("stored_skill_ids", "predicted_skill_ids")))
@@ -40,10 +36,19 @@ def learn_skill_tags(jobs: DataFrame, pairs: DataFrame, min_confidence: float =
 
 
 def skill_cues(train: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """The learnt term list: each `phrase` with a `skill_id` that most of its jobs have, and that `confidence`."""
-    uses = train.select(F.explode("phrases").alias("phrase"), "skill_ids")
-    with_skill = uses.select("phrase", F.explode("skill_ids").alias("skill_id")).groupBy("phrase", "skill_id").count()
-    in_all = uses.groupBy("phrase").agg(F.count("*").alias("phrase_jobs"))
-    confidence = (F.col("count") / (F.col("phrase_jobs") + DOUBT)).alias("confidence")
-    cues = with_skill.join(in_all, "phrase").select("phrase", "skill_id", confidence)
-    return cues.where(F.col("confidence") >= min_confidence)
+    """From each job's `words` and `skill_ids` to a term list: phrases, each with a skill that most of its jobs have."""
+    # A null skill stands for the job itself, so one aggregation counts a phrase's jobs as well.
+    skill_or_null = F.explode(F.array_append("skill_ids", F.lit(None).cast("long"))).alias("skill_id")
+    phrase_jobs = F.max("count").over(Window.partitionBy("phrase"))
+    return (
+        train.select(_phrase(), "skill_ids")
+        .select("phrase", skill_or_null)
+        .groupBy("phrase", "skill_id")
+        .count()
+        .select("phrase", "skill_id", (F.col("count") / (phrase_jobs + DOUBT)).alias("confidence"))
+        .where(F.isnotnull("skill_id") & (F.col("confidence") >= min_confidence))
+    )
+
+
+def _phrase() -> Column:
+    return F.explode(phrases("words", LONGEST_CUE)).alias("phrase")

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.skills import find_skills, terms_pattern
-from jobloom.functions.text import NON_WORD_CHAR, WORD_CHAR, or_empty, squish
+from jobloom.functions.text import NON_WORD_CHAR, WORD_CHAR, or_empty, squish_prose
 from jobloom.operators.distribute import broadcast_if_few, first_per_key, spread
 from jobloom.sources.storage import materialize
 from jobloom.vocabulary import Vocabulary
 
 LONGEST_TERM = 3
 
+# Imaginary fillers of a context that are no skill, so that a rare context cannot convince by chance.
+DOUBT = 5
+TYPICAL_WEIGHT = 0.5
+
 # Stands for any known term in a lower-case text.
 _KNOWN = "SKILL"
 _TOKEN = r"[\p{L}\p{M}\p{N}_]++(?:[-&.'][\p{L}\p{M}\p{N}_]++)*+|[,;:.!?()/]"
@@ -24,35 +28,26 @@ def discover_skill_terms(
 
     A context is the two tokens around a phrase, such as a comma and `and`. Its weight is the fraction of its
     fillers that are known terms, and a phrase's `score` is the mean weight over all its mentions. A proposal must
-    also stand in `min_contexts` different contexts of known terms. A `similarity` near 1 suggests a synonym of
-    `closest_skill`; a low one, a new skill.
+    also stand in `min_contexts` different contexts that are typical of skills. If it is a synonym, `closest_skill`
+    is the first skill to consider; a low `similarity` speaks for a new skill.
     """
     texts = spread(jobs).select(
         or_empty("job_category").alias("job_category"),
-        F.concat(F.lit(" "), F.lower(squish("job_description"))).alias("text"),
+        F.concat(F.lit(" "), F.lower(squish_prose("job_description"))).alias("text"),
     )
     slots = materialize(_slots(texts, vocabulary))
-    mentions, known = F.sum("mentions"), F.col("term") == _KNOWN
-    contexts = slots.groupBy("before", "after").agg((F.sum(F.when(known, F.col("mentions"))) / mentions).alias("weight"))
     proposals = materialize(
-        slots.where(~known)
-        .groupBy("term", "before", "after")
-        .agg(mentions.alias("mentions"))
-        .join(broadcast_if_few(contexts.where(F.isnotnull("weight"))), ["before", "after"], "left")
-        .groupBy("term")
-        .agg(
-            mentions.alias("mention_count"),
-            F.count("weight").alias("context_count"),
-            F.round(F.sum(F.col("mentions") * F.col("weight")) / mentions, 6).alias("score"),
-        )
+        _scored_phrases(slots)
         .where(F.col("mention_count") >= min_mentions)
-        .where((F.col("context_count") >= min_contexts) & (F.col("score") >= min_score))
+        .where(F.col("context_count") >= min_contexts)
+        .where(F.col("score") >= min_score)
     )
 
-    of_skills = texts.select("job_category", F.explode(find_skills(F.col("text"), vocabulary.skill)).alias("closest_skill"))
+    skill = F.explode(find_skills(F.col("text"), vocabulary.skill)).alias("closest_skill")
+    skill_uses = texts.select("job_category", skill, F.lit(1).alias("mentions"))
     similar = (
         _category_profiles(slots.join(proposals, "term", "left_semi"), "term")
-        .join(_category_profiles(of_skills.withColumn("mentions", F.lit(1)), "closest_skill"), "job_category")
+        .join(_category_profiles(skill_uses, "closest_skill"), "job_category")
         .groupBy("term", "closest_skill")
         .agg(F.round(F.sum(F.col("term_weight") * F.col("closest_skill_weight")), 6).alias("similarity"))
     )
@@ -60,6 +55,22 @@ def discover_skill_terms(
     return proposals.join(closest, "term", "left")
 
 
+def _scored_phrases(slots: DataFrame) -> DataFrame:
+    mentions, known, weight = F.col("mentions"), F.col("term") == _KNOWN, F.col("weight")
+    known_share = F.sum(F.when(known, mentions)) / (F.sum(mentions) + DOUBT)
+    contexts = materialize(slots.groupBy("before", "after").agg(known_share.alias("weight")).where(weight > 0))
+    return (
+        slots.where(~known)
+        .join(broadcast_if_few(contexts), ["before", "after"], "left")
+        .groupBy("term")
+        .agg(
+            F.sum(mentions).alias("mention_count"),
+            F.count_distinct(F.when(weight >= TYPICAL_WEIGHT, F.struct("before", "after"))).alias("context_count"),
+            F.round(F.sum(mentions * weight) / F.sum(mentions), 6).alias("score"),
+        )
+    )
+
+
 def _slots(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """How often each known term or short run of other words stands between each two tokens, by category."""
     known_term = rf"({NON_WORD_CHAR})(?:{terms_pattern(vocabulary.skill)}){WORD_CHAR}*+"

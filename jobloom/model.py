@@ -60,7 +60,7 @@ def name_pairs(pairs: DataFrame, skills: DataFrame) -> DataFrame:
     return pairs.join(names, "skill_id").select(*pairs.columns, "skill")
 
 
-def with_skill_ids(jobs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add `skill_ids`, the distinct ids of each job's pairs in ascending order, empty if it has none."""
-    lists = pairs.groupBy("job_id").agg(F.sort_array(F.collect_set("skill_id")).alias("skill_ids"))
-    return jobs.join(lists, "job_id", "left").withColumn("skill_ids", F.coalesce("skill_ids", F.array()))
+def with_skill_ids(jobs: DataFrame, pairs: DataFrame, name: str = "skill_ids") -> DataFrame:
+    """Add the distinct skill ids of each job's pairs in ascending order, empty if it has none."""
+    lists = pairs.groupBy("job_id").agg(F.sort_array(F.collect_set("skill_id")).alias(name))
+    return jobs.join(lists, "job_id", "left").withColumn(name, F.coalesce(name, F.array()))

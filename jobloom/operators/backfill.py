@@ -1,4 +1,4 @@
-"""Placeholder postings for boards that deliver too little, to try out dashboards. No run adds them by itself."""
+"""Placeholder postings for boards that deliver too little, to try out dashboards. A run adds them only if asked."""
 
 from datetime import date
 
@@ -78,6 +78,15 @@ def placeholder_postings(shortfalls: DataFrame, templates: DataFrame, as_of: dat
     )
 
 
+def topped_up(raw: DataFrame, profiles: DataFrame, templates: DataFrame, as_of: date) -> DataFrame:
+    """Raw rows followed by their boards' placeholders, which therefore never win against a real duplicate."""
+    placeholders = placeholder_postings(source_shortfall(raw, profiles), templates, as_of).withColumns(
+        {"run_date": F.lit(as_of), "date_posted": F.col("date_posted").cast("string")}
+    )
+    both = raw.withColumn("is_synthetic", F.lit(False)).unionByName(placeholders, allowMissingColumns=True)
+    return both.withColumn("ingest_seq", F.struct("is_synthetic", "ingest_seq", "row_index")).drop("row_index")
+
+
 def _missing_rows(shortfalls: DataFrame) -> DataFrame:
     """Expand each shortfall in two steps with a shuffle between them, so that no task makes a whole board."""
     slug = F.btrim(F.regexp_replace(F.upper("source_name"), "[^A-Z0-9]+", "-"), F.lit("-"))
@@ -93,7 +102,7 @@ def _missing_rows(shortfalls: DataFrame) -> DataFrame:
 
 
 def _integers(text: str) -> Column:
-    digits = F.regexp_extract_all(ascii_digits(F.replace(text, F.lit(","))), F.lit(r"\d+"), 0)
+    digits = F.regexp_extract_all(F.replace(ascii_digits(F.col(text)), F.lit(",")), F.lit(r"\d+"), 0)
     return digits.try_cast("array<decimal(28,0)>")
 
 

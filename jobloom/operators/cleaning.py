@@ -87,7 +87,8 @@ def with_labels(tidied: DataFrame, category_rules: Sequence[Rule] = ()) -> DataF
     description, text, supplied = F.col("_description"), F.col("_text"), F.col("job_category")
     space = F.lit(" ")
     return (
-        tidied.withColumns({"_description": F.lower("job_description"), "job_category": labels.supplied_label(supplied)})
+        tidied.withColumn("job_category", labels.supplied_label(supplied))
+        .withColumn("_description", F.lower("job_description"))
         .withColumn("_text", F.concat(space, F.lower("job_title"), space, description, space))
         .withColumns(
             {
@@ -107,16 +108,20 @@ def with_salary_range(tidied: DataFrame, riel_per_usd: float = salary.RIEL_PER_U
     return (
         tidied.withColumn("_salary", F.lower("salary"))
         .withColumns(
-            {"salary_currency": salary.currency(text), "_yearly": salary.is_yearly(text), "_salary": salary.amounts(text)}
+            {
+                "salary_currency": salary.currency(text),
+                "_yearly": salary.is_yearly(text),
+                "_amounts": salary.amounts(text),
+            }
         )
         .withColumns(
             {
-                "salary_min": salary.monthly_usd(F.array_min("_salary"), currency, yearly, riel_per_usd),
-                "salary_max": salary.monthly_usd(F.array_max("_salary"), currency, yearly, riel_per_usd),
+                "salary_min": salary.monthly_usd(F.array_min("_amounts"), currency, yearly, riel_per_usd),
+                "salary_max": salary.monthly_usd(F.array_max("_amounts"), currency, yearly, riel_per_usd),
             }
         )
         .withColumn("salary_avg", (F.col("salary_min") + F.col("salary_max")) / 2)
-        .drop("_salary", "_yearly")
+        .drop("_salary", "_yearly", "_amounts")
     )
 
 

@@ -30,11 +30,10 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
 
 
-def broadcast_if_few(computed: DataFrame) -> DataFrame:
-    """`broadcast_if_small` for the result of an aggregation, whose size is known only once it is computed."""
-    rows = materialize(computed)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+def broadcast_if_few(materialized: DataFrame) -> DataFrame:
+    """`broadcast_if_small` for a materialized aggregate. Spark cannot estimate its size, so it is measured."""
+    size = materialized.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0] or 0
+    return F.broadcast(materialized) if size <= BROADCAST_BYTES else materialized
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -86,6 +85,9 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], within:
             {"_part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
         )
     )
+    if not within and ordered.rdd.getNumPartitions() <= 1:
+        return ordered.select((F.col(name) + 1).alias(name), *rows.columns)
+
     earlier_parts = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum("_rows").over(earlier_parts), F.lit(0))
     shifts = (

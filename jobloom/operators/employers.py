@@ -48,7 +48,9 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     form, position = F.col(forms.columns[0]), F.col("position")
     pattern = F.overlay(form, F.lit("*"), position, F.col("replaced"))
     return (
-        forms.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
+        # Spark sizes partitions by their input, which here grows fiftyfold.
+        forms.repartition(forms.sparkSession.sparkContext.defaultParallelism, form)
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
         .withColumn("replaced", F.explode(F.lit([0, 1])))
         # A 128-bit digest keeps the shuffle linear in the length of a name.
         .select(form, F.unhex(F.md5(pattern)).alias("pattern"))

@@ -21,13 +21,25 @@ _DISTINCT_MEASURES = {"total_companies": "company_name", "total_locations": "loc
 
 
 def evaluate_measures(
-    model: Model, by: Sequence[str] = (), job_filter: Column | None = None, skill_filter: Column | None = None
+    model: Model,
+    by: Sequence[str] = (),
+    job_filter: Column | None = None,
+    skill_filter: Column | None = None,
+    levels: Sequence[str] | None = None,
 ) -> DataFrame:
     """The measures for each group of jobs, or for all of them in one row.
 
-    The two seniority measures set their own level, so grouping by `experience_level` does not narrow them. A pair
-    without its job counts only where nothing narrows the jobs.
+    The two seniority measures set their own level, so neither grouping by `experience_level` nor choosing `levels`
+    narrows them. A pair without its job counts only where nothing narrows the jobs.
     """
+    if levels is not None:
+        chosen = F.col(LEVEL).isin(*levels)
+        narrowed = evaluate_measures(model, by, chosen if job_filter is None else job_filter & chosen, skill_filter)
+        seniority = evaluate_measures(model, by, job_filter).select(*by, *_LEVEL_MEASURES)
+        if not by:
+            return narrowed.withColumns({name: seniority.select(name).scalar() for name in _LEVEL_MEASURES})
+        return join_null_safe(narrowed.drop(*_LEVEL_MEASURES), seniority, by).select(*narrowed.columns)
+
     jobs = model.jobs if job_filter is None else model.jobs.where(job_filter)
     pairs = model.pairs
     if skill_filter is not None:

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.operators.distribute import join_null_safe
+from jobloom.operators.distribute import broadcast_if_few, join_null_safe
+from jobloom.sources.storage import materialize
 
 PEER_GROUP = ("job_category", "experience_level")
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -47,7 +48,8 @@ def median_salaries(jobs: DataFrame, by: Sequence[str] = PEER_GROUP) -> DataFram
     middle_bands = (
         amounts.groupBy(*by, "band")
         .agg(F.sum("jobs").alias("jobs"))
-        .withColumns({"peer_count": F.sum("jobs").over(group), "jobs_so_far": F.sum("jobs").over(group.orderBy("band"))})
+        .withColumn("peer_count", F.sum("jobs").over(group))
+        .withColumn("jobs_so_far", F.sum("jobs").over(group.orderBy("band")))
         .where(holds_middle)
         .select(*by, "band", "peer_count", (jobs_so_far - jobs_here).alias("jobs_before"))
     )
@@ -66,8 +68,9 @@ def salary_outliers(jobs: DataFrame, by: Sequence[str] = PEER_GROUP, factor: int
     pay, median = F.col("salary_avg"), F.col("peer_median")
     direction = F.when(pay > median * factor, "high").when(pay * factor < median, "low")
     salaried = jobs.where(pay.isNotNull()).select("job_id", *by, "salary", "salary_avg")
+    medians = materialize(median_salaries(jobs, by).where(F.col("peer_count") >= min_peers))
     return (
-        join_null_safe(salaried, median_salaries(jobs, by).where(F.col("peer_count") >= min_peers), by)
+        join_null_safe(salaried, broadcast_if_few(medians), by)
         .withColumns({"peer_median": median.cast("double"), "direction": direction})
         .where(F.isnotnull("direction"))
     )

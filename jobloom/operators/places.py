@@ -15,13 +15,12 @@ def unmapped_locations(raw: DataFrame, rules: Sequence[Rule], max_edits: int = 2
     Rows are counted by text first, so each distinct text is measured against the terms once.
     """
     text = F.col("location_text")
+    is_unmapped = ~text.isin("", COUNTRY.lower()) & known_place(text, rules).isNull()
     return (
-        raw.groupBy("location")
+        raw.groupBy(location_text("location").alias("location_text"))
         .agg(F.count("*").alias("row_count"))
-        .groupBy(location_text("location").alias("location_text"))
-        .agg(F.sum("row_count").alias("row_count"))
-        .withColumn("row_count", F.when(~text.isin("", COUNTRY.lower()) & known_place(text, rules).isNull(), F.col("row_count")))
-        .where(F.isnotnull("row_count"))
+        # Phrased on the count so that Spark does not move the test below the aggregation, to every raw row.
+        .where(F.when(is_unmapped, F.col("row_count")).isNotNull())
         .withColumn("nearest", nearest_place(text, rules, max_edits))
         .select(text, "row_count", F.col("nearest.place").alias("suggested_place"), "nearest.edit_distance")
     )

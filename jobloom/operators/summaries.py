@@ -11,28 +11,24 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.means import exact_mean
 from jobloom.model import Model
-from jobloom.operators.distribute import broadcast_if_small, numbered
+from jobloom.operators.distribute import broadcast_if_few, numbered
 from jobloom.schemas import SALARY_COLUMNS
 
+# The summaries that need no pairs: what each groups by, and its distinct counts with the column each counts.
+JOB_SUMMARIES = {
+    "location_summary": ("location", {"company_count": "company_name"}),
+    "source_summary": ("source_name", {"company_count": "company_name", "category_count": "job_category"}),
+    "category_summary": ("job_category", {"company_count": "company_name", "location_count": "location"}),
+    "company_hiring_summary": ("company_name", {"unique_locations": "location", "unique_categories": "job_category"}),
+}
+SALARY_GROUPINGS = ("job_title", "job_category", "location")
+SALARY_MEANS = {"salary_min_avg": "salary_min", "salary_max_avg": "salary_max", "salary_avg": "salary_avg"}
 
-def location_summary(jobs: DataFrame) -> DataFrame:
-    """Jobs, employers and mean salary for each location."""
-    return _summary(jobs, "location", company_count="company_name")
 
-
-def source_summary(jobs: DataFrame) -> DataFrame:
-    """Jobs, employers, categories and mean salary for each board."""
-    return _summary(jobs, "source_name", company_count="company_name", category_count="job_category")
-
-
-def category_summary(jobs: DataFrame) -> DataFrame:
-    """Jobs, employers, locations and mean salary for each category."""
-    return _summary(jobs, "job_category", company_count="company_name", location_count="location")
-
-
-def company_hiring_summary(jobs: DataFrame) -> DataFrame:
-    """Jobs, locations, categories and mean salary for each employer."""
-    return _summary(jobs, "company_name", unique_locations="location", unique_categories="job_category")
+def job_summary(jobs: DataFrame, name: str) -> DataFrame:
+    """One of `JOB_SUMMARIES`: jobs, distinct counts and mean salary for each location, board, category or employer."""
+    key, distinct = JOB_SUMMARIES[name]
+    return _summary(jobs, key, **distinct)
 
 
 def market_overview(jobs: DataFrame) -> DataFrame:
@@ -53,7 +49,7 @@ def skill_demand_summary(named_pairs: DataFrame) -> DataFrame:
 
 def with_export_ids(named_pairs: DataFrame, demand: DataFrame) -> DataFrame:
     """The pairs with the ids that `skill_demand_summary` gave their skills."""
-    ids = broadcast_if_small(demand.select("skill_id", "skill"))
+    ids = broadcast_if_few(demand.select("skill_id", "skill"))
     return named_pairs.select("job_id", "skill").join(ids, "skill").select("job_id", "skill_id", "skill")
 
 
@@ -64,9 +60,8 @@ def skill_dimension(demand: DataFrame) -> DataFrame:
 
 def salary_summary(jobs: DataFrame, named_pairs: DataFrame) -> DataFrame:
     """Jobs and mean salary bounds for each title, category, location and skill, in one long table."""
-    means = zip(SALARY_COLUMNS, ("salary_min_avg", "salary_max_avg", "salary_avg"), strict=True)
-    measures = [job_count(), *(exact_mean(jobs, column).alias(name) for column, name in means)]
-    of_jobs = grouped_by_each(jobs, {name: name for name in ("job_title", "job_category", "location")}, *measures)
+    measures = [job_count(), *(exact_mean(jobs, column).alias(name) for name, column in SALARY_MEANS.items())]
+    of_jobs = grouped_by_each(jobs, {name: name for name in SALARY_GROUPINGS}, *measures)
     paired = named_pairs.join(jobs.select("job_id", *SALARY_COLUMNS), "job_id")
     stacked = of_jobs.unionByName(grouped_by_each(paired, {"skill": "skill"}, *measures))
     return stacked.withColumnsRenamed({"section": "summary_type", "item": "category"})
@@ -92,9 +87,8 @@ def publish_views(model: Model, prefix: str = "") -> list[str]:
 
 
 def job_summaries(jobs: DataFrame) -> dict[str, DataFrame]:
-    """The four summaries that need no pairs, by name."""
-    summaries = (location_summary, source_summary, category_summary, company_hiring_summary)
-    return {summary.__name__: summary(jobs) for summary in summaries}
+    """All of `JOB_SUMMARIES`, by name."""
+    return {name: job_summary(jobs, name) for name in JOB_SUMMARIES}
 
 
 def grouped_by_each(rows: DataFrame, sections: Mapping[str, str], *aggregates: Column) -> DataFrame:

@@ -18,7 +18,8 @@ from jobloom.sources.tables import empty_table
 
 def replace_tables(snapshot: Snapshot, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables side by side and return them as written."""
-    return concurrently(snapshot.spark, **{name: partial(snapshot.replace, name, rows) for name, rows in tables.items()})
+    writes = {name: partial(snapshot.replace, name, rows) for name, rows in tables.items()}
+    return concurrently(snapshot.spark, **writes)
 
 
 def refresh_model(
@@ -94,7 +95,7 @@ def absorb_older_jobs(snapshot: Snapshot, older: DataFrame, current: DataFrame)
 
 def load_database(database: Database, model: Model, vocabulary_names: Sequence[str] = ()) -> None:
     """Replace the database's jobs and pairs by the model's. Skills that it has already keep their ids there."""
-    database.create_missing_tables()
+    database.ensure_schema()
     if database.row_count("skills"):
         names = model.skills.select(F.col("skill_name").alias("skill"))
         skills = materialize(merging.extend_skills(database.read("skills"), vocabulary_names, names).drop("origin"))

@@ -1,7 +1,7 @@
 """The whole run behind one entry point: collect, clean, tag, load and export."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -34,6 +34,7 @@ def run_stages(
     profiles: DataFrame | None = None,
     raw_files: DataFrame | None = None,
     raw_jobs: DataFrame | None = None,
+    before_cleaning: Callable[[DataFrame], DataFrame] = lambda raw: raw,
     database: Database | None = None,
     skip_collect: bool = False,
     skip_load: bool = False,
@@ -45,6 +46,7 @@ def run_stages(
     With none of the three, or with `skip_collect`, the run starts from what the workspace collected last. `only`
     limits it to some stages. With `resume` it continues a stopped run on the same input, taking over the stages
     that finished. The exports do not depend on the load, so a failed load is reported and the run goes on.
+    `before_cleaning` may change the raw rows, for instance to top them up with placeholders.
     """
     if sum(source is not None for source in (pages, raw_files, raw_jobs)) > 1 or (pages and not profiles):
         raise ConfigurationError("Give one input: pages with their profiles, raw files, or a raw table")
@@ -55,7 +57,7 @@ def run_stages(
             if pages
             else stages.collect_files(workspace, raw_files)
         ),
-        "clean": lambda: stages.clean(workspace, raw_jobs or workspace.raw_jobs(), vocabulary),
+        "clean": lambda: stages.clean(workspace, before_cleaning(raw_jobs or workspace.raw_jobs()), vocabulary),
         "tag": lambda: stages.tag(workspace, workspace.cleaned_jobs(), vocabulary, unique_ids=True),
         "load": lambda: stages.load(
             workspace, workspace.tagged_jobs(), workspace.job_skills(), vocabulary, database=database

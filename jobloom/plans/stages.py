@@ -110,7 +110,8 @@ def load(
         load_database(database, snapshot.model(), vocabulary.skill_names)
     else:
         logger.info("No database loaded: no connection settings, such as %surl, were given", SETTINGS_PREFIX)
-    return {name: snapshot.row_count(name) for name in ("jobs", "skills", "job_skills", "refused_jobs", "refused_pairs")}
+    tables = ("jobs", "skills", "job_skills", "refused_jobs", "refused_pairs")
+    return {name: snapshot.row_count(name) for name in tables}
 
 
 @stage("export")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom import schemas
-from jobloom.errors import MissingInputError
+from jobloom.errors import ConfigurationError, MissingInputError
 from jobloom.functions.dates import iso_text, utc_date
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import Location
+from jobloom.sources.storage import Location, new_shared_dir
 from jobloom.sources.tables import read_parquet
 from jobloom.sources.typed_csv import read_csv
 
@@ -23,8 +23,12 @@ FILE_PROBLEMS = "reports/file_problems"
 CLEANED_JOBS = "cleaned/jobs"
 TAGGED_JOBS = "cleaned/tagged_jobs"
 JOB_SKILLS = "cleaned/job_skills"
-MODEL = "model"
 EXPORTS = "exports"
+EXTRACTS = "extracts"
+MODEL = "model"
+
+_RECORD = "finished_stages.json"
+_REPLACED_FOLDERS = {"raw", "reports", "cleaned", EXPORTS, EXTRACTS}
 
 Counts = dict[str, int]
 
@@ -36,12 +40,17 @@ class Workspace:
     spark: SparkSession
     root: str
 
+    @classmethod
+    def at(cls, spark: SparkSession, out_dir: str | None) -> "Workspace":
+        """The workspace in `out_dir`, or a new one in the shared folder."""
+        return cls(spark, out_dir or new_shared_dir(spark, "workspace"))
+
     def path(self, *parts: str) -> str:
         return "/".join((self.root.rstrip("/"), *parts))
 
     def finished(self) -> dict[str, Counts]:
         """The finished stages with the counts they reported. A torn record counts as none: that only costs time."""
-        record = Location(self.spark, self.path("finished_stages.json"))
+        record = Location(self.spark, self.path(_RECORD))
         try:
             return json.loads(record.first_line()) if record.exists() else {}
         except json.JSONDecodeError:
@@ -49,12 +58,18 @@ class Workspace:
 
     def begin(self, stage: str) -> None:
         """Withdraw a stage, and those that build on it, before any of its output is replaced."""
+        self._claim()
         earlier = STAGES[: STAGES.index(stage)]
         self._record({name: counts for name, counts in self.finished().items() if name in earlier})
 
     def finish(self, stage: str, counts: Counts) -> None:
         self._record(self.finished() | {stage: counts})
 
+    def extract_path(self, name: str) -> str:
+        """Where a single table that belongs to no stage may be written."""
+        self._claim()
+        return self.path(EXTRACTS, name)
+
     def page_postings(self) -> DataFrame:
         return read_csv(self.spark, self._output("collect", PAGE_POSTINGS), schemas.PAGE_POSTINGS)
 
@@ -90,10 +105,18 @@ class Workspace:
     def export(self, table: str) -> DataFrame:
         return read_csv(self.spark, self._output("export", EXPORTS, table), schemas.EXPORTS[table])
 
+    def _claim(self) -> None:
+        """Outputs replace earlier ones, so refuse a folder where they would replace somebody else's files."""
+        names = set(Location(self.spark, self.root).names())
+        if _RECORD not in names:
+            if foreign := sorted(names & _REPLACED_FOLDERS):
+                raise ConfigurationError(f"{self.root} is not a workspace but already holds {', '.join(foreign)}")
+            self._record({})
+
     def _output(self, stage: str, *parts: str) -> str:
         if stage not in self.finished():
             raise MissingInputError(f"The '{stage}' stage has not finished in {self.root}; run it first")
         return self.path(*parts)
 
     def _record(self, finished: dict[str, Counts]) -> None:
-        Location(self.spark, self.path("finished_stages.json")).write_line(json.dumps(finished))
+        Location(self.spark, self.path(_RECORD)).write_line(json.dumps(finished))

@@ -10,13 +10,12 @@ from jobloom.operators.distribute import spread
 from jobloom.plans import stages
 from jobloom.plans.workspace import Workspace
 from jobloom.schemas import SALARY_COLUMNS
-from jobloom.sources.storage import output_dir
 from jobloom.sources.tables import DataFolder
 
 
 def clean_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the cleaning stage on the raw table and return the jobs that it wrote."""
-    data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir(spark, out_dir, "clean"))
+    data, workspace = DataFolder(spark, data_dir), Workspace.at(spark, out_dir)
     stages.clean(workspace, data["raw_jobs"], data.vocabulary())
     return workspace.cleaned_jobs()
 

@@ -10,7 +10,6 @@ from jobloom.operators.distribute import spread
 from jobloom.plans import stages
 from jobloom.plans.workspace import Workspace
 from jobloom.sources.raw_files import audit_files
-from jobloom.sources.storage import output_dir
 from jobloom.sources.tables import DataFolder
 
 PLACEHOLDERS_AS_OF = date(2026, 3, 15)
@@ -39,21 +38,25 @@ def selector_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pages_to_raw_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the collection stage on the stored pages and return the raw postings that it wrote."""
-    data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir(spark, out_dir, "collect"))
+    data, workspace = DataFolder(spark, data_dir), Workspace.at(spark, out_dir)
     stages.collect_pages(workspace, data["listing_pages"], data["source_profiles"], data.vocabulary())
     return workspace.page_postings().drop("source_rank")
 
 
+def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stored page, how many postings it delivers, or why it delivers none."""
+    vocabulary = DataFolder(spark, data_dir).vocabulary()
+    return collection.page_report(collection.judge_pages(_parsed_pages(spark, data_dir), vocabulary))
+
+
 def crawl_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each board, the pages and cards lost to failed fetches, screening, the cap and the quality gate."""
-    data = DataFolder(spark, data_dir)
-    judged = collection.judge_pages(_parsed_pages(spark, data_dir), data.vocabulary())
-    return collection.crawl_health(collection.page_report(judged), data["source_profiles"])
+    return collection.crawl_health(page_outcomes(spark, data_dir), DataFolder(spark, data_dir)["source_profiles"])
 
 
 def scan_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the delivered CSV files into the 14 raw columns, setting aside what cannot be read."""
-    workspace = Workspace(spark, output_dir(spark, out_dir, "collect"))
+    workspace = Workspace.at(spark, out_dir)
     stages.collect_files(workspace, DataFolder(spark, data_dir)["raw_job_files"])
     return workspace.file_postings().drop("run_date")
 

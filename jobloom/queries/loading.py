@@ -10,9 +10,9 @@ from jobloom.operators import integrity, merging
 from jobloom.operators.cleaning import clean_postings
 from jobloom.plans import maintenance, stages
 from jobloom.plans.workspace import Workspace
-from jobloom.sources.database import PAIR_VIEW, Database
+from jobloom.sources.database import Database
+from jobloom.sources.database_schema import PAIR_VIEW
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import output_dir
 from jobloom.sources.tables import DataFolder
 
 EXPIRED_BEFORE = date(2025, 6, 1)
@@ -120,11 +120,11 @@ def post_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, out_dir: str | None) -> Snapshot:
-    return Workspace(spark, output_dir(spark, out_dir, "model")).snapshot()
+    return Workspace.at(spark, out_dir).snapshot()
 
 
 def _load_staged(spark: SparkSession, data_dir: str, out_dir: str | None, database: Database | None = None) -> Snapshot:
-    data, workspace = DataFolder(spark, data_dir), Workspace(spark, output_dir(spark, out_dir, "load"))
+    data, workspace = DataFolder(spark, data_dir), Workspace.at(spark, out_dir)
     jobs, pairs = data["staged_jobs"], data["staged_job_skills"]
     stages.load(workspace, jobs, pairs, data.vocabulary(), data["stored_skills"], database)
     return workspace.snapshot()

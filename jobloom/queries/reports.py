@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators import breakdowns, employers, measures, pay, rankings, sketches, summaries
-from jobloom.sources.storage import output_dir
+from jobloom.plans.workspace import Workspace
 from jobloom.sources.tables import DataFolder, read_parquet, write_parquet
 
 VIEW_PREFIX = "market_"
@@ -12,22 +12,22 @@ VIEW_PREFIX = "market_"
 
 def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, employers and mean salary for each location."""
-    return summaries.location_summary(_jobs(spark, data_dir))
+    return summaries.job_summary(_jobs(spark, data_dir), "location_summary")
 
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, employers, categories and mean salary for each board."""
-    return summaries.source_summary(_jobs(spark, data_dir))
+    return summaries.job_summary(_jobs(spark, data_dir), "source_summary")
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, employers, locations and mean salary for each category."""
-    return summaries.category_summary(_jobs(spark, data_dir))
+    return summaries.job_summary(_jobs(spark, data_dir), "category_summary")
 
 
 def company_hiring_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Jobs, locations, categories and mean salary for each employer."""
-    return summaries.company_hiring_summary(_jobs(spark, data_dir))
+    return summaries.job_summary(_jobs(spark, data_dir), "company_hiring_summary")
 
 
 def salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,11 @@ def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def headline_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve dashboard measures in one row, straight from the stored model."""
+    return measures.evaluate_measures(DataFolder(spark, data_dir).model())
+
+
 def measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve measures for every combination of category, location and level, with all subtotals."""
     dimensions = ["job_category", "location", "experience_level"]
@@ -128,7 +133,7 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_crawl_reach(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch for each board and run, and estimate distinct adverts and employers from those alone."""
     stored = sketches.reach_sketches(DataFolder(spark, data_dir)["raw_jobs"])
-    path = f"{output_dir(spark, out_dir, 'reach')}/reach_sketches"
+    path = Workspace.at(spark, out_dir).extract_path("reach_sketches")
     write_parquet(stored, path)
     return sketches.estimate_reach(read_parquet(spark, path, stored.schema))
 

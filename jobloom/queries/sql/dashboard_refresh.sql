@@ -1,11 +1,3 @@
-WITH pairs AS {{bridge_with_ids}}
-SELECT count(*) AS total_jobs, count(DISTINCT company_name) AS total_companies,
-       count(DISTINCT location) AS total_locations, count(DISTINCT source_name) AS total_sources,
-       avg(salary_avg) AS average_salary_usd, count(salary_avg) AS jobs_with_salary,
-       jobs_with_salary / nullif(total_jobs, 0) AS salary_coverage,
-       total_jobs / nullif(total_companies, 0) AS jobs_per_company,
-       count(*) FILTER (experience_level = 'Entry level') AS entry_level_jobs,
-       count(*) FILTER (experience_level = 'Senior level') AS senior_level_jobs,
-       (SELECT count(*) FROM pairs) AS total_job_skill_links,
-       (SELECT count(DISTINCT job_id) FROM pairs) AS top_skill_job_count
-FROM {{scan_typed_exports}}
+WITH exported_jobs AS {{scan_typed_exports}},
+exported_pairs AS {{bridge_with_ids}}
+FROM (WITH stored_jobs AS (FROM exported_jobs), stored_job_skills AS (FROM exported_pairs) FROM {{headline_measures}})

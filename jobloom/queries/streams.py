@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import output_dir
+from jobloom.sources.storage import new_shared_dir
 from jobloom.sources.tables import DataFolder
 from jobloom.streaming import crawl, jobs_table
 from jobloom.streaming.batches import replay
+from jobloom.streaming.category_summary import category_summary
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +24,13 @@ def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned jobs, each emitted when its posting is first sighted."""
     data = DataFolder(spark, data_dir)
-    return _replayed(data["raw_jobs"], "ingest_seq", partial(crawl.start_cleaning, vocabulary=data.vocabulary()))["jobs"]
+    job = partial(crawl.start_cleaning, vocabulary=data.vocabulary())
+    return _replayed(data["raw_jobs"], "ingest_seq", job)["jobs"]
 
 
 def stream_daily_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings for each board and day of collection, late arrivals included."""
-    raw = DataFolder(spark, data_dir)["raw_jobs"]
+    raw = DataFolder(spark, data_dir)["raw_jobs"].select("ingest_seq", "run_date", "source_name", "scraped_at")
     return _replayed(raw, "ingest_seq", crawl.start_daily_source_counts)["daily_source_counts"]
 
 
@@ -43,10 +45,10 @@ def stream_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category summary, kept current while the staged rows stream in."""
     data = DataFolder(spark, data_dir)
     job = partial(jobs_table.start_upserting, stored=data["stored_jobs"], summarise=True)
-    return _replayed(data["staged_jobs"], "load_seq", job)["category_summary"]
+    return category_summary(_replayed(data["staged_jobs"], "load_seq", job))
 
 
 def _replayed(table: DataFrame, order: str, start: Callable[..., StreamingQuery]) -> Snapshot:
-    folder = output_dir(table.sparkSession, None, "stream")
+    folder = new_shared_dir(table.sparkSession, "stream")
     replay(table, order, f"{folder}/inbox", partial(start, out_dir=f"{folder}/output"))
     return Snapshot(table.sparkSession, f"{folder}/output")

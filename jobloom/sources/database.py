@@ -14,64 +14,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from jobloom import schemas
 from jobloom.errors import ConfigurationError, LoadError
 from jobloom.model import Model
 from jobloom.operators.distribute import concurrently
+from jobloom.sources.database_schema import DIALECTS, TABLES, VIEWS, Dialect
 from jobloom.sources.storage import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.jobloom.jdbc."
-PAIR_VIEW = "job_skill_names"
-
-# In the order in which the foreign keys allow them to be filled.
-TABLES = {"jobs": schemas.STORED_JOBS, "skills": schemas.STORED_SKILLS, "job_skills": schemas.STORED_PAIRS}
-_RELATIONS = TABLES | {PAIR_VIEW: schemas.EXPORTS["job_skills"]}
-_TEXT_KEYS = ("job_id", "skill_name")
-
-
-@dataclass(frozen=True)
-class Dialect:
-    """How a database spells the model's types and keys."""
-
-    key_text: str
-    text: str
-    instant: str
-    on_repeated_key: str = ""
-    ignores_trailing_spaces: bool = False
-
-    def columns(self, schema: StructType) -> str:
-        spelt = {schemas.TEXT: self.text, schemas.INSTANT: self.instant}
-        return ", ".join(
-            f"{name} {self.key_text if name in _TEXT_KEYS else spelt.get(data_type, data_type.simpleString())}"
-            + (" NOT NULL" if name in (*_TEXT_KEYS, "job_title", "skill_id") else "")
-            for name, data_type in schemas.types_of(schema).items()
-        )
-
-    def definitions(self) -> dict[str, str]:
-        """The statement that creates each table and the view."""
-        # Where 'a' equals 'a ', a text key stays exact by taking the text's length in as well.
-        padded = self.ignores_trailing_spaces
-        length = {key: f"{key}_length INT NOT NULL GENERATED ALWAYS AS (LENGTH({key})), " * padded for key in _TEXT_KEYS}
-        job_key, name_key = (f"{key}, {key}_length" if padded else key for key in _TEXT_KEYS)
-        keys = {
-            "jobs": f"{length['job_id']}PRIMARY KEY ({job_key})",
-            "skills": f"{length['skill_name']}PRIMARY KEY (skill_id), UNIQUE ({name_key})",
-            "job_skills": f"{length['job_id']}PRIMARY KEY ({job_key}, skill_id), "
-            f"FOREIGN KEY ({job_key}) REFERENCES jobs ON DELETE CASCADE, "
-            "FOREIGN KEY (skill_id) REFERENCES skills ON DELETE CASCADE",
-        }
-        tables = {name: f"CREATE TABLE {name} ({self.columns(TABLES[name])}, {keys[name]})" for name in TABLES}
-        view = "SELECT job_id, skill_id, skill_name AS skill FROM job_skills JOIN skills USING (skill_id)"
-        return tables | {PAIR_VIEW: f"CREATE VIEW {PAIR_VIEW} AS {view}"}
-
-
-DIALECTS = {
-    # A task that is run twice stages its rows twice.
-    "postgresql": Dialect("TEXT", "TEXT", "TIMESTAMPTZ", on_repeated_key="ON CONFLICT DO NOTHING"),
-    "derby": Dialect("VARCHAR(32672)", "CLOB", "TIMESTAMP", ignores_trailing_spaces=True),
-}
 
 
 @dataclass(frozen=True)
@@ -105,14 +55,19 @@ class Database:
                 return dialect
         raise ConfigurationError(f"The JDBC URL must name one of: {', '.join(DIALECTS)}")
 
-    def create_missing_tables(self) -> None:
-        """Create those of the three tables and the pair view that do not exist."""
-        missing = self.dialect.definitions()
+    def ensure_schema(self) -> None:
+        """Create the tables and views that do not exist, and add to an older jobs table the columns it lacks."""
+        definitions, migrations = self.dialect.definitions(), []
         with self._connection() as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
-            while tables.next():
-                missing.pop(tables.getString("TABLE_NAME").lower(), None)
-        self.execute(list(missing.values()))
+            existing = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            while existing.next():
+                definitions.pop(existing.getString("TABLE_NAME").lower(), None)
+            if "jobs" not in definitions:
+                layout = connection.createStatement().executeQuery("SELECT * FROM jobs WHERE 1 = 0").getMetaData()
+                present = {layout.getColumnName(n + 1).lower() for n in range(layout.getColumnCount())}
+                lacking = (column for column in TABLES["jobs"] if column.name not in present)
+                migrations = [f"ALTER TABLE jobs ADD COLUMN {self.dialect.column(column)}" for column in lacking]
+        self.execute([*migrations, *definitions.values()])
 
     def replace_model(self, model: Model) -> None:
         """Replace all jobs and pairs, and add the skills whose ids are new.
@@ -138,8 +93,8 @@ class Database:
             self.execute([f"DROP TABLE {table}" for table in staging.values()])
 
     def read(self, relation: str) -> DataFrame:
-        """A table or the pair view, with its declared types. Large ones are read in ranges of their key's index."""
-        schema = _RELATIONS[relation]
+        """A table or view, with its declared types. Large ones are read in ranges of their key's index."""
+        schema = (TABLES | VIEWS)[relation]
         ranges = self._job_id_ranges() if "job_id" in schema.names else None
         properties = {**self.properties, "fetchsize": "10000"}
         rows = self.spark.read.jdbc(self.url, relation, predicates=ranges, properties=properties)

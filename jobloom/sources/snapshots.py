@@ -59,6 +59,14 @@ class Snapshot:
         """Leave the table without rows."""
         self._tables[name]["folders"] = {}
 
+    def merge_small_folders(self, most: int = 64) -> None:
+        """Keep often appended tables quick to open. Only the smaller half is rewritten, so old rows rarely move."""
+        for name in self._tables:
+            by_size = sorted(self.folders(name).items(), key=lambda folder: folder[1])
+            if len(by_size) > most:
+                cut = len(by_size) // 2 + 1
+                self._write(name, self._read(self[name].schema, dict(by_size[:cut])), dict(by_size[cut:]))
+
     def publish(self, tag: str | None = None) -> None:
         """Show all changes to readers at once. `tag` lets a restarted job recognise work that it finished."""
         draft = Location(self.spark, f"{self.root}/versions/_draft-{uuid.uuid4().hex}")

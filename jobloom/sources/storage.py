@@ -31,9 +31,9 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def output_dir(spark: SparkSession, requested: str | None, label: str) -> str:
-    """The folder the caller asked for, or else a new one in the shared folder."""
-    return requested or f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+def new_shared_dir(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ssXXX"
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # A file with quoted line breaks cannot be split between tasks, so none may grow large.
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
 
 # Doubled quotes as in RFC 4180. Naming the line end keeps carriage returns inside values as they are.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC"}

@@ -47,6 +47,7 @@ def start_publishing(
             batch.write.format("noop").mode("append").save()
             return
         apply(batch, snapshot)
+        snapshot.merge_small_folders()
         snapshot.publish(tag)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

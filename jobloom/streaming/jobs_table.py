@@ -5,18 +5,20 @@ Rewriting all jobs for each batch would cost as much as the table is large. A ba
 keep `load_seq`, so an older version loses even when it arrives last.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobloom.functions.means import mean_of
 from jobloom.operators.distribute import concurrently
 from jobloom.operators.merging import latest_versions, refused_jobs, storable_jobs
 from jobloom.sources.snapshots import Snapshot
+from jobloom.sources.storage import materialize
 from jobloom.streaming.batches import matching, start_publishing, unseen
+from jobloom.streaming.category_summary import apply_contributions, contributions
 
 BATCHES_PER_BASE = 32
-_CELL = ("job_category", "company_name", "location")
 
 
 def start_upserting(
@@ -29,27 +31,25 @@ def start_upserting(
 ) -> StreamingQuery:
     """Merge arriving staged rows into jobs that start as `stored`; invalid rows go to `refused_jobs`, once each.
 
-    With `summarise`, the table `category_summary` is kept current too. Choose that at the first start.
+    With `summarise`, the category summary is kept current too. Choose that at the first start.
     """
     initial = Snapshot(stored.sparkSession, out_dir)
     if "base_jobs" not in initial:
         base = initial.replace("base_jobs", stored.select(F.lit(None).cast("long").alias("load_seq"), "*"))
         if summarise:
-            _update_summary(initial, _cells(base, 1))
+            apply_contributions(initial, contributions(base, 1))
         initial.publish()
 
     def merge(batch: DataFrame, snapshot: Snapshot) -> None:
-        earlier = _all_versions(snapshot)
+        incoming, earlier = storable_jobs(batch), _all_versions(snapshot)
         refused = unseen(refused_jobs(batch).dropDuplicates(["load_seq"]), snapshot, "refused_jobs", "load_seq")
-        incoming = concurrently(
-            snapshot.spark,
-            incoming=lambda: snapshot.append("job_changes", latest_versions(storable_jobs(batch))),
-            refused=lambda: snapshot.append("refused_jobs", refused),
-        )["incoming"]
-        if "category_cells" in snapshot:
-            before = latest_versions(matching(earlier, incoming, "job_id"))
-            after = latest_versions(before.unionByName(incoming))
-            _update_summary(snapshot, snapshot["category_cells"].union(_cells(after, 1)).union(_cells(before, -1)))
+        work = {
+            "changes": partial(snapshot.append, "job_changes", latest_versions(incoming)),
+            "refused": partial(snapshot.append, "refused_jobs", refused),
+        }
+        if "category_summary" in snapshot:
+            work["summary"] = partial(_correct_summary, snapshot, earlier, incoming)
+        concurrently(snapshot.spark, **work)
         if len(snapshot.folders("job_changes")) >= batches_per_base:
             snapshot.replace("base_jobs", _current_versions(snapshot))
             snapshot.clear("job_changes")
@@ -62,6 +62,13 @@ def current_jobs(snapshot: Snapshot) -> DataFrame:
     return _current_versions(snapshot).drop("load_seq")
 
 
+def _correct_summary(snapshot: Snapshot, earlier: DataFrame, incoming: DataFrame) -> None:
+    """Take back the touched jobs as they were and add them as they are. A row that came too late cancels out."""
+    before = latest_versions(matching(earlier, incoming, "job_id"))
+    after = latest_versions(before.unionByName(incoming))
+    apply_contributions(snapshot, materialize(contributions(after, 1).unionByName(contributions(before, -1))))
+
+
 def _all_versions(snapshot: Snapshot) -> DataFrame:
     base = snapshot["base_jobs"]
     return base.unionByName(snapshot["job_changes"]) if snapshot.folders("job_changes") else base
@@ -74,30 +81,3 @@ def _current_versions(snapshot: Snapshot) -> DataFrame:
     changes = snapshot["job_changes"]
     untouched = snapshot["base_jobs"].join(changes, "job_id", "left_anti")
     return untouched.unionByName(latest_versions(matching(_all_versions(snapshot), changes, "job_id")))
-
-
-def _cells(jobs: DataFrame, sign: int) -> DataFrame:
-    """What each job adds to its cell, or with a negative sign, takes back from it."""
-    return jobs.select(
-        *_CELL,
-        F.lit(sign).alias("jobs"),
-        (F.isnotnull("salary_avg").cast("int") * sign).alias("salaried_jobs"),
-        (F.col("salary_avg") * sign).alias("salary_sum"),
-    )
-
-
-def _update_summary(snapshot: Snapshot, contributions: DataFrame) -> None:
-    """Distinct counts cannot be taken back, so totals are kept by employer and place; an emptied cell goes."""
-    summed = contributions.groupBy(*_CELL).agg(
-        F.sum("jobs").alias("jobs"),
-        F.sum("salaried_jobs").alias("salaried_jobs"),
-        F.sum("salary_sum").cast("decimal(28,2)").alias("salary_sum"),
-    )
-    cells = snapshot.replace("category_cells", summed.where(F.col("jobs") > 0))
-    summary = cells.groupBy("job_category").agg(
-        F.sum("jobs").alias("job_count"),
-        F.count_distinct("company_name").alias("company_count"),
-        F.count_distinct("location").alias("location_count"),
-        mean_of(F.sum("salary_sum"), F.sum("salaried_jobs")).alias("average_salary_usd"),
-    )
-    snapshot.replace("category_summary", summary)

@@ -134,7 +134,8 @@ def parse_html(page):
 
 
 def pay_phrase(text):
-    for marker, repeat, period in ((r"\$", r"\$? ?", "(?: ?(?:per month|/month|monthly))?"), ("usd", "", ""), ("khr", "", "")):
+    dollars = (r"\$", r"\$? ?", "(?: ?(?:per month|/month|monthly))?")
+    for marker, repeat, period in (dollars, ("usd", "", ""), ("khr", "", "")):
         if found := re.search(rf"{marker} ?\d[\d,]*(?: ?[-+] ?{repeat}\d[\d,]*)?{period}", text, re.IGNORECASE):
             return found[0]
     return None
@@ -187,7 +188,8 @@ def is_plausible(card, profile, vocabulary):
 
 def is_substantial(cards):
     informative = sum(bool(card["salary"]) or card["company_name"] != "Not specified" for card in cards)
-    detailed = sum(not re.search(r"c-jobs-|/(default\.aspx|a/(job|jobwanted|adviser))$", c["source_url"]) for c in cards)
+    index_link = r"c-jobs-|/(default\.aspx|a/(job|jobwanted|adviser))$"
+    detailed = sum(not re.search(index_link, card["source_url"]) for card in cards)
     return len(cards) >= 5 and informative * 20 >= len(cards) * 7 and detailed * 2 >= len(cards)
 
 

@@ -1,6 +1,7 @@
 import re
 from datetime import date, timedelta
 from fractions import Fraction
+from operator import itemgetter
 
 import pytest
 
@@ -23,14 +24,15 @@ def expected_salary(base, index):
 
 def assert_follows_templates(placeholders, shortfalls, templates):
     lists = {
-        name: sorted((entry for entry in templates if entry["list_name"] == name), key=lambda entry: entry["template_id"])
+        name: sorted((entry for entry in templates if entry["list_name"] == name), key=itemgetter("template_id"))
         for name in ("role", "company", "location")
     }
     found, expected = {row["row_index"]: row for row in records(placeholders)}, []
     for board in shortfalls:
         slug = "-".join(re.findall("[A-Z0-9]+", board["source_name"].upper()))
         for i in (board["start_index"] + offset for offset in range(board["shortfall"])):
-            role, company, location = (lists[n][i * k % len(lists[n])] for n, k in zip(lists, (17, 37, 29), strict=True))
+            strides = zip(lists.values(), (17, 37, 29), strict=True)
+            role, company, location = (entries[i * stride % len(entries)] for entries, stride in strides)
             assert role["entry"] in found[i].pop("job_title")
             assert (role.get("tools") or "") in found[i].pop("job_description")
             expected.append(

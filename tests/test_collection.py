@@ -94,7 +94,8 @@ def test_the_stage_reports_every_page_and_replaces_its_output(spark, profiles, t
         counts = stages.collect_pages(workspace, batch, profiles, VOCABULARY)
 
     assert counts == {"pages": 7, "pages_without_postings": 6, "postings": 50}
-    assert tuples(workspace.page_postings(), "page_id", "card_pos", "scraped_at") == [(1, n, FETCHED) for n in range(2, 52)]
+    kept = tuples(workspace.page_postings(), "page_id", "card_pos", "scraped_at")
+    assert kept == [(1, position, FETCHED) for position in range(2, 52)]
     assert tuples(spark.read.parquet(workspace.path(PAGE_REPORT)), "page_id", "outcome", "fetch_error") == [
         (1, "delivered", None),
         (3, "failed", "timeout"),
@@ -121,10 +122,13 @@ def crawl(spark, data_dir):
     return steps
 
 
-@pytest.mark.parametrize("query", [collection.extract_cards, collection.extract_card_fields, collection.extract_card_links])
+@pytest.mark.parametrize(
+    "query", [collection.extract_cards, collection.extract_card_fields, collection.extract_card_links]
+)
 def test_cards_of_the_stored_pages(spark, data_dir, crawl, query):
     result = query(spark, data_dir)
-    assert_same_rows(result, [{name: card[name] for name in result.columns} for _, cards, *_ in crawl for card in cards])
+    cards = [card for _, found, *_ in crawl for card in found]
+    assert_same_rows(result, [{name: card[name] for name in result.columns} for card in cards])
 
 
 def test_postings_of_the_stored_pages(spark, data_dir, crawl):
@@ -134,6 +138,12 @@ def test_postings_of_the_stored_pages(spark, data_dir, crawl):
     assert_same_rows(result, [{name: posting[name] for name in result.columns} for posting in postings])
 
 
+def test_outcomes_of_the_stored_pages(spark, data_dir, crawl):
+    counts = ("page_id", "card_count", "accepted_cards", "capped_cards", "posting_count")
+    expected = sorted((page["page_id"], *map(len, steps)) for page, *steps in crawl)
+    assert tuples(collection.page_outcomes(spark, data_dir), *counts) == expected
+
+
 def test_crawl_health_of_the_stored_pages(spark, data_dir, crawl):
     profiled = {profile["source_name"] for profile in stored_table(data_dir, "source_profiles")}
     totals = {board: [0] * 8 for board in profiled | {page["source_name"] for page, *_ in crawl}}
@@ -149,7 +159,9 @@ def test_selector_usage_of_the_stored_pages(spark, data_dir, crawl):
     cards = [card for _, found, *_ in crawl for card in found]
     days = Counter((card["source_name"], card["scraped_at"].date()) for card in cards)
     uses = Counter(
-        (card["source_name"], card["scraped_at"].date(), *use) for card in cards for use in card["selector_positions"].items()
+        (card["source_name"], card["scraped_at"].date(), *use)
+        for card in cards
+        for use in card["selector_positions"].items()
     )
     expected = sorted((*use, count, count / days[use[:2]]) for use, count in uses.items())
     assert tuples(records(collection.selector_usage(spark, data_dir))) == expected

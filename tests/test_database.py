@@ -4,13 +4,17 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from jobloom import schemas
 from jobloom.errors import ConfigurationError, LoadError
 from jobloom.model import Model
+from jobloom.operators.summaries import publish_views
 from jobloom.plans.maintenance import load_database
-from jobloom.sources.database import DIALECTS, PAIR_VIEW, Database
+from jobloom.sources.database import Database
+from jobloom.sources.database_schema import DIALECTS, PAIR_VIEW, TABLES, VIEWS
+from jobloom.sources.tables import DataFolder
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -75,10 +79,40 @@ def test_settings_come_from_the_session_and_are_never_printed(spark, with_settin
     assert (configured.dialect, configured.properties) == (DIALECTS["postgresql"], {"password": "made-up"})
     assert "made-up" not in repr(configured)
     with pytest.raises(ConfigurationError):
-        Database(spark, "jdbc:unheard-of:x").create_missing_tables()
+        Database(spark, "jdbc:unheard-of:x").ensure_schema()
 
 
-def test_the_postgresql_definitions_parse():
-    for statement in DIALECTS["postgresql"].definitions().values():
-        # DuckDB reads PostgreSQL's syntax, but has no cascading deletes.
-        assert duckdb.extract_statements(statement.replace(" ON DELETE CASCADE", ""))
+def test_an_older_jobs_table_gains_its_missing_columns(spark, database):
+    database.execute([database.dialect.definitions()["jobs"].replace("job_category CLOB,", "")])
+    load_database(database, model(spark, [{"job_id": "a", "job_category": "Food"}], [], []))
+    assert tuples(database.read("jobs"), "job_id", "job_category") == [("a", "Food")]
+
+
+@pytest.fixture(scope="module")
+def stored(spark, small_dir):
+    """The stored model, and two jobs whose texts differ only in a trailing space."""
+    texts = ("job_title", "job_category", "company_name", "location", "source_name")
+    padded = frame(spark, schemas.STORED_JOBS, [dict.fromkeys(("job_id", *texts), text) for text in ("x", "x ")])
+    given = DataFolder(spark, small_dir).model()
+    return Model(given.jobs.union(padded), given.skills, given.pairs)
+
+
+def assert_views_equal_sparks(spark, stored, read):
+    publish_views(stored, "expected_")
+    for view in VIEWS:
+        assert_same_rows(read(view), spark.table("expected_job_skills" if view == PAIR_VIEW else f"expected_{view}"))
+
+
+def test_the_database_views_agree_with_sparks(spark, database, stored):
+    load_database(database, stored)
+    assert_views_equal_sparks(spark, stored, database.read)
+
+
+def test_the_postgresql_definitions_agree_too(spark, stored):
+    # DuckDB reads PostgreSQL's syntax, but has no cascading deletes.
+    with duckdb.connect() as connection:
+        for statement in DIALECTS["postgresql"].definitions().values():
+            connection.execute(statement.replace(" ON DELETE CASCADE", ""))
+        for table, rows in zip(TABLES, (stored.jobs, stored.skills, stored.pairs), strict=True):
+            connection.from_arrow(rows.toArrow()).insert_into(table)
+        assert_views_equal_sparks(spark, stored, lambda view: pa.table(connection.table(view)))

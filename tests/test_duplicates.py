@@ -105,7 +105,8 @@ def test_name_groups_of_the_stored_jobs(spark, data_dir):
 def test_no_link_between_random_spellings_is_missed(spark, many_partitions):
     rng = random.Random(9)
     names = ["".join(rng.choices("aក", k=rng.randint(9, 12))) for _ in range(400)]
-    names += [None, "Not specified", "not specified", "", "会计", "公司", "A.C.M.E", "a c m e", "x" * 2000, "x" * 1999 + "y"]
+    names += [None, "Not specified", "not specified", "", "会计", "公司", "A.C.M.E", "a c m e"]
+    names += ["x" * 2000, "x" * 1999 + "y"]
     jobs = frame(spark, schemas.STORED_JOBS, [{"company_name": name} for name in names])
     assert tuples(company_name_groups(jobs)) == list(expected_name_groups(names))
 

@@ -99,4 +99,5 @@ def test_quantiles_stand_within_one_percent_of_their_rank(spark, data_dir):
 def test_medians_are_exact_across_bands(spark, many_partitions):
     jobs = made_up_jobs()
     found = {row[:2]: row[2:] for row in tuples(pay.median_salaries(frame(spark, schemas.STORED_JOBS, jobs)))}
-    assert found == {group: (len(values), statistics.median(values)) for group, values in salaries_by_group(jobs).items()}
+    groups = salaries_by_group(jobs)
+    assert found == {group: (len(values), statistics.median(values)) for group, values in groups.items()}

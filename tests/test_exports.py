@@ -56,7 +56,8 @@ def test_a_different_header_or_a_missing_table_is_an_error(spark, tmp_path):
         exports.export_bundle(spark, str(tmp_path))
 
 
-def test_the_bundle_holds_nine_ordered_tables_and_replaces_the_one_before(spark, small_dir, data_dir, tmp_path, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_the_bundle_holds_nine_ordered_tables_and_replaces_the_one_before(spark, small_dir, data_dir, tmp_path):
     exports.export_bundle(spark, data_dir, str(tmp_path))
     manifest = {row["table_name"]: row for row in records(exports.export_bundle(spark, small_dir, str(tmp_path)))}
     assert set(manifest) == set(schemas.EXPORTS)
@@ -74,19 +75,21 @@ def test_the_bundle_holds_nine_ordered_tables_and_replaces_the_one_before(spark,
         assert name == "salary_summary" or counts == sorted(counts, reverse=True)
 
     links = [(row["skill"], row["job_id"]) for row in in_file_order(manifest["job_skills"]["path"])]
-    pay = [(r["summary_type"], -float(r["salary_avg"] or "-inf")) for r in in_file_order(manifest["salary_summary"]["path"])]
+    salaries = in_file_order(manifest["salary_summary"]["path"])
+    pay = [(row["summary_type"], -float(row["salary_avg"] or "-inf")) for row in salaries]
     assert (links, pay) == (sorted(links), sorted(pay))
 
 
 def test_the_dashboard_refuses_repeated_job_ids(spark, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
-    stages.export(workspace, frame(spark, schemas.CLEANED_JOBS, [{"job_id": "a"}] * 2), frame(spark, schemas.NAMED_PAIRS, []))
+    jobs = frame(spark, schemas.CLEANED_JOBS, [{"job_id": "a"}] * 2)
+    stages.export(workspace, jobs, frame(spark, schemas.NAMED_PAIRS, []))
     with pytest.raises(IntegrityError, match="jobs.job_id"):
         dashboard_model(workspace)
 
 
 def test_ordered_files_follow_the_row_positions(spark, data_dir, tmp_path, many_partitions):
     count = exports.ordered_jobs(spark, data_dir, str(tmp_path)).count()
-    files = sorted((tmp_path / "ordered_jobs").glob("*.parquet"))
+    files = sorted((tmp_path / "extracts" / "ordered_jobs").glob("*.parquet"))
     assert len(files) > 1
     assert [n for file in files for n in pq.read_table(file)["row_position"].to_pylist()] == list(range(1, count + 1))

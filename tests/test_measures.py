@@ -49,6 +49,12 @@ def test_the_seniority_measures_set_their_own_level(model):
     ]
 
 
+def test_choosing_levels_narrows_all_other_measures(model):
+    columns = ("total_jobs", "average_salary_usd", "entry_level_jobs", "senior_level_jobs")
+    assert tuples(evaluate_measures(model, levels=["Mid level"]), *columns) == [(1, 400, 1, 1)]
+    assert tuples(evaluate_measures(model, by=["location"], levels=["Mid level"]), *columns) == [(1, 400, 1, 0)]
+
+
 def test_publishing_again_replaces_all_nine_views(spark, model):
     publish_views(model, "trial_")
     names = publish_views(Model(model.jobs.where("job_id = 'c'"), model.skills, model.pairs), "trial_")

@@ -51,6 +51,17 @@ def test_changes_show_only_once_published_and_readers_keep_their_version(spark,
     assert [tuples(spark.read.parquet(folder)) for folder in opened().superseded_folders()] == [[(0,), (1,)]]
 
 
+def test_small_folders_are_merged_and_large_ones_stay(spark, opened):
+    snapshot = opened()
+    for start, end in [(0, 100), (100, 101), (101, 102), (102, 104)]:
+        snapshot.append("numbers", spark.range(start, end))
+    largest = next(iter(snapshot.folders("numbers")))
+    snapshot.merge_small_folders(most=3)
+    assert sorted(snapshot.folders("numbers").values()) == [4, 100]
+    assert largest in snapshot.folders("numbers")
+    assert tuples(snapshot["numbers"]) == [(n,) for n in range(104)]
+
+
 def test_the_second_of_two_writers_fails(opened):
     first, second = opened(), opened()
     first.publish()

@@ -27,7 +27,8 @@ def expected_postings(files):
         for row_no, (fields, unclosed) in enumerate(data, start=1):
             if not unclosed and len(fields) <= len(header):
                 named = dict(reversed(list(zip(header, fields, strict=False))))
-                values = {name: None if named.get(name) in MISSING_TOKENS else named.get(name) for name in schemas.RAW_COLUMNS}
+                filled = {name: value for name, value in named.items() if value not in MISSING_TOKENS}
+                values = {name: filled.get(name) for name in schemas.RAW_COLUMNS}
                 yield {"file_id": file["file_id"], "row_no": row_no} | values
 
 

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from jobloom import schemas
@@ -51,14 +52,16 @@ def cleaned_and_tagged(data, postings_in_order):
 def test_a_run_from_pages(spark, data_dir, workspace):
     result = exports.run_from_pages(spark, data_dir, workspace.root)
     postings = records(workspace.page_postings().orderBy("source_rank", "page_id", "card_pos"))
-    raw = [row | {"run_date": row["scraped_at"].date(), "scraped_at": row["scraped_at"].isoformat()} for row in postings]
+    raw = [
+        row | {"run_date": row["scraped_at"].date(), "scraped_at": row["scraped_at"].isoformat()} for row in postings
+    ]
     tagged = list(cleaned_and_tagged(DataFolder(spark, data_dir), raw))
     names = sorted({skill for _, skills in tagged for skill in skills})
     links = [{"job_id": job["job_id"], "skill_id": names.index(skill)} for job, skills in tagged for skill in skills]
     expected = run_sql(
         "salary_summary",
         stored_jobs=arrow_table(schemas.CLEANED_JOBS, [job for job, _ in tagged]),
-        stored_skills=arrow_table(schemas.STORED_SKILLS, [{"skill_id": n, "skill_name": s} for n, s in enumerate(names)]),
+        stored_skills=pa.table({"skill_id": range(len(names)), "skill_name": names}),
         stored_job_skills=arrow_table(schemas.STORED_PAIRS, links),
     )
     assert_same_rows(result, expected)
@@ -121,6 +124,24 @@ def test_running_a_stage_again_withdraws_the_later_ones(workspace):
     assert list(workspace.finished()) == ["clean"]
 
 
+def test_files_that_the_library_did_not_write_are_never_replaced(data, workspace, tmp_path):
+    precious = tmp_path / "exports" / "jobs" / "precious.txt"
+    precious.parent.mkdir(parents=True)
+    precious.touch()
+    with pytest.raises(ConfigurationError, match="exports"):
+        run_stages(workspace, data.vocabulary(), raw_jobs=data["raw_jobs"])
+    assert precious.exists()
+
+
+def test_placeholders_are_added_on_request_and_displace_no_real_posting(spark, data, workspace, uninterrupted):
+    boards = exports.run_with_placeholders(spark, data.path, workspace.root)
+    jobs, is_sample = workspace.export("jobs"), "startswith(job_id, 'SAMPLE-')"
+    assert tuples(jobs.where(f"NOT {is_sample}")) == uninterrupted["jobs"]
+    shortfalls = tuples(run_sql("source_shortfall", data.path), "source_name", "shortfall")
+    assert tuples(jobs.where(f"{is_sample} AND date_posted IS NOT NULL").groupBy("source_name").count()) == shortfalls
+    assert_same_rows(boards, run_sql("source_summary", stored_jobs=jobs.toArrow()))
+
+
 def test_a_run_needs_exactly_one_input(data, workspace):
     with pytest.raises(ConfigurationError):
         run_stages(workspace, data.vocabulary(), pages=data["listing_pages"])
@@ -133,9 +154,11 @@ def test_a_run_needs_exactly_one_input(data, workspace):
 def test_the_command_line_runs_stage_by_stage_from_a_csv_file(spark, tmp_path, capsys):
     # Made-up adverts. A second tagging of "Project Management" would add "Leadership".
     delivered, out = tmp_path / "raw.csv", str(tmp_path / "out")
-    delivered.write_text("job_title,location,salary,date_posted\n" + 'project coordinator,Poipet,"$1,000",2 days ago\n' * 2)
+    advert = 'project coordinator,Poipet,"$1,000",2 days ago\n'
+    delivered.write_text("job_title,location,salary,date_posted\n" + advert * 2)
     assert main(["run", "--out", out, "--stages", "tag"]) == 1
-    assert main(["run", "--out", out, "--raw-files", str(delivered), "--run-date", "2026-03-15", "--stages", "collect"]) == 0
+    source = ["--raw-files", str(delivered), "--run-date", "2026-03-15"]
+    assert main(["run", "--out", out, *source, "--stages", "collect"]) == 0
     assert json.loads(capsys.readouterr().out)["counts"] == {"collect": {"postings": 2, "problems": 0}}
     assert main(["run", "--out", out, "--stages", "clean", "tag"]) == 0
     assert main(["run", "--out", out, "--stages", "tag", "export"]) == 0

@@ -14,6 +14,7 @@ from jobloom.sources.snapshots import Snapshot
 from jobloom.sources.tables import DataFolder
 from jobloom.streaming import crawl, jobs_table
 from jobloom.streaming.batches import arrivals
+from jobloom.streaming.category_summary import category_summary
 from tests.support import arrow_table, assert_same_rows, frame, run_sql, stored_table, tuples
 
 
@@ -103,7 +104,7 @@ def test_upserts_in_any_order_and_across_new_bases(data, deliver, crash):
     crash(job, schemas.STAGED_JOBS, second)
     tables = deliver(job, schemas.STAGED_JOBS, [*third, invalid])
     assert_same_rows(jobs_table.current_jobs(tables), run_sql("upsert_jobs", data.path))
-    assert_same_rows(tables["category_summary"], run_sql("stream_category_summary", data.path))
+    assert_same_rows(category_summary(tables), run_sql("stream_category_summary", data.path))
     assert tuples(tables["refused_jobs"].where("load_seq = -1"), "reason") == [("null_job_title",)]
 
 
@@ -113,5 +114,5 @@ def test_a_moved_job_leaves_its_category_and_a_late_older_version_loses(spark, d
     job = partial(jobs_table.start_upserting, stored=stored, summarise=True, batches_per_base=1)
     deliver(job, schemas.STAGED_JOBS, [cook | {"load_seq": -5, "location": "Kep", "salary_avg": 416.665}])
     tables = deliver(job, schemas.STAGED_JOBS, [cook | {"load_seq": -9, "job_category": "Late"}])
-    assert tuples(tables["category_summary"]) == [(None, 1, 0, 1, 416.67)]
+    assert tuples(category_summary(tables)) == [(None, 1, 0, 1, 416.67)]
     assert tuples(jobs_table.current_jobs(tables), "job_id", "job_category") == [("a", None)]

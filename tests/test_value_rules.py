@@ -84,7 +84,8 @@ def test_the_earlier_place_rule_wins_at_the_same_start_and_terms_are_literal(spa
 
 def test_categories(spark):
     rows = [{"job_title": title} for title in ("Credit Officer", "Legal Officer", "Nurse", "Cook")]
-    rows += [{"job_title": "Nurse", "job_category": given} for given in (" Procurement ", "Not specified", "not specified")]
+    supplied = (" Procurement ", "Not specified", "not specified")
+    rows += [{"job_title": "Nurse", "job_category": category} for category in supplied]
     rows += [{"job_title": "Nurse", "job_description": "x " * 10_000 + "Knows IT"}]
     expected = ["Information Technology", "Administration", "Healthcare", "Other", "Procurement", "Healthcare"]
     expected += ["not specified", "Information Technology"]
@@ -215,7 +216,8 @@ def test_title_screening(spark):
 def test_location_screening(spark, strict, pursat):
     cases = {"Chicago": "location_denied", "Albany, NY, Cambodia": "location_denied", "Takeo": "accepted"}
     flag = F.lit(strict).cast("boolean")
-    assert_maps(spark, lambda place: screening.verdict(F.lit("Cook"), place, flag, VOCABULARY), cases | {"Pursat": pursat})
+    cases["Pursat"] = pursat
+    assert_maps(spark, lambda place: screening.verdict(F.lit("Cook"), place, flag, VOCABULARY), cases)
 
 
 def test_the_quality_gate_is_inclusive(spark):
