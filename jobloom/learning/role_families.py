@@ -19,12 +19,14 @@ def role_families(jobs: DataFrame, pairs: DataFrame, min_jobs: int = 5) -> DataF
 
     Words such as `Senior` or `Night Shift` occur on jobs of every kind, whereas the jobs of `Database Keeper` have
     a mix of skills and categories of their own. So a title's family is the phrase in it whose jobs differ most
-    from the market. Every family has at least `min_jobs` jobs, and no two titles are ever compared.
+    from the market. A title without such a phrase joins a general family of its category. Every family has at
+    least `min_jobs` jobs, what is left stays ungrouped, and no two titles are ever compared.
     """
     category = F.array(F.concat_ws(":", F.lit("category"), "job_category"))
     described = materialize(
         with_skill_ids(jobs, pairs).select(
             "job_title",
+            "job_category",
             "salary_avg",
             F.array_join(words("job_title"), " ").alias("wording"),
             F.concat(marked(F.col("skill_ids"), "skill"), category).alias("traits"),
@@ -34,9 +36,14 @@ def role_families(jobs: DataFrame, pairs: DataFrame, min_jobs: int = 5) -> DataF
         F.count("*").alias("job_count"),
         F.sum("salary_avg").alias("salary_sum"),
         F.count("salary_avg").alias("salaried_jobs"),
+        F.mode("job_category", deterministic=True).alias("job_category"),
     )
+    titles = materialize(titles)
     candidates = broadcast_if_few(materialize(_distinctive_phrases(described, min_jobs)))
-    options = materialize(titles.select("job_title", "job_count", _phrase()).join(candidates, "phrase"))
+    by_phrase = titles.select("job_title", "job_count", _phrase()).join(candidates, "phrase")
+    last_resort = F.concat("job_category", F.lit(" (general)")).alias("phrase")
+    by_category = titles.select("job_title", "job_count", last_resort, F.lit(0.0).alias("score"))
+    options = materialize(by_phrase.unionByName(by_category))
 
     # A phrase that too few jobs prefer is withdrawn. Their second choices only make other families larger.
     first_choices = _best(options).groupBy("phrase").agg(F.sum("job_count").alias("jobs"))

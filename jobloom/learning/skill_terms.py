@@ -17,29 +17,30 @@ TYPICAL_WEIGHT = 0.5
 
 # Stands for any known term in a lower-case text.
 _KNOWN = "SKILL"
-_TOKEN = r"[\p{L}\p{M}\p{N}_]++(?:[-&.'][\p{L}\p{M}\p{N}_]++)*+|[,;:.!?()/]"
-_CANDIDATE_WORD = rf"(?!{_KNOWN})[\p{{L}}\p{{N}}][^ ]*+"
+_TOKEN = r"[\p{L}\p{M}\p{N}_]++(?:[-&.'][\p{L}\p{M}\p{N}_]++|,\d++)*+|[,;:.!?()/]"
+_CANDIDATE_WORD = rf"(?!{_KNOWN})\d*+\p{{L}}[^ ]*+"
 
 
 def discover_skill_terms(
-    jobs: DataFrame, vocabulary: Vocabulary, min_mentions: int = 3, min_contexts: int = 2, min_score: float = 0.2
+    jobs: DataFrame, vocabulary: Vocabulary, min_mentions: int = 3, min_score: float = 0.2
 ) -> DataFrame:
     """Propose unknown phrases as skill terms, each with the known skill that is asked for in the most similar jobs.
 
     A context is the two tokens around a phrase, such as a comma and `and`. Its weight is the fraction of its
     fillers that are known terms, and a phrase's `score` is the mean weight over all its mentions. A proposal must
-    also stand in `min_contexts` different contexts that are typical of skills. If it is a synonym, `closest_skill`
-    is the first skill to consider; a low `similarity` speaks for a new skill.
+    also stand in a context that is typical of skills; `context_count` says in how many. If it is a synonym,
+    `closest_skill` is the first skill to consider; a low `similarity` speaks for a new skill.
     """
-    texts = spread(jobs).select(
-        or_empty("job_category").alias("job_category"),
-        F.concat(F.lit(" "), F.lower(squish_prose("job_description"))).alias("text"),
-    )
+    text = F.concat(F.lit(" "), F.lower(squish_prose("job_description")))
+    # Adverts repeat their own title and employer, often after a colon as if they were requirements.
+    for own_name in ("job_title", "company_name"):
+        text = F.replace(text, F.lower(or_empty(own_name)), F.lit(" . "))
+    texts = spread(jobs).select(or_empty("job_category").alias("job_category"), text.alias("text"))
     slots = materialize(_slots(texts, vocabulary))
     proposals = materialize(
         _scored_phrases(slots)
         .where(F.col("mention_count") >= min_mentions)
-        .where(F.col("context_count") >= min_contexts)
+        .where(F.col("context_count") > 0)
         .where(F.col("score") >= min_score)
     )
 

@@ -9,6 +9,7 @@ from jobloom.functions.names import standard_source
 from jobloom.operators import cleaning, collection
 from jobloom.operators.cards import parse_pages
 from jobloom.operators.distribute import concurrently, first_per_key
+from jobloom.session import changed_settings
 from jobloom.sources.snapshots import Snapshot
 from jobloom.sources.storage import materialize
 from jobloom.streaming.batches import start_publishing, unseen
@@ -58,15 +59,20 @@ def start_cleaning(raw: DataFrame, vocabulary: Vocabulary, out_dir: str, every:
     return start_publishing(raw, out_dir, clean, every)
 
 
-def start_daily_source_counts(raw: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
-    """Keep the table `daily_source_counts` current. Spark's state holds one row for each board and day."""
-    return start_publishing(
-        daily_source_counts(raw),
-        out_dir,
-        lambda counts, snapshot: snapshot.replace("daily_source_counts", counts),
-        every,
-        output_mode="complete",
-    )
+def start_daily_source_counts(
+    raw: DataFrame, out_dir: str, every: str | None = None, state_partitions: int = 4
+) -> StreamingQuery:
+    """Keep the table `daily_source_counts` current.
+
+    Spark's state holds one row for each board and day whatever the volume, and every state partition costs files
+    in every batch, so the query gets a few of them instead of the session's shuffle partitions.
+    """
+
+    def replace(counts: DataFrame, snapshot: Snapshot) -> None:
+        snapshot.replace("daily_source_counts", counts)
+
+    with changed_settings(raw.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+        return start_publishing(daily_source_counts(raw), out_dir, replace, every, output_mode="complete")
 
 
 def daily_source_counts(raw: DataFrame) -> DataFrame:

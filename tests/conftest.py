@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from jobloom.session import build_session
+from jobloom.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,19 +35,7 @@ def data_dir():
 @pytest.fixture
 def with_settings(spark):
     """Change session settings inside a `with` block."""
-
-    @contextmanager
-    def changed(settings):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
