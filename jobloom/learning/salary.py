@@ -27,7 +27,7 @@ def learn_salaries(jobs: DataFrame, pairs: DataFrame, passes: int = 2) -> Learne
     """Estimate every job's monthly salary from its title, attributes and skills.
 
     Pay effects multiply, so a ridge regression is fitted to the logarithm. Each pass weighs the jobs by how close
-    they were to the estimate before, at first the median, which keeps misread amounts from bending the fit.
+    they were to the estimate before, at first the mean, which keeps misread amounts from bending the fit.
     """
     pay = F.col("salary_avg").cast("double")
     attributes = F.array(*(F.concat_ws(":", F.lit(name), name) for name in ATTRIBUTES))
@@ -35,10 +35,10 @@ def learn_salaries(jobs: DataFrame, pairs: DataFrame, passes: int = 2) -> Learne
     rows = materialize(
         with_skill_ids(spread(jobs), pairs).select("job_id", data_split(pay > 0), "salary_avg", terms.alias("terms"))
     )
-    median = rows.where(in_split(TRAIN)).agg(F.percentile_approx(pay, 0.5)).first()[0]
+    mean_log, median = rows.where(in_split(TRAIN)).agg(F.avg(F.log(pay)), F.percentile_approx(pay, 0.5)).first()
     features = commonest(rows.where(in_split(TRAIN)), F.explode("terms"), MAX_FEATURES, MIN_JOBS_PER_FEATURE)
 
-    estimated = rows.withColumn("prediction", F.log(F.lit(median).cast("double")))
+    estimated = rows.withColumn("prediction", F.lit(mean_log).cast("double"))
     if features:
         vectorizer = CountVectorizerModel.from_vocabulary(features, "terms", "features")
         regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")

@@ -139,9 +139,9 @@ def _read_cards(page: dict) -> list[dict]:
     return cards
 
 
-def _read_field(outline: Outline, card: Element, selectors: list[str]) -> tuple[int, str | None]:
+def _read_field(outline: Outline, card: Element, selectors: list[str] | None) -> tuple[int, str | None]:
     """The position and text of the first selector whose first match has any text."""
-    for position, selector in enumerate(selectors, start=1):
+    for position, selector in enumerate(selectors or (), start=1):
         if (matches := outline.select(selector, card)) and (text := outline.text(matches[0])):
             return position, text
     return 0, None

@@ -2,19 +2,22 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
 and Beyond" (2014), which need a number of passes that grows with the logarithm of the graph. Between passes each
-task merges whatever it can see on its own, which settles most small components at once.
+task merges whatever it can see on its own, which settles most small components at once; settled
+components take no part in later passes.
 """
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.distribute import with_group_totals
+from jobloom.operators.distribute import broadcast_if_few, with_group_totals
 from jobloom.sources.storage import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -30,12 +33,18 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("component"))
     links = links.where(F.col("node") != F.col("component"))
+    settled = []
     while True:
         merged = links.distinct().mapInArrow(lambda batches: _merge_chunks(batches, edges_per_chunk), links.schema)
         links = materialize(merged)
-        if _is_forest_of_stars(links):
-            return links
-        links = _small_star(materialize(_large_star(links)))
+        crossings = materialize(_crossings(links))
+        if crossings.isEmpty():
+            return reduce(DataFrame.unionByName, settled, links)
+        touching = links.join(broadcast_if_few(crossings), "node", "left_semi").select("component")
+        open_centres = broadcast_if_few(materialize(touching.union(crossings).distinct()))
+        settled.append(links.join(open_centres, "component", "left_anti"))
+        unsettled = links.join(open_centres, "component", "left_semi").select(*links.columns)
+        links = _small_star(materialize(_large_star(unsettled)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -52,11 +61,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return least.select(relinked.alias("node"), F.col("least").alias("component"))
 
 
-def _is_forest_of_stars(links: DataFrame) -> bool:
-    """Whether every node that points at a lesser one takes part in no other link."""
-    ends = links.select(F.posexplode(F.array("node", "component")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.min("side").alias("side"))
-    return degrees.where("side = 0 AND degree > 1").isEmpty()
+def _crossings(links: DataFrame) -> DataFrame:
+    """The nodes that point at a lesser one and are in another link as well. A star without any is a component."""
+    ends = links.select(F.posexplode(F.array("node", "component")).alias("side", "node"))
+    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.min("side").alias("side"))
+    return degrees.where("side = 0 AND degree > 1").select("node")
 
 
 def _merge_chunks(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
@@ -73,10 +82,9 @@ def _merge_chunks(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> It
 
 def _merge(links: pa.RecordBatch) -> pa.RecordBatch:
     """Replace a bounded chunk of links by one link from each node to the least node the chunk connects it to."""
-    ends = pa.concat_arrays(links.columns).dictionary_encode()
-    nodes = ends.dictionary.sort()
-    ranks = np.argsort(np.argsort(ends.dictionary.to_numpy(zero_copy_only=False)))
-    left, right = np.split(ranks[ends.indices.to_numpy()], 2)
+    ends = pa.concat_arrays(links.columns)
+    nodes = ends.unique().sort()
+    left, right = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
 
     own = np.arange(len(nodes))
     root = own.copy()

@@ -42,7 +42,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
 
 
-def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
+def first_per_key(rows: DataFrame, key: str | list[str], order: Column | str) -> DataFrame:
     """The first row of each key.
 
     Spark plans this form as a group limit on both sides of the shuffle, so each task sends on at most one row

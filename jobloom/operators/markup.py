@@ -76,6 +76,8 @@ class Outline:
         self._texts: list[str] = []
         self._open = [Element("")]
         self._matches: dict[str, list[int]] = {}
+        # The cards of a page repeat the same attribute text.
+        self._attributes: dict[str, tuple[str, str | None]] = {}
         for raw_tag, raw_text, closing, tag, attributes, text in _TOKEN.findall(html):
             if text:
                 self._texts.append(_decoded(text, _ENTITY_IN_TEXT))
@@ -134,14 +136,13 @@ class Outline:
             self._end({tag}, _STRUCTURE)
 
     def _push(self, tag: str, attributes: str = "") -> None:
-        values: dict[str, str] = {}
-        for name, *spellings in _ATTRIBUTE.findall(attributes):
-            values.setdefault(name.lower(), _decoded("".join(spellings), _ENTITY_IN_ATTRIBUTE))
+        if attributes not in self._attributes:
+            self._attributes[attributes] = _class_and_href(attributes)
         parent = self._open[-1]
         parent.children += 1
         self._texts.append(" ")
         position = len(self._elements), parent.children, len(self._texts)
-        element = Element(tag, values.get("class", ""), values.get("href"), parent, *position)
+        element = Element(tag, *self._attributes[attributes], parent, *position)
         self._elements.append(element)
         self._open.append(element)
 
@@ -192,6 +193,13 @@ def _matching(elements: list[Element], selector: str) -> list[Element]:
     return elements
 
 
+def _class_and_href(attributes: str) -> tuple[str, str | None]:
+    values: dict[str, str] = {}
+    for name, *spellings in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), _decoded("".join(spellings), _ENTITY_IN_ATTRIBUTE))
+    return values.get("class", ""), values.get("href")
+
+
 def _decoded(text: str, entity: re.Pattern) -> str:
     return entity.sub(lambda found: unescape(found[0]), text) if "&" in text else text
 

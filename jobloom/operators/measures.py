@@ -6,7 +6,7 @@ measures but never the number of jobs or their pay.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.labels import ENTRY_LEVEL, SENIOR_LEVEL
@@ -17,7 +17,6 @@ from jobloom.operators.distribute import broadcast_if_small, join_null_safe, mat
 
 LEVEL = "experience_level"
 _LEVEL_MEASURES = {"entry_level_jobs": ENTRY_LEVEL, "senior_level_jobs": SENIOR_LEVEL}
-_DISTINCT_MEASURES = {"total_companies": "company_name", "total_locations": "location", "total_sources": "source_name"}
 
 
 def evaluate_measures(
@@ -45,16 +44,13 @@ def evaluate_measures(
     if skill_filter is not None:
         pairs = pairs.join(broadcast_if_small(model.skills.where(skill_filter)), "skill_id", "left_semi")
     unrestricted = not by and job_filter is None
-    measured = _measure(_cells(jobs, pairs, by, keep_orphans=unrestricted).groupBy(*by))
+    measured = _measure(jobs, _cells(jobs, pairs, by, keep_orphans=unrestricted), by)
     return _across_levels(measured, by) if LEVEL in by else measured
 
 
 def measures_with_subtotals(model: Model, dimensions: Sequence[str]) -> DataFrame:
     """The measures for every subset of the dimensions, which `slice_by` names."""
-    in_slice = (F.when(F.grouping(name) == 0, name) for name in dimensions)
-    slice_by = or_default(F.concat_ws(",", *in_slice), "all").alias("slice_by")
-    measured = _measure(_cells(model.jobs, model.pairs, dimensions).cube(*dimensions), slice_by)
-    measured = measured.select("slice_by", *measured.drop("slice_by").columns)
+    measured = _measure(model.jobs, _cells(model.jobs, model.pairs, dimensions), dimensions, subtotals=True)
     return _across_levels(measured, ["slice_by", *dimensions]) if LEVEL in dimensions else measured
 
 
@@ -73,14 +69,14 @@ def measures_by_skill(model: Model, by: str, job_filter: Column) -> DataFrame:
 
 
 def _cells(jobs: DataFrame, pairs: DataFrame, by: Sequence[str], keep_orphans: bool = False) -> DataFrame:
-    """Additive totals at the finest grain any measure needs, so that subtotals multiply cells instead of jobs.
+    """Additive totals for each group, place and board, so that subtotals multiply a few cells instead of all jobs.
 
     Pairs are counted for each job before they meet the jobs: having many skills gives a job no more weight.
     """
     links = pairs.groupBy("job_id").agg(F.count("*").alias("links"))
     jobs = jobs.withColumn("is_job", F.lit(True))
     rows = jobs.unionByName(links, allowMissingColumns=True) if keep_orphans else jobs.join(links, "job_id", "left")
-    return rows.groupBy(*by, *(F.col(column).alias(name) for name, column in _DISTINCT_MEASURES.items())).agg(
+    return rows.groupBy(*by, F.col("location").alias("_place"), F.col("source_name").alias("_board")).agg(
         F.count("is_job").alias("total_jobs"),
         F.sum("salary_avg").alias("salary_sum"),
         F.count("salary_avg").alias("jobs_with_salary"),
@@ -90,19 +86,34 @@ def _cells(jobs: DataFrame, pairs: DataFrame, by: Sequence[str], keep_orphans: b
     )
 
 
-def _measure(cells: GroupedData, *labels: Column) -> DataFrame:
+def _measure(jobs: DataFrame, cells: DataFrame, by: Sequence[str], subtotals: bool = False) -> DataFrame:
+    """Finish the measures from `_cells`. Employers are too many to be part of a cell and are counted on their own."""
+    in_slice = (F.when(F.grouping(name) == 0, name) for name in by)
+    labels = {"slice_by": or_default(F.concat_ws(",", *in_slice), "all")} if subtotals else {}
+
+    def grouped(rows: DataFrame, **aggregates: Column) -> DataFrame:
+        groups = rows.cube(*by) if subtotals else rows.groupBy(*by)
+        return groups.agg(*(value.alias(name) for name, value in (labels | aggregates).items()))
+
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
-    return cells.agg(
-        *labels,
-        total("total_jobs"),
-        *(F.count_distinct(name).alias(name) for name in _DISTINCT_MEASURES),
-        mean_of(F.sum("salary_sum"), F.sum("jobs_with_salary")).alias("average_salary_usd"),
-        total("jobs_with_salary"),
-        F.try_divide(F.sum("jobs_with_salary"), F.sum("total_jobs")).alias("salary_coverage"),
-        F.try_divide(F.sum("total_jobs"), F.count_distinct("total_companies")).alias("jobs_per_company"),
-        *map(total, (*_LEVEL_MEASURES, "total_job_skill_links", "top_skill_job_count")),
+    sums = {name: F.sum(name) for name in cells.drop(*by, "_place", "_board").columns}
+    distinct = {"total_locations": F.count_distinct("_place"), "total_sources": F.count_distinct("_board")}
+    of_cells = grouped(cells, **sums, **distinct)
+    employers = jobs.select(*by, F.col("company_name").alias("_employer")).distinct()
+    of_employers = grouped(employers, total_companies=F.count_distinct("_employer"))
+    return (
+        of_cells.unionByName(of_employers, allowMissingColumns=True)
+        .groupBy(*labels, *by)
+        .agg(
+            *map(total, ("total_jobs", "total_companies", "total_locations", "total_sources")),
+            mean_of(F.sum("salary_sum"), F.sum("jobs_with_salary")).alias("average_salary_usd"),
+            total("jobs_with_salary"),
+            F.try_divide(F.sum("jobs_with_salary"), F.sum("total_jobs")).alias("salary_coverage"),
+            F.try_divide(F.sum("total_jobs"), F.sum("total_companies")).alias("jobs_per_company"),
+            *map(total, (*_LEVEL_MEASURES, "total_job_skill_links", "top_skill_job_count")),
+        )
     )
 
 

@@ -8,6 +8,7 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -19,7 +20,7 @@ from jobloom.errors import ConfigurationError, LoadError
 from jobloom.model import Model
 from jobloom.operators.distribute import concurrently
 from jobloom.sources.database_schema import DIALECTS, TABLES, VIEWS, Dialect
-from jobloom.sources.storage import runs_in_one_process
+from jobloom.sources.storage import new_shared_dir, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.jobloom.jdbc."
 
@@ -42,11 +43,14 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database inside a local session's own JVM. It has no server and ends with the process."""
+        """A new scratch Derby database that only a local session's own JVM sees. It has no server."""
         if not runs_in_one_process(spark):
             raise ConfigurationError(f"Executors cannot see an embedded database; set {SETTINGS_PREFIX}url")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:memory:jobloom_{uuid.uuid4().hex};create=true")
+        folder = urlsplit(new_shared_dir(spark, "database"))
+        # Derby reaches only local folders. On disk it does not compete with Spark for memory.
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
 
     @property
     def dialect(self) -> Dialect:

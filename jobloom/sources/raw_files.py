@@ -9,12 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.errors import MissingInputError
 from jobloom.functions.dates import utc_date
 from jobloom.functions.text import constant
 from jobloom.operators.distribute import spread, with_group_totals
 from jobloom.schemas import RAW_COLUMNS
-from jobloom.sources.storage import Location
+from jobloom.sources.storage import existing
 
 # What spreadsheets and data tools write for a missing value.
 MISSING_TOKENS = (
@@ -34,9 +33,7 @@ def read_raw_files(spark: SparkSession, path: str, run_date: date | None = None)
 
     Without `run_date`, each file counts as delivered on the day it was last changed.
     """
-    if not Location(spark, path).exists():
-        raise MissingInputError(f"Input not found: {path}")
-    return spark.read.load(path, "binaryFile", pathGlobFilter="*.csv").select(
+    return spark.read.load(existing(spark, path), "binaryFile", pathGlobFilter="*.csv").select(
         F.col("path").alias("file_id"),
         (F.lit(run_date) if run_date else utc_date("modificationTime")).alias("run_date"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),

@@ -8,7 +8,7 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.errors import ConfigurationError
+from jobloom.errors import ConfigurationError, MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path of an input, after making sure that it is there."""
+    if not Location(spark, path).exists():
+        raise MissingInputError(f"Input not found: {path}")
+    return path
+
+
 class Location:
     """A file or folder on whichever file system its path names."""
 

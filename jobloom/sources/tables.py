@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobloom import schemas
-from jobloom.errors import MissingInputError
 from jobloom.model import Model, distinct_pairs, name_pairs
-from jobloom.sources.storage import Location
+from jobloom.sources.storage import existing
 from jobloom.vocabulary import Vocabulary
 
 TABLE_SCHEMAS = {
@@ -30,9 +29,14 @@ TABLE_SCHEMAS = {
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table by column name: columns the files lack are null, and others are not read."""
-    if not Location(spark, path).exists():
-        raise MissingInputError(f"Input not found: {path}")
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(existing(spark, path))
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like `read_parquet`, but a `.json` file with a list of rows will do too, which suits hand-kept tables."""
+    if not path.endswith(".json"):
+        return read_parquet(spark, path, schema)
+    return spark.read.json(existing(spark, path), schema, multiLine=True, mode="FAILFAST")
 
 
 def write_parquet(rows: DataFrame, path: str) -> int:

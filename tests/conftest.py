@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # A second attempt for each task lets tests make tasks fail.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

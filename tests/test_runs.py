@@ -1,10 +1,12 @@
 """Whole runs: their results, their switches, and what happens when they stop."""
 
 import json
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from jobloom import schemas
 from jobloom.cli import main
@@ -16,7 +18,7 @@ from jobloom.queries import exports
 from jobloom.sources.database import Database
 from jobloom.sources.tables import DataFolder
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, records, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, frame, records, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +111,23 @@ def test_a_run_that_stops_inside_a_stage_resumes(data, workspace, uninterrupted,
     assert all_exports(workspace) == uninterrupted
 
 
+def test_failing_tasks_change_neither_the_exports_nor_the_counts(data, workspace, uninterrupted):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up executor loss")
+
+    raw = data["raw_jobs"]
+    flaky = raw.repartition(3).mapInArrow(die_at_the_end_of_the_first_attempt, raw.schema)
+    counts = stages.clean(workspace, flaky, data.vocabulary())
+    stages.tag(workspace, workspace.cleaned_jobs(), data.vocabulary())
+    jobs = workspace.tagged_jobs().mapInArrow(die_at_the_end_of_the_first_attempt, schemas.CLEANED_JOBS)
+    exported = stages.export(workspace, jobs, workspace.job_skills())
+    assert all_exports(workspace) == uninterrupted
+    assert exported == {name: len(rows) for name, rows in uninterrupted.items()}
+    assert counts["sightings"] == raw.count()
+
+
 def test_a_failed_load_is_reported_and_the_export_still_runs(spark, data, workspace, uninterrupted):
     absent = Database(spark, Database.embedded(spark).url.removesuffix(";create=true"))
     report = run_stages(workspace, data.vocabulary(), raw_jobs=data["raw_jobs"], database=absent)
@@ -168,6 +187,18 @@ def test_the_command_line_runs_stage_by_stage_from_a_csv_file(spark, tmp_path, c
     assert job["date_posted"].isoformat() == "2026-03-13"
 
 
+def test_the_command_line_takes_hand_kept_profiles(spark, tmp_path):
+    # A made-up board.
+    profile = {"source_name": "B", "source_rank": 1, "base_url": "https://b.example", "card_selectors": ["li"]}
+    (tmp_path / "boards.json").write_text(json.dumps([profile | {"title_selectors": ["a"]}], indent=2))
+    html = "".join(f"<li><a href='job/{n}'>Nurse {n}</a> $300" for n in range(5))
+    page = {"page_id": 1, "source_name": "B", "html": html, "scraped_at": datetime(2026, 3, 15, tzinfo=UTC)}
+    frame(spark, schemas.LISTING_PAGES, [page]).write.parquet(str(tmp_path / "pages"))
+    inputs = ["--pages", str(tmp_path / "pages"), "--profiles", str(tmp_path / "boards.json")]
+    assert main(["run", *inputs, "--skip-load", "--out", str(tmp_path / "out")]) == 0
+    assert tuples(Workspace(spark, str(tmp_path / "out")).export("category_summary")) == [("Healthcare", 5, 1, 1, 300)]
+
+
 def test_the_command_line_answers_a_query(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "top_companies" in capsys.readouterr().out
