@@ -9,13 +9,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 
 T = TypeVar("T")
 
 BROADCAST_BYTES = 8 * 2**20
-# Spark cuts no scan into pieces smaller than this.
+# Spark cuts no scan into pieces smaller than the first, and cannot cut inside a Parquet row group.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
 
@@ -36,10 +37,15 @@ def broadcast_if_few(materialized: DataFrame) -> DataFrame:
     return F.broadcast(materialized) if size <= BROADCAST_BYTES else materialized
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Before CPU-heavy work, deal a small input out to all cores. A large one splits by itself and is not moved."""
+def spread(rows: DataFrame, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
+    """Before CPU-heavy work, deal a small input out to all cores. One with a split for each core is not moved."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * split_bytes else rows
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give a step whose output is far larger than its input, which Spark cannot foresee."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def first_per_key(rows: DataFrame, key: str | list[str], order: Column | str) -> DataFrame:
@@ -95,7 +101,7 @@ def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], within:
         .agg(F.count("*").alias("_rows"), F.min(name).alias("_first"))
         .select(*within, "_part", (rows_before + 1 - F.col("_first")).alias("_shift"))
     )
-    shifted = ordered.join(shifts if within else F.broadcast(shifts), [*within, "_part"])
+    shifted = join_null_safe(ordered, shifts if within else F.broadcast(shifts), [*within, "_part"])
     return shifted.select((F.col(name) + F.col("_shift")).alias(name), *rows.columns)
 
 
@@ -110,7 +116,7 @@ def matrix_cells(row_axis: DataFrame, column_axis: DataFrame) -> DataFrame:
     The matrix is cut into square tiles and each axis value is sent to the tiles it borders, so an equi-join on
     the tile builds each cell once and neither axis has to fit into one task.
     """
-    side = math.isqrt(row_axis.sparkSession.sparkContext.defaultParallelism) + 1
+    side = math.isqrt(task_count(row_axis.sparkSession)) + 1
 
     def tiled(axis: DataFrame, own: str, other: str) -> DataFrame:
         return axis.select(

@@ -5,11 +5,11 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.distribute import spread
 from jobloom.functions.labels import OTHER_CATEGORY
 from jobloom.functions.text import constant
 from jobloom.learning.features import HOLDOUT, TRAIN, Learned, commonest, data_split, in_split, marked, words
-from jobloom.operators.distribute import spread
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 
 # The model has a weight for each category and hash bucket: 64 MB at most.
 MAX_CATEGORIES = 256

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_few, first_per_key, with_group_totals
 from jobloom.functions.means import mean_of
 from jobloom.functions.names import standard_title
 from jobloom.learning.features import marked, phrases, words
 from jobloom.model import with_skill_ids
-from jobloom.operators.distribute import broadcast_if_few, first_per_key, with_group_totals
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 
 UNGROUPED = "(Ungrouped)"
 LONGEST_ROLE_NAME = 3

@@ -7,10 +7,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.distribute import spread
 from jobloom.learning.features import HOLDOUT, TRAIN, Learned, commonest, data_split, in_split, marked, words
 from jobloom.model import with_skill_ids
-from jobloom.operators.distribute import spread
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 
 ATTRIBUTES = ("job_category", "company_name", "location", "employment_type", "experience_level")
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_few, spread
 from jobloom.learning.features import HOLDOUT, TRAIN, Learned, data_split, in_split, phrases, words
 from jobloom.model import with_skill_ids
-from jobloom.operators.distribute import broadcast_if_few, spread
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 
 LONGEST_CUE = 2
 MIN_CONFIDENCE = 0.7

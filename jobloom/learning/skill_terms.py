@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_few, first_per_key, spread
 from jobloom.functions.skills import find_skills, terms_pattern
 from jobloom.functions.text import NON_WORD_CHAR, WORD_CHAR, or_empty, squish_prose
-from jobloom.operators.distribute import broadcast_if_few, first_per_key, spread
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 from jobloom.vocabulary import Vocabulary
 
 LONGEST_TERM = 3

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_small
 from jobloom.functions.skills import skill_list
-from jobloom.operators.distribute import broadcast_if_small
 from jobloom.schemas import CLEANED_JOBS
 
 

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_small, task_count
 from jobloom.errors import ConfigurationError
 from jobloom.functions.text import ascii_digits
-from jobloom.operators.distribute import broadcast_if_small
 
 TARGET_ROWS = 12_000
 ROWS_PER_CHUNK = 5_000
@@ -95,7 +95,7 @@ def _missing_rows(shortfalls: DataFrame) -> DataFrame:
         shortfalls.where(F.col("shortfall") > 0)
         .withColumns({"slug": slug, "last_index": first + F.col("shortfall") - 1})
         .withColumn("start_index", F.explode(F.sequence(first, last, F.lit(ROWS_PER_CHUNK))))
-        .repartition(shortfalls.sparkSession.sparkContext.defaultParallelism)
+        .repartition(task_count(shortfalls.sparkSession))
         .withColumn("row_index", F.explode(F.sequence(first, F.least(first + ROWS_PER_CHUNK - 1, last))))
         .select("source_name", "slug", "row_index")
     )

@@ -11,12 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from jobloom import schemas
+from jobloom.distribute import broadcast_if_small, spread
 from jobloom.functions.dates import utc_date
 from jobloom.functions.places import COUNTRY
 from jobloom.functions.salary import salary_phrase
 from jobloom.functions.text import NOT_SPECIFIED, or_default
 from jobloom.operators import markup
-from jobloom.operators.distribute import broadcast_if_small, spread
 from jobloom.operators.markup import Element, Outline, resolve_url
 from jobloom.schemas import CARD_FIELDS
 

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobloom.distribute import first_per_key
 from jobloom.functions import dates, labels, salary
 from jobloom.functions.identity import LISTING_COLUMNS, duplicate_key, posting_id
 from jobloom.functions.names import standard_company, standard_description, standard_source, standard_title
 from jobloom.functions.places import location_text, standard_place
 from jobloom.functions.text import first_label, or_default, tidy
-from jobloom.operators.distribute import first_per_key
 from jobloom.schemas import CLEANED_JOBS, RAW_COLUMNS, TEXT, table
 from jobloom.vocabulary import Rule, Vocabulary
 

@@ -17,8 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.distribute import broadcast_if_few, with_group_totals
-from jobloom.sources.storage import materialize
+from jobloom.distribute import broadcast_if_few, with_group_totals
+from jobloom.storage import materialize
 
 EDGES_PER_CHUNK = 1_000_000
 

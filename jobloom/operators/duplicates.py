@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import spread, with_group_totals
 from jobloom.functions.identity import LISTING_COLUMNS
 from jobloom.functions.text import NOT_SPECIFIED, or_empty, squish
 from jobloom.operators.cleaning import with_identity, with_job_id
 from jobloom.operators.components import connected_components
-from jobloom.operators.distribute import spread, with_group_totals
 from jobloom.operators.sets import member_pairs
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 from jobloom.vocabulary import Vocabulary
 
 KEPT = "kept"

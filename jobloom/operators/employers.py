@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import task_count, with_group_totals
 from jobloom.functions.identity import comparable
 from jobloom.functions.text import NOT_SPECIFIED, or_default
 from jobloom.operators.components import connected_components
-from jobloom.operators.distribute import with_group_totals
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 
 # Shorter names that differ by one letter are more likely different employers than a misspelling.
 SHORTEST_FUZZY_FORM = 10
@@ -48,8 +48,7 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     form, position = F.col(forms.columns[0]), F.col("position")
     pattern = F.overlay(form, F.lit("*"), position, F.col("replaced"))
     return (
-        # Spark sizes partitions by their input, which here grows fiftyfold.
-        forms.repartition(forms.sparkSession.sparkContext.defaultParallelism, form)
+        forms.repartition(task_count(forms.sparkSession), form)
         .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
         .withColumn("replaced", F.explode(F.lit([0, 1])))
         # A 128-bit digest keeps the shuffle linear in the length of a name.

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_small, join_null_safe, matrix_cells
 from jobloom.functions.labels import ENTRY_LEVEL, SENIOR_LEVEL
 from jobloom.functions.means import exact_mean, mean_of
 from jobloom.functions.text import or_default
 from jobloom.model import Model
-from jobloom.operators.distribute import broadcast_if_small, join_null_safe, matrix_cells
 
 LEVEL = "experience_level"
 _LEVEL_MEASURES = {"entry_level_jobs": ENTRY_LEVEL, "senior_level_jobs": SENIOR_LEVEL}

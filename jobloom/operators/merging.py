@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_small, first_per_key, numbered
 from jobloom.functions.identity import duplicate_key
 from jobloom.functions.text import constant
 from jobloom.model import Model
 from jobloom.operators.cleaning import with_missing_columns
-from jobloom.operators.distribute import broadcast_if_small, first_per_key, numbered
 from jobloom.schemas import CENTS, SALARY_COLUMNS, STORED_JOBS
 
 

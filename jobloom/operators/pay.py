@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.operators.distribute import broadcast_if_few, join_null_safe
-from jobloom.sources.storage import materialize
+from jobloom.distribute import broadcast_if_few, join_null_safe
+from jobloom.storage import materialize
 
 PEER_GROUP = ("job_category", "experience_level")
 PERCENTILES = (10, 25, 50, 75, 90)

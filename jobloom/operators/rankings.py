@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import ranked
 from jobloom.functions.labels import ENTRY_LEVEL
 from jobloom.functions.means import exact_mean
 from jobloom.functions.text import constant
 from jobloom.model import Model, name_pairs
-from jobloom.operators.distribute import ranked
 from jobloom.operators.summaries import average_salary, grouped_by_each, job_count
 
 # How many items the sections of the exploration report show; the other sections show all.

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_small
 from jobloom.functions.labels import provisional_labels
 from jobloom.functions.places import COUNTRY
 from jobloom.functions.salary import salary_phrase
 from jobloom.functions.screening import QualityGate, is_detail_link, is_informative, verdict
 from jobloom.functions.text import squish, squish_prose, tidy
 from jobloom.operators.collection import POSTINGS_PER_FETCH
-from jobloom.operators.distribute import broadcast_if_small
 from jobloom.vocabulary import Vocabulary
 
 

@@ -14,7 +14,7 @@ from jobloom.operators.breakdowns import skills_by
 from jobloom.operators.rankings import market_share
 from jobloom.operators.sets import member_pairs
 from jobloom.operators.summaries import job_count
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 
 
 def common_requirements(model: Model, min_percent: int = 10) -> DataFrame:

@@ -9,9 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.distribute import broadcast_if_few, numbered
 from jobloom.functions.means import exact_mean
 from jobloom.model import Model
-from jobloom.operators.distribute import broadcast_if_few, numbered
 from jobloom.schemas import SALARY_COLUMNS
 
 # The summaries that need no pairs: what each groups by, and its distinct counts with the column each counts.

@@ -5,8 +5,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.distribute import concurrently
 from jobloom.model import Model
-from jobloom.operators.distribute import concurrently
 from jobloom.operators.integrity import require_unique
 from jobloom.plans import workspace as outputs
 from jobloom.plans.workspace import Workspace

@@ -6,14 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.distribute import concurrently
 from jobloom.model import Model
 from jobloom.operators import merging
-from jobloom.operators.distribute import concurrently
 from jobloom.schemas import STORED_JOBS, STORED_SKILLS
 from jobloom.sources.database import Database
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import materialize
 from jobloom.sources.tables import empty_table
+from jobloom.storage import materialize
 
 
 def replace_tables(snapshot: Snapshot, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -30,7 +30,9 @@ def refresh_model(
     initial_skills: DataFrame | None = None,
 ) -> None:
     """Replace all jobs and pairs by a staged batch. Skills keep their ids; a new model starts from `initial_skills`."""
-    known = snapshot["skills"] if "skills" in snapshot else initial_skills or empty_table(snapshot.spark, STORED_SKILLS)
+    known = snapshot["skills"] if "skills" in snapshot else initial_skills
+    if known is None:
+        known = empty_table(snapshot.spark, STORED_SKILLS)
     written = concurrently(
         snapshot.spark,
         jobs=lambda: snapshot.replace("jobs", merging.incoming_jobs(staged_jobs)),

@@ -1,5 +1,6 @@
 """The whole run behind one entry point: collect, clean, tag, load and export."""
 
+import hashlib
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
@@ -8,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from jobloom.distribute import estimated_bytes
 from jobloom.errors import ConfigurationError, JobloomError
 from jobloom.plans import stages
 from jobloom.plans.workspace import STAGES, Counts, Workspace
@@ -44,27 +46,35 @@ def run_stages(
     """Turn listing `pages`, delivered `raw_files` or a `raw_jobs` table into the model and the nine exports.
 
     With none of the three, or with `skip_collect`, the run starts from what the workspace collected last. `only`
-    limits it to some stages. With `resume` it continues a stopped run on the same input, taking over the stages
-    that finished. The exports do not depend on the load, so a failed load is reported and the run goes on.
-    `before_cleaning` may change the raw rows, for instance to top them up with placeholders.
+    limits it to some stages. `before_cleaning` may change the raw rows, for instance to add placeholders.
+
+    With `resume` it takes over the finished stages of a stopped run, unless the rules or the input files have
+    changed since. The exports do not depend on the load, so a failed load is reported and the run goes on.
     """
-    if sum(source is not None for source in (pages, raw_files, raw_jobs)) > 1 or (pages and not profiles):
+    inputs = [source for source in (pages, raw_files, raw_jobs) if source is not None]
+    if len(inputs) > 1 or (pages is not None and profiles is None):
         raise ConfigurationError("Give one input: pages with their profiles, raw files, or a raw table")
+    workspace.note_inputs(_fingerprints(vocabulary, *inputs), forget_stages_if_changed=resume)
+
+    def collect() -> Counts:
+        if pages is None:
+            return stages.collect_files(workspace, raw_files)
+        return stages.collect_pages(workspace, pages, profiles, vocabulary)
+
+    def clean() -> Counts:
+        raw = workspace.raw_jobs() if raw_jobs is None else raw_jobs
+        return stages.clean(workspace, before_cleaning(raw), vocabulary)
 
     work = {
-        "collect": lambda: (
-            stages.collect_pages(workspace, pages, profiles, vocabulary)
-            if pages
-            else stages.collect_files(workspace, raw_files)
-        ),
-        "clean": lambda: stages.clean(workspace, before_cleaning(raw_jobs or workspace.raw_jobs()), vocabulary),
+        "collect": collect,
+        "clean": clean,
         "tag": lambda: stages.tag(workspace, workspace.cleaned_jobs(), vocabulary, unique_ids=True),
         "load": lambda: stages.load(
             workspace, workspace.tagged_jobs(), workspace.job_skills(), vocabulary, database=database
         ),
         "export": lambda: stages.export(workspace, workspace.tagged_jobs(), workspace.job_skills()),
     }
-    skipped = {"collect": skip_collect or not (pages or raw_files), "load": skip_load}
+    skipped = {"collect": skip_collect or (pages is None and raw_files is None), "load": skip_load}
 
     report = RunReport()
     for name in STAGES:
@@ -83,3 +93,11 @@ def run_stages(
                 logger.error("The load failed; the export still runs: %s", error)
                 report.load_error = str(error)
     return report
+
+
+def _fingerprints(vocabulary: Vocabulary, source: DataFrame | None = None) -> dict[str, str]:
+    """Digests of the rules, and of the names and total size of the input's files."""
+    described: dict[str, object] = {"rules": vocabulary}
+    if source is not None:
+        described["files"] = sorted(source.inputFiles()), estimated_bytes(source)
+    return {name: hashlib.sha256(repr(value).encode()).hexdigest() for name, value in described.items()}

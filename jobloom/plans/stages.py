@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom import schemas
+from jobloom.distribute import concurrently, spread
 from jobloom.functions.screening import QualityGate
 from jobloom.operators import collection, summaries
 from jobloom.operators.cards import parse_pages
 from jobloom.operators.cleaning import clean_postings
-from jobloom.operators.distribute import concurrently, spread
 from jobloom.operators.tagging import skill_pairs, tag_jobs
 from jobloom.plans import workspace as outputs
 from jobloom.plans.maintenance import load_database, refresh_model
 from jobloom.plans.workspace import Counts, Workspace
 from jobloom.sources.database import SETTINGS_PREFIX, Database
 from jobloom.sources.raw_files import file_records
-from jobloom.sources.storage import materialize
 from jobloom.sources.tables import read_parquet, write_parquet
 from jobloom.sources.typed_csv import MICROSECONDS, write_csv
+from jobloom.storage import materialize
 from jobloom.vocabulary import Vocabulary
 
 logger = logging.getLogger(__name__)

@@ -10,9 +10,9 @@ from jobloom import schemas
 from jobloom.errors import ConfigurationError, MissingInputError
 from jobloom.functions.dates import iso_text, utc_date
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import Location, new_shared_dir
 from jobloom.sources.tables import read_parquet
 from jobloom.sources.typed_csv import read_csv
+from jobloom.storage import Location, new_shared_dir
 
 STAGES = ("collect", "clean", "tag", "load", "export")
 
@@ -28,6 +28,7 @@ EXTRACTS = "extracts"
 MODEL = "model"
 
 _RECORD = "finished_stages.json"
+_INPUTS = "inputs.json"
 _REPLACED_FOLDERS = {"raw", "reports", "cleaned", EXPORTS, EXTRACTS}
 
 Counts = dict[str, int]
@@ -49,12 +50,16 @@ class Workspace:
         return "/".join((self.root.rstrip("/"), *parts))
 
     def finished(self) -> dict[str, Counts]:
-        """The finished stages with the counts they reported. A torn record counts as none: that only costs time."""
-        record = Location(self.spark, self.path(_RECORD))
-        try:
-            return json.loads(record.first_line()) if record.exists() else {}
-        except json.JSONDecodeError:
-            return {}
+        """The finished stages with the counts they reported."""
+        return self._read_record(_RECORD)
+
+    def note_inputs(self, fingerprints: dict[str, str], forget_stages_if_changed: bool) -> None:
+        """Remember what a run works on, so that a resumed run need not build on the results of other inputs."""
+        self._claim()
+        noted = self._read_record(_INPUTS)
+        if forget_stages_if_changed and any(noted.get(name, value) != value for name, value in fingerprints.items()):
+            self._record({})
+        Location(self.spark, self.path(_INPUTS)).write_line(json.dumps(noted | fingerprints))
 
     def begin(self, stage: str) -> None:
         """Withdraw a stage, and those that build on it, before any of its output is replaced."""
@@ -118,5 +123,13 @@ class Workspace:
             raise MissingInputError(f"The '{stage}' stage has not finished in {self.root}; run it first")
         return self.path(*parts)
 
+    def _read_record(self, name: str) -> dict:
+        """A record that a crash tore counts as empty."""
+        record = Location(self.spark, self.path(name))
+        try:
+            return json.loads(record.first_line()) if record.exists() else {}
+        except json.JSONDecodeError:
+            return {}
+
     def _record(self, finished: dict[str, Counts]) -> None:
         Location(self.spark, self.path(_RECORD)).write_line(json.dumps(finished))

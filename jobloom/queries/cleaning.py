@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.distribute import spread
 from jobloom.functions.dates import iso_instant
 from jobloom.functions.names import standard_company, standard_source, standard_title
 from jobloom.operators import cleaning, duplicates, places
-from jobloom.operators.distribute import spread
 from jobloom.plans import stages
 from jobloom.plans.workspace import Workspace
 from jobloom.schemas import SALARY_COLUMNS

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.distribute import spread
 from jobloom.functions.identity import LISTING_COLUMNS, posting_id
 from jobloom.operators import backfill, cards, collection, screening
-from jobloom.operators.distribute import spread
 from jobloom.plans import stages
 from jobloom.plans.workspace import Workspace
 from jobloom.sources.raw_files import audit_files

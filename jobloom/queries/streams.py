@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import new_shared_dir
 from jobloom.sources.tables import DataFolder
+from jobloom.storage import new_shared_dir
 from jobloom.streaming import crawl, jobs_table
 from jobloom.streaming.batches import replay
 from jobloom.streaming.category_summary import category_summary

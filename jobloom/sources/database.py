@@ -16,11 +16,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.distribute import concurrently
 from jobloom.errors import ConfigurationError, LoadError
 from jobloom.model import Model
-from jobloom.operators.distribute import concurrently
 from jobloom.sources.database_schema import DIALECTS, TABLES, VIEWS, Dialect
-from jobloom.sources.storage import new_shared_dir, runs_in_one_process
+from jobloom.storage import new_shared_dir, runs_in_one_process
 
 SETTINGS_PREFIX = "spark.jobloom.jdbc."
 

@@ -9,11 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.distribute import ROW_GROUP_BYTES, spread, with_group_totals
 from jobloom.functions.dates import utc_date
 from jobloom.functions.text import constant
-from jobloom.operators.distribute import spread, with_group_totals
 from jobloom.schemas import RAW_COLUMNS
-from jobloom.sources.storage import existing
+from jobloom.storage import existing
 
 # What spreadsheets and data tools write for a missing value.
 MISSING_TOKENS = (
@@ -56,7 +56,7 @@ def file_records(files: DataFrame) -> DataFrame:
     positions = F.transform(constant(RAW_COLUMNS, "array<string>"), lambda name: F.array_position(header, name) - 1)
     values = F.transform(F.transform("fields", _unquoted), lambda value: F.when(~value.isin(*MISSING_TOKENS), value))
     return (
-        _with_records(spread(files))
+        _with_records(files)
         .withColumns({"width": F.size(header), "positions": positions.cast("array<int>")})
         .select("*", F.posexplode_outer("records").alias("position", "record"))
         .withColumn("fields", _fields(F.col("record")))
@@ -84,7 +84,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     status = F.when(F.col("lost"), "lost").when(records == 0, "empty").when(malformed > 0, "damaged").otherwise("ok")
     content = F.when(F.col("csv_text") != "", F.sha2("csv_text", 256)).otherwise(F.col("file_id").cast("string"))
     audited = (
-        _with_records(spread(files))
+        _with_records(files)
         .withColumn("surplus", surplus)
         .select(
             "file_id",
@@ -104,7 +104,8 @@ def audit_files(files: DataFrame) -> DataFrame:
 def _with_records(files: DataFrame) -> DataFrame:
     """Add `lost`, the names in the `header` and the texts of the data `records`."""
     lines = F.coalesce(F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD), 1), F.array())
-    return files.withColumn("records", lines).withColumns(
+    split = spread(files, ROW_GROUP_BYTES).withColumn("records", lines)
+    return split.withColumns(
         {
             "lost": F.isnull("csv_text"),
             "header": F.coalesce(F.transform(_fields(F.get("records", 0)), _unquoted), F.array()),

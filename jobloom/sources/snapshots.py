@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from jobloom.errors import LoadError, MissingInputError
 from jobloom.model import Model
-from jobloom.sources.storage import Location
 from jobloom.sources.tables import write_parquet
+from jobloom.storage import Location
 
 
 class Snapshot:

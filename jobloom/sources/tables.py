@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from jobloom import schemas
 from jobloom.model import Model, distinct_pairs, name_pairs
-from jobloom.sources.storage import existing
+from jobloom.storage import existing
 from jobloom.vocabulary import Vocabulary
 
 TABLE_SCHEMAS = {

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobloom.errors import MissingInputError, SchemaMismatchError
-from jobloom.sources.storage import Location
 from jobloom.sources.tables import counted
+from jobloom.storage import Location
 
 WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ssXXX"
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

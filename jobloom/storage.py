@@ -23,7 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not runs_in_one_process(spark):
+        if not context.master.startswith("local"):
             raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="jobloom-")
     if not context.getCheckpointDir():

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobloom.operators.distribute import broadcast_if_small
+from jobloom.distribute import BROADCAST_BYTES, broadcast_if_few, estimated_bytes
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import Location
+from jobloom.storage import Location, materialize
 
 
 def arrivals(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -56,8 +56,11 @@ def start_publishing(
 
 
 def matching(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of `history` with a key of the batch. For a small batch, history is filtered where it lies."""
-    return history.join(broadcast_if_small(batch.select(key)), key, "left_semi")
+    """The rows of `history` with a key of the batch. If the keys are few, history is filtered where it lies."""
+    keys = batch.select(key)
+    is_small = estimated_bytes(batch) <= BROADCAST_BYTES
+    keys = F.broadcast(keys) if is_small else broadcast_if_few(materialize(keys.distinct()))
+    return history.join(keys, key, "left_semi")
 
 
 def unseen(batch: DataFrame, snapshot: Snapshot, table: str, key: str) -> DataFrame:

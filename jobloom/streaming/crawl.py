@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jobloom.distribute import concurrently, first_per_key
 from jobloom.functions.dates import iso_instant, utc_date
 from jobloom.functions.names import standard_source
 from jobloom.operators import cleaning, collection
 from jobloom.operators.cards import parse_pages
-from jobloom.operators.distribute import concurrently, first_per_key
 from jobloom.session import changed_settings
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 from jobloom.streaming.batches import start_publishing, unseen
 from jobloom.vocabulary import Vocabulary
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobloom.operators.distribute import concurrently
+from jobloom.distribute import concurrently
 from jobloom.operators.merging import latest_versions, refused_jobs, storable_jobs
 from jobloom.sources.snapshots import Snapshot
-from jobloom.sources.storage import materialize
+from jobloom.storage import materialize
 from jobloom.streaming.batches import matching, start_publishing, unseen
 from jobloom.streaming.category_summary import apply_contributions, contributions
 

@@ -5,7 +5,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import distribute
+from jobloom import distribute
 from jobloom.operators.components import connected_components
 from tests import brute_force
 from tests.support import tuples

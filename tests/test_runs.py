@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from jobloom import schemas
 from jobloom.cli import main
 from jobloom.errors import ConfigurationError, MissingInputError
+from jobloom.markets.cambodia import VOCABULARY
 from jobloom.plans import stages
 from jobloom.plans.run import run_stages
 from jobloom.plans.workspace import Workspace
@@ -111,6 +112,16 @@ def test_a_run_that_stops_inside_a_stage_resumes(data, workspace, uninterrupted,
     assert all_exports(workspace) == uninterrupted
 
 
+def test_resuming_with_other_rules_or_files_starts_afresh(spark, data, data_dir, workspace):
+    def reused(vocabulary, folder):
+        return run_stages(workspace, vocabulary, raw_jobs=folder["raw_jobs"], only=["clean"], resume=True).reused
+
+    assert reused(data.vocabulary(), data) == []
+    assert reused(data.vocabulary(), data) == ["clean"]
+    assert reused(VOCABULARY, data) == []
+    assert reused(VOCABULARY, DataFolder(spark, data_dir)) == []
+
+
 def test_failing_tasks_change_neither_the_exports_nor_the_counts(data, workspace, uninterrupted):
     def die_at_the_end_of_the_first_attempt(batches):
         yield from batches

@@ -2,8 +2,8 @@ from pathlib import Path
 
 import pytest
 
+from jobloom import storage
 from jobloom.errors import ConfigurationError
-from jobloom.sources import storage
 from jobloom.sources.database import Database
 from tests.support import tuples
 

@@ -13,7 +13,7 @@ from jobloom.queries import collection, streams
 from jobloom.sources.snapshots import Snapshot
 from jobloom.sources.tables import DataFolder
 from jobloom.streaming import crawl, jobs_table
-from jobloom.streaming.batches import arrivals
+from jobloom.streaming.batches import arrivals, matching
 from jobloom.streaming.category_summary import category_summary
 from tests.support import arrow_table, assert_same_rows, frame, run_sql, stored_table, tuples
 
@@ -61,6 +61,12 @@ def shuffled_thirds(rows):
     return rows[0::3], rows[1::3], rows[2::3]
 
 
+@pytest.mark.parametrize("batch_rows", [10, 3_000_000])
+def test_history_is_matched_against_small_and_large_batches(spark, batch_rows):
+    batch = spark.range(batch_rows).selectExpr("id % 3 AS id")
+    assert tuples(matching(spark.range(2, 6), batch, "id")) == [(2,)]
+
+
 def test_replayed_pages_give_the_postings_of_the_batch_stage(spark, data_dir):
     assert_same_rows(streams.stream_page_ingest(spark, data_dir), collection.pages_to_raw_jobs(spark, data_dir))
 
