@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One run generates several times the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every Column is most of the cost of building rule expressions.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
