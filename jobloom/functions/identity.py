@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import or_default, or_empty, strip_space
+from jobloom.functions.text import or_empty, strip_space
 
 # The visible attributes that make a listing, in the order in which they are hashed.
 LISTING_COLUMNS = ("source_name", "job_title", "company_name", "location", "source_url")
@@ -13,8 +13,8 @@ KHMER_BLOCK = r"\u1780-\u17FF"
 
 def posting_id(*attributes: Column | str) -> Column:
     """A repeatable id: `JOB-` and 12 hex digits of a hash that ignores case and outer white space."""
-    pieces = (F.lower(strip_space(or_default(attribute))) for attribute in attributes)
-    return F.concat(F.lit("JOB-"), F.substring(F.sha1(F.concat_ws("|", *pieces)), 1, 12))
+    pieces = F.transform(F.array(*attributes), lambda value: F.when(value != "", F.lower(strip_space(value))))
+    return F.concat(F.lit("JOB-"), F.substring(F.sha1(F.concat_ws("|", pieces)), 1, 12))
 
 
 def comparable(text: Column | str) -> Column:

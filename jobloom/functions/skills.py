@@ -9,13 +9,11 @@ layers with a scan each. Real vocabularies need one or two.
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import NON_WORD_CHAR, SPACE, WORD_CHAR, constant, or_default, or_empty
+from jobloom.functions.text import NON_WORD_CHAR, SPACE, WORD_CHAR, constant, has_substring, or_default, or_empty
 from jobloom.vocabulary import Rule
 
 SKILL_SEPARATOR = "; "
@@ -63,8 +61,8 @@ def _scan(text: Column, layer: Sequence[Rule]) -> Column:
     found = F.flatten(F.transform(matches, lambda match: F.element_at(lookup, F.regexp_replace(match, SPACE, ""))))
     if len(layer) > _FEW_RULES:
         return found
-    first_words = (F.contains(text, F.lit(rule.term.partition(" ")[0])) for rule in layer)
-    return F.when(reduce(or_, first_words), found).otherwise(F.array())
+    first_words = (rule.term.partition(" ")[0] for rule in layer)
+    return F.when(has_substring(text, first_words), found).otherwise(F.array())
 
 
 def _layers(rules: Sequence[Rule]) -> list[list[Rule]]:

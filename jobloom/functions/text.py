@@ -5,7 +5,9 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterable, Sequence
-from functools import cache
+from functools import cache, reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,16 +73,22 @@ def any_term(terms: Iterable[str]) -> str:
 
 
 def contains_any(text: Column | str, terms: Iterable[str]) -> Column:
-    """Whether one of the lower-case terms occurs in the text, ignoring case."""
+    """Whether one of the lower-case terms occurs in a short text, ignoring case."""
     return F.rlike(F.lower(text), F.lit(any_term(terms)))
 
 
+def has_substring(text: Column, terms: Iterable[str]) -> Column:
+    """Whether one of the terms occurs as it is. On long texts, separate searches beat one pattern."""
+    return reduce(or_, (F.contains(text, F.lit(term)) for term in terms))
+
+
 def first_label(lowered: Column, rules: Sequence[Rule], default: str) -> Column:
     """What the first rule whose term occurs in `lowered` maps to.
 
     `lowered` is read once for each rule tried, so pass a projected column rather than an expression.
     """
-    hits = (F.when(F.contains(lowered, F.lit(rule.term)), rule.maps_to) for rule in rules)
+    runs = groupby(rules, key=lambda rule: rule.maps_to)
+    hits = (F.when(has_substring(lowered, (rule.term for rule in run)), label) for label, run in runs)
     return F.coalesce(*hits, F.lit(default))
 
 

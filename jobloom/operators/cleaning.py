@@ -104,10 +104,9 @@ def with_labels(tidied: DataFrame, category_rules: Sequence[Rule] = ()) -> DataF
 
 def with_salary_range(tidied: DataFrame, riel_per_usd: float = salary.RIEL_PER_USD) -> DataFrame:
     """Add the monthly USD bounds and midpoint of the tidied `salary` text, and the currency it was stated in."""
-    text, currency, yearly = F.col("_salary"), F.col("salary_currency"), F.col("_yearly")
+    text, currency, yearly = F.lower("salary"), F.col("salary_currency"), F.col("_yearly")
     return (
-        tidied.withColumn("_salary", F.lower("salary"))
-        .withColumns(
+        tidied.withColumns(
             {
                 "salary_currency": salary.currency(text),
                 "_yearly": salary.is_yearly(text),
@@ -121,7 +120,7 @@ def with_salary_range(tidied: DataFrame, riel_per_usd: float = salary.RIEL_PER_U
             }
         )
         .withColumn("salary_avg", (F.col("salary_min") + F.col("salary_max")) / 2)
-        .drop("_salary", "_yearly", "_amounts")
+        .drop("_yearly", "_amounts")
     )
 
 

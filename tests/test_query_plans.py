@@ -5,7 +5,7 @@ import re
 import pytest
 
 from jobloom import queries
-from jobloom.operators.cleaning import clean_postings
+from jobloom.operators.cleaning import clean_postings, with_identity, with_job_id
 from jobloom.sources.tables import DataFolder
 
 QUERIES = queries.by_name()
@@ -45,6 +45,17 @@ def test_cleaning_takes_one_scan_and_two_shuffles_and_repeats_no_text_work(spark
     assert len(re.findall(r"WindowGroupLimit .* Partial", text)) == 2
 
 
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, small_dir, with_settings, capsys):
+    # HotSpot only interprets methods of over 8,000 bytes, which makes these stages half as slow again.
+    data = DataFolder(spark, small_dir)
+    raw, vocabulary = data["raw_jobs"], data.vocabulary()
+    with with_settings({"spark.sql.adaptive.enabled": "false"}):
+        clean_postings(raw, vocabulary).explain("codegen")
+        with_identity(with_job_id(raw), vocabulary).explain("codegen")
+        QUERIES["classify_category"](spark, small_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize("name", ["tag_skills", "retag_stored_jobs"])
 def test_descriptions_are_scanned_once_for_each_layer_of_terms(spark, small_dir, name):
     # "desk suite" and "desksuite" give the stored vocabulary its second layer.
