@@ -28,6 +28,7 @@ def data_split(labelled: Column | None = None) -> Column:
 
 
 def in_split(name: str) -> Column:
+    """Whether a row's `data_split` is the named one."""
     return F.col("data_split") == name
 
 

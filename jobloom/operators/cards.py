@@ -80,18 +80,22 @@ def card_rows(parsed: DataFrame) -> DataFrame:
 
 
 def card_company(card: Column) -> Column:
+    """The card's employer, or the label for an unknown one."""
     return F.coalesce(card["company"], F.lit(NOT_SPECIFIED))
 
 
 def card_location(card: Column) -> Column:
+    """The card's place, or the country as a whole."""
     return F.coalesce(card["location"], F.lit(COUNTRY))
 
 
 def card_salary(card: Column) -> Column:
+    """The card's salary field, or else the pay that its text quotes."""
     return F.coalesce(card["salary"], salary_phrase(card["text"]))
 
 
 def card_url(card: Column) -> Column:
+    """The card's link, or the address of its page."""
     return F.coalesce(card["link"], "url")
 
 

@@ -103,10 +103,12 @@ def grouped_by_each(rows: DataFrame, sections: Mapping[str, str], *aggregates: C
 
 
 def job_count() -> Column:
+    """The aggregate `job_count`, for rows that are distinct jobs within their group."""
     return F.count("*").alias("job_count")
 
 
 def average_salary(jobs: DataFrame) -> Column:
+    """The aggregate `average_salary_usd`: the mean midpoint of the jobs that have one."""
     return exact_mean(jobs).alias("average_salary_usd")
 
 

@@ -48,13 +48,13 @@ def run_stages(
     With none of the three, or with `skip_collect`, the run starts from what the workspace collected last. `only`
     limits it to some stages. `before_cleaning` may change the raw rows, for instance to add placeholders.
 
-    With `resume` it takes over the finished stages of a stopped run, unless the rules or the input files have
-    changed since. The exports do not depend on the load, so a failed load is reported and the run goes on.
+    With `resume` it takes over the finished stages of a stopped run, which must have had the same rules and
+    input files. The exports do not depend on the load, so a failed load is reported and the run goes on.
     """
     inputs = [source for source in (pages, raw_files, raw_jobs) if source is not None]
     if len(inputs) > 1 or (pages is not None and profiles is None):
         raise ConfigurationError("Give one input: pages with their profiles, raw files, or a raw table")
-    workspace.note_inputs(_fingerprints(vocabulary, *inputs), forget_stages_if_changed=resume)
+    workspace.note_inputs(_fingerprints(vocabulary, *inputs), must_be_unchanged=resume)
 
     def collect() -> Counts:
         if pages is None:

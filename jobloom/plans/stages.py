@@ -117,19 +117,36 @@ def load(
 @stage("export")
 def export(workspace: Workspace, jobs: DataFrame, named_pairs: DataFrame) -> Counts:
     """Write the dashboard's nine CSV tables from jobs with skill lists and their distinct `(job_id, skill)` pairs."""
+
+    def write(name: str, rows: DataFrame) -> int:
+        return write_csv(rows.select(*schemas.EXPORTS[name].names), workspace.path(outputs.EXPORTS, name))
+
+    def write_all(tables: dict[str, DataFrame]) -> Counts:
+        return concurrently(workspace.spark, **{name: partial(write, name, rows) for name, rows in tables.items()})
+
+    # Numbering the skills takes a job of its own, which the other tables need not wait for.
+    counts = concurrently(
+        workspace.spark,
+        of_jobs=lambda: write_all(_job_exports(jobs, named_pairs)),
+        of_skills=lambda: write_all(_skill_exports(named_pairs)),
+    )
+    return counts["of_jobs"] | counts["of_skills"]
+
+
+def _job_exports(jobs: DataFrame, named_pairs: DataFrame) -> dict[str, DataFrame]:
+    largest_first = {
+        name: summaries.job_summary(jobs, name).orderBy(F.desc("job_count"), key)
+        for name, (key, _) in summaries.JOB_SUMMARIES.items()
+    }
+    salaries = summaries.salary_summary(jobs, named_pairs)
+    best_paid_first = salaries.orderBy("summary_type", F.desc_nulls_last("salary_avg"), "category")
+    return {"jobs": jobs, **largest_first, "salary_summary": best_paid_first}
+
+
+def _skill_exports(named_pairs: DataFrame) -> dict[str, DataFrame]:
     demand = summaries.skill_demand_summary(named_pairs)
-    counts_by_group = summaries.job_summaries(jobs) | {"skill_demand_summary": demand}
-    tables = {
-        "jobs": jobs,
+    return {
         "skills": summaries.skill_dimension(demand).orderBy("skill_id"),
         "job_skills": summaries.with_export_ids(named_pairs, demand).orderBy("skill", "job_id"),
-        **{name: rows.orderBy(F.desc("job_count"), rows.columns[0]) for name, rows in counts_by_group.items()},
-        "salary_summary": summaries.salary_summary(jobs, named_pairs).orderBy(
-            "summary_type", F.desc_nulls_last("salary_avg"), "category"
-        ),
-    }
-    writes = {
-        name: partial(write_csv, tables[name].select(*schema.names), workspace.path(outputs.EXPORTS, name))
-        for name, schema in schemas.EXPORTS.items()
+        "skill_demand_summary": demand.orderBy(F.desc("job_count"), "skill"),
     }
-    return concurrently(workspace.spark, **writes)

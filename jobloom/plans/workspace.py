@@ -53,12 +53,13 @@ class Workspace:
         """The finished stages with the counts they reported."""
         return self._read_record(_RECORD)
 
-    def note_inputs(self, fingerprints: dict[str, str], forget_stages_if_changed: bool) -> None:
-        """Remember what a run works on, so that a resumed run need not build on the results of other inputs."""
+    def note_inputs(self, fingerprints: dict[str, str], must_be_unchanged: bool) -> None:
+        """Remember what a run works on, so that a resumed run cannot build on the results of other inputs."""
         self._claim()
         noted = self._read_record(_INPUTS)
-        if forget_stages_if_changed and any(noted.get(name, value) != value for name, value in fingerprints.items()):
-            self._record({})
+        changed = " and ".join(name for name, value in fingerprints.items() if noted.get(name, value) != value)
+        if changed and must_be_unchanged:
+            raise ConfigurationError(f"Cannot resume in {self.root}: the stopped run had other {changed}")
         Location(self.spark, self.path(_INPUTS)).write_line(json.dumps(noted | fingerprints))
 
     def begin(self, stage: str) -> None:
@@ -68,6 +69,7 @@ class Workspace:
         self._record({name: counts for name, counts in self.finished().items() if name in earlier})
 
     def finish(self, stage: str, counts: Counts) -> None:
+        """Record that all of a stage's output is written."""
         self._record(self.finished() | {stage: counts})
 
     def extract_path(self, name: str) -> str:
@@ -105,9 +107,11 @@ class Workspace:
         return read_parquet(self.spark, self._output("tag", JOB_SKILLS), schemas.NAMED_PAIRS)
 
     def snapshot(self) -> Snapshot:
+        """The newest version of the model, with the rows that were set aside."""
         return Snapshot(self.spark, self.path(MODEL))
 
     def export(self, table: str) -> DataFrame:
+        """One of the nine exported tables, read back with its declared types."""
         return read_csv(self.spark, self._output("export", EXPORTS, table), schemas.EXPORTS[table])
 
     def _claim(self) -> None:

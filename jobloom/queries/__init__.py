@@ -1,8 +1,8 @@
 """Named questions and jobs over a folder of input tables.
 
-Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that write take an optional `out_dir`;
-without it they write to a new folder under `spark.checkpoint.dir`. The folder `sql` states most results a second
-time in plain SQL, as an independent check.
+Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that write do so in a new folder under
+`spark.checkpoint.dir`; the batch jobs among them take an `out_dir` instead. The folder `sql` states most results a
+second time in plain SQL, as an independent check.
 """
 
 import inspect

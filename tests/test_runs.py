@@ -112,14 +112,16 @@ def test_a_run_that_stops_inside_a_stage_resumes(data, workspace, uninterrupted,
     assert all_exports(workspace) == uninterrupted
 
 
-def test_resuming_with_other_rules_or_files_starts_afresh(spark, data, data_dir, workspace):
+def test_resuming_with_other_rules_or_files_is_refused_and_loses_nothing(spark, data, data_dir, workspace):
     def reused(vocabulary, folder):
         return run_stages(workspace, vocabulary, raw_jobs=folder["raw_jobs"], only=["clean"], resume=True).reused
 
     assert reused(data.vocabulary(), data) == []
+    with pytest.raises(ConfigurationError, match="other rules"):
+        reused(VOCABULARY, data)
+    with pytest.raises(ConfigurationError, match="other files"):
+        reused(data.vocabulary(), DataFolder(spark, data_dir))
     assert reused(data.vocabulary(), data) == ["clean"]
-    assert reused(VOCABULARY, data) == []
-    assert reused(VOCABULARY, DataFolder(spark, data_dir)) == []
 
 
 def test_failing_tasks_change_neither_the_exports_nor_the_counts(data, workspace, uninterrupted):
@@ -147,6 +149,13 @@ def test_a_failed_load_is_reported_and_the_export_still_runs(spark, data, worksp
     assert all_exports(workspace) == uninterrupted
 
 
+def test_the_load_says_so_when_it_has_no_database(data, workspace, caplog):
+    with caplog.at_level("INFO", "jobloom"):
+        counts = stages.load(workspace, data["staged_jobs"], data["staged_job_skills"], data.vocabulary())
+    assert "No database loaded" in caplog.text
+    assert counts["jobs"] == run_sql("incoming_jobs", data.path).num_rows
+
+
 def test_running_a_stage_again_withdraws_the_later_ones(workspace):
     for stage in ("clean", "tag", "export"):
         workspace.finish(stage, {})
