@@ -44,15 +44,16 @@ def start_cleaning(raw: DataFrame, vocabulary: Vocabulary, out_dir: str, every:
     """
 
     def first_ever(rows: DataFrame, snapshot: Snapshot, memory: str, key: str) -> DataFrame:
-        return materialize(unseen(first_per_key(rows, key, "ingest_seq"), snapshot, memory, key))
+        return unseen(first_per_key(rows, key, "ingest_seq"), snapshot, memory, key)
 
     def clean(batch: DataFrame, snapshot: Snapshot) -> None:
         new_ids = first_ever(cleaning.with_job_id(batch), snapshot, "seen_ids", "job_id")
-        new_keys = first_ever(cleaning.with_identity(new_ids, vocabulary), snapshot, "seen_keys", "duplicate_key")
+        identified = materialize(cleaning.with_identity(new_ids, vocabulary))
+        new_keys = materialize(first_ever(identified, snapshot, "seen_keys", "duplicate_key"))
         concurrently(
             snapshot.spark,
             jobs=lambda: snapshot.append("jobs", cleaning.finish_postings(new_keys, vocabulary)),
-            ids=lambda: snapshot.append("seen_ids", new_ids.select("job_id")),
+            ids=lambda: snapshot.append("seen_ids", identified.select("job_id")),
             keys=lambda: snapshot.append("seen_keys", new_keys.select("duplicate_key")),
         )
 
