@@ -13,6 +13,10 @@ class MissingInputError(JobloomError):
     """A table or an earlier stage's output does not exist."""
 
 
+class DamagedFileError(JobloomError):
+    """A file does not match its checksum."""
+
+
 class SchemaMismatchError(JobloomError):
     """A file does not have the declared columns."""
 

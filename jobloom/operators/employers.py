@@ -1,11 +1,11 @@
 """Merging the spellings of one employer's name."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.distribute import task_count, with_group_totals
 from jobloom.functions.identity import comparable
-from jobloom.functions.text import NOT_SPECIFIED, or_default
+from jobloom.functions.text import NOT_SPECIFIED
 from jobloom.operators.components import connected_components
 from jobloom.storage import materialize
 
@@ -18,16 +18,17 @@ def company_name_groups(jobs: DataFrame, shortest_fuzzy_form: int = SHORTEST_FUZ
 
     Names are linked if they differ only in case and punctuation, or by one edit besides; links chain.
     """
-    # A name with nothing comparable in it gets a form of its own, which no real form can equal.
-    unlinkable = F.concat(F.lit("?"), "company_name")
+    form = F.col("form")
+    # A name with nothing comparable in it is a node of its own: no form can equal such a name.
+    node = _digest(F.when(form != "", form).otherwise(F.col("company_name")))
     names = materialize(
         jobs.where(F.col("company_name") != NOT_SPECIFIED)
         .groupBy("company_name")
         .agg(F.count("*").alias("job_count"))
-        .withColumn("node", F.coalesce(or_default(comparable("company_name")), unlinkable))
+        .withColumn("form", comparable("company_name"))
+        .withColumn("node", node)
     )
-    form = F.col("node")
-    fuzzy = names.where(~form.startswith("?") & (F.length(form) >= shortest_fuzzy_form)).select("node").distinct()
+    fuzzy = names.where(F.length(form) >= shortest_fuzzy_form).select("node", "form").distinct()
     grouped = names.join(connected_components(one_edit_links(fuzzy)), "node", "left").select(
         "company_name", "job_count", F.coalesce("component", "node").alias("group")
     )
@@ -39,19 +40,22 @@ def company_name_groups(jobs: DataFrame, shortest_fuzzy_form: int = SHORTEST_FUZ
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:
-    """Edges that connect all distinct `comparable` texts one insertion, deletion or substitution apart.
+    """Edges that connect each `node` with those whose `form` is one insertion, deletion or substitution away.
 
-    Each text is listed with a wildcard in place of each character and in each gap. Two texts share a pattern
-    exactly if they are one edit apart, so nothing is compared or missed. No more texts share a pattern than the
+    Each form is listed with a wildcard in place of each character and in each gap. Two forms share a pattern
+    exactly if they are one edit apart, so nothing is compared or missed. No more forms share a pattern than the
     alphabet has letters, and each is linked only to the least of them.
     """
-    form, position = F.col(forms.columns[0]), F.col("position")
-    pattern = F.overlay(form, F.lit("*"), position, F.col("replaced"))
+    pattern = F.overlay("form", F.lit("*"), "position", "replaced")
     return (
-        forms.repartition(task_count(forms.sparkSession), form)
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
+        forms.repartition(task_count(forms.sparkSession), "node")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("form") + 1)))
         .withColumn("replaced", F.explode(F.lit([0, 1])))
-        # A 128-bit digest keeps the shuffle linear in the length of a name.
-        .select(form, F.unhex(F.md5(pattern)).alias("pattern"))
-        .select(form, F.min(form).over(Window.partitionBy("pattern")).alias("least"))
+        .select("node", _digest(pattern).alias("pattern"))
+        .select("node", F.min("node").over(Window.partitionBy("pattern")).alias("least"))
     )
+
+
+def _digest(text: Column) -> Column:
+    """128 bits that stand for a text, so that what is shuffled grows with a name's length and not its square."""
+    return F.unhex(F.md5(text))

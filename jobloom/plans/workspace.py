@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom import schemas
-from jobloom.errors import ConfigurationError, MissingInputError
+from jobloom.errors import ConfigurationError, DamagedFileError, MissingInputError
 from jobloom.functions.dates import iso_text, utc_date
 from jobloom.sources.snapshots import Snapshot
 from jobloom.sources.tables import read_parquet
@@ -132,7 +132,7 @@ class Workspace:
         record = Location(self.spark, self.path(name))
         try:
             return json.loads(record.first_line()) if record.exists() else {}
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, DamagedFileError):
             return {}
 
     def _record(self, finished: dict[str, Counts]) -> None:

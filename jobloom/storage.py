@@ -6,9 +6,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from jobloom.errors import ConfigurationError, MissingInputError
+from jobloom.errors import ConfigurationError, DamagedFileError, MissingInputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -71,7 +72,12 @@ class Location:
         """The first line of a UTF-8 file, empty if the file is."""
         characters = getattr(self._jvm, "java.io.InputStreamReader")(self._fs.open(self._path), "UTF-8")
         with closing(getattr(self._jvm, "java.io.BufferedReader")(characters)) as reader:
-            return reader.readLine() or ""
+            try:
+                return reader.readLine() or ""
+            except Py4JJavaError as error:
+                if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                    raise
+                raise DamagedFileError(f"{self._path} was cut off or changed after it was written") from error
 
     def write_line(self, line: str) -> None:
         """Make the file hold exactly this line."""

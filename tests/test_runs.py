@@ -163,6 +163,13 @@ def test_running_a_stage_again_withdraws_the_later_ones(workspace):
     assert list(workspace.finished()) == ["clean"]
 
 
+def test_a_torn_record_counts_as_nothing_finished(workspace, tmp_path):
+    workspace.finish("clean", {"jobs": 1})
+    record = tmp_path / "finished_stages.json"
+    record.write_bytes(record.read_bytes()[:9])
+    assert workspace.finished() == {}
+
+
 def test_files_that_the_library_did_not_write_are_never_replaced(data, workspace, tmp_path):
     precious = tmp_path / "exports" / "jobs" / "precious.txt"
     precious.parent.mkdir(parents=True)

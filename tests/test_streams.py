@@ -93,6 +93,19 @@ def test_cleaning_remembers_ids_and_keys_separately(deliver, crash):
     assert tuples(tables["jobs"], "job_id", "job_title") == [("a", "Cook"), ("c", "Nurse"), ("d", "Teller")]
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    inbox, out_dir = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    job = crawl.start_cleaning(arrivals(spark, str(inbox), schemas.RAW_JOBS), VOCABULARY, out_dir, every="1 second")
+    try:
+        frame(spark, schemas.RAW_JOBS, [{"ingest_seq": 1, "job_id": "a"}]).write.mode("append").parquet(str(inbox))
+        job.processAllAvailable()
+        assert job.isActive
+    finally:
+        job.stop()
+    assert tuples(Snapshot(spark, out_dir)["jobs"], "job_id") == [("a",)]
+
+
 def test_no_sighting_is_counted_twice_or_dropped_for_lateness(data, deliver, crash):
     first, second, third = shuffled_thirds(stored_table(data.path, "raw_jobs"))
     published = deliver(crawl.start_daily_source_counts, schemas.RAW_JOBS, first)["daily_source_counts"]
