@@ -14,9 +14,12 @@ from jobloom.storage import materialize
 T = TypeVar("T")
 
 BROADCAST_BYTES = 8 * 2**20
+
 # Spark cuts no scan into pieces smaller than the first, and cannot cut inside a Parquet row group.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 ROW_GROUP_BYTES = 128 * 2**20
+
+# A key is hot from this many rows on. The number of hot keys is limited because their totals are broadcast.
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
 

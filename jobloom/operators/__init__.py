@@ -1 +1 @@
-"""DataFrame-to-DataFrame operations. They know nothing about where tables are kept."""
+"""DataFrame-to-DataFrame operations. Most are lazy; those that reuse a costly result checkpoint it at once."""

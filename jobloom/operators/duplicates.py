@@ -1,10 +1,13 @@
 """What repeated sightings tell: which rows cleaning removes, how boards overlap and how long postings stay up."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.distribute import spread, with_group_totals
+from jobloom.distribute import first_per_key, spread, with_group_totals
 from jobloom.functions.identity import LISTING_COLUMNS
+from jobloom.functions.names import standard_source
 from jobloom.functions.text import NOT_SPECIFIED, or_empty, squish
 from jobloom.operators.cleaning import with_identity, with_job_id
 from jobloom.operators.components import connected_components
@@ -18,9 +21,8 @@ REPOST_AFTER_DAYS = 7
 
 
 def sightings(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Every raw row with its id, standard names and `duplicate_key`: the input of this module's functions."""
-    needed = with_job_id(raw).select("ingest_seq", "run_date", "job_id", *LISTING_COLUMNS)
-    return with_identity(spread(needed), vocabulary)
+    """Every raw row with its id, standard names and `duplicate_key`: what this module calls `sighted`."""
+    return with_identity(spread(_identifying_columns(raw)), vocabulary)
 
 
 def duplicate_outcomes(sighted: DataFrame) -> DataFrame:
@@ -46,14 +48,27 @@ def duplicate_outcomes(sighted: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_report(outcomes: DataFrame) -> DataFrame:
-    """Count `duplicate_outcomes` for each run and board."""
-    outcome = F.col("outcome")
-    return outcomes.groupBy("run_date", "source_name").agg(
-        F.count("*").alias("rows_in"),
-        *(F.count_if(outcome == name).alias(f"removed_{name}") for name in PASSES),
-        F.count_if(outcome != KEPT).alias("duplicates_removed"),
-        F.count_if(outcome == KEPT).alias("rows_kept"),
+def duplicate_report(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """For each run and board, the rows that came in, that each pass of `duplicate_outcomes` removes, and that stay.
+
+    Counting each pass's survivors is enough for that, so rows removed for their id are never standardised.
+    """
+    identified = with_identity(first_per_key(_identifying_columns(raw), "job_id", "ingest_seq"), vocabulary)
+    group = ["run_date", "source_name"]
+    by_id = materialize(identified.select(*group, "ingest_seq", "duplicate_key", _listing_key().alias("listing")))
+    steps = [
+        raw.withColumn("source_name", standard_source("source_name")),
+        by_id,
+        first_per_key(by_id, "listing", "ingest_seq"),
+        first_per_key(by_id, "duplicate_key", "ingest_seq"),
+    ]
+    stacked = reduce(DataFrame.union, (rows.select(*group, F.lit(n).alias("step")) for n, rows in enumerate(steps)))
+    left = [F.count_if(F.col("step") == n) for n in range(len(steps))]
+    return stacked.groupBy(*group).agg(
+        left[0].alias("rows_in"),
+        *((left[n] - left[n + 1]).alias(f"removed_{name}") for n, name in enumerate(PASSES)),
+        (left[0] - left[-1]).alias("duplicates_removed"),
+        left[-1].alias("rows_kept"),
     )
 
 
@@ -124,6 +139,10 @@ def posting_lifetimes(sighted: DataFrame, repost_after_days: int = REPOST_AFTER_
     )
 
 
+def _identifying_columns(raw: DataFrame) -> DataFrame:
+    return with_job_id(raw).select("ingest_seq", "run_date", "job_id", *LISTING_COLUMNS)
+
+
 def _listing_key() -> Column:
     """Cleaned text is never empty and has no line breaks, so different listings cannot get the same key."""
     *names, url = LISTING_COLUMNS

@@ -83,7 +83,8 @@ def dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run and board, the rows that came in, that each pass removed, and that were kept."""
-    return duplicates.duplicate_report(duplicates.duplicate_outcomes(_sightings(spark, data_dir)))
+    data = DataFolder(spark, data_dir)
+    return duplicates.duplicate_report(data["raw_jobs"], data.vocabulary())
 
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from jobloom.plans.workspace import Workspace
 from jobloom.sources.raw_files import audit_files
 from jobloom.sources.tables import DataFolder
 
+# Placeholders are dated back from a fixed day unless the caller names another, so that results repeat.
 PLACEHOLDERS_AS_OF = date(2026, 3, 15)
 
 

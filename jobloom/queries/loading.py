@@ -15,6 +15,7 @@ from jobloom.sources.database_schema import PAIR_VIEW
 from jobloom.sources.snapshots import Snapshot
 from jobloom.sources.tables import DataFolder
 
+# Jobs posted before this day count as expired unless the caller names another.
 EXPIRED_BEFORE = date(2025, 6, 1)
 
 

@@ -1,4 +1,4 @@
-"""Declared schemas of the input, stored and exported tables. Nothing in the library infers one."""
+"""Declared schemas of the input, stored and exported tables. No type is ever guessed from values."""
 
 from pyspark.sql.types import (
     ArrayType,

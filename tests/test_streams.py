@@ -13,7 +13,7 @@ from jobloom.queries import collection, streams
 from jobloom.sources.snapshots import Snapshot
 from jobloom.sources.tables import DataFolder
 from jobloom.streaming import crawl, jobs_table
-from jobloom.streaming.batches import arrivals, matching
+from jobloom.streaming.batches import arrivals, matching, replay, start_publishing
 from jobloom.streaming.category_summary import category_summary
 from tests.support import arrow_table, assert_same_rows, frame, run_sql, stored_table, tuples
 
@@ -67,6 +67,14 @@ def test_history_is_matched_against_small_and_large_batches(spark, batch_rows):
     assert tuples(matching(spark.range(2, 6), batch, "id")) == [(2,)]
 
 
+def test_a_replay_delivers_every_row_once_in_ascending_batches(spark, tmp_path):
+    batches = []
+    start = partial(start_publishing, out_dir=str(tmp_path / "out"), apply=lambda rows, _: batches.append(tuples(rows)))
+    replay(spark.range(-50, 50).repartition(4), "id", str(tmp_path / "inbox"), start)
+    assert len(batches) == 3
+    assert [row for batch in batches for row in batch] == [(n,) for n in range(-50, 50)]
+
+
 def test_replayed_pages_give_the_postings_of_the_batch_stage(spark, data_dir):
     assert_same_rows(streams.stream_page_ingest(spark, data_dir), collection.pages_to_raw_jobs(spark, data_dir))
 
