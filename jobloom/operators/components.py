@@ -35,8 +35,9 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     links = links.where(F.col("node") != F.col("component"))
     settled = []
     while True:
-        merged = links.distinct().mapInArrow(lambda batches: _merge_chunks(batches, edges_per_chunk), links.schema)
-        links = materialize(merged)
+        # Sorting brings the links of one node, and of nodes that arrived together, into one chunk.
+        in_order = links.distinct().orderBy("node", "component")
+        links = materialize(in_order.mapInArrow(lambda batches: _merge_chunks(batches, edges_per_chunk), links.schema))
         crossings = materialize(_crossings(links))
         if crossings.isEmpty():
             return reduce(DataFrame.unionByName, settled, links)
