@@ -10,12 +10,22 @@ from pyspark.sql import functions as F
 
 from jobloom.distribute import spread
 from jobloom.errors import ConfigurationError
-from jobloom.llm import bpe, decontamination, jaccard, language, quality
+from jobloom.llm import bpe, decontamination, jaccard, language, main_text, neighbours, pii, quality, urls
+from jobloom.llm.pii_candidates import BASE_KINDS
+from jobloom.llm.pii_examples import starter_examples
 from jobloom.llm.segments import Similarity
+from jobloom.llm.url_examples import starter_urls
 from jobloom.storage import existing
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
+SITE_RULES = (
+    urls.UrlRule("net", "/", urls.BLOCK),
+    urls.UrlRule("example.net", "/en/", urls.ALLOW),
+    urls.UrlRule("example.com", "/de/", urls.BLOCK),
+    urls.UrlRule("org", "/fr/", urls.ALLOW),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus."""
@@ -44,6 +54,26 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each page, without the menus, adverts, comments and markup around it."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = main_text.extract_main_text(spread(pages), main_text.fit_main_text_model(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page: by `SITE_RULES`, or else by a model of the starter addresses."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = urls.judge_urls(pages, urls.fit_url_model(starter_urls(spark)), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors, for each vector whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of what they decode to."""
     documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -55,6 +85,25 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the number and a digest of the spans that a strict format proves, and all its spans."""
+    documents = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    base = F.filter("pii_spans", lambda span: span["base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return pii.find_pii(documents, pii.fit_pii_model(starter_examples(spark))).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds half or more of a benchmark item, in whatever order, and of which."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
