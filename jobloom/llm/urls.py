@@ -16,6 +16,10 @@ ALLOW, BLOCK = "allow", "block"
 NGRAM_SIZES = (3, 4, 5)
 BUCKETS = 2**16
 
+# The weights of a host or a path are summed and divided by the root of their number, but of so many at least. So a
+# word counts the same in any ordinary address, and the noise of a very long one does not add up.
+ORDINARY_NGRAMS = 150
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -37,17 +41,18 @@ class UrlModel:
         weights = constant(self.weights, "array<double>")
 
         def evidence(buckets: Column) -> Column:
-            return F.aggregate(buckets, F.lit(0.0), lambda total, at: total + weights[at]) / F.sqrt(F.size(buckets))
+            summed = F.aggregate(buckets, F.lit(0.0), lambda total, at: total + weights[at])
+            return summed / F.sqrt(F.greatest(F.size(buckets), F.lit(ORDINARY_NGRAMS)))
 
         parts = _ngram_buckets(host, path)
         return 1 / (1 + F.exp(-F.aggregate(parts, F.lit(self.bias), lambda total, part: total + evidence(part))))
 
 
-def fit_url_model(labelled: DataFrame, examples_per_class: int = 10_000, penalty: float = 5e-6) -> UrlModel:
+def fit_url_model(labelled: DataFrame, examples_per_class: int = 10_000, penalty: float = 2e-5) -> UrlModel:
     """Fit on at most `examples_per_class` distinct rows of each label of `labelled` (url, blocked).
 
-    Spark hashes the n-grams, with the expression that later scores them. Rows with a null label are ignored.
-    Without any row, the model blocks nothing.
+    Spark hashes the n-grams, with the expression that later scores them. The `penalty` on the weights' sizes lets
+    only n-grams that recur count. Rows with a null label are ignored. Without any row, the model blocks nothing.
     """
     usable = labelled.select(text_or_empty("url").alias("url"), F.col("blocked").cast("boolean")).dropna().distinct()
     sample = sample_per_class(usable, "blocked", "url", examples_per_class)
@@ -57,13 +62,14 @@ def fit_url_model(labelled: DataFrame, examples_per_class: int = 10_000, penalty
         labels = np.array([blocked for blocked, _ in rows])
         parts = [part for _, both in rows for part in both]
         sizes, buckets = np.array([len(part) for part in parts]), np.concatenate(parts)
-        owners, values = np.repeat(np.arange(len(parts)) // 2, sizes), np.repeat(sizes**-0.5, sizes)
+        owners = np.repeat(np.arange(len(parts)) // 2, sizes)
+        values = np.repeat(np.maximum(sizes, ORDINARY_NGRAMS) ** -0.5, sizes)
         optimiser, steps = Adam({"weights": weights, "bias": bias}), 200
         for step in range(steps):
             errors = (sigmoid(np.bincount(owners, weights[buckets] * values) + bias) - labels) / len(rows)
-            slope = np.bincount(buckets, errors[owners] * values, BUCKETS) + penalty * weights
-            optimiser.step({"weights": slope, "bias": errors.sum(keepdims=True)}, 0.3 * (1 - step / steps))
-    return UrlModel(weights.round(3).tolist(), float(bias[0]))
+            slope = np.bincount(buckets, errors[owners] * values, BUCKETS) + penalty * np.sign(weights)
+            optimiser.step({"weights": slope, "bias": errors.sum(keepdims=True)}, 1 - step / steps)
+    return UrlModel(weights.round(1).tolist(), float(bias[0]))
 
 
 def judge_urls(rows: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
