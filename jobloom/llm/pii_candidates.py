@@ -49,7 +49,7 @@ GENERATORS = (
     Generator("ip", "[=:]", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}+(?![\w:])"),
     Generator("card", _DIGIT, r"[0-9](?<!\w.)(?:[0-9]{12,18}|[0-9]{3}(?:[ .-][0-9]{4,6}){2,3})(?!\w)"),
     Generator("phone", _DIGIT, r"(?=[+(0-9])(?<!\w)(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)"),
-    Generator("phone", _DIGIT, r"(?=[+(0-9])(?<!\w)(?=(?:[ ()./+-]{0,2}[0-9]){7})[+(]?[0-9]{1,15}+(?:[ ()./-]{1,2}[0-9]{2,8}+){0,5}(?!\w)"),
+    Generator("phone", _DIGIT, r"(?=[+(0-9])(?<!\w)(?=(?:[ ()./+-]{0,2}[0-9]){7,15}+(?![ ()./-]{0,2}[0-9]))[+(]?[0-9]{1,15}+(?:[ ()./-]{1,2}[0-9]{2,8}+){0,5}(?!\w)"),
     Generator("ssn", _DIGIT, r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     Generator("iban", _DIGIT, r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
     Generator("birthdate", _DIGIT, r"(?=[0-9])(?<!\w)(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})(?!\w)"),
