@@ -63,7 +63,7 @@ class BlockLabeller:
 
     def probabilities(self, pages: Sequence[list[Block]]) -> np.ndarray:
         """For the blocks of all pages end to end, the probability of being main text."""
-        return sigmoid(_Pass(self.weights, self.known(Pages.of(pages))).logits)
+        return sigmoid(ForwardPass(self.weights, self.known(Pages.of(pages))).logits)
 
     def known(self, pages: Pages) -> Pages:
         """The pages with each bucket replaced by the row of its vector, or left out."""
@@ -92,7 +92,7 @@ def fit_block_labeller(
     optimiser = Adam(labeller.weights)
     for step in range(steps):
         drawn = random.integers(len(pages), size=pages_per_step)
-        run = _Pass(labeller.weights, Pages.joined([pages[index] for index in drawn]))
+        run = ForwardPass(labeller.weights, Pages.joined([pages[index] for index in drawn]))
         gradients = run.gradients(np.concatenate([examples[index][1] for index in drawn]))
         optimiser.step(gradients, 0.03 * (1 - step / steps))
         # Words must keep proving their worth, or the labeller would learn the sample's passages by heart.
@@ -113,7 +113,7 @@ def initial_weights(tokens: int, words: int, random: np.random.Generator) -> dic
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-class _Pass:
+class ForwardPass:
     """One forward pass over some pages, kept so that `gradients` can retrace it. Axis 0 of a state is the direction."""
 
     def __init__(self, weights: dict[str, np.ndarray], pages: Pages) -> None:
