@@ -1,13 +1,16 @@
 """Building blocks that keep work evenly spread, however skewed the keys are."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import pairwise
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from jobloom.storage import materialize
 
@@ -23,6 +26,9 @@ ROW_GROUP_BYTES = 128 * 2**20
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
 
+# The 64-bit words of a Bloom filter. With 2 million keys in it, one other key in 150 passes.
+FILTER_WORDS = 2**19
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, which starts from the sizes of the input files. No job runs."""
@@ -41,9 +47,9 @@ def broadcast_if_few(materialized: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, split_bytes: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
-    """Before CPU-heavy work, deal a small input out to all cores. One with a split for each core is not moved."""
+    """Before CPU-heavy work, deal a small input out to all cores. A larger one, or a stream, is not moved."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * split_bytes else rows
+    return rows.repartition(cores) if not rows.isStreaming and estimated_bytes(rows) < cores * split_bytes else rows
 
 
 def task_count(spark: SparkSession) -> int:
@@ -70,17 +76,56 @@ def with_group_totals(
     unique `row_id`. The others go through the window, and none of those has more than `hot_rows` rows or a
     `MAX_HOT_KEYS`-th of the table. `rows` is read twice.
     """
-    hot = (
-        rows.groupBy(key)
-        .agg(F.count("*").alias("_hot_rows"), *(total.alias(f"_hot_{name}") for name, total in totals.items()))
-        .where(F.col("_hot_rows") > hot_rows)
-        .orderBy(F.desc("_hot_rows"))
-        .limit(MAX_HOT_KEYS)
-    )
-    group = Window.partitionBy(key, F.when(F.isnotnull("_hot_rows"), F.col(row_id)))
-    return rows.join(F.broadcast(hot), key, "left").select(
-        *rows.columns, *(F.coalesce(f"_hot_{name}", total.over(group)).alias(name) for name, total in totals.items())
-    )
+    return with_nested_totals(rows, row_id, {key: totals}, hot_rows)
+
+
+def with_nested_totals(
+    rows: DataFrame, row_id: str, levels: Mapping[str, Mapping[str, Column]], hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """`with_group_totals` for several keys in one shuffle, where each key's groups lie within those of the one before.
+
+    The rows of a hot group are scattered by the next key, and those of a hot group of the last key by `row_id`.
+    """
+    flagged, scattered_by, added = rows, [], {}
+    for key, finer in pairwise([*levels, row_id]):
+        # A long text is replaced by its digest, so that the broadcast is bounded in bytes as well as in rows.
+        short = F.col(key)
+        if isinstance(rows.schema[key].dataType, StringType):
+            short = F.when(F.octet_length(key) < 64, short).otherwise(F.sha2(key, 256))
+        size, totals = f"_rows_of_{key}", (total.alias(f"_hot_{name}") for name, total in levels[key].items())
+        groups = rows.groupBy(key).agg(F.count("*").alias(size), *totals).where(F.col(size) > hot_rows)
+        hot = groups.withColumn(f"_short_{key}", short).drop(key).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+        flagged = flagged.join(F.broadcast(hot), short == F.col(f"_short_{key}"), "left")
+        flagged = flagged.withColumn(f"_part_of_{key}", F.when(F.isnotnull(size), F.col(finer)))
+        scattered_by.append(f"_part_of_{key}")
+    # A subgroup may only be scattered if every group around it is, or those would be left without their totals.
+    for outer, inner in pairwise(scattered_by):
+        flagged = flagged.withColumn(inner, F.when(F.isnotnull(outer), F.col(inner)))
+
+    for depth, totals in enumerate(levels.values(), start=1):
+        group = Window.partitionBy(*list(levels)[:depth], *scattered_by)
+        flagged = flagged.withColumns({name: F.coalesce(f"_hot_{name}", own.over(group)) for name, own in totals.items()})
+        added |= totals
+    return flagged.select(*rows.columns, *added)
+
+
+def sieve(rows: DataFrame, key: Column | str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Part `rows` by a Bloom filter of the one column of `keys`, which has the type of `key`, without moving them.
+
+    `left_semi` gives all rows whose key is there, and a few more; `left_anti` gives the others. The filter has a
+    fixed size, so it can be broadcast however many the keys are, and only its rows need to go on into a shuffle.
+    """
+
+    def word_and_bits(value: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+    word, bits = word_and_bits(keys[0])
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(rows[key] if isinstance(key, str) else key)
+    return rows.join(F.broadcast(bloom), (word == bloom["_word"]) & (bits.bitwiseAND(bloom["_bits"]) == bits), how)
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
@@ -114,21 +159,21 @@ def ranked(rows: DataFrame, name: str, order: Sequence[Column | str], within: Se
 
 
 def matrix_cells(row_axis: DataFrame, column_axis: DataFrame) -> DataFrame:
-    """Every cell of a report matrix, from its two already aggregated axes.
+    """The cross join of the two already aggregated axes of a report matrix, for reports that show empty cells too.
 
-    The matrix is cut into square tiles and each axis value is sent to the tiles it borders, so an equi-join on
-    the tile builds each cell once and neither axis has to fit into one task.
+    The matrix is cut into tiles and each axis value is sent to the tiles it borders, so neither axis has to fit into
+    one task. The number of tasks is fixed, since Spark would judge it by the axes and not by their product.
     """
-    side = math.isqrt(task_count(row_axis.sparkSession)) + 1
+    tasks, tile = task_count(row_axis.sparkSession), ["_tile_row", "_tile_column"]
+    side = 2 * math.isqrt(tasks) + 2
 
     def tiled(axis: DataFrame, own: str, other: str) -> DataFrame:
         return axis.select(
             "*",
             F.pmod(F.hash(axis.columns[0]), F.lit(side)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(side - 1))).alias(other),
-        )
+        ).repartition(tasks, *tile)
 
-    tile = ["_tile_row", "_tile_column"]
     return tiled(row_axis, *tile).join(tiled(column_axis, *reversed(tile)), tile).drop(*tile)
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.distribute import first_per_key, spread, with_group_totals
+from jobloom.distribute import first_per_key, spread, with_group_totals, with_nested_totals
 from jobloom.functions.identity import LISTING_COLUMNS
 from jobloom.functions.names import standard_source
 from jobloom.functions.text import NOT_SPECIFIED, or_empty, squish
@@ -29,7 +29,7 @@ def duplicate_outcomes(sighted: DataFrame) -> DataFrame:
     """Explain cleaning: add the pass that removes each row as `outcome`, and the row it keeps as `duplicate_of`.
 
     The passes go by id, by listing and by duplicate key, each on the survivors of the one before. The first row
-    of a duplicate key is also the first of its listing, so the last two can look at the same rows.
+    of a duplicate key is also the first of its listing, so the last two share one shuffle of the same rows.
     """
     seq, first = F.col("ingest_seq"), F.min("ingest_seq")
     columns = ["ingest_seq", "run_date", "source_name", "job_id", "duplicate_key"]
@@ -37,8 +37,8 @@ def duplicate_outcomes(sighted: DataFrame) -> DataFrame:
     by_id = materialize(with_group_totals(keyed, "job_id", "ingest_seq", same_id=first))
 
     survivors = by_id.where(seq == F.col("same_id"))
-    by_listing = with_group_totals(survivors, "listing", "ingest_seq", same_listing=first)
-    by_posting = with_group_totals(by_listing, "duplicate_key", "ingest_seq", same_posting=first)
+    passes = {"duplicate_key": {"same_posting": first}, "listing": {"same_listing": first}}
+    by_posting = with_nested_totals(survivors, "ingest_seq", passes)
 
     everything = by_posting.unionByName(by_id.where(seq != F.col("same_id")), allowMissingColumns=True)
     return everything.select(
@@ -144,6 +144,6 @@ def _identifying_columns(raw: DataFrame) -> DataFrame:
 
 
 def _listing_key() -> Column:
-    """Cleaned text is never empty and has no line breaks, so different listings cannot get the same key."""
+    """A digest of the listing. Cleaned text is never empty and has no line breaks, so the fields cannot run together."""
     *names, url = LISTING_COLUMNS
-    return F.concat_ws("\n", *map(or_empty, names), or_empty(squish(url)))
+    return F.unhex(F.sha2(F.concat_ws("\n", *map(or_empty, names), or_empty(squish(url))), 256))

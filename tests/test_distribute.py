@@ -28,6 +28,31 @@ def test_group_totals_are_right_and_a_hot_key_is_scattered(spark):
     assert max(per_task.values()) < 4000 / 5
 
 
+def test_nested_totals_take_one_shuffle_of_the_rows_whichever_level_is_hot(spark):
+    keys = {n: ("x" * 100, f"x{n % 40 * (n % 4)}") if n < 2000 else (str(n // 10), str(n // 5)) for n in range(4000)}
+    rows = spark.createDataFrame([(n, *own) for n, own in keys.items()], "id long, outer string, inner string")
+    levels = {"outer": {"outer_size": F.count("*")}, "inner": {"inner_size": F.count("*")}}
+    totals = distribute.with_nested_totals(rows, "id", levels, hot_rows=100)
+    assert physical_plan(totals).count("Exchange hashpartitioning") == 3
+
+    outers, inners = map(Counter, zip(*keys.values(), strict=True))
+    assert tuples(totals) == [(n, outer, inner, outers[outer], inners[inner]) for n, (outer, inner) in keys.items()]
+
+
+def test_a_sieve_parts_rows_without_losing_a_match(spark):
+    rows, keys = spark.range(200_000), spark.range(0, 10**6, 100)
+    passed = distribute.sieve(rows, "id", keys)
+    assert passed.where("id % 100 = 0").count() == 2000 > 0.99 * passed.count()
+    assert passed.count() + distribute.sieve(rows, "id", keys, "left_anti").count() == 200_000
+
+
+def test_a_large_matrix_is_built_by_many_tasks(spark, with_settings):
+    with with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        axes = (spark.range(size).toDF(name).distinct() for name, size in (("row", 1500), ("column", 1999)))
+        per_task = [cells for _, cells in tuples(distribute.matrix_cells(*axes).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 1500 * 1999 > 4 * max(per_task)
+
+
 def test_the_first_row_of_a_key_is_chosen_before_the_shuffle_too(spark):
     firsts = distribute.first_per_key(spark.range(100).withColumn("key", F.col("id") % 3), "key", F.desc("id"))
     assert tuples(firsts) == [(97, 1), (98, 2), (99, 0)]
