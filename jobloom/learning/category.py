@@ -1,46 +1,66 @@
 """Learning job categories from title and description."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.distribute import spread
+from jobloom.distribute import broadcast_if_few, first_per_key, spread
 from jobloom.functions.labels import OTHER_CATEGORY
-from jobloom.functions.text import constant
-from jobloom.learning.features import HOLDOUT, TRAIN, Learned, commonest, data_split, in_split, marked, words
+from jobloom.learning.features import HOLDOUT, TRAIN, Learned, data_split, in_split, marked, words
 from jobloom.storage import materialize
 
-# The model has a weight for each category and hash bucket: 64 MB at most.
-MAX_CATEGORIES = 256
-HASH_BUCKETS = 2**15
+# Imaginary jobs of no category that use each word, so that a rare word cannot convince by chance.
+DOUBT = 3
 
 
-def learn_categories(jobs: DataFrame) -> Learned:
+def learn_categories(jobs: DataFrame, min_significance: float = 3.0) -> Learned:
     """Propose a category for every job, learnt from those that have one other than `Other`.
 
-    Naive Bayes over hashed words trains in one pass, and from whole counts, so the model does not depend on how
-    the rows are partitioned.
+    Each word of a job votes for the categories in which it is unusually common. The model is a table of such votes
+    and is applied by a join, so neither the words nor the categories are limited. A job without any vote gets the
+    commonest category.
     """
     category = F.col("job_category")
-    terms = F.concat(marked(words("job_title"), "title"), words("job_title"), words("job_description"))
-    rows = spread(jobs).select("job_id", data_split(category != OTHER_CATEGORY), category, terms.alias("terms"))
-    labels = commonest(rows.where(in_split(TRAIN)), category, MAX_CATEGORIES)
-    label_list = constant(labels, "array<string>")
-
-    if labels:
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
-        featured = hashing.transform(rows)
-        train = featured.withColumn("label", F.array_position(label_list, category) - 1)
-        bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
-        scored = bayes.fit(train.where(in_split(TRAIN) & (F.col("label") >= 0))).transform(featured)
-    else:
-        scored = rows.withColumn("prediction", F.lit(0))
-
-    predicted = F.get(label_list, F.col("prediction").cast("int")).alias("predicted_category")
-    predictions = materialize(scored.select("job_id", "data_split", category, predicted))
+    terms = F.array_distinct(F.concat(marked(words("job_title"), "title"), words("job_title"), words("job_description")))
+    rows = materialize(spread(jobs).select("job_id", data_split(category != OTHER_CATEGORY), category, terms.alias("terms")))
+    train = rows.where(in_split(TRAIN))
+    sizes = materialize(train.groupBy(category).agg(F.count("*").alias("category_jobs")))
+    commonest = sizes.orderBy(F.desc("category_jobs"), category).select(category).limit(1).scalar()
+
+    tallies = (
+        rows.select("job_id", F.explode("terms").alias("term"))
+        .join(broadcast_if_few(materialize(_votes(train, sizes, min_significance))), "term")
+        .select("job_id", F.inline("votes"))
+        .groupBy("job_id", category.alias("winner"))
+        .agg(F.sum("weight").alias("weight"))
+    )
+    winners = first_per_key(tallies, "job_id", F.struct(-F.col("weight"), "winner"))
+    predicted = F.coalesce("winner", commonest).alias("predicted_category")
+    predictions = materialize(rows.join(winners, "job_id", "left").select("job_id", "data_split", category, predicted))
     scores = predictions.where(in_split(HOLDOUT)).agg(
         F.avg((category == F.col("predicted_category")).cast("int")).alias("accuracy"),
-        F.avg((category == F.get(label_list, 0)).cast("int")).alias("baseline_accuracy"),
+        F.avg((category == commonest).cast("int")).alias("baseline_accuracy"),
     )
     return Learned(predictions, scores.first().asDict())
+
+
+def _votes(train: DataFrame, sizes: DataFrame, min_significance: float) -> DataFrame:
+    """For each telling term, its categories, each weighted by how far its share of the term's jobs exceeds chance.
+
+    A vote must be most of the term's jobs, or beyond chance by a Poisson log-likelihood of `min_significance`. Words
+    that all jobs use therefore have no vote, and cannot become hot keys of the join. Weights are whole numbers, so
+    that their sums do not depend on how the rows are partitioned.
+    """
+    found, term_jobs = F.col("count"), F.col("term_jobs")
+    expected = term_jobs * F.col("category_jobs") / sizes.agg(F.sum("category_jobs")).scalar()
+    significance = found * F.log(found / expected) - found + expected
+    weight = F.ceil(1e6 * ((found - expected) / (term_jobs + DOUBT)) ** 2).alias("weight")
+    return (
+        train.select(F.explode("terms").alias("term"), "job_category")
+        .groupBy("term", "job_category")
+        .count()
+        .withColumn("term_jobs", F.sum(found).over(Window.partitionBy("term")))
+        .join(broadcast_if_few(sizes), "job_category")
+        .where((found > expected) & ((significance >= min_significance) | (found - expected >= term_jobs / 2)))
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("job_category", weight)).alias("votes"))
+    )

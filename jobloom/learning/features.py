@@ -1,4 +1,4 @@
-"""What the learning jobs share: the holdout split, words and phrases, and bounded feature lists."""
+"""What the learning jobs share: the holdout split, words and phrases."""
 
 from dataclasses import dataclass
 
@@ -48,9 +48,3 @@ def phrases(word_list: Column | str, longest: int) -> Column:
 def marked(values: Column, mark: str) -> Column:
     """Array elements with a mark in front, to tell them from the same words in another field."""
     return F.transform(values, lambda value: F.concat(F.lit(f"{mark}:"), value.cast("string")))
-
-
-def commonest(rows: DataFrame, value: Column, limit: int, min_rows: int = 1) -> list[str]:
-    """The most frequent values, commonest first and ties by name. The limit is what bounds a model's size."""
-    counts = rows.select(value.alias("value")).groupBy("value").count().where(F.col("count") >= min_rows)
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(limit).collect()]

@@ -2,55 +2,61 @@
 
 import math
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.distribute import spread
-from jobloom.learning.features import HOLDOUT, TRAIN, Learned, commonest, data_split, in_split, marked, words
+from jobloom.distribute import broadcast_if_few, spread
+from jobloom.learning.features import HOLDOUT, TRAIN, Learned, data_split, in_split, marked, words
 from jobloom.model import with_skill_ids
 from jobloom.storage import materialize
 
-ATTRIBUTES = ("job_category", "company_name", "location", "employment_type", "experience_level")
+ATTRIBUTES = ("job_category", "location", "employment_type", "experience_level")
 
-# Few enough features for the normal equations, which take one pass over the jobs.
-MAX_FEATURES = 1000
-MIN_JOBS_PER_FEATURE = 10
+# The effect of a single job is drawn towards none as if by so many others; the pull fades as the jobs become more.
+SHRINKAGE_JOBS = 3
 
 # A salary that is off its estimate by this factor counts half; one misread tenfold counts next to nothing.
 HALF_WEIGHT_FACTOR = 1.5
 _SMALLEST, _LARGEST = 0.01, 1e10
 
 
-def learn_salaries(jobs: DataFrame, pairs: DataFrame, passes: int = 2) -> Learned:
-    """Estimate every job's monthly salary from its title, attributes and skills.
+def learn_salaries(jobs: DataFrame, pairs: DataFrame, passes: int = 2, hash_buckets: int = 1024) -> Learned:
+    """Estimate every job's monthly salary from its employer, title, attributes and skills.
 
-    Pay effects multiply, so a ridge regression is fitted to the logarithm. Each pass weighs the jobs by how close
-    they were to the estimate before, at first the mean, which keeps misread amounts from bending the fit.
+    Pay effects multiply, so the logarithm is fitted. A ridge regression over the hashed words, attributes and skills
+    sorts out the effects that go together. Each of its passes weighs the jobs by how close they were to the estimate
+    before, at first the mean, which keeps misread amounts from bending the fit. What it leaves unexplained is then
+    learnt in tables with a row for every employer, place, category, title word and skill, however many there are.
     """
     pay = F.col("salary_avg").cast("double")
-    attributes = F.array(*(F.concat_ws(":", F.lit(name), name) for name in ATTRIBUTES))
-    terms = F.array_distinct(F.concat(words("job_title"), attributes, marked(F.col("skill_ids"), "skill")))
-    rows = materialize(
-        with_skill_ids(spread(jobs), pairs).select("job_id", data_split(pay > 0), "salary_avg", terms.alias("terms"))
-    )
-    mean_log, median = rows.where(in_split(TRAIN)).agg(F.avg(F.log(pay)), F.percentile_approx(pay, 0.5)).first()
-    features = commonest(rows.where(in_split(TRAIN)), F.explode("terms"), MAX_FEATURES, MIN_JOBS_PER_FEATURE)
+    traits = F.array_distinct(F.concat(words("job_title"), marked(F.col("skill_ids"), "skill"))).alias("traits")
+    columns = ["job_id", data_split(pay > 0), "salary_avg", "company_name", *ATTRIBUTES, traits]
+    rows = materialize(with_skill_ids(spread(jobs), pairs).select(*columns)).withColumn("label", F.log(pay))
+    mean_log, median = rows.where(in_split(TRAIN)).agg(F.avg("label"), F.percentile_approx(pay, 0.5)).first()
 
     estimated = rows.withColumn("prediction", F.lit(mean_log).cast("double"))
-    if features:
-        vectorizer = CountVectorizerModel.from_vocabulary(features, "terms", "features")
-        regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    if mean_log is not None:
+        terms = F.concat("traits", F.array(*(F.concat_ws(":", F.lit(name), name) for name in ATTRIBUTES)))
+        hashing = HashingTF(numFeatures=hash_buckets, inputCol="terms", outputCol="features")
+        featured = hashing.transform(rows.withColumn("terms", terms))
+        estimated = featured.withColumn("prediction", F.lit(mean_log))
+        regression = LinearRegression(solver="normal", regParam=0.001, standardization=False, weightCol="weight")
         for _ in range(passes):
-            misfit = (F.col("label") - F.col("prediction")) / math.log(HALF_WEIGHT_FACTOR)
-            train = estimated.where(in_split(TRAIN)).withColumn("label", F.log(pay))
-            weighted = train.select("terms", "label", (1 / (1 + misfit * misfit)).alias("weight"))
-            estimated = regression.fit(vectorizer.transform(weighted)).transform(vectorizer.transform(rows))
+            weighted = estimated.where(in_split(TRAIN)).select("features", "label", _weight().alias("weight"))
+            estimated = regression.fit(weighted).transform(featured)
+
+        estimated = materialize(estimated.drop("features", "terms"))
+        for name in ("company_name", "location", "job_category"):
+            estimated = _corrected(estimated.join(_effects(estimated, name), name, "left"))
+        by_trait = estimated.withColumn("trait", F.explode("traits"))
+        of_traits = by_trait.join(_effects(by_trait, "trait"), "trait").groupBy("job_id").agg(F.avg("effect").alias("effect"))
+        estimated = _corrected(estimated.join(of_traits, "job_id", "left"))
 
     bounded = F.round(F.least(F.greatest(F.exp("prediction"), F.lit(_SMALLEST)), F.lit(_LARGEST)), 2)
     predicted = F.when(F.isnotnull("prediction"), bounded).alias("predicted_salary")
-    predictions = estimated.select("job_id", "data_split", "salary_avg", predicted)
+    predictions = materialize(estimated.select("job_id", "data_split", "salary_avg", predicted))
 
     def median_error(estimate: Column) -> Column:
         return F.percentile_approx(F.abs(pay - estimate), 0.5)
@@ -60,3 +66,19 @@ def learn_salaries(jobs: DataFrame, pairs: DataFrame, passes: int = 2) -> Learne
         median_error(F.lit(median)).alias("baseline_median_error"),
     )
     return Learned(predictions, scores.first().asDict())
+
+
+def _weight() -> Column:
+    return 1 / (1 + ((F.col("label") - F.col("prediction")) / math.log(HALF_WEIGHT_FACTOR)) ** 2)
+
+
+def _effects(estimated: DataFrame, key: str) -> DataFrame:
+    """The shrunken mean residual of each key's training jobs. Decimals add up alike in any order."""
+    residual, jobs = F.col("label") - F.col("prediction"), F.count("*")
+    total, weight = (F.sum(value.cast("decimal(18,9)")).cast("double") for value in (_weight() * residual, _weight()))
+    effect = (total / (weight + SHRINKAGE_JOBS / F.sqrt(jobs))).cast("decimal(18,9)").alias("effect")
+    return broadcast_if_few(materialize(estimated.where(in_split(TRAIN)).groupBy(key).agg(effect)))
+
+
+def _corrected(joined: DataFrame) -> DataFrame:
+    return joined.withColumn("prediction", F.col("prediction") + F.coalesce("effect", F.lit(0))).drop("effect")

@@ -15,13 +15,15 @@ MIN_CONFIDENCE = 0.7
 DOUBT = 2
 
 
-def learn_skill_tags(jobs: DataFrame, pairs: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Learned:
-    """Predict every job's skills from the one- and two-word phrases that go with a skill in the training jobs."""
+def learn_skill_tags(
+    jobs: DataFrame, pairs: DataFrame, min_confidence: float = MIN_CONFIDENCE, longest_cue: int = LONGEST_CUE
+) -> Learned:
+    """Predict every job's skills from the phrases of up to `longest_cue` words that go with a skill in training."""
     worded = spread(jobs).withColumn("words", words(F.concat_ws(" ", "job_title", "job_description")))
     train = with_skill_ids(worded.select("job_id", data_split(), "words").where(in_split(TRAIN)), pairs)
-    cues = materialize(skill_cues(train, min_confidence).select("phrase", "skill_id"))
+    cues = materialize(skill_cues(train, min_confidence, longest_cue).select("phrase", "skill_id"))
 
-    found = worded.select("job_id", _phrase()).join(broadcast_if_few(cues), "phrase")
+    found = worded.select("job_id", _phrase(longest_cue)).join(broadcast_if_few(cues), "phrase")
     known = with_skill_ids(jobs.select("job_id", data_split()), pairs, "stored_skill_ids")
     predictions = materialize(with_skill_ids(known, found, "predicted_skill_ids"))
 
@@ -35,13 +37,13 @@ def learn_skill_tags(jobs: DataFrame, pairs: DataFrame, min_confidence: float =
     return Learned(predictions, scores.first().asDict())
 
 
-def skill_cues(train: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def skill_cues(train: DataFrame, min_confidence: float = MIN_CONFIDENCE, longest_cue: int = LONGEST_CUE) -> DataFrame:
     """From each job's `words` and `skill_ids` to a term list: phrases, each with a skill that most of its jobs have."""
     # A null skill stands for the job itself, so one aggregation counts a phrase's jobs as well.
     skill_or_null = F.explode(F.array_append("skill_ids", F.lit(None).cast("long"))).alias("skill_id")
     phrase_jobs = F.max("count").over(Window.partitionBy("phrase"))
     return (
-        train.select(_phrase(), "skill_ids")
+        train.select(_phrase(longest_cue), "skill_ids")
         .select("phrase", skill_or_null)
         .groupBy("phrase", "skill_id")
         .count()
@@ -50,5 +52,5 @@ def skill_cues(train: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Data
     )
 
 
-def _phrase() -> Column:
-    return F.explode(phrases("words", LONGEST_CUE)).alias("phrase")
+def _phrase(longest: int) -> Column:
+    return F.explode(phrases("words", longest)).alias("phrase")

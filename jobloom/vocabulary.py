@@ -47,11 +47,11 @@ class Vocabulary:
         return list(dict.fromkeys(rule.maps_to for rule in self.skill))
 
     @classmethod
-    def from_table(cls, match_rules: DataFrame) -> Vocabulary:
-        """Load a `match_rules` table. Rules are compiled into expressions, so their number is checked."""
-        rows = match_rules.limit(MAX_RULES + 1).collect()
-        if len(rows) > MAX_RULES:
-            raise ConfigurationError(f"A vocabulary holds at most {MAX_RULES} rules")
+    def from_table(cls, match_rules: DataFrame, max_rules: int = MAX_RULES) -> Vocabulary:
+        """Load a `match_rules` table. Rules are compiled into expressions, so more than `max_rules` are refused."""
+        rows = match_rules.limit(max_rules + 1).collect()
+        if len(rows) > max_rules:
+            raise ConfigurationError(f"The table has more than {max_rules} rules; raise max_rules to load them")
         rule_sets: dict[str, list[Rule]] = {field.name: [] for field in fields(cls)}
         for row in sorted(rows, key=lambda row: row.rule_id):
             if row.rule_set in rule_sets:
