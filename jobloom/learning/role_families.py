@@ -11,16 +11,17 @@ from jobloom.model import with_skill_ids
 from jobloom.storage import materialize
 
 UNGROUPED = "(Ungrouped)"
-LONGEST_ROLE_NAME = 3
 
 
-def role_families(jobs: DataFrame, pairs: DataFrame, min_jobs: int = 5) -> DataFrame:
+def role_families(jobs: DataFrame, pairs: DataFrame, min_jobs: int = 5, longest_name: int = 8) -> DataFrame:
     """For each title its `role_family`, with the family's titles, jobs and mean salary.
 
     Words such as `Senior` or `Night Shift` occur on jobs of every kind, whereas the jobs of `Database Keeper` have
-    a mix of skills and categories of their own. So a title's family is the phrase in it whose jobs differ most
-    from the market. A title without such a phrase joins a general family of its category. Every family has at
-    least `min_jobs` jobs, what is left stays ungrouped, and no two titles are ever compared.
+    a mix of skills and categories of their own. So a title's family is the phrase in it, of up to `longest_name`
+    words, whose jobs differ most from the market. A phrase that most of its jobs pass over for another is a
+    qualifier and names no family. Failing that, the family is a phrase that also serves as a whole title, such as
+    `Team Member`, and else a general one of the category. Every family has at least `min_jobs` jobs, what is left
+    stays ungrouped, and no two titles are ever compared.
     """
     category = F.array(F.concat_ws(":", F.lit("category"), "job_category"))
     described = materialize(
@@ -39,14 +40,25 @@ def role_families(jobs: DataFrame, pairs: DataFrame, min_jobs: int = 5) -> DataF
         F.mode("job_category", deterministic=True).alias("job_category"),
     )
     titles = materialize(titles)
-    candidates = broadcast_if_few(materialize(_distinctive_phrases(described, min_jobs)))
-    by_phrase = titles.select("job_title", "job_count", _phrase()).join(candidates, "phrase")
+    candidates = broadcast_if_few(materialize(_distinctive_phrases(described, min_jobs, longest_name)))
+    in_title = titles.select("job_title", "job_count", _phrase(longest_name))
+    distinctive = materialize(in_title.join(candidates, "phrase"))
+    chosen_by = F.sum("job_count")
+    roles = _best(distinctive).groupBy("phrase").agg((2 * chosen_by >= F.max("jobs")).alias("is_role")).where("is_role")
+
+    # The scores of the fallbacks are negative, so that any role comes first.
+    whole_titles = titles.groupBy(F.col("wording").alias("phrase")).agg(chosen_by.alias("jobs"))
+    whole_titles = whole_titles.where((F.col("phrase") != "") & (F.col("jobs") > 1))
     last_resort = F.concat("job_category", F.lit(" (general)")).alias("phrase")
-    by_category = titles.select("job_title", "job_count", last_resort, F.lit(0.0).alias("score"))
-    options = materialize(by_phrase.unionByName(by_category))
+    options = materialize(
+        distinctive.join(roles, "phrase", "left_semi")
+        .unionByName(in_title.join(whole_titles, "phrase").withColumn("score", -1 / F.col("jobs")))
+        .drop("jobs")
+        .unionByName(titles.select("job_title", "job_count", last_resort, F.lit(-2.0).alias("score")))
+    )
 
     # A phrase that too few jobs prefer is withdrawn. Their second choices only make other families larger.
-    first_choices = _best(options).groupBy("phrase").agg(F.sum("job_count").alias("jobs"))
+    first_choices = _best(options).groupBy("phrase").agg(chosen_by.alias("jobs"))
     chosen = _best(options.join(first_choices.where(F.col("jobs") >= min_jobs), "phrase", "left_semi"))
     named = chosen.select("job_title", standard_title("phrase").alias("role_family"))
     families = with_group_totals(
@@ -64,8 +76,8 @@ def role_families(jobs: DataFrame, pairs: DataFrame, min_jobs: int = 5) -> DataF
     )
 
 
-def _phrase() -> Column:
-    return F.explode(phrases(F.split("wording", " "), LONGEST_ROLE_NAME)).alias("phrase")
+def _phrase(longest: int) -> Column:
+    return F.explode(phrases(F.split("wording", " "), longest)).alias("phrase")
 
 
 def _best(options: DataFrame) -> DataFrame:
@@ -73,7 +85,7 @@ def _best(options: DataFrame) -> DataFrame:
     return first_per_key(options, "job_title", F.struct(-F.col("score"), -F.length("phrase"), "phrase"))
 
 
-def _distinctive_phrases(described: DataFrame, min_jobs: int) -> DataFrame:
+def _distinctive_phrases(described: DataFrame, min_jobs: int, longest: int) -> DataFrame:
     """Score each phrase by the Kullback-Leibler divergence of its traits from the market's, and by its jobs."""
     traits = described.select("wording", F.explode("traits").alias("trait")).groupBy("wording", "trait").count()
     count = F.col("count")
@@ -86,12 +98,11 @@ def _distinctive_phrases(described: DataFrame, min_jobs: int) -> DataFrame:
     chance = 2 * F.count("*") / total
     return (
         traits.where(F.col("wording") != "")
-        .select(_phrase(), "trait", count)
+        .select(_phrase(longest), "trait", count)
         .groupBy("phrase", "trait")
         .agg(F.sum(count).alias("count"))
         .join(broadcast_if_few(shares), "trait")
         .groupBy("phrase")
         .agg(jobs.alias("jobs"), F.round((divergence - chance) * F.log(jobs), 6).alias("score"))
         .where((F.col("jobs") >= min_jobs) & (F.col("score") > 0))
-        .drop("jobs")
     )

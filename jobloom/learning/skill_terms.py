@@ -1,100 +1,157 @@
 """Finding phrases that descriptions use the way they use known skills."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.distribute import broadcast_if_few, first_per_key, spread
 from jobloom.functions.skills import find_skills, terms_pattern
 from jobloom.functions.text import NON_WORD_CHAR, WORD_CHAR, or_empty, squish_prose
+from jobloom.learning.features import marked, phrases
 from jobloom.storage import materialize
 from jobloom.vocabulary import Vocabulary
 
-LONGEST_TERM = 3
-
 # Imaginary fillers of a context that are no skill, so that a rare context cannot convince by chance.
 DOUBT = 5
 TYPICAL_WEIGHT = 0.5
 
-# Stands for any known term in a lower-case text.
+# A context that fewer different terms fill, such as `staff ... .` around `mentoring`, is part of their wording.
+MIN_CONTEXT_TERMS = 3
+
+# Imaginary mentions of a skill in ordinary jobs, and the log-likelihood by which it must beat the whole market.
+MARKET_TRAITS = 50
+MIN_EVIDENCE = 5
+
+# A term that stands beside a skill in more of its jobs than this goes with that skill, but does not mean it.
+MAX_SHARE_BESIDE = 0.1
+
+# Goes in front of the first word of a known term in a lower-case text, and stands for all of it.
 _KNOWN = "SKILL"
 _TOKEN = r"[\p{L}\p{M}\p{N}_]++(?:[-&.'][\p{L}\p{M}\p{N}_]++|,\d++)*+|[,;:.!?()/]"
 _CANDIDATE_WORD = rf"(?!{_KNOWN})\d*+\p{{L}}[^ ]*+"
 
 
 def discover_skill_terms(
-    jobs: DataFrame, vocabulary: Vocabulary, min_mentions: int = 3, min_score: float = 0.2
+    jobs: DataFrame, vocabulary: Vocabulary, min_mentions: int = 3, min_score: float = 0.2, longest_term: int = 3
 ) -> DataFrame:
-    """Propose unknown phrases as skill terms, each with the known skill that is asked for in the most similar jobs.
+    """Propose unknown phrases of up to `longest_term` words as skill terms, and say which are likely synonyms.
 
     A context is the two tokens around a phrase, such as a comma and `and`. Its weight is the fraction of its
     fillers that are known terms, and a phrase's `score` is the mean weight over all its mentions. A proposal must
-    also stand in a context that is typical of skills; `context_count` says in how many. If it is a synonym,
-    `closest_skill` is the first skill to consider; a low `similarity` speaks for a new skill.
+    also stand in a context that is typical of skills; `context_count` says in how many. Of two proposals of which
+    one lies within the other, only the better attested stays.
+
+    A synonym is asked for in the same categories and with the same other skills as its skill, but in its place
+    rather than beside it. `closest_skill` is the skill that explains a term's jobs best in that way, and `evidence`
+    the log-likelihood by which it beats the market as a whole. Both are null for what seems to be a new skill.
     """
+    described = materialize(_described(jobs, vocabulary))
+    scored = materialize(
+        _scored_phrases(materialize(_slots(described, longest_term)))
+        .where(F.col("mention_count") >= min_mentions)
+        .where(F.col("context_count") > 0)
+        .where(F.col("score") >= min_score)
+    )
+    proposals = materialize(scored.join(_outdone_variants(scored, longest_term), "term", "left_anti"))
+    mentions = described.select("traits", _terms_in("tokens", longest_term).alias("term"))
+    mentions = mentions.join(broadcast_if_few(proposals), "term", "left_semi")
+    return proposals.join(_closest_skills(mentions, described), "term", "left")
+
+
+def _described(jobs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each description's `tokens` with known terms marked, its known `skills`, and as `traits` those and its category."""
     text = F.concat(F.lit(" "), F.lower(squish_prose("job_description")))
     # Adverts repeat their own title and employer, often after a colon as if they were requirements.
     for own_name in ("job_title", "company_name"):
         text = F.replace(text, F.lower(or_empty(own_name)), F.lit(" . "))
-    texts = spread(jobs).select(or_empty("job_category").alias("job_category"), text.alias("text"))
-    slots = materialize(_slots(texts, vocabulary))
-    proposals = materialize(
-        _scored_phrases(slots)
-        .where(F.col("mention_count") >= min_mentions)
-        .where(F.col("context_count") > 0)
-        .where(F.col("score") >= min_score)
+    known_term = rf"({NON_WORD_CHAR})(?=({WORD_CHAR}*+))(?:{terms_pattern(vocabulary.skill)}){WORD_CHAR}*+"
+    tokens = F.regexp_extract_all(F.regexp_replace("text", known_term, f"$1 {_KNOWN}$2 "), F.lit(_TOKEN), 0)
+    return (
+        spread(jobs)
+        .select(F.concat_ws(":", F.lit("category"), "job_category").alias("category"), text.alias("text"))
+        .withColumn("skills", find_skills(F.col("text"), vocabulary.skill))
+        .select(
+            F.concat_ws(" ", F.lit(" ."), tokens, F.lit(".")).alias("tokens"),
+            "skills",
+            F.array_append(marked(F.col("skills"), "skill"), F.col("category")).alias("traits"),
+        )
     )
 
-    skill = F.explode(find_skills(F.col("text"), vocabulary.skill)).alias("closest_skill")
-    skill_uses = texts.select("job_category", skill, F.lit(1).alias("mentions"))
-    similar = (
-        _category_profiles(slots.join(proposals, "term", "left_semi"), "term")
-        .join(_category_profiles(skill_uses, "closest_skill"), "job_category")
-        .groupBy("term", "closest_skill")
-        .agg(F.round(F.sum(F.col("term_weight") * F.col("closest_skill_weight")), 6).alias("similarity"))
+
+def _slots(described: DataFrame, longest_term: int) -> DataFrame:
+    """How often each known term or short run of other words stands between each two tokens."""
+    fillers = [f"{_KNOWN}[^ ]*+", *(" ".join([_CANDIDATE_WORD] * length) for length in range(1, longest_term + 1))]
+    windows = (F.regexp_extract_all("tokens", F.lit(f" (?=([^ ]++ {filler} [^ ]++))"), 1) for filler in fillers)
+    return (
+        described.select(F.explode(F.concat(*windows)).alias("window"))
+        .groupBy("window")
+        .agg(F.count("*").alias("mentions"))
+        .select(
+            F.substring_index("window", " ", 1).alias("before"),
+            F.regexp_extract("window", " (.*) ", 1).alias("term"),
+            F.substring_index("window", " ", -1).alias("after"),
+            "mentions",
+        )
     )
-    closest = first_per_key(similar, "term", F.struct(-F.col("similarity"), "closest_skill"))
-    return proposals.join(closest, "term", "left")
 
 
 def _scored_phrases(slots: DataFrame) -> DataFrame:
-    mentions, known, weight = F.col("mentions"), F.col("term") == _KNOWN, F.col("weight")
+    mentions, known, weight = F.col("mentions"), F.col("term").startswith(_KNOWN), F.col("weight")
     known_share = F.sum(F.when(known, mentions)) / (F.sum(mentions) + DOUBT)
-    contexts = materialize(slots.groupBy("before", "after").agg(known_share.alias("weight")).where(weight > 0))
+    of_many_terms = F.when(F.count_if(known) >= MIN_CONTEXT_TERMS, known_share).alias("weight")
+    contexts = materialize(slots.groupBy("before", "after").agg(of_many_terms).where(weight > 0))
     return (
         slots.where(~known)
         .join(broadcast_if_few(contexts), ["before", "after"], "left")
         .groupBy("term")
         .agg(
             F.sum(mentions).alias("mention_count"),
-            F.count_distinct(F.when(weight >= TYPICAL_WEIGHT, F.struct("before", "after"))).alias("context_count"),
+            F.count_if(weight >= TYPICAL_WEIGHT).alias("context_count"),
             F.round(F.sum(mentions * weight) / F.sum(mentions), 6).alias("score"),
         )
     )
 
 
-def _slots(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """How often each known term or short run of other words stands between each two tokens, by category."""
-    known_term = rf"({NON_WORD_CHAR})(?:{terms_pattern(vocabulary.skill)}){WORD_CHAR}*+"
-    tokens = F.regexp_extract_all(F.regexp_replace("text", known_term, f"$1 {_KNOWN} "), F.lit(_TOKEN), 0)
-    fillers = [_KNOWN, *(" ".join([_CANDIDATE_WORD] * length) for length in range(1, LONGEST_TERM + 1))]
-    windows = (F.regexp_extract_all("tokens", F.lit(f" (?=([^ ]++ {filler} [^ ]++))"), 1) for filler in fillers)
-    return (
-        texts.select("job_category", F.concat_ws(" ", F.lit(" ."), tokens, F.lit(".")).alias("tokens"))
-        .select("job_category", F.explode(F.concat(*windows)).alias("window"))
-        .groupBy("job_category", "window")
-        .agg(F.count("*").alias("mentions"))
+def _outdone_variants(scored: DataFrame, longest_term: int) -> DataFrame:
+    attested = F.struct(F.col("mention_count") * F.col("score"), F.length("term"), "term")
+    within = scored.select(attested.alias("outer"), _terms_in("term", longest_term).alias("term"))
+    nested = within.where("term != outer.term").join(scored.select(attested.alias("inner"), "term"), "term")
+    return nested.select(F.least("outer", "inner")["term"].alias("term"))
+
+
+def _closest_skills(mentions: DataFrame, described: DataFrame) -> DataFrame:
+    trait, count = F.explode("traits").alias("trait"), F.col("count")
+    market = materialize(described.select(trait).groupBy("trait").count())
+    imagined = market.select("trait", (MARKET_TRAITS * count / market.agg(F.sum(count)).scalar()).alias("imagined"))
+    of_skills = (
+        described.select(F.explode("skills").alias("closest_skill"), "traits")
+        .select("closest_skill", trait)
+        .where(F.col("trait") != F.concat(F.lit("skill:"), "closest_skill"))
+        .groupBy("closest_skill", "trait")
+        .count()
+        .join(imagined, "trait")
         .select(
-            "job_category",
-            F.substring_index("window", " ", 1).alias("before"),
-            F.regexp_extract("window", " (.*) ", 1).alias("term"),
-            F.substring_index("window", " ", -1).alias("after"),
-            "mentions",
+            "closest_skill",
+            "trait",
+            F.log1p(count / F.col("imagined")).alias("gain"),
+            F.log1p(F.sum(count).over(Window.partitionBy("closest_skill")) / MARKET_TRAITS).alias("cost"),
         )
     )
+    evidence = F.sum(count * F.col("gain")) - F.max("all_traits") * F.max("cost")
+    of_terms = materialize(mentions.select("term", trait).groupBy("term", "trait").count())
+    explained = (
+        of_terms.withColumn("all_traits", F.sum(count).over(Window.partitionBy("term")))
+        .join(broadcast_if_few(materialize(of_skills)), "trait")
+        .groupBy("term", "closest_skill")
+        .agg(F.round(evidence, 3).alias("evidence"))
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+    )
+    best = first_per_key(explained, "term", F.struct(-F.col("evidence"), "closest_skill"))
+
+    term_jobs = F.sum(F.when(F.col("trait").startswith("category"), count)).over(Window.partitionBy("term"))
+    companions = of_terms.withColumn("share", count / term_jobs).where(F.col("share") > MAX_SHARE_BESIDE)
+    with_trait = best.withColumn("trait", F.concat(F.lit("skill:"), "closest_skill"))
+    return with_trait.join(companions, ["term", "trait"], "left_anti").drop("trait")
 
 
-def _category_profiles(uses: DataFrame, key: str) -> DataFrame:
-    """Each key's mentions by category as a unit vector, in the column `<key>_weight`."""
-    counts = uses.groupBy(key, "job_category").agg(F.sum("mentions").cast("double").alias("mentions"))
-    length = F.sqrt(F.sum(F.col("mentions") ** 2).over(Window.partitionBy(key)))
-    return counts.select(key, "job_category", (F.col("mentions") / length).alias(f"{key}_weight"))
+def _terms_in(text: str, longest_term: int) -> Column:
+    return F.explode(phrases(F.split(text, " "), longest_term))

@@ -4,7 +4,7 @@ import statistics
 from collections import Counter, defaultdict
 from dataclasses import replace
 from decimal import Decimal
-from itertools import product
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from jobloom.learning.role_families import UNGROUPED, role_families
 from jobloom.learning.salary import learn_salaries
 from jobloom.learning.skill_tags import learn_skill_tags
 from jobloom.learning.skill_terms import discover_skill_terms
+from jobloom.operators.cleaning import with_missing_columns
 from jobloom.queries import learning
 from jobloom.sources.tables import DataFolder
 from tests import brute_force
@@ -60,6 +61,28 @@ def test_salaries_beat_the_median_without_seeing_the_holdout(data):
     assert tuples(learn_salaries(blind, data["stored_job_skills"]).predictions, *columns) == tuples(rows, *columns)
 
 
+def made_up_jobs(spark, count, **columns):
+    """Jobs whose given columns are SQL expressions of their number, `id`."""
+    jobs = spark.range(count).selectExpr("string(abs(hash(id))) || '-' || id || abs(hash(id)) % 10 AS job_id", "id")
+    return with_missing_columns(jobs.withColumns({name: F.expr(sql) for name, sql in columns.items()}), schemas.STORED_JOBS)
+
+
+def test_every_one_of_800_categories_is_learnt(spark):
+    jobs = made_up_jobs(
+        spark, 24_000, job_category="'c' || id % 800", job_title="'Senior role' || id % 800", job_description="'Join us'"
+    )
+    learned = learn_categories(jobs)
+    assert learned.scores["accuracy"] == 1
+    assert learned.predictions.select("predicted_category").distinct().count() == 800
+
+
+def test_the_pay_of_every_one_of_10000_employers_is_learnt(spark):
+    pay = "decimal(200 + abs(hash(id % 10000)) % 900)"
+    jobs = made_up_jobs(spark, 200_000, company_name="'e' || id % 10000", job_title="'Clerk'", salary_avg=pay)
+    scores = learn_salaries(jobs, frame(spark, schemas.STORED_PAIRS, [])).scores
+    assert scores["median_error"] <= 0.4 * scores["baseline_median_error"]
+
+
 def test_skill_tags_are_learnt_without_seeing_the_holdout(data):
     learned = learn_skill_tags(data["stored_jobs"], data["stored_job_skills"])
     holdout = split(records(learned.predictions), "holdout")
@@ -104,6 +127,8 @@ def test_role_families_of_the_stored_jobs_are_large_enough_and_explain_pay(data)
         members[families[job["job_title"]]["role_family"]].append(job)
     assert all(row["family_jobs"] == len(members[row["role_family"]]) >= 5 for row in families.values())
     assert len(members[UNGROUPED]) < len(jobs) / 5
+    assert {"Aide To The CEO", "Team Member"} <= members.keys()
+    assert not {"Senior", "Junior", "Manager", "Unit Manager", "Lead", "Shift", "Night", "Night Shift"} & members.keys()
 
     def deviations(group):
         salaries = [float(job["salary_avg"]) for job in group if job["salary_avg"]]
@@ -118,7 +143,11 @@ def test_terms_taken_out_of_the_vocabulary_are_discovered_again(data):
     hidden = {"pivot sheets", "coaching", "call handling", "serpolang", "route planning", "triage"}
     full = data.vocabulary()
     reduced = replace(full, skill=tuple(rule for rule in full.skill if rule.term not in hidden))
-    proposed = {term for (term,) in tuples(discover_skill_terms(data["stored_jobs"], reduced), "term")}
-    assert hidden <= proposed
+    proposed = dict(tuples(discover_skill_terms(data["stored_jobs"], reduced), "term", "closest_skill"))
+    assert hidden <= proposed.keys()
+    meant = {rule.term: rule.maps_to for rule in full.skill}
+    synonyms = {term: skill for term, skill in proposed.items() if skill}
+    assert synonyms == {term: meant[term] for term in ("pivot sheets", "call handling", "route planning", "triage")}
+    assert not any(f" {term} " in f" {other} " for term, other in permutations(proposed, 2))
     assert len(proposed) < 30
     assert not any(brute_force.skills_in(term, reduced.skill) for term in proposed)
