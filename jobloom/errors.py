@@ -22,7 +22,7 @@ class SchemaMismatchError(JobloomError):
 
 
 class IntegrityError(JobloomError):
-    """A key that must be unique is missing or repeated."""
+    """A key that must be unique is missing or repeated, or a row refers to one that does not exist."""
 
 
 class LoadError(JobloomError):

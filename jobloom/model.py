@@ -48,6 +48,14 @@ class Model:
         with_skill = self.pairs.join(broadcast_if_small(self.skills), "skill_id", "left_semi")
         return Model(self.jobs, self.skills, distinct_pairs(with_skill).join(self.jobs, "job_id", "left_semi"))
 
+    def orphan_pairs(self) -> DataFrame:
+        """The pairs that lack their job or their skill, with the `reason`."""
+        jobs = self.jobs.select("job_id", F.lit(True).alias("has_job"))
+        skills = broadcast_if_small(self.skills.select("skill_id", F.lit(True).alias("has_skill")))
+        reason = F.when(F.isnull("has_skill"), "unknown_skill").when(F.isnull("has_job"), "unknown_job")
+        checked = self.pairs.join(jobs, "job_id", "left").join(skills, "skill_id", "left")
+        return checked.select("job_id", "skill_id", reason.alias("reason")).dropna(subset="reason")
+
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Each `(job_id, skill_id)` once."""

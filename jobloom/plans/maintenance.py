@@ -1,4 +1,8 @@
-"""Jobs that change the stored model. Each publishes its tables, and the rows it set aside, as one snapshot."""
+"""Jobs that change the stored model. Each publishes its tables, and the rows it set aside, as one snapshot.
+
+A job starts from the tables that the snapshot has. The tables it is given as `initial` only stand in for those that
+were never published there, so jobs can follow each other in any order without undoing each other's work.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -7,13 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.distribute import concurrently
+from jobloom.errors import IntegrityError
 from jobloom.model import Model
 from jobloom.operators import merging
+from jobloom.operators.tagging import skill_pairs, tag_jobs
 from jobloom.schemas import STORED_JOBS, STORED_SKILLS
 from jobloom.sources.database import Database
 from jobloom.sources.snapshots import Snapshot
 from jobloom.sources.tables import empty_table
 from jobloom.storage import materialize
+from jobloom.vocabulary import Vocabulary
 
 
 def replace_tables(snapshot: Snapshot, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -22,6 +29,31 @@ def replace_tables(snapshot: Snapshot, **tables: DataFrame) -> dict[str, DataFra
     return concurrently(snapshot.spark, **writes)
 
 
+def publish_model(snapshot: Snapshot) -> None:
+    """Publish the snapshot's changes, unless a pair would then lack its job or its skill."""
+    if "job_skills" in snapshot and (orphans := snapshot.model().orphan_pairs().count()):
+        raise IntegrityError(f"Nothing was published in {snapshot.root}: {orphans} pairs lack their job or their skill")
+    snapshot.publish()
+
+
+def adopt_model(snapshot: Snapshot, initial: Model) -> None:
+    """Publish those of the three tables that the snapshot lacks. Pairs without job or skill go to `orphan_pairs`."""
+    model = current_model(snapshot, initial)
+    tables = {"jobs": model.jobs, "skills": model.skills, "job_skills": model.with_valid_pairs().pairs}
+    if missing := {name: rows for name, rows in tables.items() if name not in snapshot}:
+        replace_tables(snapshot, **missing, orphan_pairs=model.orphan_pairs())
+        publish_model(snapshot)
+
+
+def current_model(snapshot: Snapshot, initial: Model) -> Model:
+    """The tables that a job starts from."""
+    return Model(
+        snapshot.get("jobs", initial.jobs),
+        snapshot.get("skills", initial.skills),
+        snapshot.get("job_skills", initial.pairs),
+    )
+
+
 def refresh_model(
     snapshot: Snapshot,
     staged_jobs: DataFrame,
@@ -30,7 +62,7 @@ def refresh_model(
     initial_skills: DataFrame | None = None,
 ) -> None:
     """Replace all jobs and pairs by a staged batch. Skills keep their ids; a new model starts from `initial_skills`."""
-    known = snapshot["skills"] if "skills" in snapshot else initial_skills
+    known = snapshot.get("skills", initial_skills)
     if known is None:
         known = empty_table(snapshot.spark, STORED_SKILLS)
     written = concurrently(
@@ -46,53 +78,72 @@ def refresh_model(
     snapshot.publish()
 
 
-def upsert_jobs(snapshot: Snapshot, stored: DataFrame, staged: DataFrame) -> None:
+def upsert_jobs(snapshot: Snapshot, initial: DataFrame, staged: DataFrame) -> None:
     """Insert new jobs and overwrite known ones."""
-    merged = merging.upsert(stored, merging.incoming_jobs(staged))
+    merged = merging.upsert(snapshot.get("jobs", initial), merging.incoming_jobs(staged))
     replace_tables(snapshot, jobs=merged, refused_jobs=merging.refused_jobs(staged))
-    snapshot.publish()
+    publish_model(snapshot)
 
 
 def merge_skills(
-    snapshot: Snapshot, skills: DataFrame, vocabulary_names: Sequence[str], staged_pairs: DataFrame
+    snapshot: Snapshot, initial: DataFrame, vocabulary_names: Sequence[str], staged_pairs: DataFrame
 ) -> DataFrame:
     """Extend the skill dimension, and return it with each skill's `origin`."""
-    extended = materialize(merging.extend_skills(skills, vocabulary_names, staged_pairs))
+    extended = materialize(merging.extend_skills(snapshot.get("skills", initial), vocabulary_names, staged_pairs))
     snapshot.replace("skills", extended.drop("origin"))
-    snapshot.publish()
+    publish_model(snapshot)
     return extended
 
 
-def merge_pairs(snapshot: Snapshot, model: Model, staged_pairs: DataFrame) -> DataFrame:
-    """Add the staged pairs whose job and skill the model has, and return all pairs with `added`."""
+def merge_pairs(snapshot: Snapshot, initial: Model, staged_pairs: DataFrame) -> DataFrame:
+    """Add the staged pairs whose job and skill the model has, and return them and the earlier ones with `added`."""
+    model = current_model(snapshot, initial)
+    adopt_model(snapshot, initial)
     resolved = materialize(merging.resolve_pairs(staged_pairs, model.jobs, model.skills))
     merged = materialize(merging.add_pairs(model.pairs, merging.loadable_pairs(resolved)))
-    replace_tables(snapshot, job_skills=merged.drop("added"), refused_pairs=merging.refused_pairs(resolved))
-    snapshot.publish()
+    concurrently(
+        snapshot.spark,
+        added=partial(snapshot.append, "job_skills", merged.where("added").drop("added")),
+        refused=partial(snapshot.replace, "refused_pairs", merging.refused_pairs(resolved)),
+    )
+    publish_model(snapshot)
     return merged
 
 
-def append_new_jobs(snapshot: Snapshot, stored: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Add the cleaned jobs that are stored neither by id nor by content, and return all with their `status`."""
-    recognised = materialize(merging.recognise_postings(cleaned, stored))
-    new = merging.storable_jobs(recognised.where(F.col("status") == "new")).select(*STORED_JOBS.names)
-    refused = merging.refused_jobs(recognised.where(F.col("status") == "refused").select(*cleaned.columns))
-    replace_tables(snapshot, jobs=stored.unionByName(new), refused_jobs=refused)
-    snapshot.publish()
+def append_new_jobs(
+    snapshot: Snapshot, initial: DataFrame, cleaned: DataFrame, tag_by: Vocabulary | None = None
+) -> DataFrame:
+    """Add the cleaned jobs that are stored neither by id nor by content, and return all with their `status`.
+
+    With `tag_by`, the new jobs also get the pairs of the skills in their text; the snapshot must hold a model then.
+    """
+    recognised = materialize(merging.recognise_postings(cleaned, snapshot.get("jobs", initial)))
+    new, refused = (recognised.where(F.col("status") == status) for status in ("new", "refused"))
+    jobs = merging.storable_jobs(new).select(*STORED_JOBS.names)
+    writes = {
+        "jobs": partial(snapshot.append, "jobs", jobs if "jobs" in snapshot else initial.unionByName(jobs)),
+        "refused": partial(snapshot.replace, "refused_postings", merging.refused_jobs(refused[cleaned.columns])),
+    }
+    if tag_by is not None:
+        found = skill_pairs(tag_jobs(new, tag_by), unique_ids=True)
+        pairs = merging.loadable_pairs(merging.resolve_pairs(found, jobs, snapshot["skills"]))
+        writes["pairs"] = partial(snapshot.append, "job_skills", pairs)
+    concurrently(snapshot.spark, **writes)
+    publish_model(snapshot)
     return recognised
 
 
-def delete_with_pairs(snapshot: Snapshot, model: Model, delete_job: Column, delete_skill: Column) -> None:
+def delete_with_pairs(snapshot: Snapshot, initial: Model, delete_job: Column, delete_skill: Column) -> None:
     """Delete jobs and skills together with their pairs."""
-    remaining = merging.cascade_delete(model, delete_job, delete_skill)
+    remaining = merging.cascade_delete(current_model(snapshot, initial), delete_job, delete_skill)
     replace_tables(snapshot, jobs=remaining.jobs, skills=remaining.skills, job_skills=remaining.pairs)
-    snapshot.publish()
+    publish_model(snapshot)
 
 
-def absorb_older_jobs(snapshot: Snapshot, older: DataFrame, current: DataFrame) -> None:
+def absorb_older_jobs(snapshot: Snapshot, older: DataFrame, initial: DataFrame) -> None:
     """Combine a jobs table of an earlier schema with the current one, which wins where both have an id."""
-    snapshot.replace("jobs", merging.upsert(merging.migrate(older), current))
-    snapshot.publish()
+    snapshot.replace("jobs", merging.upsert(merging.migrate(older), snapshot.get("jobs", initial)))
+    publish_model(snapshot)
 
 
 def load_database(database: Database, model: Model, vocabulary_names: Sequence[str] = ()) -> None:

@@ -1,13 +1,18 @@
-"""Loading, merging, checking and pruning the three-table model, in files and in a database."""
+"""Loading, merging, checking and pruning the three-table model, in files and in a database.
+
+Jobs that share an `out_dir` work on one model. The stored tables of `data_dir` are only where it starts from.
+"""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.model import Model, with_skill_ids
+from jobloom.model import with_skill_ids
 from jobloom.operators import integrity, merging
 from jobloom.operators.cleaning import clean_postings
+from jobloom.operators.summaries import JOB_SUMMARIES
 from jobloom.plans import maintenance, stages
 from jobloom.plans.workspace import Workspace
 from jobloom.sources.database import Database
@@ -51,6 +56,26 @@ def database_read(spark: SparkSession, data_dir: str, database: Database | None
     )
 
 
+def database_summaries(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Copy the stored model into a database and stack the rows of its six summary views, as a dashboard sees them.
+
+    The database is chosen as in `database_load`. `item` is what a row sums up; measures that a view lacks are null.
+    """
+    database = database or Database.from_settings(spark) or Database.embedded(spark)
+    maintenance.load_database(database, DataFolder(spark, data_dir).model().with_valid_pairs())
+    items = {view: key for view, (key, _) in JOB_SUMMARIES.items()}
+    items |= {"skill_demand_summary": "skill_name", "salary_summary": "category"}
+    names = {"unique_locations": "location_count", "unique_categories": "category_count", "salary_avg": "average_salary_usd"}
+    views = (
+        database.read(view).withColumnsRenamed(names | {item: "item"}).withColumn("view_name", F.lit(view))
+        for view, item in items.items()
+    )
+    counts = ["job_count", "company_count", "category_count", "location_count"]
+    means = ["salary_min_avg", "salary_max_avg", "average_salary_usd"]
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), views)
+    return stacked.select("view_name", "summary_type", "item", "skill_id", *counts, *means)
+
+
 def upsert_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the staged batch into the stored jobs and return the resulting table."""
     data, snapshot = DataFolder(spark, data_dir), _snapshot(spark, out_dir)
@@ -66,11 +91,10 @@ def merge_skill_dimension(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def merge_job_skills(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the staged pairs of known skills and of stored or validly staged jobs, and return all pairs."""
+    """Merge the staged jobs, add the staged pairs whose job and skill are then known, and return all pairs."""
     data, snapshot = DataFolder(spark, data_dir), _snapshot(spark, out_dir)
-    jobs = merging.upsert(data["stored_jobs"], merging.incoming_jobs(data["staged_jobs"]))
-    model = Model(jobs, data["stored_skills"], data["stored_job_skills"])
-    return maintenance.merge_pairs(snapshot, model, data["staged_job_skills"])
+    maintenance.upsert_jobs(snapshot, data["stored_jobs"], data["staged_jobs"])
+    return maintenance.merge_pairs(snapshot, data.model(), data["staged_job_skills"])
 
 
 def append_new_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,6 +122,30 @@ def evolve_jobs_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     return snapshot["jobs"]
 
 
+def maintain_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, expired_before: date = EXPIRED_BEFORE
+) -> DataFrame:
+    """Bring one model up to date without replacing it, and return its jobs with their skill ids.
+
+    It takes in the legacy jobs, the staged batch and the new postings of the crawl, tagged, and then loses expired
+    jobs and retired skills. Each change is published by itself, so a failure leaves the model of the one before.
+    """
+    data, snapshot = DataFolder(spark, data_dir), _snapshot(spark, out_dir)
+    initial, vocabulary, staged_pairs = data.model(), data.vocabulary(), data["staged_job_skills"]
+    maintenance.adopt_model(snapshot, initial)
+    maintenance.absorb_older_jobs(snapshot, data["legacy_jobs"], initial.jobs)
+    maintenance.upsert_jobs(snapshot, initial.jobs, data["staged_jobs"])
+    maintenance.merge_skills(snapshot, initial.skills, vocabulary.skill_names, staged_pairs)
+    maintenance.merge_pairs(snapshot, initial, staged_pairs)
+    maintenance.append_new_jobs(snapshot, initial.jobs, clean_postings(data["raw_jobs"], vocabulary), vocabulary)
+    retired = ~F.col("skill_name").isin(vocabulary.skill_names)
+    maintenance.delete_with_pairs(snapshot, initial, F.col("date_posted") < expired_before, retired)
+
+    names = ["job_id", "source_name", "job_title", "job_category", "company_name", "location"]
+    jobs = snapshot["jobs"].select(*names, "salary_min", "salary_max", "date_posted", "scraped_at")
+    return with_skill_ids(jobs, snapshot["job_skills"])
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a refresh: which jobs it would add, change, keep or remove. Nothing is written."""
     data = DataFolder(spark, data_dir)

@@ -48,9 +48,9 @@ class Database:
             raise ConfigurationError(f"Executors cannot see an embedded database; set {SETTINGS_PREFIX}url")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         folder = urlsplit(new_shared_dir(spark, "database"))
-        # Derby reaches only local folders. On disk it does not compete with Spark for memory.
-        storage = "directory" if folder.scheme in ("", "file") else "memory"
-        return cls(spark, f"jdbc:derby:{storage}:{folder.path};create=true")
+        if folder.scheme not in ("", "file"):
+            raise ConfigurationError(f"An embedded database needs a local shared folder; set {SETTINGS_PREFIX}url")
+        return cls(spark, f"jdbc:derby:directory:{folder.path};create=true")
 
     @property
     def dialect(self) -> Dialect:
@@ -60,18 +60,19 @@ class Database:
         raise ConfigurationError(f"The JDBC URL must name one of: {', '.join(DIALECTS)}")
 
     def ensure_schema(self) -> None:
-        """Create the tables and views that do not exist, and add to an older jobs table the columns it lacks."""
+        """Create missing tables, add to an older jobs table the columns it lacks, and define the views anew."""
         definitions, migrations = self.dialect.definitions(), []
         with self._connection() as connection:
-            existing = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
-            while existing.next():
-                definitions.pop(existing.getString("TABLE_NAME").lower(), None)
-            if "jobs" not in definitions:
+            listed = connection.getMetaData().getTables(None, connection.getSchema(), "%", None)
+            existing = {listed.getString("TABLE_NAME").lower() for _ in iter(listed.next, False)}
+            if "jobs" in existing:
                 layout = connection.createStatement().executeQuery("SELECT * FROM jobs WHERE 1 = 0").getMetaData()
                 present = {layout.getColumnName(n + 1).lower() for n in range(layout.getColumnCount())}
                 lacking = (column for column in TABLES["jobs"] if column.name not in present)
                 migrations = [f"ALTER TABLE jobs ADD COLUMN {self.dialect.column(column)}" for column in lacking]
-        self.execute([*migrations, *definitions.values()])
+        old_views = [f"DROP VIEW {name}" for name in reversed(VIEWS) if name in existing]
+        created = [statement for name, statement in definitions.items() if name in VIEWS or name not in existing]
+        self.execute([*old_views, *migrations, *created])
 
     def replace_model(self, model: Model) -> None:
         """Replace all jobs and pairs, and add the skills whose ids are new.

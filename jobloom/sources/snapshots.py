@@ -37,6 +37,9 @@ class Snapshot:
             raise MissingInputError(f"No table '{name}' has been published in {self.root}")
         return self._read(StructType.fromJson(self._tables[name]["schema"]), self.folders(name))
 
+    def get(self, name: str, otherwise: DataFrame | None) -> DataFrame | None:
+        return self[name] if name in self else otherwise
+
     def model(self) -> Model:
         return Model(self["jobs"], self["skills"], self["job_skills"])
 

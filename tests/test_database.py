@@ -88,6 +88,19 @@ def test_an_older_jobs_table_gains_its_missing_columns(spark, database):
     assert tuples(database.read("jobs"), "job_id", "job_category") == [("a", "Food")]
 
 
+def test_a_load_replaces_earlier_views(spark, database):
+    database.ensure_schema()
+    database.execute(["DROP VIEW source_summary", "CREATE VIEW source_summary AS SELECT job_id FROM jobs"])
+    load_database(database, model(spark, [{"job_id": "a"}], [], []))
+    assert tuples(database.read("source_summary"), "source_name", "job_count") == [(None, 1)]
+
+
+def test_an_embedded_database_is_never_kept_in_memory(spark, monkeypatch):
+    monkeypatch.setattr("jobloom.sources.database.new_shared_dir", lambda *_: "hdfs://cluster/scratch")
+    with pytest.raises(ConfigurationError, match="local shared folder"):
+        Database.embedded(spark)
+
+
 @pytest.fixture(scope="module")
 def stored(spark, small_dir):
     """The stored model, and two jobs whose texts differ only in a trailing space."""

@@ -6,14 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom import schemas
-from jobloom.errors import LoadError, MissingInputError
+from jobloom.errors import IntegrityError, LoadError, MissingInputError
 from jobloom.model import Model
 from jobloom.operators.cleaning import clean_postings
 from jobloom.operators.merging import migrate
 from jobloom.plans import maintenance
+from jobloom.plans.workspace import Workspace
+from jobloom.queries import loading
 from jobloom.sources.snapshots import Snapshot
 from jobloom.sources.tables import DataFolder
-from tests.support import assert_same_rows, frame, tuples
+from tests import brute_force
+from tests.support import arrow_table, assert_same_rows, frame, records, run_sql, tuples
 
 
 def staged(spark, *rows):
@@ -127,3 +130,57 @@ def test_migration_binds_by_name_and_is_idempotent(data):
     migrated = migrate(legacy.select(*reversed(legacy.columns)))
     assert migrated.dtypes == data["stored_jobs"].dtypes
     assert_same_rows(migrate(migrated).select(*legacy.columns), legacy)
+
+
+def test_jobs_that_share_a_folder_lose_no_job_and_leave_no_orphan(spark, small_dir, tmp_path):
+    chain = (
+        loading.refresh_snapshot,
+        loading.upsert_jobs,
+        loading.append_new_postings,
+        loading.merge_skill_dimension,
+        loading.merge_job_skills,
+        loading.evolve_jobs_schema,
+        loading.cascade_delete,
+    )
+    before = [set(), set(), set()]
+    for job in chain:
+        job(spark, small_dir, str(tmp_path))
+        model = Workspace(spark, str(tmp_path)).snapshot().model()
+        ids, skills, links = after = [set(tuples(table)) for table in (model.jobs[["job_id"]], model.skills, model.pairs)]
+        assert all(old >= new if job is loading.cascade_delete else old <= new for old, new in zip(before, after, strict=True))
+        assert links and all((job_id,) in ids and skill_id in dict(skills) for job_id, skill_id in links)
+        before = after
+
+
+def test_orphan_pairs_are_set_aside_at_first_and_refused_later(spark, opened):
+    jobs = frame(spark, schemas.STORED_JOBS, [{"job_id": "a", "job_title": "Cook"}])
+    links = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("gone", 1)], schemas.STORED_PAIRS)
+    maintenance.adopt_model(opened(), Model(jobs, spark.createDataFrame([(1, "Git")], schemas.STORED_SKILLS), links))
+    assert tuples(opened()["orphan_pairs"]) == [("a", 2, "unknown_skill"), ("gone", 1, "unknown_job")]
+
+    careless = opened()
+    careless.replace("jobs", jobs.limit(0))
+    with pytest.raises(IntegrityError, match="1 pairs lack"):
+        maintenance.publish_model(careless)
+    assert tuples(opened().model().links()) == [("a", 1, "Git")]
+
+
+def test_maintaining_a_model_equals_its_six_changes_in_sql(spark, data_dir):
+    model = {"stored_jobs": run_sql("evolve_jobs_schema", data_dir)}
+    model["stored_jobs"] = run_sql("upsert_jobs", data_dir, **model)
+    model["stored_skills"] = run_sql("merge_skill_dimension", data_dir, **model).drop_columns("origin")
+    links = records(run_sql("merge_job_skills", data_dir, **model))
+
+    new = {row["job_id"] for row in records(run_sql("append_new_postings", data_dir, **model)) if row["status"] == "new"}
+    appended = [job | {"load_seq": 1} for job in records(run_sql("clean_postings", data_dir)) if job["job_id"] in new]
+    rules, ids = DataFolder(spark, data_dir).vocabulary().skill, dict(tuples(model["stored_skills"], "skill_name", "skill_id"))
+    for job in appended:
+        text = " ".join(job[name] or "" for name in ("job_title", "job_category", "job_description", "skills"))
+        links += [{"job_id": job["job_id"], "skill_id": ids[skill]} for skill in brute_force.skills_in(text, rules)]
+    model["stored_jobs"] = run_sql("upsert_jobs", **model, staged_jobs=arrow_table(schemas.STAGED_JOBS, appended))
+    model["stored_job_skills"] = arrow_table(schemas.STORED_PAIRS, links)
+
+    maintained = loading.maintain_model(spark, data_dir)
+    left = dict(tuples(run_sql("cascade_delete", data_dir, **model), "job_id", "skill_ids"))
+    jobs = records(model["stored_jobs"].select(maintained.columns[:-1]))
+    assert_same_rows(maintained, [job | {"skill_ids": left[job["job_id"]]} for job in jobs if job["job_id"] in left])
