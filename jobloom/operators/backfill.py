@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.distribute import broadcast_if_small, task_count
+from jobloom.distribute import broadcast_if_few, broadcast_if_small, numbered, task_count
 from jobloom.errors import ConfigurationError
+from jobloom.functions.means import exact_mean
 from jobloom.functions.text import ascii_digits
+from jobloom.operators.collection import TARGET_ROWS
+from jobloom.schemas import TOPPED_UP_POSTINGS
 
-TARGET_ROWS = 12_000
 ROWS_PER_CHUNK = 5_000
 
 # Row i takes entry i * stride of each template list, so that neighbouring rows differ in all three.
@@ -19,8 +21,10 @@ LOWEST_SALARY = 150
 NARROWEST_RANGE = 100
 
 
-def source_shortfall(raw: DataFrame, profiles: DataFrame, target_rows: int = TARGET_ROWS) -> DataFrame:
-    """How many rows each board lacks for an even share of the target, or of all rows if those are more.
+def source_shortfall(
+    raw: DataFrame, profiles: DataFrame, target_rows: int = TARGET_ROWS, quota: int | None = None
+) -> DataFrame:
+    """How many rows each board lacks for `quota`: by default an even share of the target, or of all rows if more.
 
     `start_index` is where its placeholders start if the boards' rows are laid end to end in collection order.
     """
@@ -33,7 +37,7 @@ def source_shortfall(raw: DataFrame, profiles: DataFrame, target_rows: int = TAR
     return (
         profiles.join(counts, "source_name", "left")
         .select("source_name", "source_rank", F.coalesce(live, F.lit(0)).alias("live_count"), target.alias("target"))
-        .withColumn("quota", F.ceil(F.col("target") / boards))
+        .withColumn("quota", F.ceil(F.col("target") / boards) if quota is None else F.lit(quota).cast("long"))
         .withColumn("shortfall", F.greatest(F.col("quota") - live, F.lit(0)))
         .withColumn("start_index", F.when(shortfall > 0, F.sum(live + shortfall).over(in_order) - shortfall + 1))
         .drop("source_rank", "target")
@@ -78,15 +82,53 @@ def placeholder_postings(shortfalls: DataFrame, templates: DataFrame, as_of: dat
     )
 
 
-def topped_up(raw: DataFrame, profiles: DataFrame, templates: DataFrame, as_of: date) -> DataFrame:
+def topped_up(raw: DataFrame, shortfalls: DataFrame, templates: DataFrame, as_of: date) -> DataFrame:
     """Raw rows followed by their boards' placeholders, which therefore never win against a real duplicate."""
-    placeholders = placeholder_postings(source_shortfall(raw, profiles), templates, as_of).withColumns(
-        {"run_date": F.lit(as_of), "date_posted": F.col("date_posted").cast("string")}
-    )
-    both = raw.withColumn("is_synthetic", F.lit(False)).unionByName(placeholders, allowMissingColumns=True)
+    placeholders = placeholder_postings(shortfalls, templates, as_of).withColumn("run_date", F.lit(as_of))
+    both = _with_placeholders(raw, placeholders)
     return both.withColumn("ingest_seq", F.struct("is_synthetic", "ingest_seq", "row_index")).drop("row_index")
 
 
+def topped_up_postings(
+    postings: DataFrame, shortfalls: DataFrame, profiles: DataFrame, templates: DataFrame, as_of: date
+) -> DataFrame:
+    """Board by board, the postings of its pages and then its placeholders, all numbered from 1 by `row_index`."""
+    earlier_boards = Window.orderBy("source_rank", "source_name").rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum(F.col("live_count") + F.col("shortfall")).over(earlier_boards), F.lit(0))
+    boards = shortfalls.join(profiles, "source_name").select("source_name", "source_rank", rows_before.alias("before"))
+
+    real = numbered(postings.drop("source_rank"), "position", ["page_id", "card_pos"], within=["source_name"])
+    return (
+        _with_placeholders(real, placeholder_postings(shortfalls, templates, as_of))
+        .join(broadcast_if_few(boards), "source_name")
+        .withColumn("row_index", F.coalesce("row_index", F.col("before") + F.col("position")))
+        .select(*TOPPED_UP_POSTINGS.names)
+    )
+
+
+def board_report(shortfalls: DataFrame, page_report: DataFrame) -> DataFrame:
+    """For each board, its real postings and its placeholders, and how many pages failed with one of the reasons."""
+    error = F.coalesce("parse_error", F.when(F.col("outcome") == "failed", F.coalesce("fetch_error", "outcome")))
+    failures = page_report.groupBy("source_name").agg(F.count(error).alias("failed_pages"), F.coalesce(F.min("parse_error"), F.min(error)).alias("reason"))
+    counts = F.col("live_count").alias("real_postings"), F.col("shortfall").alias("placeholders")
+    return shortfalls.select("source_name", "quota", *counts).join(failures, "source_name", "left").fillna(0)
+
+
+def placeholder_summary(jobs: DataFrame) -> DataFrame:
+    """For each board of flagged jobs, how many are real and how many invented, and what the real ones pay."""
+    real = ~F.col("is_synthetic")
+    return jobs.groupBy("source_name").agg(
+        F.count_if(real).alias("real_jobs"),
+        F.count_if(~real).alias("placeholder_jobs"),
+        exact_mean(jobs, where=real).alias("real_salary_usd"),
+    )
+
+
+def _with_placeholders(real: DataFrame, placeholders: DataFrame) -> DataFrame:
+    as_raw = placeholders.withColumn("date_posted", F.col("date_posted").cast("string"))
+    return real.withColumn("is_synthetic", F.lit(False)).unionByName(as_raw, allowMissingColumns=True)
+
+
 def _missing_rows(shortfalls: DataFrame) -> DataFrame:
     """Expand each shortfall in two steps with a shuffle between them, so that no task makes a whole board."""
     slug = F.btrim(F.regexp_replace(F.upper("source_name"), "[^A-Z0-9]+", "-"), F.lit("-"))

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from jobloom import schemas
-from jobloom.distribute import broadcast_if_small, spread
+from jobloom.distribute import broadcast_if_small, first_per_key, spread
 from jobloom.functions.dates import utc_date
 from jobloom.functions.places import COUNTRY
 from jobloom.functions.salary import salary_phrase
@@ -23,8 +23,8 @@ from jobloom.schemas import CARD_FIELDS
 # A card's own text is a teaser that stands in for missing fields. The fields themselves are never cut.
 CARD_TEXT_LENGTH = 600
 
-# What the address of a detail link preferably contains, best first; the last accepts any link.
-LINK_HINTS = ("job", "career", "")
+# What a detail link preferably looks like, best first.
+LINK_SELECTORS = ("a[href*='job']", "a[href*='career']", "a[href]")
 
 CARDS = ArrayType(
     schemas.table(
@@ -45,17 +45,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def parse_pages(pages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row for each distinct page, with `fetched` and the array of its `cards`.
+    """Each page with `fetched`, the array of its `cards`, and the `parse_error` if it could not be read.
 
-    `source_rank` is null for a page without a profile. Keeping a page's cards together lets later steps screen,
-    cap and judge them without a shuffle.
+    `source_rank` is null for a page without a profile. Pages are read where they lie, copies included, so that no
+    HTML is shuffled. Keeping a page's cards together lets later steps screen, cap and judge them there too.
     """
-    unique = spread(pages.dropDuplicates(["page_id"]))
-    profiled = unique.join(broadcast_if_small(profiles.drop("url")), "source_name", "left").select(
+    profiled = spread(pages).join(broadcast_if_small(profiles.drop("url")), "source_name", "left").select(
         *_PAGE_COLUMNS, F.isnotnull("html").alias("fetched"), "html", "base_url", *_SELECTOR_COLUMNS
     )
     passed_on = schemas.types_of(profiled.select(*_PAGE_COLUMNS, "fetched").schema)
-    return profiled.mapInArrow(_parse_batches, schemas.table(**passed_on, cards=CARDS))
+    return profiled.mapInArrow(_parse_batches, schemas.table(**passed_on, cards=CARDS, parse_error=schemas.TEXT))
+
+
+def distinct_pages(parsed: DataFrame) -> DataFrame:
+    """One row for each page that was stored several times."""
+    return first_per_key(parsed, "page_id", "scraped_at")
 
 
 def card_rows(parsed: DataFrame) -> DataFrame:
@@ -119,8 +123,17 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], pages_at_once: int = 256)
     for batch in batches:
         for start in range(0, batch.num_rows, pages_at_once):
             pages = batch.slice(start, pages_at_once)
-            cards = pa.array([_read_cards(page) for page in pages.to_pylist()], _ARROW_CARDS)
-            yield pages.select([*_PAGE_COLUMNS, "fetched"]).append_column("cards", cards)
+            cards, errors = zip(*map(_cards_or_error, pages.to_pylist()), strict=True)
+            read = pages.select([*_PAGE_COLUMNS, "fetched"]).append_column("cards", pa.array(cards, _ARROW_CARDS))
+            yield read.append_column("parse_error", pa.array(errors, pa.string()))
+
+
+def _cards_or_error(page: dict) -> tuple[list[dict], str | None]:
+    """A page or profile that cannot be read must not stop the other boards."""
+    try:
+        return _read_cards(page), None
+    except (ValueError, TypeError, LookupError, AttributeError) as error:
+        return [], f"{type(error).__name__}: {error}"
 
 
 def _read_cards(page: dict) -> list[dict]:
@@ -134,7 +147,7 @@ def _read_cards(page: dict) -> list[dict]:
         cards.append(
             {
                 "card_pos": position,
-                "text": outline.text(element)[:CARD_TEXT_LENGTH],
+                "text": outline.text(element, CARD_TEXT_LENGTH),
                 "link": _read_link(outline, element, page["base_url"]),
                 **{field: text for field, (_, text) in found.items()},
                 "selector_positions": [selector_position for selector_position, _ in found.values()],
@@ -146,12 +159,12 @@ def _read_cards(page: dict) -> list[dict]:
 def _read_field(outline: Outline, card: Element, selectors: list[str] | None) -> tuple[int, str | None]:
     """The position and text of the first selector whose first match has any text."""
     for position, selector in enumerate(selectors or (), start=1):
-        if (matches := outline.select(selector, card)) and (text := outline.text(matches[0])):
+        if (match := outline.first(selector, card)) and (text := outline.text(match)):
             return position, text
     return 0, None
 
 
 def _read_link(outline: Outline, card: Element, base_url: str) -> str | None:
-    hrefs = [" ".join(a.href.split()) for a in outline.select("a", card) if a.href is not None]
-    candidates = (next((href for href in hrefs if hint in href), "") for hint in LINK_HINTS)
-    return next((resolve_url(base_url, href) for href in candidates if href), None)
+    links = (outline.first(selector, card) for selector in LINK_SELECTORS)
+    hrefs = (" ".join(link.attributes["href"].split()) for link in links if link)
+    return next((resolve_url(base_url, href) for href in hrefs if href), None)

@@ -16,7 +16,7 @@ from jobloom.functions.identity import LISTING_COLUMNS, duplicate_key, posting_i
 from jobloom.functions.names import standard_company, standard_description, standard_source, standard_title
 from jobloom.functions.places import location_text, standard_place
 from jobloom.functions.text import first_label, or_default, tidy
-from jobloom.schemas import CLEANED_JOBS, RAW_COLUMNS, TEXT, table
+from jobloom.schemas import CLEANED_JOBS, FLAGGED_JOBS, RAW_COLUMNS, TEXT, table
 from jobloom.vocabulary import Rule, Vocabulary
 
 
@@ -56,14 +56,14 @@ def with_identity(raw: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def finish_postings(identified: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Clean everything that `with_identity` left, and return the 18 cleaned columns."""
+    """Clean everything that `with_identity` left, and return the 18 cleaned columns and any `is_synthetic`."""
     return (
         identified.transform(with_tidy_text)
         .transform(with_labels, vocabulary.category)
         .transform(with_salary_range)
         .transform(with_posted_date)
         .withColumn("scraped_at", dates.iso_instant("scraped_at"))
-        .select(*CLEANED_JOBS.names)
+        .select(*(FLAGGED_JOBS if "is_synthetic" in identified.columns else CLEANED_JOBS).names)
     )
 
 

@@ -1,26 +1,53 @@
 """From parsed pages to raw postings: screen each card, cap each page, and drop pages of too little substance."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.errors import ConfigurationError
 from jobloom.functions.identity import LISTING_COLUMNS, posting_id
 from jobloom.functions.labels import provisional_labels
 from jobloom.functions.screening import ACCEPTED, QualityGate, is_detail_link, is_informative, verdict
 from jobloom.functions.text import NOT_SPECIFIED
-from jobloom.operators.cards import card_company, card_location, card_rows, card_salary, card_url
+from jobloom.operators.cards import card_company, card_location, card_rows, card_salary, card_url, distinct_pages
 from jobloom.schemas import PAGE_POSTINGS
 from jobloom.vocabulary import Vocabulary
 
 POSTINGS_PER_FETCH = 50
+TARGET_ROWS = 12_000
 DELIVERED = "delivered"
 
 
+@dataclass(frozen=True)
+class CollectionSettings:
+    """How much a run collects.
+
+    A page gives `cap` postings at most, or all for None. If the run has templates, placeholders dated back from
+    `as_of` fill each board up to `quota` rows, by default its even share of `target_rows`, rounded up.
+    """
+
+    cap: int | None = POSTINGS_PER_FETCH
+    target_rows: int = TARGET_ROWS
+    quota: int | None = None
+    as_of: date | None = None
+    gate: QualityGate = QualityGate()
+
+    def __post_init__(self) -> None:
+        if min(self.cap or 0, self.target_rows, self.quota or 0) < 0:
+            raise ConfigurationError("The cap, the target and the quota cannot be negative")
+
+    def quota_for(self, profiles: DataFrame) -> int:
+        return -(-self.target_rows // max(profiles.count(), 1)) if self.quota is None else self.quota
+
+
 def judge_pages(
-    parsed: DataFrame, vocabulary: Vocabulary, cap: int = POSTINGS_PER_FETCH, gate: QualityGate = QualityGate()
+    parsed: DataFrame, vocabulary: Vocabulary, cap: int | None = POSTINGS_PER_FETCH, gate: QualityGate = QualityGate()
 ) -> DataFrame:
-    """Reduce each page's `cards` to those it delivers, and add its `outcome` and the count after each step.
+    """Reduce each distinct page's `cards` to those it delivers, and add its `outcome` and the count after each step.
 
-    The outcome is `failed`, `no_profile`, `no_cards`, `all_rejected`, `low_quality` or `delivered`.
+    The outcome is `failed`, `no_profile`, `unreadable`, `no_cards`, `all_rejected`, `low_quality` or `delivered`.
     """
 
     def accepted(card: Column) -> Column:
@@ -31,14 +58,16 @@ def judge_pages(
     outcome = (
         F.when(~F.col("fetched"), "failed")
         .when(F.isnull("source_rank"), "no_profile")
+        .when(F.isnotnull("parse_error"), "unreadable")
         .when(F.col("card_count") == 0, "no_cards")
         .when(F.col("accepted_cards") == 0, "all_rejected")
         .when(~gate.passes(F.size("cards"), F.size(informative), F.size(detailed)), "low_quality")
         .otherwise(DELIVERED)
     )
-    return (
+    capped = F.col("cards") if cap is None else F.slice("cards", 1, cap)
+    return distinct_pages(
         parsed.withColumns({"card_count": F.size("cards"), "cards": F.filter("cards", accepted)})
-        .withColumns({"accepted_cards": F.size("cards"), "cards": F.slice("cards", 1, cap)})
+        .withColumns({"accepted_cards": F.size("cards"), "cards": capped})
         .withColumns({"capped_cards": F.size("cards"), "outcome": outcome})
         .withColumn("cards", F.when(F.col("outcome") == DELIVERED, F.col("cards")).otherwise(F.array()))
         .withColumn("posting_count", F.size("cards"))
@@ -65,7 +94,7 @@ def page_postings(judged: DataFrame) -> DataFrame:
 def page_report(judged: DataFrame) -> DataFrame:
     """What became of each page of `judge_pages`, and why."""
     counts = ["card_count", "accepted_cards", "capped_cards", "posting_count"]
-    return judged.select("page_id", "source_name", "url", "scraped_at", "outcome", "fetch_error", *counts)
+    return judged.select("page_id", "source_name", "url", "scraped_at", "outcome", "fetch_error", "parse_error", *counts)
 
 
 def crawl_health(report: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -74,7 +103,7 @@ def crawl_health(report: DataFrame, profiles: DataFrame) -> DataFrame:
     measures = {
         "page_count": F.count("*"),
         "failed_pages": F.count_if(outcome == "failed"),
-        "empty_pages": F.count_if(outcome.isin("no_profile", "no_cards")),
+        "empty_pages": F.count_if(outcome.isin("no_profile", "unreadable", "no_cards")),
         "card_count": F.sum("card_count"),
         "accepted_cards": F.sum("accepted_cards"),
         "capped_cards": F.sum("capped_cards"),

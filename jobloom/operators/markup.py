@@ -1,42 +1,54 @@
 """The per-page helper behind card extraction: a flat outline of an HTML page, and link resolution.
 
 Spark has no HTML parser, so this much runs in Python. It implies omitted end tags as a browser does and accepts
-any text, but does not move misnested formatting or stray table content around.
+any text, but does not re-open misnested formatting or move the text of stray table content.
 """
 
 import re
 from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
 from html import unescape
 
 # Element groups of the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_UNSEEN = {"script", "style", "template"}
+_NOT_MARKUP = _UNSEEN | {"iframe", "noembed", "noframes", "textarea", "title", "xmp"}
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _ROW_GROUPS = {"thead", "tbody", "tfoot"}
+_TABLE_FRAME = _ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = _ROW_GROUPS | {"caption", "colgroup", "tr", "td", "th"}
-_SCOPES = {"table", "caption", "td", "th", "button", "object", "template"}
+_SCOPES = {"table", "caption", "td", "th", "button", "object"}
 _BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li main menu nav ol p pre search section summary table ul".split()
 )
 _STRUCTURE = _BLOCKS | _SCOPES
-_ITEM_SCOPES = _STRUCTURE - {"address", "div", "p"}
 
-# For a start tag: the open elements it ends, and the elements that shield those from it.
+# Elements that shield those around them from being ended. The names are in capitals, which no tag is.
+_SHIELDS = {
+    "STRUCTURE": _STRUCTURE,
+    "ITEM": _STRUCTURE - {"address", "div", "p"},
+    "SCOPE": _SCOPES,
+    "LIST": _SCOPES | {"ul", "ol"},
+}
+_NAMES = {tag: (tag, *(name for name, tags in _SHIELDS.items() if tag in tags)) for tag in _STRUCTURE}
+
+# For a start tag: the open elements it ends, and what shields those from it.
 _IMPLIED_ENDS = {
-    "li": ({"li"}, _ITEM_SCOPES),
-    "dd": ({"dd", "dt"}, _ITEM_SCOPES),
-    "dt": ({"dd", "dt"}, _ITEM_SCOPES),
-    "a": ({"a"}, _STRUCTURE),
-    "option": ({"option"}, _SCOPES),
-    "body": ({"head"}, _SCOPES),
+    "li": ({"li"}, "ITEM"),
+    "dd": ({"dd", "dt"}, "ITEM"),
+    "dt": ({"dd", "dt"}, "ITEM"),
+    "a": ({"a"}, "STRUCTURE"),
+    "option": ({"option"}, "SCOPE"),
+    "body": ({"head"}, "SCOPE"),
 }
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
-# An element whose content is not markup; a tag; a cut-off tag, comment or declaration; or text.
+# A tag; a cut-off tag, comment or declaration; or text.
 _TOKEN = re.compile(
-    rf"<(?P<raw_tag>script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}>(?P<raw_text>.*?)(?:</(?P=raw_tag)[^>]*>|\Z)"
-    rf"|<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>"
+    r"""<(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>"""
     r"|<[a-z].*|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?"
     r"|(?P<text>.[^<]*+)",
     re.ASCII | re.IGNORECASE | re.DOTALL,
@@ -46,7 +58,7 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ENTITY_IN_TEXT = re.compile(r"&#?\w{1,32};?")
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&#\w{1,32};?|&\w{1,32};")
 _SELECTOR = re.compile(
-    r"(?P<tag>[A-Za-z][\w-]*)?(?P<classes>(?:\.[\w-]+)*)(?:\[class\*=['\"](?P<part>[^'\"]+)['\"]\])?"
+    r"(?P<tag>[A-Za-z][\w-]*)?(?P<classes>(?:\.[\w-]+)*)(?:\[(?P<name>class|href)(?:\*=['\"](?P<part>[^'\"]+)['\"])?\])?"
     r"(?::(?:(?P<edge>first|last)-child|nth-child\((?P<nth>\d+)\)))?"
 )
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
@@ -57,8 +69,7 @@ class Element:
     """An element. Its descendants follow it in the outline, up to but not including position `end`."""
 
     tag: str
-    classes: str = ""
-    href: str | None = None
+    attributes: dict[str, str]
     parent: "Element | None" = None
     index: int = -1
     child_number: int = 0
@@ -69,104 +80,139 @@ class Element:
 
 
 class Outline:
-    """The elements of one page in document order, with their visible text."""
+    """The elements of one page in document order, with their visible text. Reading takes linear time."""
 
     def __init__(self, html: str) -> None:
         self._elements: list[Element] = []
         self._texts: list[str] = []
-        self._open = [Element("")]
+        self._text_node: list[str] = []
+        self._text_length = 0
+        self._open = [Element("", {})]
+        # For each tag and shield, the depths at which one is open. Depth 0 is the page and stands for none.
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._matches: dict[str, list[int]] = {}
         # The cards of a page repeat the same attribute text.
-        self._attributes: dict[str, tuple[str, str | None]] = {}
-        for raw_tag, raw_text, closing, tag, attributes, text in _TOKEN.findall(html):
-            if text:
-                self._texts.append(_decoded(text, _ENTITY_IN_TEXT))
-            elif closing:
-                self._end_tag(tag.lower())
-            elif tag:
-                self._start_tag(tag.lower(), attributes)
-            elif raw_tag:
-                self._push(raw_tag.lower())
-                if raw_tag.lower() not in ("script", "style"):
-                    self._texts.append(_decoded(raw_text, _ENTITY_IN_TEXT))
-                self._close_from(-1)
-            else:
-                self._texts.append(" ")
+        self._attributes: dict[str, dict[str, str]] = {}
+        position = 0
+        while position < len(html):
+            position = self._read_markup(html, position)
         self._close_from(1)
+        self._text = "".join(self._texts)
+
+    def select(self, selector: str) -> list[Element]:
+        """The matching elements of the page."""
+        return [self._elements[index] for index in self._indexes(selector)]
+
+    def first(self, selector: str, within: Element) -> Element | None:
+        """The first matching descendant of an element."""
+        found = self._indexes(selector)
+        at = bisect_right(found, within.index)
+        return self._elements[found[at]] if at < len(found) and found[at] < within.end else None
 
-    def select(self, selector: str, within: Element | None = None) -> list[Element]:
-        """The matching elements of the page, or among the descendants of one element."""
+    def text(self, element: Element, length: int | None = None) -> str:
+        """The element's text nodes joined by single spaces, or their first `length` characters."""
+        start, end = element.text_start + 1, element.text_end
+        return self._text[start : end if length is None else min(end, start + length)]
+
+    def _indexes(self, selector: str) -> list[int]:
         if selector not in self._matches:
             self._matches[selector] = [element.index for element in _matching(self._elements, selector)]
-        found = self._matches[selector]
-        if within:
-            found = found[bisect_right(found, within.index) : bisect_right(found, within.end - 1)]
-        return [self._elements[index] for index in found]
+        return self._matches[selector]
 
-    def text(self, element: Element) -> str:
-        """The element's text nodes, joined by single spaces."""
-        return " ".join("".join(self._texts[element.text_start : element.text_end]).split())
+    def _read_markup(self, html: str, start: int) -> int:
+        """Read on to the end of the page, or of the next content that is not markup, and return that position."""
+        for token in _TOKEN.finditer(html, start):
+            closing, tag, attributes, text = token.groups()
+            if text:
+                self._text_node.append(_decoded(text, _ENTITY_IN_TEXT))
+            elif not tag:
+                self._end_text_node()
+            elif closing:
+                self._end_tag(tag.lower())
+            elif self._start_tag(tag := tag.lower(), attributes) and tag in _NOT_MARKUP:
+                end = re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE).search(html, token.end()).start()
+                if tag not in _UNSEEN:
+                    self._text_node.append(_decoded(html[token.end() : end], _ENTITY_IN_TEXT))
+                return end
+        return len(html)
 
-    def _start_tag(self, tag: str, attributes: str) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> bool:
+        """Whether the tag leaves an element open."""
         if tag in _TABLE_PARTS and not self._make_room_in_table(tag):
-            return
+            return False
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
-            self._end({"p"}, _STRUCTURE)
+            self._end(["p"], "STRUCTURE")
             if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
-                self._close_from(-1)
+                self._close_from(len(self._open) - 1)
         self._push(tag, attributes)
-        if tag in _VOID:
-            self._close_from(-1)
+        if is_empty := tag in _VOID or attributes[-1:] == "/" and self._depths["svg"][-1] + self._depths["math"][-1]:
+            self._close_from(len(self._open) - 1)
+        return not is_empty
 
     def _end_tag(self, tag: str) -> None:
         if tag == self._open[-1].tag:
-            self._close_from(-1)
+            self._close_from(len(self._open) - 1)
         elif tag == "table" or tag in _TABLE_PARTS:
-            self._end({tag}, {"table"})
+            self._end([tag], "table")
         elif tag in _STRUCTURE:
-            shields = _SCOPES | {"ul", "ol"} if tag == "li" else _SCOPES
-            if not self._end(_HEADINGS if tag in _HEADINGS else {tag}, shields) and tag == "p":
+            if not self._end(_HEADINGS if tag in _HEADINGS else [tag], "LIST" if tag == "li" else "SCOPE") and tag == "p":
                 self._push("p")
-                self._close_from(-1)
+                self._end_tag("p")
         elif tag == "br":
             self._start_tag(tag, "")
-        elif tag not in ("body", "html"):
-            self._end({tag}, _STRUCTURE)
+        elif tag not in ("body", "html") and not self._end([tag], "STRUCTURE"):
+            if tag in _FORMATTING and self._depths[tag][-1] > self._depths["SCOPE"][-1]:
+                # As in `<a><h3>Cook</a>`: the link ends here, and the blocks that began in it go on.
+                self._close(self._open[self._depths[tag][-1]])
 
     def _push(self, tag: str, attributes: str = "") -> None:
         if attributes not in self._attributes:
-            self._attributes[attributes] = _class_and_href(attributes)
+            self._attributes[attributes] = _attribute_values(attributes)
         parent = self._open[-1]
+        if parent.tag in _TABLE_FRAME and tag not in _TABLE_PARTS and tag not in _UNSEEN:
+            parent = self._open[self._depths["table"][-1]].parent
         parent.children += 1
-        self._texts.append(" ")
-        position = len(self._elements), parent.children, len(self._texts)
-        element = Element(tag, *self._attributes[attributes], parent, *position)
+        self._end_text_node()
+        position = len(self._elements), parent.children, self._text_length
+        element = Element(tag, self._attributes[attributes], parent, *position)
+        for name in _NAMES.get(tag) or [tag]:
+            self._depths[name].append(len(self._open))
         self._elements.append(element)
         self._open.append(element)
 
-    def _end(self, tags: set[str], shields: set[str], inside_only: bool = False) -> bool:
+    def _end(self, tags: Collection[str], shield: str, inside_only: bool = False) -> bool:
         """End the innermost open element among `tags`, or only its content, unless a shield is nearer."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                self._close_from(depth + inside_only)
-                return True
-            if self._open[depth].tag in shields:
-                break
-        return False
+        depth = max([self._depths[tag][-1] for tag in tags])
+        if reached := depth > 0 and depth >= self._depths[shield][-1]:
+            self._close_from(depth + inside_only)
+        return reached
 
     def _close_from(self, depth: int) -> None:
-        for element in self._open[depth:]:
-            element.end, element.text_end = len(self._elements), len(self._texts)
-        del self._open[depth:]
-        self._texts.append(" ")
+        self._end_text_node()
+        while len(self._open) > depth or self._open[-1].end:
+            if not (element := self._open.pop()).end:
+                self._close(element)
+
+    def _close(self, element: Element) -> None:
+        self._end_text_node()
+        element.end, element.text_end = len(self._elements), self._text_length
+        for name in _NAMES.get(element.tag) or [element.tag]:
+            self._depths[name].pop()
+
+    def _end_text_node(self) -> None:
+        if self._text_node:
+            if words := "".join(self._text_node).split():
+                self._texts.append(" " + " ".join(words))
+                self._text_length += len(self._texts[-1])
+            self._text_node = []
 
     def _make_room_in_table(self, tag: str) -> bool:
         """Go back to where a cell, row or row group belongs and open the omitted levels; false outside a table."""
         is_cell = tag in ("td", "th")
-        holders = {"table", *_ROW_GROUPS, "tr"} if is_cell else {"table", *_ROW_GROUPS} if tag == "tr" else {"table"}
-        if not self._end(holders, set(), inside_only=True):
+        holders = _TABLE_FRAME if is_cell else {"table", *_ROW_GROUPS} if tag == "tr" else {"table"}
+        if not self._end(holders, "table", inside_only=True):
             return False
         if (is_cell or tag == "tr") and self._open[-1].tag == "table":
             self._push("tbody")
@@ -176,16 +222,17 @@ class Outline:
 
 
 def _matching(elements: list[Element], selector: str) -> list[Element]:
-    """Select by `tag`, `.class`, `[class*='x']`, `:first-child`, `:last-child` and `:nth-child(n)`, combined."""
-    parts = _SELECTOR.fullmatch(selector)
+    """Select by `tag`, `.class`, `[class*='x']`, `[href]`, `:first-child`, `:last-child` and `:nth-child(n)`."""
+    parts = _SELECTOR.fullmatch(selector or "")
     if not selector or not parts:
         raise ValueError(f"Unsupported selector: {selector!r}")
     if tag := (parts["tag"] or "").lower():
         elements = [element for element in elements if element.tag == tag]
     for name in parts["classes"].split(".")[1:]:
-        elements = [element for element in elements if name in element.classes and name in element.classes.split()]
-    if part := parts["part"]:
-        elements = [element for element in elements if part in element.classes]
+        elements = [element for element in elements if name in element.attributes.get("class", "").split()]
+    if name := parts["name"]:
+        part = parts["part"] or ""
+        elements = [element for element in elements if name in element.attributes and part in element.attributes[name]]
     if parts["edge"] == "last":
         return [element for element in elements if element.child_number == element.parent.children]
     if parts["edge"] or parts["nth"]:
@@ -193,11 +240,11 @@ def _matching(elements: list[Element], selector: str) -> list[Element]:
     return elements
 
 
-def _class_and_href(attributes: str) -> tuple[str, str | None]:
+def _attribute_values(attributes: str) -> dict[str, str]:
     values: dict[str, str] = {}
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         values.setdefault(name.lower(), _decoded("".join(spellings), _ENTITY_IN_ATTRIBUTE))
-    return values.get("class", ""), values.get("href")
+    return values
 
 
 def _decoded(text: str, entity: re.Pattern) -> str:

@@ -2,15 +2,18 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobloom.distribute import estimated_bytes
 from jobloom.errors import ConfigurationError, JobloomError
+from jobloom.operators.backfill import source_shortfall, topped_up
+from jobloom.operators.collection import CollectionSettings
 from jobloom.plans import stages
 from jobloom.plans.workspace import STAGES, Counts, Workspace
 from jobloom.sources.database import Database
@@ -36,7 +39,8 @@ def run_stages(
     profiles: DataFrame | None = None,
     raw_files: DataFrame | None = None,
     raw_jobs: DataFrame | None = None,
-    before_cleaning: Callable[[DataFrame], DataFrame] = lambda raw: raw,
+    templates: DataFrame | None = None,
+    settings: CollectionSettings = CollectionSettings(),
     database: Database | None = None,
     skip_collect: bool = False,
     skip_load: bool = False,
@@ -46,24 +50,37 @@ def run_stages(
     """Turn listing `pages`, delivered `raw_files` or a `raw_jobs` table into the model and the nine exports.
 
     With none of the three, or with `skip_collect`, the run starts from what the workspace collected last. `only`
-    limits it to some stages. `before_cleaning` may change the raw rows, for instance to add placeholders.
+    limits it to some stages. `settings` hold the cap for a page, and the target or quota up to which the boards
+    get placeholders if there are `templates`.
 
-    With `resume` it takes over the finished stages of a stopped run, which must have had the same rules and
-    input files. The exports do not depend on the load, so a failed load is reported and the run goes on.
+    With `resume` it takes over the finished stages of a stopped run, which must have had the same input files,
+    rules, profiles, templates and settings. The exports do not depend on the load, so a failed load is reported
+    and the run goes on.
     """
     inputs = [source for source in (pages, raw_files, raw_jobs) if source is not None]
     if len(inputs) > 1 or (pages is not None and profiles is None):
         raise ConfigurationError("Give one input: pages with their profiles, raw files, or a raw table")
-    workspace.note_inputs(_fingerprints(vocabulary, *inputs), must_be_unchanged=resume)
+    if templates is not None and (profiles is None or settings.as_of is None):
+        raise ConfigurationError("Placeholders need the profiles and a day to date them back from")
+
+    # A run that names no input carries on with what it finds, so only what it does name must agree.
+    given = {"profiles": _content(profiles), "templates": _content(templates), "settings": settings}
+    given = {name: value for name, value in given.items() if inputs or value not in (None, CollectionSettings())}
+    given |= {"rules": vocabulary} | {"files": _files(source) for source in inputs}
+    fingerprints = {name: hashlib.sha256(repr(value).encode()).hexdigest() for name, value in given.items()}
+    workspace.note_inputs(fingerprints, must_be_unchanged=resume)
 
     def collect() -> Counts:
         if pages is None:
             return stages.collect_files(workspace, raw_files)
-        return stages.collect_pages(workspace, pages, profiles, vocabulary)
+        return stages.collect_pages(workspace, pages, profiles, vocabulary, settings, templates)
 
     def clean() -> Counts:
         raw = workspace.raw_jobs() if raw_jobs is None else raw_jobs
-        return stages.clean(workspace, before_cleaning(raw), vocabulary)
+        if templates is not None and "is_synthetic" not in raw.columns:
+            shortfalls = source_shortfall(raw, profiles, quota=settings.quota_for(profiles))
+            raw = topped_up(raw, shortfalls, templates, settings.as_of)
+        return stages.clean(workspace, raw, vocabulary)
 
     work = {
         "collect": collect,
@@ -95,9 +112,14 @@ def run_stages(
     return report
 
 
-def _fingerprints(vocabulary: Vocabulary, source: DataFrame | None = None) -> dict[str, str]:
-    """Digests of the rules, and of the names and total size of the input's files."""
-    described: dict[str, object] = {"rules": vocabulary}
-    if source is not None:
-        described["files"] = sorted(source.inputFiles()), estimated_bytes(source)
-    return {name: hashlib.sha256(repr(value).encode()).hexdigest() for name, value in described.items()}
+def _files(source: DataFrame) -> tuple[int, int]:
+    """A hash of the names of an input's files, taken where Spark holds them, and their total size."""
+    sequences = getattr(source.sparkSession._jvm, "scala.collection.immutable.ArraySeq")
+    return sequences.unsafeWrapArray(source._jdf.inputFiles()).toSet().hashCode(), estimated_bytes(source)
+
+
+def _content(table: DataFrame | None) -> tuple[int, int] | None:
+    """The number of rows and a hash of them that does not depend on their order."""
+    if table is None:
+        return None
+    return tuple(table.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first())

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from jobloom import schemas
 from jobloom.distribute import concurrently, spread
-from jobloom.functions.screening import QualityGate
-from jobloom.operators import collection, summaries
+from jobloom.operators import backfill, collection, summaries
 from jobloom.operators.cards import parse_pages
 from jobloom.operators.cleaning import clean_postings
+from jobloom.operators.collection import CollectionSettings
 from jobloom.operators.tagging import skill_pairs, tag_jobs
 from jobloom.plans import workspace as outputs
 from jobloom.plans.maintenance import load_database, refresh_model
@@ -50,17 +50,30 @@ def collect_pages(
     pages: DataFrame,
     profiles: DataFrame,
     vocabulary: Vocabulary,
-    cap: int = collection.POSTINGS_PER_FETCH,
-    gate: QualityGate = QualityGate(),
+    settings: CollectionSettings = CollectionSettings(),
+    templates: DataFrame | None = None,
 ) -> Counts:
-    """Write the screened postings of stored listing pages as CSV, and a report of what became of each page."""
-    judged = materialize(collection.judge_pages(parse_pages(pages, profiles), vocabulary, cap, gate))
+    """Write the screened postings of stored listing pages as CSV, and a report of what became of each page.
+
+    With `templates`, flagged placeholders fill each board up to its quota, and a second report counts them apart.
+    """
+    judged = materialize(collection.judge_pages(parse_pages(pages, profiles), vocabulary, settings.cap, settings.gate))
     postings, report = collection.page_postings(judged), collection.page_report(judged)
+    of_boards = {}
+    if templates is not None:
+        shortfalls = materialize(backfill.source_shortfall(postings, profiles, quota=settings.quota_for(profiles)))
+        postings = backfill.topped_up_postings(postings, shortfalls, profiles, templates, settings.as_of)
+        boards = backfill.board_report(shortfalls, report)
+        of_boards = {
+            "boards": partial(write_parquet, boards, workspace.path(outputs.BOARD_REPORT)),
+            "placeholders": lambda: shortfalls.agg(F.sum("shortfall")).first()[0] or 0,
+        }
     return concurrently(
         workspace.spark,
         pages=partial(write_parquet, report, workspace.path(outputs.PAGE_REPORT)),
         pages_without_postings=report.where(F.col("outcome") != collection.DELIVERED).count,
         postings=partial(write_csv, postings, workspace.path(outputs.PAGE_POSTINGS), MICROSECONDS),
+        **of_boards,
     )
 
 
@@ -82,6 +95,9 @@ def clean(workspace: Workspace, raw: DataFrame, vocabulary: Vocabulary) -> Count
         sightings=raw.count,
         jobs=lambda: write_parquet(clean_postings(raw, vocabulary), workspace.path(outputs.CLEANED_JOBS)),
     )
+    if "is_synthetic" in raw.columns:
+        written = read_parquet(workspace.spark, workspace.path(outputs.CLEANED_JOBS), schemas.FLAGGED_JOBS)
+        counts["placeholders"] = written.where("is_synthetic").count()
     return counts | {"duplicates_removed": counts["sightings"] - counts["jobs"]}
 
 
@@ -116,10 +132,14 @@ def load(
 
 @stage("export")
 def export(workspace: Workspace, jobs: DataFrame, named_pairs: DataFrame) -> Counts:
-    """Write the dashboard's nine CSV tables from jobs with skill lists and their distinct `(job_id, skill)` pairs."""
+    """Write the dashboard's nine CSV tables from jobs with skill lists and their distinct `(job_id, skill)` pairs.
+
+    Jobs that have `is_synthetic` keep it, and a tenth table then counts each board's placeholders.
+    """
+    declared = schemas.FLAGGED_EXPORTS if "is_synthetic" in jobs.columns else schemas.EXPORTS
 
     def write(name: str, rows: DataFrame) -> int:
-        return write_csv(rows.select(*schemas.EXPORTS[name].names), workspace.path(outputs.EXPORTS, name))
+        return write_csv(rows.select(*declared[name].names), workspace.path(outputs.EXPORTS, name))
 
     def write_all(tables: dict[str, DataFrame]) -> Counts:
         return concurrently(workspace.spark, **{name: partial(write, name, rows) for name, rows in tables.items()})
@@ -140,7 +160,10 @@ def _job_exports(jobs: DataFrame, named_pairs: DataFrame) -> dict[str, DataFrame
     }
     salaries = summaries.salary_summary(jobs, named_pairs)
     best_paid_first = salaries.orderBy("summary_type", F.desc_nulls_last("salary_avg"), "category")
-    return {"jobs": jobs, **largest_first, "salary_summary": best_paid_first}
+    tables = {"jobs": jobs, **largest_first, "salary_summary": best_paid_first}
+    if "is_synthetic" in jobs.columns:
+        tables["placeholder_summary"] = backfill.placeholder_summary(jobs).orderBy("source_name")
+    return tables
 
 
 def _skill_exports(named_pairs: DataFrame) -> dict[str, DataFrame]:

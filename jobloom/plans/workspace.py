@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobloom import schemas
 from jobloom.errors import ConfigurationError, DamagedFileError, MissingInputError
@@ -19,6 +20,7 @@ STAGES = ("collect", "clean", "tag", "load", "export")
 PAGE_POSTINGS = "raw/page_postings"
 FILE_RECORDS = "raw/file_records"
 PAGE_REPORT = "reports/pages"
+BOARD_REPORT = "reports/boards"
 FILE_PROBLEMS = "reports/file_problems"
 CLEANED_JOBS = "cleaned/jobs"
 TAGGED_JOBS = "cleaned/tagged_jobs"
@@ -65,8 +67,8 @@ class Workspace:
     def begin(self, stage: str) -> None:
         """Withdraw a stage, and those that build on it, before any of its output is replaced."""
         self._claim()
-        earlier = STAGES[: STAGES.index(stage)]
-        self._record({name: counts for name, counts in self.finished().items() if name in earlier})
+        withdrawn = ["load"] if stage == "load" else STAGES[STAGES.index(stage) :]
+        self._record({name: counts for name, counts in self.finished().items() if name not in withdrawn})
 
     def finish(self, stage: str, counts: Counts) -> None:
         """Record that all of a stage's output is written."""
@@ -78,7 +80,8 @@ class Workspace:
         return self.path(EXTRACTS, name)
 
     def page_postings(self) -> DataFrame:
-        return read_csv(self.spark, self._output("collect", PAGE_POSTINGS), schemas.PAGE_POSTINGS)
+        schema = schemas.TOPPED_UP_POSTINGS if self._counted("collect", "placeholders") else schemas.PAGE_POSTINGS
+        return read_csv(self.spark, self._output("collect", PAGE_POSTINGS), schema)
 
     def file_postings(self) -> DataFrame:
         """The usable records of the delivered files. `file_id` has the type that it was delivered with."""
@@ -87,21 +90,24 @@ class Workspace:
 
     def raw_jobs(self) -> DataFrame:
         """What was last collected, from pages or from files, in the form that cleaning takes."""
-        if "pages" not in self.finished().get("collect", {}):
+        if not self._counted("collect", "pages"):
             return self.file_postings().withColumn("ingest_seq", F.struct("file_id", "row_no"))
+        # Placeholders come last, so that none wins against a real duplicate.
+        topped_up = self._counted("collect", "placeholders")
+        order = ["is_synthetic", "row_index"] if topped_up else ["source_rank", "page_id", "card_pos"]
         return self.page_postings().withColumns(
             {
-                "ingest_seq": F.struct("source_rank", "page_id", "card_pos"),
+                "ingest_seq": F.struct(*order),
                 "run_date": utc_date("scraped_at"),
                 "scraped_at": iso_text("scraped_at"),
             }
         )
 
     def cleaned_jobs(self) -> DataFrame:
-        return read_parquet(self.spark, self._output("clean", CLEANED_JOBS), schemas.CLEANED_JOBS)
+        return read_parquet(self.spark, self._output("clean", CLEANED_JOBS), self._job_schema())
 
     def tagged_jobs(self) -> DataFrame:
-        return read_parquet(self.spark, self._output("tag", TAGGED_JOBS), schemas.CLEANED_JOBS)
+        return read_parquet(self.spark, self._output("tag", TAGGED_JOBS), self._job_schema())
 
     def job_skills(self) -> DataFrame:
         return read_parquet(self.spark, self._output("tag", JOB_SKILLS), schemas.NAMED_PAIRS)
@@ -111,8 +117,15 @@ class Workspace:
         return Snapshot(self.spark, self.path(MODEL))
 
     def export(self, table: str) -> DataFrame:
-        """One of the nine exported tables, read back with its declared types."""
-        return read_csv(self.spark, self._output("export", EXPORTS, table), schemas.EXPORTS[table])
+        """One of the exported tables, read back with its declared types."""
+        declared = schemas.FLAGGED_EXPORTS if self._counted("export", "placeholder_summary") else schemas.EXPORTS
+        return read_csv(self.spark, self._output("export", EXPORTS, table), declared[table])
+
+    def _counted(self, stage: str, what: str) -> bool:
+        return what in self.finished().get(stage, {})
+
+    def _job_schema(self) -> StructType:
+        return schemas.FLAGGED_JOBS if self._counted("clean", "placeholders") else schemas.CLEANED_JOBS
 
     def _claim(self) -> None:
         """Outputs replace earlier ones, so refuse a folder where they would replace somebody else's files."""

@@ -46,8 +46,9 @@ def pages_to_raw_jobs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored page, how many postings it delivers, or why it delivers none."""
-    vocabulary = DataFolder(spark, data_dir).vocabulary()
-    return collection.page_report(collection.judge_pages(_parsed_pages(spark, data_dir), vocabulary))
+    data = DataFolder(spark, data_dir)
+    parsed = cards.parse_pages(data["listing_pages"], data["source_profiles"])
+    return collection.page_report(collection.judge_pages(parsed, data.vocabulary()))
 
 
 def crawl_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,4 +120,4 @@ def backfill_from_templates(spark: SparkSession, data_dir: str, as_of: date = PL
 
 def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return cards.parse_pages(data["listing_pages"], data["source_profiles"])
+    return cards.distinct_pages(cards.parse_pages(data["listing_pages"], data["source_profiles"]))

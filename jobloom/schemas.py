@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 TEXTS = ArrayType(TEXT)
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
@@ -59,6 +60,7 @@ RAW_JOBS = table(ingest_seq=LONG, run_date=DATE, **_RAW_TEXT)
 RAW_JOB_FILES = table(file_id=LONG, file_name=TEXT, run_date=DATE, csv_text=TEXT)
 LISTING_PAGES = table(page_id=LONG, source_name=TEXT, url=TEXT, html=TEXT, fetch_error=TEXT, scraped_at=INSTANT)
 PAGE_POSTINGS = table(source_rank=INT, page_id=LONG, card_pos=INT, **(_RAW_TEXT | {"scraped_at": INSTANT}))
+TOPPED_UP_POSTINGS = table(row_index=LONG, is_synthetic=FLAG, **types_of(PAGE_POSTINGS))
 
 # What is cleaned, staged and stored.
 
@@ -84,6 +86,7 @@ CLEANED_JOBS = table(
     source_url=TEXT,
     scraped_at=INSTANT,
 )
+FLAGGED_JOBS = table(**types_of(CLEANED_JOBS), is_synthetic=FLAG)
 NAMED_PAIRS = table(job_id=TEXT, skill=TEXT)
 STAGED_JOBS = table(load_seq=LONG, **types_of(CLEANED_JOBS))
 
@@ -103,7 +106,7 @@ SOURCE_PROFILES = table(
     source_rank=INT,
     url=TEXT,
     base_url=TEXT,
-    strict_location=BooleanType(),
+    strict_location=FLAG,
     card_selectors=TEXTS,
     **{f"{field}_selectors": TEXTS for field in CARD_FIELDS},
 )
@@ -145,3 +148,9 @@ EXPORTS = {
         salary_avg=DOUBLE,
     ),
 }
+
+# A run with placeholders marks each job, and says how much of each board is invented.
+FLAGGED_EXPORTS = EXPORTS | {
+    "jobs": FLAGGED_JOBS,
+    "placeholder_summary": table(source_name=TEXT, real_jobs=LONG, placeholder_jobs=LONG, real_salary_usd=DOUBLE),
+}

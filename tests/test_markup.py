@@ -1,6 +1,7 @@
 """The HTML helper, on markup that is made up, and often broken on purpose."""
 
 import random
+import time
 
 import pytest
 
@@ -33,6 +34,12 @@ from jobloom.operators.markup import Outline, resolve_url
         ("<div>" * 3000 + "<b>deep", "b", ["deep"]),
         ("<li>cut off <a href='/jo", "li", ["cut off"]),
         ("<li>a<![junk[ x ]]>b<?php y ?>c", "li", ["a b c"]),
+        ("<div class=c><svg><title/><path/></svg>Cook</div><div class=c>Driver</div>", ".c", ["Cook", "Driver"]),
+        ("<a href=/job/1><h3>Cook</a></h3> Acme <span>Kampot</span>", "a", ["Cook"]),
+        ("<li><a><h3>Cook</a> wanted</h3> Acme<li>b", "li", ["Cook wanted Acme", "b"]),
+        ("<textarea class=t>a <b> c</textarea>d", ".t", ["a <b> c"]),
+        ("<iframe><p>a</p></iframe><template><p>b</p></template><p>c", "p", ["c"]),
+        ("<table><tr><input><td>a<td>b</table>", "td:first-child", ["a"]),
     ],
 )
 def test_pages_are_read_as_a_browser_reads_them(html, selector, texts):
@@ -42,7 +49,7 @@ def test_pages_are_read_as_a_browser_reads_them(html, selector, texts):
 
 def test_attributes_are_decoded_without_damaging_query_strings():
     outline = Outline("""<a title='x>y' HREF = "?a=1&region=2&amp;b=&#233;">z</a><a href=/job/>""")
-    assert [link.href for link in outline.select("a")] == ["?a=1&region=2&b=é", "/job/"]
+    assert [link.attributes["href"] for link in outline.select("a")] == ["?a=1&region=2&b=é", "/job/"]
 
 
 def test_no_text_makes_reading_fail():
@@ -55,7 +62,17 @@ def test_no_text_makes_reading_fail():
 
 def test_a_search_within_an_element_sees_only_its_descendants():
     outline = Outline("<div>a<div>b</div></div><div>c</div>")
-    assert [outline.text(found) for found in outline.select("div", outline.select("div")[0])] == ["b"]
+    outer, inner, last = outline.select("div")
+    assert [outline.first("div", element) for element in (outer, inner, last)] == [inner, None, None]
+
+
+def test_deep_nesting_takes_linear_time():
+    started = time.process_time()
+    outline = Outline("<span class=c><a href=x>y</a></i></p>" * 40_000)
+    cards = outline.select(".c")
+    assert all(outline.text(card, 1) == "y" and outline.first("a[href]", card) for card in cards)
+    assert len(cards) == 40_000
+    assert time.process_time() - started < 5
 
 
 @pytest.mark.parametrize("selector", ["", "div p", "div > p", "#id", "td:not(.x)"])

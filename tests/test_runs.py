@@ -1,20 +1,22 @@
 """Whole runs: their results, their switches, and what happens when they stop."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from jobloom import schemas
 from jobloom.cli import main
 from jobloom.errors import ConfigurationError, MissingInputError
 from jobloom.markets.cambodia import VOCABULARY
+from jobloom.operators.collection import CollectionSettings
 from jobloom.plans import stages
 from jobloom.plans.run import run_stages
-from jobloom.plans.workspace import Workspace
+from jobloom.plans.workspace import BOARD_REPORT, Workspace
 from jobloom.queries import exports
 from jobloom.sources.database import Database
 from jobloom.sources.tables import DataFolder
@@ -157,8 +159,10 @@ def test_the_load_says_so_when_it_has_no_database(data, workspace, caplog):
 
 
 def test_running_a_stage_again_withdraws_the_later_ones(workspace):
-    for stage in ("clean", "tag", "export"):
+    for stage in ("clean", "tag", "load", "export"):
         workspace.finish(stage, {})
+    workspace.begin("load")
+    assert list(workspace.finished()) == ["clean", "tag", "export"]
     workspace.begin("tag")
     assert list(workspace.finished()) == ["clean"]
 
@@ -182,10 +186,58 @@ def test_files_that_the_library_did_not_write_are_never_replaced(data, workspace
 def test_placeholders_are_added_on_request_and_displace_no_real_posting(spark, data, workspace, uninterrupted):
     boards = exports.run_with_placeholders(spark, data.path, workspace.root)
     jobs, is_sample = workspace.export("jobs"), "startswith(job_id, 'SAMPLE-')"
-    assert tuples(jobs.where(f"NOT {is_sample}")) == uninterrupted["jobs"]
+    assert tuples(jobs.where(f"NOT {is_sample}").drop("is_synthetic")) == uninterrupted["jobs"]
+    assert jobs.where(f"is_synthetic IS DISTINCT FROM {is_sample}").isEmpty()
     shortfalls = tuples(run_sql("source_shortfall", data.path), "source_name", "shortfall")
     assert tuples(jobs.where(f"{is_sample} AND date_posted IS NOT NULL").groupBy("source_name").count()) == shortfalls
-    assert_same_rows(boards, run_sql("source_summary", stored_jobs=jobs.toArrow()))
+    assert tuples(boards.where("placeholder_jobs > 0"), "source_name", "placeholder_jobs") == shortfalls
+    assert boards.where("real_jobs + placeholder_jobs != job_count").isEmpty()
+    summary = boards.select(*schemas.EXPORTS["source_summary"].names)
+    assert_same_rows(summary, run_sql("source_summary", stored_jobs=jobs.toArrow()))
+
+
+def test_a_failing_board_is_reported_and_topped_up_while_the_others_deliver(spark, data_dir, workspace):
+    data = DataFolder(spark, data_dir)
+    inputs = {"pages": data["listing_pages"], "profiles": data["source_profiles"]}
+    run_stages(workspace, data.vocabulary(), **inputs, settings=CollectionSettings(cap=None), only=["collect"])
+    delivered = tuples(workspace.page_postings(), "source_rank", "page_id", "card_pos", "source_name")
+    failing = delivered[0][-1]
+
+    broken = F.when(F.col("source_name") == failing, F.lit(["ul > li"])).otherwise(F.col("card_selectors"))
+    inputs |= {"profiles": inputs["profiles"].withColumn("card_selectors", broken), "templates": data["backfill_templates"]}
+    settings = CollectionSettings(cap=None, quota=40, as_of=date(2026, 3, 15))
+    counts = run_stages(workspace, data.vocabulary(), **inputs, settings=settings).counts
+
+    expected = []
+    for _, board in tuples(data["source_profiles"], "source_rank", "source_name"):
+        real = [(board, False, page, card) for _, page, card, name in delivered if name == board != failing]
+        expected += real + [(board, True, None, None)] * (40 - len(real))
+    found = tuples(workspace.page_postings(), "row_index", "source_name", "is_synthetic", "page_id", "card_pos")
+    assert found == [(index, *row) for index, row in enumerate(expected, start=1)]
+
+    (report,) = records(spark.read.parquet(workspace.path(BOARD_REPORT)).where(F.col("source_name") == failing))
+    assert (report["real_postings"], report["placeholders"]) == (0, 40)
+    assert "ul > li" in report["reason"]
+    invented = sum(row[1] for row in expected)
+    assert counts["collect"]["placeholders"] == workspace.export("jobs").where("is_synthetic").count() == invented
+
+
+def test_resuming_with_other_profiles_templates_or_settings_is_refused(data, workspace):
+    given = {
+        "pages": data["listing_pages"],
+        "profiles": data["source_profiles"],
+        "settings": CollectionSettings(as_of=date(2026, 3, 15)),
+    }
+    run_stages(workspace, data.vocabulary(), **given, only=["collect"])
+    changes = {
+        "profiles": given["profiles"].withColumn("title_selectors", F.lit(["b"])),
+        "templates": data["backfill_templates"],
+        "settings": CollectionSettings(cap=7),
+    }
+    for name, changed in changes.items():
+        with pytest.raises(ConfigurationError, match=f"other {name}"):
+            run_stages(workspace, data.vocabulary(), **given | {name: changed}, resume=True)
+    assert run_stages(workspace, data.vocabulary(), **given, only=["collect"], resume=True).reused == ["collect"]
 
 
 def test_a_run_needs_exactly_one_input(data, workspace):
@@ -226,6 +278,17 @@ def test_the_command_line_takes_hand_kept_profiles(spark, tmp_path):
     assert tuples(Workspace(spark, str(tmp_path / "out")).export("category_summary")) == [("Healthcare", 5, 1, 1, 300)]
 
 
+@pytest.mark.parametrize(("options", "quota"), [(["--target", "1301"], 101), (["--target", "1301", "--quota", "60"], 60)])
+def test_the_command_line_takes_cap_target_and_quota(small_dir, workspace, options, quota):
+    tables = {"--pages": "listing_pages", "--profiles": "source_profiles", "--templates": "backfill_templates"}
+    inputs = [part for option, table in tables.items() for part in (option, f"{small_dir}/{table}.parquet")]
+    fixed = ["--out", workspace.root, "--run-date", "2026-03-15", "--cap", "6", "--stages", "collect"]
+    assert main(["run", *inputs, *options, *fixed]) == 0
+    postings = workspace.page_postings()
+    assert set(tuples(postings.groupBy("source_name").count(), "count")) == {(quota,)}
+    assert max(tuples(postings.dropna(subset="page_id").groupBy("page_id").count(), "count")) == (6,)
+
+
 def test_the_command_line_answers_a_query(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "top_companies" in capsys.readouterr().out
