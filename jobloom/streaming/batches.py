@@ -1,22 +1,40 @@
 """What the streaming jobs share: reading arrivals, applying each batch exactly once, and replaying a table.
 
-Late rows always count in these jobs, so no watermark could ever expire what they remember. They therefore keep
-their memory in the same Parquet snapshot as their output, where it grows on shared storage rather than in
-executors, and where it changes together with that output.
+Late rows always count in these jobs, so no watermark ever expires what they remember. The keys that they have seen
+are kept in Spark's RocksDB state store, on disk, where a batch looks up only its own.
 """
 
 import json
-from collections.abc import Callable
+import sys
+import uuid
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from jobloom.distribute import BROADCAST_BYTES, broadcast_if_few, estimated_bytes
+from jobloom.distribute import BROADCAST_BYTES, estimated_bytes, sieve, task_count
 from jobloom.sources.snapshots import Snapshot
-from jobloom.storage import Location, materialize
+from jobloom.storage import Location
+
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# `first_ever` sorts a task's rows in so many pieces, one at a time.
+PIECES_PER_TASK = 16
+
+# The sorting code travels with its tasks, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def arrivals(spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -31,11 +49,13 @@ def start_publishing(
     apply: Callable[[DataFrame, Snapshot], object],
     every: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Let `apply` change the snapshot in `out_dir` for each batch, and publish the changes together.
 
     The query looks for arrivals `every` so often, say `"1 minute"`, or else stops when all present are done. A
-    batch that Spark offers again after a restart is skipped if it was published.
+    batch that Spark offers again after a restart is skipped if it was published. The query has a session of its
+    own; its state has `state_partitions`, or else as many as a shuffle has at the first start.
     """
     checkpoint, snapshot = f"{out_dir}/checkpoint", Snapshot(stream.sparkSession, out_dir)
 
@@ -43,7 +63,7 @@ def start_publishing(
         query_id = json.loads(Location(snapshot.spark, f"{checkpoint}/metadata").first_line())["id"]
         tag = f"{query_id}/{batch_id}"
         if snapshot.tag == tag:
-            # Spark saves a batch's aggregation state only when its rows are read.
+            # Spark saves a batch's state only when its rows are read.
             batch.write.format("noop").mode("append").save()
             return
         apply(batch, snapshot)
@@ -51,16 +71,40 @@ def start_publishing(
         snapshot.publish(tag)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    settings = STATE_SETTINGS | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
+    writer = _in_own_session(stream, settings).writeStream.outputMode(output_mode).foreachBatch(publish)
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+def first_ever(stream: DataFrame, key: str, order: str) -> DataFrame:
+    """The first row of each key in a stream whose batches come in `order`.
+
+    The state store would keep any row of a batch, and a stream allows no window. So Arrow picks each batch's first
+    rows: once before the shuffle, so that no task sends on a hot key's rows, and once after it.
+    """
+
+    def firsts(rows: pa.Table) -> pa.Table:
+        in_order = pc.sort_indices(rows[order])
+        keys = rows[key].take(in_order)
+        return rows.take(in_order.take(pc.index_in(keys.unique(), keys)))
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(firsts, batches)
+
+    pieces = PIECES_PER_TASK * task_count(stream.sparkSession)
+    thinned = stream.mapInArrow(of_batches, stream.schema).withColumn("_piece", F.pmod(F.xxhash64(key), F.lit(pieces)))
+    # Spark hands instants over in the session's time zone, but takes them back only in UTC.
+    declared = to_arrow_schema(thinned.schema)
+    of_batch = thinned.groupBy("_piece").applyInArrow(lambda rows: firsts(rows).cast(declared), thinned.schema)
+    return of_batch.drop("_piece").dropDuplicates([key])
 
 
 def matching(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of `history` with a key of the batch. If the keys are few, history is filtered where it lies."""
+    """The rows of `history` with a key of the batch. History is filtered where it lies, whatever the batch's size."""
     keys = batch.select(key)
-    is_small = estimated_bytes(batch) <= BROADCAST_BYTES
-    keys = F.broadcast(keys) if is_small else broadcast_if_few(materialize(keys.distinct()))
-    return history.join(keys, key, "left_semi")
+    if estimated_bytes(batch) <= BROADCAST_BYTES:
+        return history.join(F.broadcast(keys), key, "left_semi")
+    return sieve(history, key, keys).join(keys.distinct(), key, "left_semi")
 
 
 def unseen(batch: DataFrame, snapshot: Snapshot, table: str, key: str) -> DataFrame:
@@ -85,3 +129,17 @@ def replay(
         delivery = delivery if up_to is None else delivery.where(F.col(order) <= up_to)
         delivery.write.mode("append").parquet(inbox)
         start(arrivals(table.sparkSession, inbox, table.schema)).awaitTermination()
+
+
+def _in_own_session(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same stream in a copy of its session with other settings, so that no job beside it is affected."""
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for name, value in (shared.conf.getAll | settings).items():
+        if own.conf.isModifiable(name) or own.conf.get(name, None) is None:
+            own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)

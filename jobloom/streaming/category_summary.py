@@ -44,6 +44,12 @@ def apply_contributions(snapshot: Snapshot, changes: DataFrame) -> None:
     snapshot.replace("category_summary", totals.where(F.col("job_count") > 0))
 
 
+def sum_up_members(snapshot: Snapshot) -> None:
+    """Replace the log by one row for each present member, so that it does not grow with the number of batches."""
+    totals = snapshot["category_members"].groupBy("member").agg(F.sum("jobs").alias("jobs"))
+    snapshot.replace("category_members", totals.where(F.col("jobs") != 0))
+
+
 def _log_members(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
     """Log the changes by employer and place, and return +1 or -1 for each that entered or left a category."""
     gains = (

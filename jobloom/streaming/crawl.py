@@ -4,60 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jobloom.distribute import concurrently, first_per_key
+from jobloom.distribute import concurrently
 from jobloom.functions.dates import iso_instant, utc_date
 from jobloom.functions.names import standard_source
 from jobloom.operators import cleaning, collection
 from jobloom.operators.cards import parse_pages
-from jobloom.session import changed_settings
 from jobloom.sources.snapshots import Snapshot
 from jobloom.storage import materialize
-from jobloom.streaming.batches import start_publishing, unseen
+from jobloom.streaming.batches import first_ever, start_publishing
 from jobloom.vocabulary import Vocabulary
 
 
 def start_page_ingest(
     pages: DataFrame, profiles: DataFrame, vocabulary: Vocabulary, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add the postings of arriving pages to the table `postings`, and each page's outcome to `pages`.
+    """Add the postings of arriving pages to the table `postings`, and each page's outcome to `pages`, once each."""
 
-    That report is also the memory of which pages were read, so a page that arrives again is not even parsed.
-    """
-
-    def ingest(batch: DataFrame, snapshot: Snapshot) -> None:
-        fresh = unseen(batch.dropDuplicates(["page_id"]), snapshot, "pages", "page_id")
-        judged = materialize(collection.judge_pages(parse_pages(fresh, profiles), vocabulary))
+    def ingest(fresh: DataFrame, snapshot: Snapshot) -> None:
+        judged = materialize(collection.judge_pages(fresh, vocabulary))
         concurrently(
             snapshot.spark,
             postings=lambda: snapshot.append("postings", collection.page_postings(judged)),
             pages=lambda: snapshot.append("pages", collection.page_report(judged)),
         )
 
-    return start_publishing(pages, out_dir, ingest, every)
+    return start_publishing(first_ever(parse_pages(pages, profiles), "page_id", "scraped_at"), out_dir, ingest, every)
 
 
 def start_cleaning(raw: DataFrame, vocabulary: Vocabulary, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Add each distinct posting to the table `jobs` when it is first sighted.
 
-    If batches come in `ingest_seq` order, the table equals that of batch cleaning. `dropDuplicates` could not
-    promise that, because within a batch it keeps any row rather than the first.
+    If batches come in `ingest_seq` order, the table equals that of batch cleaning.
     """
 
-    def first_ever(rows: DataFrame, snapshot: Snapshot, memory: str, key: str) -> DataFrame:
-        return unseen(first_per_key(rows, key, "ingest_seq"), snapshot, memory, key)
-
-    def clean(batch: DataFrame, snapshot: Snapshot) -> None:
-        new_ids = first_ever(cleaning.with_job_id(batch), snapshot, "seen_ids", "job_id")
-        identified = materialize(cleaning.with_identity(new_ids, vocabulary))
-        new_keys = materialize(first_ever(identified, snapshot, "seen_keys", "duplicate_key"))
-        concurrently(
-            snapshot.spark,
-            jobs=lambda: snapshot.append("jobs", cleaning.finish_postings(new_keys, vocabulary)),
-            ids=lambda: snapshot.append("seen_ids", identified.select("job_id")),
-            keys=lambda: snapshot.append("seen_keys", new_keys.select("duplicate_key")),
-        )
+    def clean(new_postings: DataFrame, snapshot: Snapshot) -> None:
+        snapshot.append("jobs", cleaning.finish_postings(new_postings, vocabulary))
 
-    return start_publishing(raw, out_dir, clean, every)
+    new_ids = first_ever(cleaning.with_job_id(raw), "job_id", "ingest_seq")
+    identified = cleaning.with_identity(new_ids, vocabulary)
+    return start_publishing(first_ever(identified, "duplicate_key", "ingest_seq"), out_dir, clean, every)
 
 
 def start_daily_source_counts(
@@ -72,8 +57,7 @@ def start_daily_source_counts(
     def replace(counts: DataFrame, snapshot: Snapshot) -> None:
         snapshot.replace("daily_source_counts", counts)
 
-    with changed_settings(raw.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-        return start_publishing(daily_source_counts(raw), out_dir, replace, every, output_mode="complete")
+    return start_publishing(daily_source_counts(raw), out_dir, replace, every, "complete", state_partitions)
 
 
 def daily_source_counts(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from jobloom.operators.merging import latest_versions, refused_jobs, storable_jo
 from jobloom.sources.snapshots import Snapshot
 from jobloom.storage import materialize
 from jobloom.streaming.batches import matching, start_publishing, unseen
-from jobloom.streaming.category_summary import apply_contributions, contributions
+from jobloom.streaming.category_summary import apply_contributions, contributions, sum_up_members
 
 BATCHES_PER_BASE = 32
 
@@ -53,6 +53,8 @@ def start_upserting(
         if len(snapshot.folders("job_changes")) >= batches_per_base:
             snapshot.replace("base_jobs", _current_versions(snapshot))
             snapshot.clear("job_changes")
+            if "category_summary" in snapshot:
+                sum_up_members(snapshot)
 
     return start_publishing(staged, out_dir, merge, every)
 

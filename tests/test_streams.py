@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,6 +68,37 @@ def test_history_is_matched_against_small_and_large_batches(spark, batch_rows):
     assert tuples(matching(spark.range(2, 6), batch, "id")) == [(2,)]
 
 
+def shuffled_rows(node):
+    own = node.metrics().get("shuffleRecordsWritten")
+    children = (node.children().apply(n) for n in range(node.children().size()))
+    return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled_rows, children))
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_large_batch_shuffles_no_more_after_ten_times_the_history(spark, with_settings, monkeypatch):
+    monkeypatch.setattr("jobloom.streaming.batches.BROADCAST_BYTES", 0)
+    moved = []
+    with with_settings({"spark.sql.adaptive.enabled": "false"}):
+        for history in (300_000, 3_000_000):
+            found = matching(spark.range(history), spark.range(0, 300_000, 10), "id").groupBy().count()
+            assert found.collect() == [(30_000,)]
+            moved.append(shuffled_rows(found._jdf.queryExecution().executedPlan()))
+    assert 0 < moved[1] < 1.01 * moved[0]
+
+
+def test_cleaning_touches_only_the_state_of_its_batch_and_no_setting_of_the_session(spark, tmp_path, monkeypatch):
+    inbox, settings, touched = str(tmp_path / "inbox"), spark.conf.getAll, []
+    monkeypatch.setattr(spark.conf, "set", pytest.fail)
+    for start, end in pairwise([0, 500, 600, 5600, 5700]):
+        sightings = [{"ingest_seq": n, "job_id": str(n), "job_title": f"Cook {n}"} for n in range(start, end)]
+        frame(spark, schemas.RAW_JOBS, sightings).write.mode("append").parquet(inbox)
+        job = crawl.start_cleaning(arrivals(spark, inbox, schemas.RAW_JOBS), VOCABULARY, str(tmp_path / "out"))
+        job.awaitTermination()
+        touched.append([(state.numRowsUpdated, state.numRowsTotal - end) for state in job.lastProgress.stateOperators])
+    assert touched[1] == touched[3] == [(100, 0), (100, 0)]
+    assert spark.conf.getAll == settings
+
+
 def test_a_replay_delivers_every_row_once_in_ascending_batches(spark, tmp_path):
     batches = []
     start = partial(start_publishing, out_dir=str(tmp_path / "out"), apply=lambda rows, _: batches.append(tuples(rows)))
@@ -142,4 +174,5 @@ def test_a_moved_job_leaves_its_category_and_a_late_older_version_loses(spark, d
     deliver(job, schemas.STAGED_JOBS, [cook | {"load_seq": -5, "location": "Kep", "salary_avg": 416.665}])
     tables = deliver(job, schemas.STAGED_JOBS, [cook | {"load_seq": -9, "job_category": "Late"}])
     assert tuples(category_summary(tables)) == [(None, 1, 0, 1, 416.67)]
+    assert tables.row_count("category_members") == 1
     assert tuples(jobs_table.current_jobs(tables), "job_id", "job_category") == [("a", None)]
