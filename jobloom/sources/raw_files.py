@@ -1,19 +1,19 @@
 """Delivered CSV files of sightings, each with a header of its own.
 
 Spark's CSV source binds one schema to all files by position and cannot number records or tell a short one from
-an over-long one. So each file is a row here, and built-in regular expressions cut it into records and fields.
+an over-long one. So built-in regular expressions cut the text into records and fields here.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobloom.distribute import ROW_GROUP_BYTES, spread, with_group_totals
+from jobloom.distribute import ROW_GROUP_BYTES, broadcast_if_few, spread, task_count, with_group_totals
 from jobloom.functions.dates import utc_date
 from jobloom.functions.text import constant
 from jobloom.schemas import RAW_COLUMNS
-from jobloom.storage import existing
+from jobloom.storage import existing, materialize
 
 # What spreadsheets and data tools write for a missing value.
 MISSING_TOKENS = (
@@ -29,20 +29,25 @@ _NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)
 
 
 def read_raw_files(spark: SparkSession, path: str, run_date: date | None = None) -> DataFrame:
-    """A CSV file, or those of a folder, as a table of files that arrived in the order of their paths.
+    """The lines of a CSV file, or of those in a folder, for `file_records`. Files count in the order of their paths.
 
-    Without `run_date`, each file counts as delivered on the day it was last changed.
+    A file of any size is read by as many tasks as it has blocks. Without `run_date`, each file counts as delivered
+    on the day it was last changed.
     """
-    return spark.read.load(existing(spark, path), "binaryFile", pathGlobFilter="*.csv").select(
-        F.col("path").alias("file_id"),
-        (F.lit(run_date) if run_date else utc_date("modificationTime")).alias("run_date"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    return spark.read.text(existing(spark, path), lineSep="\n", pathGlobFilter="*.csv").select(
+        F.col("_metadata.file_path").alias("file_id"),
+        (F.lit(run_date) if run_date else utc_date("_metadata.file_modification_time")).alias("run_date"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_order"),
+        F.make_valid_utf8("value").alias("line"),
     )
 
 
 def file_records(files: DataFrame) -> DataFrame:
     """One row for each data record, numbered by `row_no`, with the 14 raw columns bound by header name.
 
+    `files` has each file in a `csv_text`, or comes from `read_raw_files`.
+
     `problem` is null for a usable record. Otherwise it is `unclosed_quote` or `too_many_fields`, with the text in
     `record`, or `lost_file` or `empty_file` on the single row that stands for a file without records.
     """
@@ -52,20 +57,20 @@ def file_records(files: DataFrame) -> DataFrame:
         .when(_is_unclosed(F.col("fields")), "unclosed_quote")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
     )
-    header = F.col("header")
-    positions = F.transform(constant(RAW_COLUMNS, "array<string>"), lambda name: F.array_position(header, name) - 1)
-    values = F.transform(F.transform("fields", _unquoted), lambda value: F.when(~value.isin(*MISSING_TOKENS), value))
+
+    def value(index: int) -> Column:
+        field = _unquoted(F.get("fields", F.get("positions", index)))
+        return field.alias(RAW_COLUMNS[index])
+
     return (
-        _with_records(files)
-        .withColumns({"width": F.size(header), "positions": positions.cast("array<int>")})
-        .select("*", F.posexplode_outer("records").alias("position", "record"))
+        (_records_of_texts if "csv_text" in files.columns else _records_of_lines)(files)
         .withColumn("fields", _fields(F.col("record")))
-        .withColumns({"problem": problem, "fields": values})
+        .select("file_id", "row_no", "run_date", *map(value, range(len(RAW_COLUMNS))), problem.alias("problem"), "record")
         .select(
             "file_id",
-            (F.col("position") + 1).alias("row_no"),
+            "row_no",
             "run_date",
-            *(F.get("fields", F.get("positions", index)).alias(name) for index, name in enumerate(RAW_COLUMNS)),
+            *(F.when(~F.col(name).isin(*MISSING_TOKENS), F.col(name)).alias(name) for name in RAW_COLUMNS),
             "problem",
             F.when(F.isnotnull("problem"), F.col("record")).alias("record"),
         )
@@ -101,6 +106,95 @@ def audit_files(files: DataFrame) -> DataFrame:
     return repeats.withColumn("repeat_of", F.nullif("repeat_of", "file_id")).drop("content")
 
 
+def _records_of_texts(files: DataFrame) -> DataFrame:
+    return (
+        _with_records(files)
+        .select("file_id", "run_date", "lost", *_layout(F.col("header")), "records")
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("row_no", F.col("position") + 1)
+    )
+
+
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted field runs over.
+
+    A block does not know whether it begins inside quotes, so it counts its records for both cases. One row for each
+    block then tells which case holds, and how many records came before.
+    """
+    line, cases = F.col("line"), {"out": False, "in": True}
+    in_block = Window.partitionBy("file_id", "block").orderBy("line_order")
+    in_file = Window.partitionBy("file_id").orderBy("block")
+
+    def ends_inside(begins_inside: bool) -> Column:
+        fields = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+        return F.when(line.contains('"'), F.concat(F.lit('"' * begins_inside), line).rlike(fields)).otherwise(begins_inside)
+
+    def records_begun(case: str) -> Column:
+        return F.count_if(~F.col(f"begins_{case}") & ~line.isin("", "\r")).over(in_block)
+
+    marked = materialize(
+        lines.withColumns({f"from_{case}": ends_inside(inside) for case, inside in cases.items()})
+        .withColumns({f"begins_{case}": _begins_inside(in_block, inside) for case, inside in cases.items()})
+        .withColumns({f"records_{case}": records_begun(case) for case in cases})
+    )
+
+    def by_case(inside: str, name: str) -> Column:
+        return F.when(F.col(inside), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
+
+    blocks = (
+        marked.groupBy("file_id", "block")
+        .agg(
+            *(F.max_by(by_case(f"begins_{case}", "from"), "line_order").alias(f"from_{case}") for case in cases),
+            *(F.max(f"records_{case}").alias(f"records_{case}") for case in cases),
+        )
+        .withColumn("inside", _begins_inside(in_file, False))
+        .select("file_id", "block", "inside", by_case("inside", "records").alias("records"))
+        .withColumn("earlier", F.sum("records").over(in_file) - F.col("records"))
+        .withColumn("records", F.sum("records").over(Window.partitionBy("file_id")))
+    )
+    numbered = marked.join(broadcast_if_few(materialize(blocks)), ["file_id", "block"]).select(
+        "file_id",
+        "run_date",
+        (F.col("records") < 2).alias("is_empty"),
+        F.greatest(F.col("earlier") + by_case("inside", "records") - 1, F.lit(0)).cast("int").alias("row_no"),
+        F.when(by_case("inside", "begins") | ~line.isin("", "\r"), F.struct("block", "line_order", "line")).alias("piece"),
+    )
+
+    def joined(pieces: DataFrame) -> DataFrame:
+        text = F.array_join(F.sort_array(F.collect_list("piece"))["line"], "\n")
+        whole = pieces.groupBy("file_id", "row_no", "run_date").agg(text.alias("record"))
+        record = F.col("record")
+        return whole.withColumn("record", F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
+
+    header = F.transform(_fields(F.col("record")), _unquoted)
+    layouts = joined(numbered.where("row_no = 0")).select("file_id", header.alias("header"))
+    data = numbered.where("row_no > 0 OR is_empty").repartition(task_count(lines.sparkSession), "file_id", "row_no")
+    return (
+        joined(data)
+        .join(broadcast_if_few(materialize(layouts.select("file_id", *_layout(F.col("header"))))), "file_id")
+        .withColumns({name: F.when(F.col("row_no") > 0, F.col(name)) for name in ("record", "row_no")})
+        .withColumn("lost", F.lit(False))
+    )
+
+
+def _begins_inside(in_order: WindowSpec, at_first: bool) -> Column:
+    """Whether each piece of text begins inside quotes, from whether each ends there `from_out` and `from_in`.
+
+    A piece keeps the state, flips it, or settles it whatever it was. So the state is that of the last piece that
+    settled it, flipped as often as it was since.
+    """
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if(F.col("from_out") & ~F.col("from_in")).over(before)
+    settled = F.when(F.col("from_out") == F.col("from_in"), F.col("from_out").cast("int") + flips)
+    return (F.coalesce(F.last(settled, ignorenulls=True).over(before), F.lit(int(at_first))) + flips) % 2 == 1
+
+
+def _layout(header: Column) -> list[Column]:
+    """How many fields a header has, and at which of them each raw column is."""
+    positions = F.transform(constant(RAW_COLUMNS, "array<string>"), lambda name: F.array_position(header, name) - 1)
+    return [F.size(header).alias("width"), positions.cast("array<int>").alias("positions")]
+
+
 def _with_records(files: DataFrame) -> DataFrame:
     """Add `lost`, the names in the `header` and the texts of the data `records`."""
     lines = F.coalesce(F.regexp_extract_all("csv_text", F.lit(_NEXT_RECORD), 1), F.array())
@@ -123,5 +217,11 @@ def _is_unclosed(fields: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
+    # Most quoted fields hold no further quote, and need no pattern.
+    plain = F.btrim(field, F.lit('"'))
     inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED})"?(.*)', group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when((F.octet_length(plain) == F.octet_length(field) - 2) & field.endswith('"') & ~plain.contains('"'), plain)
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )

@@ -4,6 +4,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobloom import schemas
 from jobloom.errors import MissingInputError
@@ -60,12 +61,28 @@ def test_the_stored_files(spark, data_dir):
     assert_same_rows(collection.raw_file_audit(spark, data_dir), list(expected_audit(files)))
 
 
-def test_random_text_is_read_like_a_character_by_character_reader(spark):
+def random_texts(count, longest):
     rng = random.Random(7)
     headers = ["job_id,salary,x\n", '\N{BYTE ORDER MARK}"salary",job_id,salary\r\n', "\n\r\njob_id\n", ""]
     pieces = ['"', '"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é🙂", " ", "\\", "NA", "\N{BYTE ORDER MARK}"]
-    texts = [rng.choice(headers) + "".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(1500)]
-    files = as_files([None, None, "", "", *texts])
+    return [rng.choice(headers) + "".join(rng.choices(pieces, k=rng.randint(0, longest))) for _ in range(count)]
+
+
+def test_files_on_disk_are_read_alike_however_they_are_cut_into_blocks(spark, tmp_path, with_settings):
+    texts = [f"{text}\n" for text in (*random_texts(60, 25), *random_texts(20, 2000))]
+    for number, text in enumerate(texts, start=1):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    with with_settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}):
+        lines = read_raw_files(spark, str(tmp_path), RUN_DATE)
+        assert lines.select("file_id", "block").distinct().count() > len(texts) + 50
+        found = file_records(lines).withColumn("file_id", F.regexp_extract("file_id", r"(\d+)\.csv", 1).cast("long"))
+        assert_same_rows(usable(found), list(expected_postings(as_files(texts))))
+        in_cells = file_records(frame(spark, schemas.RAW_JOB_FILES, as_files(texts)))
+        assert tuples(found, "file_id", "row_no", "problem") == tuples(in_cells, "file_id", "row_no", "problem")
+
+
+def test_random_text_is_read_like_a_character_by_character_reader(spark):
+    files = as_files([None, None, "", "", *random_texts(1500, 25)])
     delivered = frame(spark, schemas.RAW_JOB_FILES, files)
     assert_same_rows(usable(file_records(delivered)), list(expected_postings(files)))
     assert_same_rows(audit_files(delivered), list(expected_audit(files)))
