@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from jobloom.distribute import spread
 from jobloom.functions.dates import iso_instant
 from jobloom.functions.names import standard_company, standard_source, standard_title
-from jobloom.operators import cleaning, duplicates, places
+from jobloom.operators import cleaning, duplicates, history, places
 from jobloom.plans import stages
 from jobloom.plans.workspace import Workspace
 from jobloom.schemas import SALARY_COLUMNS
-from jobloom.sources.tables import DataFolder
+from jobloom.sources.tables import DataFolder, read_parquet, write_parquet
 
 
 def clean_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,6 +102,14 @@ def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.posting_lifetimes(_sightings(spark, data_dir))
 
 
+def posting_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return each advert's versions: the edits to its title, employer, place and pay from run to run."""
+    data, path = DataFolder(spark, data_dir), Workspace.at(spark, out_dir).extract_path("posting_history")
+    versions = history.posting_versions(data["raw_jobs"], data.vocabulary())
+    write_parquet(versions, path)
+    return read_parquet(spark, path, versions.schema)
+
+
 def _raw_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(DataFolder(spark, data_dir)["raw_jobs"])
 
