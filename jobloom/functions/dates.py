@@ -24,6 +24,9 @@ DAYS_PER_MONTH = 30
 LARGEST_AGE = 9999
 
 _ISO = rf"\A{SPACE}*({_YEAR}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?){SPACE}*\z"
+_SHORTENED_ISO = (
+    rf"\A({_YEAR}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d){{0,2}}))(?:(?<=:\d\d:\d\d)[.,]\d+)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+)
 _SECONDS_PER_DAY = 86_400
 
 
@@ -55,7 +58,14 @@ def posted_date(text: Column, as_of: Column, formats: Mapping[str, str] = DATE_F
         F.when(F.rlike(text, F.lit(rf"\A{shape}\z")), F.try_to_date(text, pattern))
         for pattern, shape in formats.items()
     )
-    return F.coalesce(utc_date(iso_instant(text)), *absolute, F.date_sub(as_of, _age_in_days(text)))
+    return F.coalesce(utc_date(_any_iso_instant(text)), *absolute, F.date_sub(as_of, _age_in_days(text)))
+
+
+def _any_iso_instant(text: Column) -> Column:
+    """`iso_instant`, also for a time that stops at the hour or the minute and an offset such as `+0700` or `+07`."""
+    local, offset = (F.regexp_extract(text, _SHORTENED_ISO, group) for group in (1, 2))
+    zoned = F.concat(F.overlay(F.lit("yyyy-mm-ddT00:00:00"), local, 1), F.overlay(F.lit("Z"), offset, 1))
+    return F.when(text.rlike(_SHORTENED_ISO), zoned.try_cast("timestamp"))
 
 
 def _age_in_days(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """The twelve dashboard measures, for any grouping and any filters.
 
 Filters flow one way, from jobs and from skills into the pairs. A skill filter therefore changes the two link
-measures but never the number of jobs or their pay.
+measures but never the number of jobs or their pay. A pair that is stored twice is one link.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from jobloom.distribute import broadcast_if_small, join_null_safe, matrix_cells
 from jobloom.functions.labels import ENTRY_LEVEL, SENIOR_LEVEL
 from jobloom.functions.means import exact_mean, mean_of
 from jobloom.functions.text import or_default
-from jobloom.model import Model
+from jobloom.model import Model, distinct_pairs
 
 LEVEL = "experience_level"
 _LEVEL_MEASURES = {"entry_level_jobs": ENTRY_LEVEL, "senior_level_jobs": SENIOR_LEVEL}
@@ -58,9 +58,10 @@ def measures_by_skill(model: Model, by: str, job_filter: Column) -> DataFrame:
     """A matrix of job groups and skills: every skill shows the group's jobs and pay, and its own links."""
     jobs = model.jobs.where(job_filter)
     groups = jobs.groupBy(by).agg(F.count("*").alias("total_jobs"), exact_mean(jobs).alias("average_salary_usd"))
-    link_measures = {"total_job_skill_links": F.count("*"), "top_skill_job_count": F.count_distinct("job_id")}
+    link_measures = {"total_job_skill_links": F.count("*"), "top_skill_job_count": F.count("*")}
     links = (
-        model.pairs.join(jobs, "job_id")
+        distinct_pairs(model.pairs)
+        .join(jobs, "job_id")
         .groupBy(by, "skill_id")
         .agg(*(measure.alias(name) for name, measure in link_measures.items()))
     )
@@ -73,7 +74,7 @@ def _cells(jobs: DataFrame, pairs: DataFrame, by: Sequence[str], keep_orphans: b
 
     Pairs are counted for each job before they meet the jobs: having many skills gives a job no more weight.
     """
-    links = pairs.groupBy("job_id").agg(F.count("*").alias("links"))
+    links = pairs.groupBy("job_id").agg(F.size(F.collect_set("skill_id")).alias("links"))
     jobs = jobs.withColumn("is_job", F.lit(True))
     rows = jobs.unionByName(links, allowMissingColumns=True) if keep_orphans else jobs.join(links, "job_id", "left")
     return rows.groupBy(*by, F.col("location").alias("_place"), F.col("source_name").alias("_board")).agg(

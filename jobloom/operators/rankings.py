@@ -9,7 +9,7 @@ from jobloom.distribute import ranked
 from jobloom.functions.labels import ENTRY_LEVEL
 from jobloom.functions.means import exact_mean
 from jobloom.functions.text import constant
-from jobloom.model import Model, name_pairs
+from jobloom.model import Model
 from jobloom.operators.summaries import average_salary, grouped_by_each, job_count
 
 # How many items the sections of the exploration report show; the other sections show all.
@@ -78,7 +78,7 @@ def exploration_report(model: Model, lengths: Mapping[str, int] = EXPLORATION_LE
     """A first look at the market: boards, categories, locations and skills by jobs, and categories by pay."""
     sections = {"source": "source_name", "category": "job_category", "location": "location", "category_salary": "paid"}
     jobs = model.jobs.withColumn("paid", F.col("job_category"))
-    skills = grouped_by_each(name_pairs(model.pairs, model.skills), {"skill": "skill"}, job_count())
+    skills = grouped_by_each(model.named_pairs(), {"skill": "skill"}, job_count())
     by_pay = F.col("section") == "category_salary"
     items = (
         grouped_by_each(jobs, sections, job_count(), average_salary(jobs))

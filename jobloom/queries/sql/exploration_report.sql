@@ -3,7 +3,8 @@ WITH items AS (
     FROM stored_jobs GROUP BY 2
     UNION ALL SELECT 'category', job_category, count(*), NULL FROM stored_jobs GROUP BY 2
     UNION ALL SELECT 'location', location, count(*), NULL FROM stored_jobs GROUP BY 2
-    UNION ALL SELECT 'skill', skill_name, count(*), NULL FROM stored_job_skills JOIN stored_skills USING (skill_id) GROUP BY 2
+    UNION ALL SELECT 'skill', skill_name, count(DISTINCT job_id), NULL
+    FROM stored_job_skills JOIN stored_skills USING (skill_id) GROUP BY 2
     UNION ALL SELECT 'category_salary', job_category, count(*), avg(salary_avg) FROM stored_jobs GROUP BY 2
 )
 SELECT section, item,

@@ -5,6 +5,6 @@ SELECT count(*) AS total_jobs, count(DISTINCT company_name) AS total_companies,
        total_jobs / nullif(total_companies, 0) AS jobs_per_company,
        count(*) FILTER (experience_level = 'Entry level') AS entry_level_jobs,
        count(*) FILTER (experience_level = 'Senior level') AS senior_level_jobs,
-       (SELECT count(*) FROM stored_job_skills) AS total_job_skill_links,
+       (SELECT count(DISTINCT (job_id, skill_id)) FROM stored_job_skills) AS total_job_skill_links,
        (SELECT count(DISTINCT job_id) FROM stored_job_skills) AS top_skill_job_count
 FROM stored_jobs

@@ -1,5 +1,6 @@
 WITH jobs AS (
-    SELECT *, (SELECT count(*) FROM stored_job_skills WHERE job_id = stored_jobs.job_id) AS links FROM stored_jobs
+    SELECT *, (SELECT count(DISTINCT skill_id) FROM stored_job_skills WHERE job_id = stored_jobs.job_id) AS links
+    FROM stored_jobs
 ), slices AS (
     SELECT grouping(job_category, location) AS others, grouping(experience_level) AS all_levels,
            concat_ws(',', if(grouping(job_category) = 0, 'job_category', NULL), if(grouping(location) = 0, 'location', NULL),

@@ -158,7 +158,8 @@ def test_salary_phrases(spark):
 def test_posting_dates(spark):
     texts_by_date = {
         date(2026, 3, 5): ("2026-03-05", "5-mar-2026", "Mar 5, 2026", "20260305", "2026-03-05t23:59:59.9z"),
-        date(2026, 3, 4): ("2026-03-05T01:00:00+07:00", "03/04/2026"),
+        date(2026, 3, 4): ("2026-03-05T01:00:00+07:00", "2026-03-05T01:30:00+0700", "2026-03-05T01+07", "03/04/2026"),
+        date(2026, 3, 6): ("2026-03-06T10:30", "2026-03-06 23:59Z", "2026-03-05T22:00-03:30"),
         date(2026, 4, 13): ("13/04/2026",),
         date(2026, 3, 1): ("March\N{NO-BREAK SPACE}2026",),
         date(2026, 1, 1): ("2026",),
@@ -168,7 +169,7 @@ def test_posting_dates(spark):
         date(2026, 3, 14): ("Yesterday",),
         None: (
             "30+ days ago", "2 weeks ago", "3days ago", "10000 days ago, today", "9" * 30 + " days", "2026-02-30",
-            "31/02/2026", "0000", "12:30", "", None,
+            "31/02/2026", "0000", "12:30", "2026-03-05T25:00", "2026-03-05+07", "", None,
         ),
     }
     cases = {written: day for day, texts in texts_by_date.items() for written in texts}
