@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide how the jobs behave on large inputs."""
 
 import re
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,14 +11,16 @@ from jobloom.operators.cleaning import clean_postings, with_identity, with_job_i
 from jobloom.sources.tables import DataFolder
 
 QUERIES = queries.by_name()
-READS_HTML = {
-    "extract_cards",
-    "extract_card_fields",
-    "extract_card_links",
-    "selector_usage",
-    "page_outcomes",
-    "crawl_health_report",
+
+# Python reads HTML, merges chunks of a graph, and picks a batch's first rows in a stream. All else runs in the JVM.
+NEEDS_PYTHON = {
+    *("extract_cards", "extract_card_fields", "extract_card_links", "selector_usage", "page_outcomes"),
+    *("crawl_health_report", "pages_to_raw_jobs", "run_from_pages", "stream_page_ingest"),
+    *("duplicate_clusters", "company_name_groups"),
+    "stream_clean_postings",
 }
+# These reports show every cell of a matrix, empty or not.
+FULL_MATRICES = {"category_location_matrix", "measures_under_skill_filter"}
 
 
 def plan(rows):
@@ -29,13 +33,48 @@ def whole_plans(with_settings, many_partitions):
         yield
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, query in QUERIES.items() if "out_dir" not in query.__annotations__ and "stream" not in name]
-)
-def test_no_query_multiplies_tables_or_needs_python_for_more_than_html(spark, small_dir, name):
-    text = plan(QUERIES[name](spark, small_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", text)
-    assert text.count("MapInArrow") == (name in READS_HTML)
+@pytest.fixture(scope="module")
+def every_plan(spark, small_dir):
+    """For each query, the plans of all that it checkpoints, writes, collects, counts, streams and returns."""
+    plans, frame_class = defaultdict(list), type(spark.range(0))
+
+    def recorded(action):
+        def run(rows, *arguments, **options):
+            text = rows._jdf.queryExecution().analyzed().toString() if rows.isStreaming else plan(rows)
+            plans[spark.sparkContext.getLocalProperty("planned.query")].append(text)
+            return action(rows, *arguments, **options)
+
+        return run
+
+    def run_query(name):
+        spark.sparkContext.setLocalProperty("planned.query", name)
+        plans[name].append(plan(QUERIES[name](spark, small_dir)))
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        for action in ("checkpoint", "collect", "count", "isEmpty"):
+            patch.setattr(frame_class, action, recorded(getattr(frame_class, action)))
+        for writer in ("write", "writeStream"):
+            patch.setattr(frame_class, writer, property(recorded(getattr(frame_class, writer).fget)))
+        list(pool.map(run_query, QUERIES))
+    assert None not in plans
+    return {name: "\n".join(texts) for name, texts in plans.items()}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_of_a_query_multiplies_tables_or_needs_python_unannounced(every_plan, name):
+    text = every_plan[name]
+    assert "FileScan" in text
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas", text)
+    assert ("InArrow" in text) == (name in NEEDS_PYTHON)
+    assert ("_tile_row" in text) == (name in FULL_MATRICES)
+
+
+def test_no_shuffle_of_a_large_crawl_carries_html(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("jobloom.operators.cards.spread", lambda pages: pages)
+    for name in ("extract_cards", "page_outcomes"):
+        after_parsing, before_parsing = plan(QUERIES[name](spark, small_dir)).split("MapInArrow")
+        assert "html" not in after_parsing
+        assert not re.search(r"\bExchange", before_parsing)
 
 
 def test_cleaning_takes_one_scan_and_two_shuffles_and_repeats_no_text_work(spark, small_dir):
