@@ -17,13 +17,11 @@ import pyarrow as pa
 from jobloom.llm.batches import offsets_of, owners_of
 from jobloom.llm.fitting import Adam, sigmoid
 from jobloom.llm.html_blocks import Block
+from jobloom.llm.lstm import BidirectionalPass
 from jobloom.llm.words import SPLIT_AT_PUNCTUATION, word_hashes
 
 HASH_BUCKETS = 2**20
-PATH_SIZE, WORD_SIZE, MEASURES, BLOCK_SIZE, STATE_SIZE = 16, 4, 7, 32, 16
-
-# A bounded cell cannot drift, over thousands of blocks, to values that training never saw.
-CELL_LIMIT = 3.0
+PATH_SIZE, WORD_SIZE, MEASURES, BLOCK_SIZE, STATE_SIZE = 16, 4, 11, 32, 16
 
 
 class Pages(NamedTuple):
@@ -50,8 +48,11 @@ class Pages(NamedTuple):
     def joined(cls, parts: Sequence["Pages"]) -> "Pages":
         firsts = offsets_of(np.array([len(part.measures) for part in parts]))
         lengths, paths, words, counts, measures = zip(*parts, strict=True)
-        shifted = (np.hstack([own + [[first], [0]] for own, first in zip(bags, firsts, strict=False)]) for bags in (paths, words))
-        return cls(np.concatenate(lengths), *shifted, np.concatenate(counts), np.vstack(measures))
+
+        def renumbered(bags: Sequence[np.ndarray]) -> np.ndarray:
+            return np.hstack([own + np.array([[first], [0]]) for own, first in zip(bags, firsts, strict=False)])
+
+        return cls(np.hstack(lengths), renumbered(paths), renumbered(words), np.hstack(counts), np.vstack(measures))
 
 
 @dataclass(frozen=True)
@@ -82,29 +83,36 @@ def fit_block_labeller(
     """Minimise the logistic loss of every block by backpropagation through time."""
     random = np.random.default_rng(seed)
     pages = [Pages.of([blocks]) for blocks, _ in examples]
-    buckets = {}
-    for name, least_pages in (("path", 3), ("words", 0.02 * len(pages))):
-        values, counts = np.unique(np.concatenate([np.unique(getattr(page, name)[1]) for page in pages]), return_counts=True)
-        buckets[name] = values[counts >= least_pages]
+    labels = [np.array(own, bool) for _, own in examples]
+    tokens, on_pages = np.unique(np.concatenate([np.unique(page.path[1]) for page in pages]), return_counts=True)
+    buckets = {"path": tokens[on_pages >= 3], "words": _telling_words(Pages.joined(pages), np.concatenate(labels))}
 
-    labeller = BlockLabeller(initial_weights(len(buckets["path"]), len(buckets["words"]), random), buckets)
+    labeller = BlockLabeller(_initial_weights(len(buckets["path"]), len(buckets["words"]), random), buckets)
     pages = [labeller.known(page) for page in pages]
     optimiser = Adam(labeller.weights)
+    # Short pages are drawn more often, or their few blocks would count for nothing.
+    odds = np.array([max(len(own), 1) ** -0.5 for own in labels])
     for step in range(steps):
-        drawn = random.integers(len(pages), size=pages_per_step)
+        drawn = random.choice(len(pages), pages_per_step, p=odds / odds.sum())
         run = ForwardPass(labeller.weights, Pages.joined([pages[index] for index in drawn]))
-        gradients = run.gradients(np.concatenate([examples[index][1] for index in drawn]))
+        gradients = run.gradients(np.concatenate([labels[index] for index in drawn]))
         optimiser.step(gradients, 0.03 * (1 - step / steps))
-        # Words must keep proving their worth, or the labeller would learn the sample's passages by heart.
-        labeller.weights["words"] *= 0.98
     return labeller
 
 
-def initial_weights(tokens: int, words: int, random: np.random.Generator) -> dict[str, np.ndarray]:
+def _telling_words(pages: Pages, labels: np.ndarray) -> np.ndarray:
+    """The buckets whose share in main text is far from chance. With the others, passages would be learnt by heart."""
+    buckets, which, counts = np.unique(pages.words[1], return_inverse=True, return_counts=True)
+    in_main = labels[pages.words[0]]
+    excess = np.abs(np.bincount(which, in_main) / counts - in_main.mean())
+    return buckets[excess > np.maximum(6 * in_main.std() / np.sqrt(counts), 0.3)]
+
+
+def _initial_weights(tokens: int, words: int, random: np.random.Generator) -> dict[str, np.ndarray]:
     """Zero vectors for tokens and words, and random layers whose last row is their bias."""
     layers = {
         "block": (PATH_SIZE + WORD_SIZE + MEASURES + 1, BLOCK_SIZE),
-        "gates": (2, BLOCK_SIZE + 1, 4 * STATE_SIZE),
+        "entering": (2, BLOCK_SIZE + 1, 4 * STATE_SIZE),
         "recurrent": (2, STATE_SIZE, 4 * STATE_SIZE),
         "output": (BLOCK_SIZE + 2 * STATE_SIZE + 1, 1),
     }
@@ -114,94 +122,80 @@ def initial_weights(tokens: int, words: int, random: np.random.Generator) -> dic
 
 
 class ForwardPass:
-    """One forward pass over some pages, kept so that `gradients` can retrace it. Axis 0 of a state is the direction."""
+    """The `logits` of some pages' blocks, with the steps that led to them kept for `gradients`."""
 
     def __init__(self, weights: dict[str, np.ndarray], pages: Pages) -> None:
-        self.weights, self.pages, count = weights, pages, len(pages.measures)
-        self.word_shares = (1 / np.maximum(pages.word_counts, 1))[:, None].astype(np.float32)
-        path, words = (_bag_sums(weights[name], getattr(pages, name), count) for name in ("path", "words"))
-        self.inputs = _with_ones(path, words * self.word_shares, pages.measures)
-        self.blocks = np.tanh(self.inputs @ weights["block"])
-
-        # With the longest pages first, those that still have a block at a step are a prefix, and nothing is padded.
-        by_length = (-pages.lengths).argsort(kind="stable")
-        bounds, lengths = offsets_of(pages.lengths), pages.lengths[by_length]
-        active = (-lengths).searchsorted(-np.arange(lengths.max(initial=0)))
-        self.steps = [slice(start, start + size) for start, size in zip(offsets_of(active), active, strict=False)]
-        time = owners_of(active)
-        page = by_length[np.arange(count) - offsets_of(active)[time]]
-        self.order = np.array([bounds[page] + time, bounds[page + 1] - 1 - time])
-
-        self.read = _with_ones(self.blocks)[self.order]
-        self.gates = self.read @ weights["gates"]
-        self.cells, self.earlier_cells, self.earlier_states, states = np.zeros((4, 2, count, STATE_SIZE), self.gates.dtype)
-        state = cell = np.zeros((2, len(lengths), STATE_SIZE), self.gates.dtype)
-        for now in self.steps:
-            self.earlier_states[:, now], self.earlier_cells[:, now] = (last[:, : now.stop - now.start] for last in (state, cell))
-            self.gates[:, now] = sigmoid(self.gates[:, now] + self.earlier_states[:, now] @ weights["recurrent"])
-            admit, keep, show, news = _quarters(self.gates[:, now])
-            cell = (keep * self.earlier_cells[:, now] + admit * (2 * news - 1)).clip(-CELL_LIMIT, CELL_LIMIT)
-            self.cells[:, now] = cell
-            states[:, now] = state = show * np.tanh(cell)
-        self.summary = _with_ones(self.blocks, *self._in_page_order(states))
-        self.logits = (self.summary @ weights["output"])[:, 0]
+        self._weights, self._pages = weights, pages
+        self._word_shares = (1 / np.maximum(pages.word_counts, 1))[:, None].astype(np.float32)
+        path = _bag_sums(weights["path"], pages.path, len(pages.measures))
+        words = _bag_sums(weights["words"], pages.words, len(pages.measures)) * self._word_shares
+        self._inputs = _with_ones(path, words, pages.measures)
+        self._blocks = np.tanh(self._inputs @ weights["block"])
+        self._reading = BidirectionalPass(_with_ones(self._blocks), pages.lengths, weights["entering"], weights["recurrent"])
+        self._in_context = _with_ones(self._blocks, self._reading.states)
+        self.logits = (self._in_context @ weights["output"])[:, 0]
 
     def gradients(self, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean logistic loss for each array of weights."""
-        weights = self.weights
+        weights = self._weights
         errors = ((sigmoid(self.logits) - labels) / len(labels))[:, None].astype(self.logits.dtype)
-        to_blocks, *to_states, _ = np.split(errors @ weights["output"].T, BLOCK_SIZE + STATE_SIZE * np.arange(3), axis=1)
-        to_states = np.array([own[order] for own, order in zip(to_states, self.order, strict=True)])
-
-        admit, keep, show, news = _quarters(self.gates)
-        squashed, unclipped = np.tanh(self.cells), np.abs(self.cells) < CELL_LIMIT
-        state_by_cell = show * (1 - squashed**2)
-        to_gates = np.concatenate([2 * news - 1, self.earlier_cells, squashed, 2 * admit], 2) * self.gates * (1 - self.gates)
-        from_state = from_cell = to_states[:, :0]
-        for now in reversed(self.steps):
-            to_state = to_states[:, now]
-            to_state[:, : from_state.shape[1]] += from_state
-            to_cell = to_state * state_by_cell[:, now]
-            to_cell[:, : from_cell.shape[1]] += from_cell
-            to_cell *= unclipped[:, now]
-            to_gates[:, now] *= np.concatenate([to_cell, to_cell, to_state, to_cell], 2)
-            from_state, from_cell = to_gates[:, now] @ weights["recurrent"].mT, to_cell * keep[:, now]
-
-        to_blocks = to_blocks + sum(self._in_page_order(to_gates @ weights["gates"].mT))[:, :-1]
-        to_blocks *= 1 - self.blocks**2
-        to_path, to_words, _ = np.split(to_blocks @ weights["block"].T, [PATH_SIZE, PATH_SIZE + WORD_SIZE], axis=1)
+        to_blocks, to_states, _ = np.hsplit(errors @ weights["output"].T, [BLOCK_SIZE, -1])
+        to_read, to_entering, to_recurrent = self._reading.backward(to_states)
+        to_blocks = (to_blocks + to_read[:, :-1]) * (1 - self._blocks**2)
+        to_path, to_words, _ = np.hsplit(to_blocks @ weights["block"].T, [PATH_SIZE, PATH_SIZE + WORD_SIZE])
         return {
-            "output": self.summary.T @ errors,
-            "recurrent": self.earlier_states.mT @ to_gates,
-            "gates": self.read.mT @ to_gates,
-            "block": self.inputs.T @ to_blocks,
-            "path": _bag_sums(to_path, self.pages.path[::-1], len(weights["path"])),
-            "words": _bag_sums(to_words * self.word_shares, self.pages.words[::-1], len(weights["words"])),
+            "output": self._in_context.T @ errors,
+            "recurrent": to_recurrent,
+            "entering": to_entering,
+            "block": self._inputs.T @ to_blocks,
+            "path": _bag_sums(to_path, self._pages.path[::-1], len(weights["path"])),
+            "words": _bag_sums(to_words * self._word_shares, self._pages.words[::-1], len(weights["words"])),
         }
 
-    def _in_page_order(self, by_step: np.ndarray) -> list[np.ndarray]:
-        return [own[order.argsort()] for own, order in zip(by_step, self.order, strict=True)]
-
 
 def _bag_sums(vectors: np.ndarray, pairs: np.ndarray, bags: int) -> np.ndarray:
     """For each bag, the sum of the vectors that a row of bags and a row of vector numbers put into it."""
     return np.column_stack([np.bincount(pairs[0], own[pairs[1]], bags) for own in vectors.T]).astype(vectors.dtype)
 
 
-def _quarters(gates: np.ndarray) -> list[np.ndarray]:
-    return [gates[..., start : start + STATE_SIZE] for start in range(0, 4 * STATE_SIZE, STATE_SIZE)]
-
-
 def _with_ones(*parts: np.ndarray) -> np.ndarray:
     return np.hstack([*parts, np.ones((len(parts[0]), 1), np.float32)])
 
 
 def _measures(page: list[Block]) -> Iterator[tuple[float, ...]]:
-    plain = Counter()
+    """For each block: its size and form, how it lies to its neighbours, and how to the bulk of the text and the title."""
+    if not page:
+        return
+    unlinked = Counter()
     for block in page:
-        plain[block.container] += len(block.text) * (1 - block.link_share)
-    fullest, containers = max([1, *plain.values()]), [-1, *(block.container for block in page), -1]
-    for block, previous, following in zip(page, containers, containers[2:], strict=False):
-        size = min(math.log(len(block.text) + 1), 6.5) / 2 - 2
-        neighbours = block.container == previous, block.container == following
-        yield size, block.link_share, block.text[-1:] in ".!?", plain[block.container] / fullest, *neighbours, len(page) < 4
+        unlinked[block.container] += len(block.text) * (1 - block.link_share)
+    fullest = max(1, *unlinked.values())
+    bulk = [unlinked[block.container] / fullest for block in page]
+    titles = [at for at, block in enumerate(page) if "h1" in block.path]
+    near_bulk = _container_of(page, bulk.index(max(bulk)))
+    near_title = _container_of(page, max(reversed(titles), key=bulk.__getitem__)) if titles else range(0)
+
+    for at, (before, block, after) in enumerate(zip([None, *page], page, [*page[1:], None], strict=False)):
+        yield (
+            min(math.log(len(block.text) + 1), 6.5) / 2 - 2,
+            block.link_share,
+            block.text[-1:] in ".!?",
+            before is not None and before.container == block.container,
+            after is not None and after.container == block.container,
+            min(before.depth - block.shared_depth, 4) / 2 if before else 0,
+            min(block.depth - block.shared_depth, 4) / 2 if before else 0,
+            bulk[at],
+            at in near_bulk,
+            at in near_title,
+            len(page) < 4,
+        )
+
+
+def _container_of(page: list[Block], at: int) -> range:
+    """The blocks that lie, at any depth, in the container of one block."""
+    first, last, depth = at, at + 1, page[at].depth - 1
+    while first and page[first].shared_depth >= depth:
+        first -= 1
+    while last < len(page) and page[last].shared_depth >= depth:
+        last += 1
+    return range(first, last)

@@ -7,8 +7,8 @@ from typing import NamedTuple
 
 # Element groups of the HTML standard. Any element that is not inline starts and ends a block.
 _INLINE = set(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup svg time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s "
+    "samp small source span strike strong sub sup svg time tt u var wbr".split()
 )
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio canvas datalist object select svg template video".split())
@@ -18,6 +18,9 @@ _ENDS_SIBLING |= {"tr": {"td", "th", "tr"}, "body": {"head"}}
 # A path names each tag and class word once. Of a longer one, the labeller sees the outer and the inner half.
 PATH_TOKENS = 48
 
+# A class word is known by so many letters, so that `cookiebar` and `cookies` are one.
+STEM_LETTERS = 6
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 # Text; an element whose content is no text of the page; a tag; a cut-off tag, comment or declaration; a lone `<`.
 _TOKEN = re.compile(
@@ -35,21 +38,39 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?:0++(?=[1-9])|0(?=0)0*+|([1-9][0-9]{8})[0
 
 
 class Block(NamedTuple):
-    """A run of text, the tags and class words above it, the share of it in links, and a number for its container."""
+    """A run of text with the tags and class words above it, and the share of it that lies in links.
+
+    `depth` counts the block-level elements around it, of which it has `shared_depth` in common with the block
+    before. Blocks whose elements have the same parent have the same `container`.
+    """
 
     text: str
     path: tuple[str, ...]
     link_share: float
     container: int
+    depth: int
+    shared_depth: int
+
+
+class _Box(NamedTuple):
+    """A block-level element: its place among the open elements, its depth, its number and that of its parent."""
+
+    place: int
+    depth: int
+    number: int
+    container: int
 
 
 class _Element(NamedTuple):
     tag: str
     path: tuple[str, ...]
     hidden: bool
-    block_depth: int
-    number: int
-    container: int
+    box: _Box
+
+
+def class_tokens(names: str) -> list[str]:
+    """How the words of class names appear in a path."""
+    return [f".{word[:STEM_LETTERS].lower()}" for word in _NAME_WORD.findall(names)]
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -69,11 +90,13 @@ def leaf_blocks(html: str) -> list[Block]:
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [_Element("", (), False, 0, 0, 0)]
-        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._open = [_Element("", (), False, _Box(0, 0, 0, 0))]
+        self._places: dict[str, list[int]] = defaultdict(list)
+        self._boxes = self._shared_depth = 0
+        # The block being read: its pieces, how much of it is linked, and the outermost element with some of its text.
         self._pieces: list[str] = []
+        self._linked = 0
         self._outermost: tuple[int, _Element] | None = None
-        self._linked = self._elements = 0
 
     def add_text(self, text: str) -> None:
         if self._open[-1].hidden:
@@ -82,56 +105,64 @@ class _Reader:
             text = unescape(_OVERLONG_REFERENCE.sub(lambda found: f"&#{found[1] or 0}", text))
         self._pieces.append(text)
         if not text.isspace():
-            self._linked += len(text) if self._depths["a"] else 0
+            self._linked += len(text) if self._places["a"] else 0
             if not self._outermost or len(self._open) < self._outermost[0]:
                 self._outermost = len(self._open), self._open[-1]
 
     def start_tag(self, tag: str, attributes: str) -> None:
-        words, hidden = _hints(attributes) if _TELLING.search(attributes) and tag not in ("html", "body") else ([], False)
-        hidden = hidden or tag in _UNSEEN
-        if is_block := tag not in _INLINE and not self._depths["svg"]:
-            while (block := self._open[-1].block_depth) and self._open[block].tag in ("p", *_ENDS_SIBLING.get(tag, ())):
-                self._close_from(block)
+        tokens, hidden = _describe(tag, attributes)
+        if is_block := tag not in _INLINE and not self._places["svg"]:
+            ended = ("p", *_ENDS_SIBLING.get(tag, ()))
+            while self._open[self._open[-1].box.place].tag in ended:
+                self._close_from(self._open[-1].box.place)
             self.end_block()
         elif tag == "br":
             self._pieces.append(" ")
         if tag in _VOID or hidden and attributes.endswith("/"):
             return
 
-        parent, depth = self._open[-1], len(self._open)
-        path = parent.path + tuple(token for token in dict.fromkeys([tag, *words]) if token not in parent.path)
+        parent, place = self._open[-1], len(self._open)
+        path = parent.path + tuple(token for token in tokens if token not in parent.path)
         if len(path) > PATH_TOKENS:
             path = path[: PATH_TOKENS // 2] + path[-PATH_TOKENS // 2 :]
-        self._elements += 1
-        place = (depth, self._elements, parent.number) if is_block else parent[3:]
-        self._open.append(_Element(tag, path, hidden or parent.hidden, *place))
-        self._depths[tag].append(depth)
+        self._boxes += is_block
+        box = _Box(place, parent.box.depth + 1, self._boxes, parent.box.number) if is_block else parent.box
+        self._open.append(_Element(tag, path, hidden or parent.hidden, box))
+        self._places[tag].append(place)
 
     def end_tag(self, tag: str) -> None:
-        depths = self._depths[tag]
-        if depths and (tag not in _INLINE or tag == "a" or depths[-1] > self._open[-1].block_depth):
-            self._close_from(depths[-1])
+        places = self._places[tag]
+        # Formatting that was left open ends no block, but a link may hold whole blocks.
+        if places and (tag not in _INLINE or tag == "a" or places[-1] > self._open[-1].box.place):
+            self._close_from(places[-1])
         elif tag == "p":
             self.end_block()
 
     def end_block(self) -> None:
         if self._outermost and (text := " ".join("".join(self._pieces).split())):
-            element = self._outermost[1]
-            self.blocks.append(Block(text, element.path, min(self._linked / len(text), 1), element.container))
+            _, (_, path, _, box) = self._outermost
+            link_share = min(self._linked / len(text), 1)
+            self.blocks.append(Block(text, path, link_share, box.container, box.depth, self._shared_depth))
+            self._shared_depth = box.depth
         self._pieces, self._outermost, self._linked = [], None, 0
 
-    def _close_from(self, depth: int) -> None:
-        if self._open[-1].block_depth >= depth:
+    def _close_from(self, place: int) -> None:
+        if self._open[-1].box.place >= place:
             self.end_block()
-        while len(self._open) > depth:
-            self._depths[self._open.pop().tag].pop()
+        while len(self._open) > place:
+            self._places[self._open.pop().tag].pop()
+        self._shared_depth = min(self._shared_depth, self._open[-1].box.depth)
 
 
-def _hints(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, each after a dot; and whether the element is hidden."""
+def _describe(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """The tokens that an element adds to a path, from its tag, class, id and role; and whether it is hidden."""
+    if tag in ("html", "body"):
+        return [], False
+    if not _TELLING.search(attributes):
+        return [tag], tag in _UNSEEN
     values = {name.lower(): "".join(spellings) for name, *spellings in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(attribute, "") for attribute in ("class", "id", "role")).split()
     # `has-sidebar` and `tag-cookies` say what an element holds or is about, not what it is.
     own = " ".join(name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-")))
-    hidden = "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
-    return [f".{word.lower()}" for word in _NAME_WORD.findall(own)], hidden
+    hidden = tag in _UNSEEN or "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
+    return list(dict.fromkeys([tag, *class_tokens(own.replace("contentinfo", "footer"))])), hidden

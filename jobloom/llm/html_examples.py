@@ -8,7 +8,7 @@ import random
 from collections.abc import Sequence
 from html import escape
 
-from jobloom.llm.html_blocks import Block, leaf_blocks
+from jobloom.llm.html_blocks import Block, class_tokens, leaf_blocks
 
 Example = tuple[list[Block], list[bool]]
 
@@ -23,7 +23,7 @@ PARTS = {
     "sharing": ("footer", "share sharing social share-buttons tags toolbar"),
     "form": ("form", "newsletter subscribe signup login search form"),
     "comments": ("section", "comments comment comment-list discussion replies responses reader-comments disqus"),
-    "footer": ("footer", "footer site-footer foot copyright legal colophon contentinfo bottom"),
+    "footer": ("footer", "footer site-footer foot copyright legal colophon bottom"),
 }
 # What such parts tend to say, parted by bars.
 STOCK_PHRASES = {
@@ -39,9 +39,12 @@ STOCK_PHRASES = {
 }
 NEUTRAL_NAMES = "container wrapper page row col inner box block body item text content main layout grid".split()
 
-_FURNITURE = {"nav", "aside", "footer", "form", "dialog", "button"} | {
-    f".{name}" for part, (_, names) in PARTS.items() if part not in ("article", "header") for name in names.split()
-}
+_FURNITURE = {"nav", "aside", "footer", "form", "dialog", "button"}.union(
+    *(class_tokens(names) for part, (_, names) in PARTS.items() if part not in ("article", "header"))
+)
+
+# A private-use character that marks the blocks of the article until the page has been read.
+_MAIN = chr(0xE000)
 
 
 def self_labelled(blocks: list[Block]) -> Example | None:
@@ -54,111 +57,155 @@ def self_labelled(blocks: list[Block]) -> Example | None:
 class LayoutMaker:
     """Makes up pages around passages of running text. Article and furniture draw on the same passages."""
 
-    _MARK = chr(0xE000)
-
     def __init__(self, passages: Sequence[str], seed: int) -> None:
-        self._chance = random.Random(seed)
-        self._words = " ".join(passages).replace(self._MARK, "").split() or ["Some", "running", "text."]
+        self._random = random.Random(seed)
+        self._words = " ".join(passages).replace(_MAIN, "").split() or ["Some", "running", "text."]
         self._words *= -(-200 // len(self._words))
-        self._style = ""
+        self._styles = ["semantic"]
 
     def example(self) -> Example:
-        """A page in semantic markup, in named `div`s, or in `div`s whose names say nothing."""
-        self._style = self._chance.choice(["semantic", "semantic", "named", "named", "opaque"])
-        middle = self._some("menu advert", 0.15) + self._article() + self._some("sharing advert sidebar comments form", 0.3)
-        if self._style == "semantic" and self._chance.random() < 0.5:
+        """A page in semantic markup, in named `div`s, in `div`s whose names say nothing, or in a mix of them."""
+        self._styles = self._pick(["semantic"], ["named"], ["opaque"], ["semantic", "named", "opaque"])
+        page = self._pick(self._article, self._body, self._no_article)() if self._sometimes(0.18) else self._page()
+        blocks = leaf_blocks(self._wrapped(page))
+        plain = [block._replace(text=block.text.replace(_MAIN, "")) for block in blocks]
+        return plain, [_MAIN in block.text for block in blocks]
+
+    def _page(self) -> str:
+        top = self._some("notice", 0.3) + self._some("header menu", 0.7) + self._some("notice advert", 0.25)
+        middle = self._some("menu advert", 0.15) + self._article()
+        middle += self._some("sharing advert sidebar comments form", 0.3)
+        if "semantic" in self._styles and self._sometimes(0.5):
             middle = f"<main>{middle}</main>"
         columns = [self._some("sidebar", 0.25), self._wrapped(middle), self._some("sidebar", 0.5)]
-        if self._chance.random() < 0.1:
+        if self._sometimes(0.1):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
-        top = self._some("notice", 0.3) + self._some("header menu", 0.7) + self._some("notice advert", 0.25)
-        page = top + self._wrapped("".join(columns)) + self._some("footer", 0.85) + self._some("notice", 0.2)
-        page = self._wrapped(self._article()) if self._chance.random() < 0.08 else self._wrapped(page)
-        page = self._paragraphs(self._chance.randint(1, 3)) if self._chance.random() < 0.06 else page
-        blocks = leaf_blocks(self._chance.choice(["<html><body>"] * 5 + [""]) + page)
-        plain = [block._replace(text=block.text.replace(self._MARK, "")) for block in blocks]
-        return plain, [self._MARK in block.text for block in blocks]
-
-    def _text(self, most: int, least: int = 1) -> str:
-        count = round(least * (most / least) ** self._chance.random())
-        start = self._chance.randrange(len(self._words) - count)
-        return escape(" ".join(self._words[start : start + count])) + self._chance.choice(["", "."]) * (most > 12)
-
-    def _main(self, tag: str, most: int, least: int = 1) -> str:
-        return f"<{tag}>{self._MARK}{self._text(most, least)}</{tag}>"
-
-    def _paragraphs(self, count: int, tag: str = "p") -> str:
-        pick, few = self._chance.choice, range(self._chance.randint(2, 4))
-        makers = (
-            lambda: self._main(tag, 90, 15),
-            lambda: self._main(tag, 30),
-            lambda: f"<{tag}>{self._text(40, 5)} {self._main(pick(['a', 'b', 'em', 'span']), 6)} {self._text(30)}</{tag}>",
-            lambda: f"<{tag}>{self._main(pick(['b', 'i', 'em', 'strong', 'span', 'font']), 60)}</{tag}>",
-            lambda: self._main(pick(["h2", "h2", "h3", "h4"]), 8) + self._main(tag, 90, 5),
-            lambda: "<{0}>{1}</{0}>".format(pick(["ul", "ol"]), "".join(self._main("li", 20) for _ in few)),
-            lambda: pick([f"<blockquote>{self._main('p', 50)}</blockquote>", self._main(pick(["blockquote", "pre"]), 50)]),
-            lambda: "<table>" + "".join(f"<tr>{self._main(pick(['td', 'th']), 3)}{self._main('td', 8)}" for _ in few) + "</table>",
-            lambda: pick([f"<figure>{self._main('figcaption', 15)}</figure>", f"<dl>{self._main('dt', 3)}{self._main('dd', 20)}</dl>"]),
-            lambda: f"<section>{self._main('h2', 8)}{self._main(tag, 90, 5)}{self._main(tag, 90)}</section>",
-        )
-        return "".join(make() for make in self._chance.choices(makers, [12, 4, 3, 2, 2, 1.5, 1, 0.5, 0.7, 0.7], k=count))
+        return top + self._wrapped("".join(columns)) + self._some("footer", 0.85) + self._some("notice", 0.2)
+
+    def _no_article(self) -> str:
+        self._styles = ["semantic", "named"]
+        parts = self._random.sample(list(STOCK_PHRASES), self._random.randint(1, 3))
+        return "".join(self._furniture(part, in_article=False) for part in parts)
 
     def _article(self) -> str:
-        chance = self._chance
-        title = self._main(chance.choice(["h1", "h1", "h1", "h2"]), 12) * (chance.random() < 0.9)
-        if self._style != "opaque" and chance.random() < 0.25:
-            title = chance.choice(["<header>{}</header>", '<div class="entry-header title">{}</div>']).format(title)
-        tag = chance.choice(["p"] * 6 + ["div"])
-        stretches = [self._paragraphs(round(12 ** chance.random()), tag) for _ in range(chance.randint(1, 2))]
-        body = self._wrapped(self._some("advert advert sidebar form notice sharing", 0.15).join(stretches))
-        return self._part("article", title + body + self._some("sharing sidebar comments footer", 0.12))
-
-    def _some(self, parts: str, share: float) -> str:
-        return "".join(self._furniture(part) for part in parts.split() if self._chance.random() < share)
-
-    def _furniture(self, part: str) -> str:
-        chance, told = self._chance, self._style != "opaque"
-
-        def phrase() -> str:
-            return self._text(4) if told and chance.random() < 0.6 else chance.choice(STOCK_PHRASES[part].split("|"))
-
-        def links(most: int) -> str:
-            items = [f"<a>{chance.choice([phrase(), self._text(most)])}</a>" for _ in range(chance.randint(2, 6))]
-            return chance.choice([f"<ul><li>{'<li>'.join(items)}</ul>", f"<div>{' | '.join(items)}</div>", "<p>".join(items)])
-
-        def comment() -> str:
-            inner = f"<div><b>{self._text(2)}</b> {chance.choice(['says:', 'wrote:', ''])}</div>" * (not told or chance.random() < 0.5)
-            inner += f"<p>{self._text(80, 4)}</p>" + "<a>Reply</a>" * (chance.random() < 0.4)
-            tag = chance.choice(["div", "div", "li", "article" if self._style == "semantic" else "div"])
-            return f'<{tag} class="{chance.choice(["comment", ""]) * told}">{inner}</{tag}>'
-
-        heading = "<{0}>{1}</{0}>".format(chance.choice(["h2", "h3", "h4", "div"]), phrase())
-        prose = chance.choice(["{}", "<p>{}</p>", "<p>{}</p><p>{}</p>"]).format(self._text(80, 3), self._text(80, 3))
+        style = self._pick(*self._styles)
+        title = self._main(self._pick("h1", "h1", "h1", "h2"), 12) if self._sometimes(0.9) else ""
+        if style != "opaque" and self._sometimes(0.25):
+            title = self._pick("<header>{}</header>", '<div class="entry-header title">{}</div>').format(title)
+        body = self._body()
+        if self._sometimes(0.5):
+            body += self._some("advert advert sidebar form notice sharing", 0.15, in_article=True) + self._body()
+        ending = self._some("sharing sidebar comments footer", 0.12, in_article=True)
+        return self._part("article", style, title + self._wrapped(body) + ending)
+
+    def _body(self) -> str:
+        count = round(12 ** self._random.random())
+        if self._sometimes(0.25):
+            return "".join(self._main("p", 90) for _ in range(count))
+        tag, frame = ("div" if self._sometimes(0.15) else "p"), ("<div>{}</div>" if self._sometimes(0.06) else "{}")
+        pieces = (self._paragraph(tag) if self._sometimes(0.75) else self._insert(tag) for _ in range(count))
+        return "".join(map(frame.format, pieces))
+
+    def _paragraph(self, tag: str) -> str:
+        if tag == "p" and self._sometimes(0.06):
+            # Wording alone does not make a paragraph of the article furniture.
+            phrase = self._pick(*self._pick(*STOCK_PHRASES.values()).split("|"))
+            return self._pick("<p>{}</p>", "<p>{}</p>", "<p><b>{}</b></p>").format(_MAIN + phrase)
+        if self._sometimes(0.75):
+            return self._main(tag, 90, self._pick(1, 15, 15))
+        if self._sometimes(0.4):
+            return f"<{tag}>{self._main(self._pick('b', 'i', 'em', 'strong', 'span', 'font'), 60)}</{tag}>"
+        stressed = self._main(self._pick("a", "a", "b", "em", "span"), 6)
+        return f"<{tag}>{self._text(40, 5)} {stressed} {self._text(30)}</{tag}>"
+
+    def _insert(self, tag: str) -> str:
+        """Something other than a paragraph that articles hold."""
+        few = range(self._random.randint(2, 4))
+        match self._pick("heading", "heading", "section", "section", "list", "quotation", "table", "figure", "terms"):
+            case "heading":
+                return self._main(self._pick("h2", "h2", "h3", "h4"), 8) + self._paragraph(tag)
+            case "section":
+                paragraphs = self._wrapped("".join(self._paragraph(tag) for _ in few[1:]))
+                heading = self._main(self._pick("h2", "h3"), 8)
+                return "<{0}>{1}</{0}>".format(self._pick("section", "div"), heading + paragraphs)
+            case "list":
+                return "<{0}>{1}</{0}>".format(self._pick("ul", "ol"), "".join(self._main("li", 20) for _ in few))
+            case "quotation":
+                plain = self._main(self._pick("blockquote", "pre"), 50)
+                return self._pick(plain, f"<blockquote>{self._main('p', 50)}</blockquote>")
+            case "table":
+                rows = (f"<tr>{self._main(self._pick('td', 'th'), 3)}{self._main('td', 8)}" for _ in few)
+                return f"<table>{''.join(rows)}</table>"
+            case "figure":
+                return f"<figure>{self._main('figcaption', 15)}</figure>"
+        return f"<dl>{self._main('dt', 3)}{self._main('dd', 20)}</dl>"
+
+    def _some(self, parts: str, share: float, in_article: bool = False) -> str:
+        return "".join(self._furniture(part, in_article) for part in parts.split() if self._sometimes(share))
+
+    def _furniture(self, part: str, in_article: bool) -> str:
+        """Furniture shows by its markup, by its wording or by lying outside the article, and often by just one."""
+        style = self._pick(*self._styles)
+        stock = self._sometimes(0.45) or in_article and style == "opaque"
+        phrase = self._pick(*STOCK_PHRASES[part].split("|")) if stock else self._text(4)
+        heading = "<{0}>{1}</{0}>".format(self._pick("h2", "h3", "h4", "div"), phrase)
         if part == "comments":
-            inner = heading * (not told or chance.random() < 0.6) + "".join(comment() for _ in range(chance.randint(1, 6)))
-        elif told and chance.random() < (0.1 if part == "menu" else 0.55):
-            inner = heading * (chance.random() < 0.3) + prose
+            inner = (heading if stock or self._sometimes(0.4) else "") + self._comments(style)
+        elif not stock and self._sometimes(0.15 if part == "menu" else 0.7):
+            longest, frame = 30 if style == "opaque" else 80, self._pick("{}", "<p>{}</p>", "<p>{}</p><p>{}</p>")
+            inner = self._pick("", "", heading) + frame.format(self._text(longest, 3), self._text(longest, 3))
         elif part == "form":
-            inner = f"{heading}<label>{phrase()}</label><input><button>{phrase()}</button>"
+            inner = f"{heading}<label>{self._text(3)}</label><input><button>{self._text(2)}</button>"
         elif part == "header":
-            inner = "<{0}><a>{1}</a></{0}>".format(chance.choice(["h1", "div"]), self._text(3)) + links(2)
-            inner = f"<h1>{self._text(5)}</h1>" if told and chance.random() < 0.4 else inner
+            name = self._pick("<h1><a>{}</a></h1>", "<div><a>{}</a></div>", "<h1>{}</h1>").format(self._text(4))
+            inner = name + (self._links(phrase, 2) if style == "opaque" or self._sometimes(0.6) else "")
         elif part in ("menu", "sharing", "sidebar"):
-            inner = heading + links(10) if part == "sidebar" else links(2)
+            inner = heading + self._links(self._text(10), 10) if part == "sidebar" else self._links(phrase, 2)
         else:
-            inner = f"<p>{phrase()} {self._text(12)} <a>{self._text(3)}</a></p>" + links(2) * (part == "footer")
-        return self._part(part, self._wrapped(inner))
-
-    def _part(self, part: str, inner: str) -> str:
-        chance, (tag, names) = self._chance, PARTS[part]
-        if self._style == "opaque":
-            return f'<div class="c{chance.randrange(100)}">{inner}</div>'
-        named = f' {chance.choice(["class", "id"])}="{chance.choice(names.split())}"'
-        if self._style == "named" or chance.random() < (0.7 if part in ("advert", "notice", "sharing") else 0.15):
-            return f"<div{named}>{inner}</div>"
-        tag = "main" if part == "article" and chance.random() < 0.15 else tag
-        return f"<{tag}{named * (part == 'comments' or chance.random() < 0.3)}>{inner}</{tag}>"
+            inner = f"<p>{phrase} {self._text(12)} {self._pick('', f'<a>{self._text(3)}</a>')}</p>"
+            inner += self._links(self._text(2), 2) if part == "footer" and self._sometimes(0.6) else ""
+        return self._part(part, style, self._wrapped(inner))
+
+    def _links(self, first: str, most_words: int) -> str:
+        texts = [first, *(self._text(most_words) for _ in range(self._random.randint(1, 5)))]
+        before, between, after = self._pick(("<ul><li>", "<li>", "</ul>"), ("", " | ", ""), ("<p>", "<p>", "</p>"))
+        return before + between.join(f"<a>{text}</a>" for text in texts) + after
+
+    def _comments(self, style: str) -> str:
+        tag = self._pick("div", "div", "li", "article" if style == "semantic" else "div")
+        name = "" if style == "opaque" else self._pick("comment", "")
+        author = self._pick("<div><b>{}</b> says:</div>", "<div>{} wrote:</div>", "<b>{}</b>", "<a>{}</a>", "")
+        reply = self._pick("<a>Reply</a>", "", "")
+        return "".join(
+            f'<{tag} class="{name}">{author.format(self._text(2))}<p>{self._text(80, 4)}</p>{reply}</{tag}>'
+            for _ in range(self._random.randint(1, 6))
+        )
+
+    def _part(self, part: str, style: str, inner: str) -> str:
+        tag, names = PARTS[part]
+        name = f' {self._pick("class", "id")}="{self._pick(*names.split())}"'
+        if style == "opaque":
+            tag, name = "div", ""
+        elif style == "named" or self._sometimes(0.7 if part in ("advert", "notice", "sharing") else 0.15):
+            tag = "div"
+        elif part != "comments":
+            tag, name = "main" if part == "article" and self._sometimes(0.15) else tag, self._pick(name, "", "")
+        return f"<{tag}{name}>{inner}</{tag}>"
 
     def _wrapped(self, inner: str) -> str:
-        name = self._chance.choice(NEUTRAL_NAMES) * (self._style != "opaque")
-        return f'<div class="{name}">{inner}</div>' if self._chance.random() < 0.3 else inner
+        name = "" if self._styles == ["opaque"] else self._pick(*NEUTRAL_NAMES)
+        return f'<div class="{name}">{inner}</div>' if self._sometimes(0.3) else inner
+
+    def _main(self, tag: str, most_words: int, least_words: int = 1) -> str:
+        return f"<{tag}>{_MAIN}{self._text(most_words, least_words)}</{tag}>"
+
+    def _text(self, most_words: int, least_words: int = 1) -> str:
+        count = round(least_words * (most_words / least_words) ** self._random.random())
+        start = self._random.randrange(len(self._words) - count)
+        return escape(" ".join(self._words[start : start + count])) + (self._pick("", ".") if most_words > 12 else "")
+
+    def _pick(self, *options):
+        return self._random.choice(options)
+
+    def _sometimes(self, share: float) -> bool:
+        return self._random.random() < share

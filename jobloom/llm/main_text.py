@@ -18,8 +18,8 @@ def fit_main_text_model(
     pages: DataFrame,
     sample_pages: int = 150,
     max_page_bytes: int = 200_000,
-    layouts: int = 1500,
-    steps: int = 400,
+    layouts: int = 2000,
+    steps: int = 600,
     seed: int = 0,
 ) -> BlockLabeller:
     """Train the labeller on a sample of `pages` (page_id, html) and on `layouts` pages made up from their text.

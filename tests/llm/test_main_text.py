@@ -63,10 +63,11 @@ def test_layouts_that_the_labeller_has_not_seen(spark, labeller):
 
 
 def test_equal_blocks_are_told_apart_by_what_stands_before_them(labeller):
-    def chances(heading):
-        return labeller.probabilities([leaf_blocks(f"<div>{STORY}</div><div>{heading}<div><p>{ASIDE}</div></div>")])
+    def last_chance(heading):
+        page = f"<div>{STORY}<div><h3>{heading}</h3><div><p>{ASIDE}</div></div></div>"
+        return labeller.probabilities([leaf_blocks(page)])[-1]
 
-    assert chances("<h3>Comments</h3><div>Ann says:</div>")[-1] != chances("<h3>The dam</h3>")[-1]
+    assert last_chance("Comments") < last_chance("Upstream") - 0.05
 
 
 def test_odd_and_very_long_pages(spark, labeller):
