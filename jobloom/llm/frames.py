@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import sieve
+
 # So many rows of a few numbers each make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -32,6 +34,26 @@ def broadcast_if_short(narrow: DataFrame) -> DataFrame:
     return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
 
 
+def join_narrow(rows: DataFrame, narrow: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join materialized rows of a few numbers to a large table, on integer keys, moving as little of it as possible.
+
+    If they are too many to broadcast, only the rows that pass a Bloom filter of their keys are shuffled. The columns
+    of `rows` keep their order.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    aliases = {key: unused_name(rows, f"_other_{key}") for key in keys}
+    other = narrow.withColumnsRenamed(aliases)
+    on = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
+    if narrow.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(other), on, how).drop(*aliases.values())
+
+    first_key = F.col(keys[0]).cast("long")
+    joined = sieve(rows, first_key, narrow.select(first_key)).join(other, on, how).drop(*aliases.values())
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(sieve(rows, first_key, narrow.select(first_key), "left_anti"), allowMissingColumns=True)
+
+
 def sample_per_class(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
     """At most `size` rows of each label, chosen by a hash of `key` and numbered from 1 in `sample_rank`.
 

@@ -14,16 +14,15 @@ hash among them. A null text is an empty one. Texts of any length are read whole
 from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.distribute import first_per_key, spread
 from jobloom.llm.batches import sliced_batches
-from jobloom.llm.frames import broadcast_if_short, text_or_empty, unused_name
+from jobloom.llm.frames import broadcast_if_short, join_narrow, text_or_empty, unused_name
 from jobloom.llm.jaccard_probe import probe_links
-from jobloom.llm.jaccard_screen import find_suspects
+from jobloom.llm.jaccard_screen import find_suspects, needed_matches
 from jobloom.llm.segments import Similarity
 from jobloom.operators.components import connected_components
 from jobloom.storage import materialize
@@ -80,12 +79,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_DUP
     """Keep one row of the least doc_id of each class, unchanged. Rows without an id or without words stay."""
     classes = similarity_classes(documents, similarity).withColumn("stays", F.col("doc_id") == F.col("component_id"))
     touched = materialize(classes.where("NOT stays OR n_rows > 1").select("doc_id", "stays"))
-    own_id = documents["doc_id"] == touched["doc_id"]
-    kept = documents.join(broadcast_if_short(touched), own_id, "left_anti")
+    kept = join_narrow(documents, touched, "doc_id", "left_anti")
     if (repeated := touched.where("stays")).isEmpty():
         return kept
     row = unused_name(documents, "_row")
-    rows = documents.join(broadcast_if_short(repeated), own_id, "left_semi").groupBy("doc_id")
+    rows = join_narrow(documents, repeated, "doc_id", "left_semi").groupBy("doc_id")
     return kept.union(rows.agg(F.max_by(F.struct("*"), F.xxhash64(text_or_empty())).alias(row)).select(f"{row}.*"))
 
 
@@ -105,14 +103,13 @@ def _screened(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         "doc_id", is_copy.alias("is_copy"), F.col("text_hash").alias("chosen_hash")
     )
     distinct_texts = (
-        rows.join(broadcast_if_short(exceptions), "doc_id", "left")
+        join_narrow(rows, exceptions, "doc_id", "left")
         .where("is_copy IS NULL OR NOT is_copy AND text_hash = chosen_hash")
         .select("doc_id", "text")
     )
     suspects = find_suspects(distinct_texts, representatives, similarity)
     suspects = materialize(suspects.join(representatives.select("doc_id", "text_hash", "n_shingles"), "doc_id"))
-    wanted = broadcast_if_short(suspects.select("doc_id", "text_hash"))
-    texts = rows.join(wanted, ["doc_id", "text_hash"], "left_semi")
+    texts = join_narrow(rows, suspects.select("doc_id", "text_hash"), ["doc_id", "text_hash"], "left_semi")
     if not sets.where("n_rows > 1").isEmpty():
         texts = first_per_key(texts, "doc_id", "text_hash")
     return sets, suspects, materialize(texts.select("doc_id", "text"))
@@ -122,13 +119,10 @@ def _with_representatives(rows: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches):
             sets = similarity.sets(batch["text"])
-            placed = similarity.placements(sets.sizes)
-            min_equal = np.full(len(batch), np.iinfo(np.int64).max)
-            np.minimum.at(min_equal, placed.owner, placed.min_equal)
-            columns = map(pa.array, (sets.sizes, min_equal, *sets.digests()))
+            columns = map(pa.array, (sets.sizes, *needed_matches(sets, similarity), *sets.digests()))
             yield pa.record_batch([batch["doc_id"], batch["text_hash"], *columns], ["doc_id", *fields])
 
-    fields = ["text_hash", "n_shingles", "min_equal", "digest", "digest_rest"]
+    fields = ["text_hash", "n_shingles", "needed_even", "needed_odd", "digest", "digest_rest"]
     sets = materialize(
         rows.mapInArrow(describe, ", ".join(f"{name} long" for name in ["doc_id", *fields]))
         .groupBy("doc_id")
@@ -142,7 +136,7 @@ def _with_representatives(rows: DataFrame, similarity: Similarity) -> DataFrame:
         .where("copies > 1")
     )
     return sets.join(broadcast_if_short(materialize(copied)), ["digest", "digest_rest"], "left").select(
-        "doc_id", *fields[:3], "n_rows", F.coalesce("least", "doc_id").alias("representative_id")
+        "doc_id", *fields[:-2], "n_rows", F.coalesce("least", "doc_id").alias("representative_id")
     )
 
 

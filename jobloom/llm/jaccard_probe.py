@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from jobloom.distribute import task_count
 from jobloom.llm.batches import sliced_batches
-from jobloom.llm.frames import broadcast_if_short
-from jobloom.llm.segments import Similarity, common_counts, signatures
+from jobloom.llm.frames import broadcast_if_short, join_narrow
+from jobloom.llm.segments import Placements, Similarity, common_counts, signatures
 from jobloom.storage import materialize
 
 # One side of a tile has about so many documents or so many shingles, whichever comes first.
@@ -25,7 +25,10 @@ TILE_DOCUMENTS = 500
 TILE_SHINGLES = 400_000
 
 _LINK = pa.schema(dict.fromkeys(["doc_id", "other_id", "intersection_size", "union_size"], pa.int64()))
-_ENTRY = "doc_id long, label long, weight double, band int, spare long, segment int, deleted boolean, signature long"
+_ENTRY = (
+    "doc_id long, label long, weight double, band int, min_equal long, spare long, segment int, deleted boolean, "
+    "signature long"
+)
 
 
 def probe_links(texts: DataFrame, classes: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
@@ -36,14 +39,16 @@ def probe_links(texts: DataFrame, classes: DataFrame, similarity: Similarity, sp
     """
     # A list is searched together with all others whose largest class is the same; the fraction breaks ties.
     weight = F.col("class_size") + F.pmod(F.xxhash64("label"), F.lit(2**20)) / 2**20
-    labelled = texts.join(broadcast_if_short(classes), "doc_id").select("doc_id", "label", weight.alias("weight"), "text")
-    index = labelled.mapInArrow(lambda batches: _entries(batches, similarity), _ENTRY)
-    postings = materialize(index.join(broadcast_if_short(materialize(_mixed_lists(index))), "signature").drop("weight"))
+    members = classes.select("doc_id", "label", weight.alias("weight"))
+    members = materialize(members.join(_disputed_bands(texts, members, similarity), "doc_id"))
+    texts = materialize(join_narrow(texts, members, "doc_id"))
+    index = _index(texts, similarity, with_deletions=True)
+    postings = materialize(join_narrow(index.drop("weight", "min_equal"), materialize(_mixed_lists(index)), "signature"))
 
     probes = materialize(_cheapest_probes(postings))
     probed = broadcast_if_short(materialize(probes.select("signature", "deleted").distinct()))
-    members = postings.join(probed, ["signature", "deleted"], "left_semi")
-    tiles = _tiles(probes, members, classes).join(texts, "doc_id")
+    found = postings.join(probed, ["signature", "deleted"], "left_semi")
+    tiles = _tiles(probes, found, classes).join(texts.select("doc_id", "text"), "doc_id")
     tile = ["hub", "by_hub_class", "row_block", "column_block"]
     return (
         tiles.repartition(task_count(texts.sparkSession), *tile)
@@ -54,22 +59,45 @@ def probe_links(texts: DataFrame, classes: DataFrame, similarity: Similarity, sp
     )
 
 
-def _entries(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in sliced_batches(batches, max_bytes=2**19):
-        sets = similarity.sets(batch["text"])
-        placed = similarity.placements(sets.sizes)
-        signed = signatures(sets, placed, with_deletions=True)
-        owners = batch.select(["doc_id", "label", "weight"]).take(placed.owner[signed.placement])
-        yield pa.record_batch(
-            {
-                **dict(zip(owners.column_names, owners.columns, strict=True)),
-                "band": placed.band.astype(np.int32)[signed.placement],
-                "spare": (2 * placed.segments - placed.max_distance - 1)[signed.placement],
-                "segment": signed.segment.astype(np.int32),
-                "deleted": signed.deleted,
-                "signature": signed.value.view(np.int64),
-            }
-        )
+def _index(texts: DataFrame, similarity: Similarity, with_deletions: bool) -> DataFrame:
+    """The signatures of texts with a label and a weight, in those of their bands from `low_band` to `high_band`."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches, max_bytes=2**19):
+            sets = similarity.sets(batch["text"])
+            placed = similarity.placements(sets.sizes)
+            low, high = (batch[name].to_numpy()[placed.owner] for name in ("low_band", "high_band"))
+            placed = Placements(*(values[(low <= placed.band) & (placed.band <= high)] for values in placed))
+            signed = signatures(sets, placed, with_deletions)
+            owners = placed.owner[signed.placement]
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(owners) for name in ("doc_id", "label", "weight")},
+                    "band": placed.band.astype(np.int32)[signed.placement],
+                    "min_equal": placed.min_equal[signed.placement],
+                    "spare": (2 * placed.segments - placed.max_distance - 1)[signed.placement],
+                    "segment": signed.segment.astype(np.int32),
+                    "deleted": signed.deleted,
+                    "signature": signed.value.view(np.int64),
+                }
+            )
+
+    return texts.mapInArrow(entries, _ENTRY)
+
+
+def _disputed_bands(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each document, the bands in which it shares enough subsets with other classes to have a partner in one."""
+    every_band = {"low_band": F.lit(0), "high_band": F.lit(2**30)}
+    subsets = _index(join_narrow(texts, members, "doc_id").withColumns(every_band), similarity, with_deletions=False)
+    mixed = subsets.groupBy("signature").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
+    return (
+        join_narrow(subsets, materialize(mixed), "signature", "left_semi")
+        .groupBy("doc_id", "band", "min_equal")
+        .count()
+        .where("count >= min_equal")
+        .groupBy("doc_id")
+        .agg(F.min("band").alias("low_band"), F.max("band").alias("high_band"))
+    )
 
 
 def _mixed_lists(index: DataFrame) -> DataFrame:

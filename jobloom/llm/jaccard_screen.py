@@ -1,7 +1,8 @@
 """The pass of the Jaccard join over the whole corpus: which documents share enough segment subsets to have a partner.
 
 Most documents do not, and the pigeonhole proves that they are similar to nothing. Only the others need their texts
-moved or their one-deletion neighbourhoods indexed.
+moved or their one-deletion neighbourhoods indexed. A document lies in two neighbouring bands at most, so its even
+and its odd band tell them apart.
 """
 
 from collections.abc import Iterator
@@ -14,18 +15,29 @@ from pyspark.sql import functions as F
 
 from jobloom.distribute import task_count
 from jobloom.llm.batches import places_in, runs_of, sliced_batches
-from jobloom.llm.segments import Similarity, signatures
+from jobloom.llm.segments import ShingleSets, Similarity, signatures
 from jobloom.llm.words import mixed
 
 # A bucket of the index gets the signatures of about so many shingles, which one task sorts in some 50 MB.
 SHINGLES_PER_BUCKET = 1_500_000
 
 
+def needed_matches(sets: ShingleSets, similarity: Similarity) -> np.ndarray:
+    """For the even and the odd band of each set, how many non-empty subsets it has in common with any partner there."""
+    placed = similarity.placements(sets.sizes)
+    signed = signatures(sets, placed, with_deletions=False)
+    empty = np.bincount(signed.placement[signed.size == 0], minlength=len(placed.owner))
+    needed = np.full((2, len(sets.sizes)), np.iinfo(np.int64).max)
+    needed[placed.band % 2, placed.owner] = placed.min_equal - empty
+    return needed
+
+
 def find_suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """From `texts` (doc_id, text) and `sets` (doc_id, n_shingles, min_equal) to the documents that may have a partner.
+    """The documents of `texts` (doc_id, text) that may have a partner.
 
-    In each list of the index, every document votes for one other. `likely` holds the few that got enough votes
-    from the document to be its partner. `open` says that it may have partners besides those.
+    `sets` has their doc_id, n_shingles, and `needed_matches` as needed_even and needed_odd. In each list of the
+    index, every document votes for one other. `likely` holds the few that got enough votes from a document to be
+    its partner. `open` says that it may have partners besides those.
     """
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = max(2 * task_count(texts.sparkSession), shingles // SHINGLES_PER_BUCKET)
@@ -34,36 +46,41 @@ def find_suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) ->
     )
     votes = (
         index.groupBy("bucket")
-        .applyInArrow(_votes, "doc_id long, other long, lists long, lists_of_two long")
-        .groupBy("doc_id", "other")
+        .applyInArrow(_votes, "doc_id long, other long, odd boolean, lists long, lists_of_two long")
+        .groupBy("doc_id", "other", "odd")
         .agg(F.sum("lists").alias("lists"), F.sum("lists_of_two").alias("lists_of_two"))
-        .join(sets.select("doc_id", "min_equal"), "doc_id")
     )
+    odd = F.col("odd")
+    is_likely = F.col("lists") >= F.when(odd, F.col("needed_odd")).otherwise(F.col("needed_even"))
     # A list of two holds no third partner, so checking that pair settles it.
-    is_likely = F.col("lists") >= F.col("min_equal")
     unsettled = F.col("lists") - F.when(is_likely, F.col("lists_of_two")).otherwise(0)
+    open_even, open_odd = (
+        F.sum(F.when(in_band, unsettled).otherwise(0)) >= F.min(needed)
+        for in_band, needed in ((~odd, "needed_even"), (odd, "needed_odd"))
+    )
     return (
-        votes.groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(is_likely, F.col("other"))).alias("likely"),
-            (F.sum(unsettled) >= F.min("min_equal")).alias("open"),
-        )
+        sets.join(votes, "doc_id", "left")
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.when(is_likely, F.col("other"))).alias("likely"), (open_even | open_odd).alias("open"))
         .where(F.col("open") | (F.size("likely") > 0))
     )
 
 
 def _packed_index(batches: Iterator[pa.RecordBatch], similarity: Similarity, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The subset signatures of each slice of texts, as one row for each bucket.
+    """The signatures of the non-empty subsets of each slice of texts, as one row for each bucket.
 
-    Within its bucket a signature keeps 32 bits. A collision can add a vote but never takes one away.
+    Within its bucket a signature keeps 31 bits, and one for an odd band. A collision can add a vote but never takes
+    one away.
     """
     for batch in sliced_batches(batches, max_bytes=2 * 2**20):
         sets = similarity.sets(batch["text"])
         placed = similarity.placements(sets.sizes)
         signed = signatures(sets, placed, with_deletions=False)
-        values, ids = _split_long_lists(signed.value, batch["doc_id"].to_numpy()[placed.owner[signed.placement]])
+        placement = signed.placement[signed.size > 0]
+        values = signed.value[signed.size > 0] << 1 | (placed.band[placement] % 2).astype(np.uint64)
+        values, ids = _split_long_lists(values, batch["doc_id"].to_numpy()[placed.owner[placement]])
 
-        bucket = ((values >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
+        bucket = ((values >> 32) % buckets).astype(np.int32)
         order = np.lexsort((ids, bucket))
         starts, _ = runs_of(bucket[order])
         bounds = np.append(starts, len(order)).astype(np.int32)
@@ -81,7 +98,7 @@ def _split_long_lists(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray,
     values, ids = values[order], ids[order]
     starts, sizes = runs_of(values)
     long, leading = np.repeat(sizes > 2, sizes), places_in(sizes) < 2
-    salted = mixed(values[long] + np.repeat(ids[starts], sizes)[long].view(np.uint64))
+    salted = mixed(values[long] + np.repeat(ids[starts], sizes)[long].view(np.uint64)) << 1 | values[long] & 1
     return np.append(values[leading], salted), np.append(ids[leading], ids[long])
 
 
@@ -93,10 +110,7 @@ def _votes(bucket: pa.Table) -> pa.Table:
     ids = ids[order]
     least, greatest = (np.repeat(extreme.reduceat(ids, starts), sizes) for extreme in (np.minimum, np.maximum))
     shared = least != greatest
-    voters, chosen = ids[shared], np.where(ids == least, greatest, least)[shared]
-
-    order = np.lexsort((chosen, voters))
-    starts, lists = runs_of(voters[order], chosen[order])
-    of_two = np.add.reduceat(np.repeat(sizes == 2, sizes)[shared][order].astype(np.int64), starts)
-    firsts = order[starts]
-    return pa.table({"doc_id": voters[firsts], "other": chosen[firsts], "lists": lists, "lists_of_two": of_two})
+    vote = {"doc_id": ids, "other": np.where(ids == least, greatest, least), "odd": keys[order] % 2 == 1}
+    votes = pa.table(vote | {"of_two": np.repeat(sizes == 2, sizes).astype(np.int8)}).filter(shared)
+    totals = votes.group_by(list(vote), use_threads=False).aggregate([([], "count_all"), ("of_two", "sum")])
+    return totals.rename_columns({"count_all": "lists", "of_two_sum": "lists_of_two"})

@@ -46,6 +46,7 @@ class Signatures(NamedTuple):
     placement: np.ndarray
     segment: np.ndarray
     deleted: np.ndarray
+    size: np.ndarray
     value: np.ndarray
 
 
@@ -112,12 +113,12 @@ def signatures(sets: ShingleSets, placed: Placements, with_deletions: bool) -> S
     slots = np.repeat(offsets_of(placed.segments)[:-1], sizes) + within.astype(np.int64)
 
     placement, segment = owners_of(placed.segments), places_in(placed.segments)
-    sums = _sums(hashes, offsets_of(np.bincount(slots, minlength=len(segment))))
-    sums += mixed((placed.band[placement] << 40 | segment + 1).astype(np.uint64))
-    subsets = Signatures(placement, segment, np.zeros(len(sums), bool), mixed(sums))
+    counts = np.bincount(slots, minlength=len(segment))
+    sums = _sums(hashes, offsets_of(counts)) + mixed((placed.band[placement] << 40 | segment + 1).astype(np.uint64))
+    subsets = Signatures(placement, segment, np.zeros(len(sums), bool), counts, mixed(sums))
     if not with_deletions:
         return subsets
-    deletions = Signatures(placement[slots], segment[slots], np.ones(len(slots), bool), mixed(sums[slots] - hashes))
+    deletions = placement[slots], segment[slots], np.ones(len(slots), bool), counts[slots] - 1, mixed(sums[slots] - hashes)
     return Signatures(*map(np.append, subsets, deletions))
 
 
