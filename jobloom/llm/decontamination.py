@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobloom.distribute import spread
 from jobloom.llm.batches import owners_of, places_in, sliced_batches
-from jobloom.llm.frames import broadcast_if_short, text_or_empty, unused_name
+from jobloom.llm.frames import broadcast_if_short, join_narrow, text_or_empty, unused_name
 from jobloom.llm.words import SPLIT_AT_PUNCTUATION, folded, mixed, shingle_hashes, window_hashes, word_hashes
 from jobloom.storage import materialize
 
@@ -54,7 +54,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tili
 
     seeds = materialize(_item_seeds(items, tiling.min_match))
     hits = materialize(_seed_hits(spread(texts.select("doc_hash", "text")), seeds, tiling.min_match).distinct())
-    candidates = broadcast_if_short(materialize(_candidates(seeds, hits, tiling)))
+    candidates = materialize(_candidates(seeds, hits, tiling))
 
     def tile(item_texts: pa.Array, doc_texts: pa.Array) -> pa.Array:
         tiles = []
@@ -66,7 +66,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tili
     tiled = F.arrow_udf(tile, "array<struct<item_start: long, doc_start: long, length: long>>").asNondeterministic()
     covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda total, length: total + length)
     return (
-        texts.join(candidates, "doc_hash")
+        join_narrow(texts, candidates, "doc_hash")
         .join(items, "item_hash")
         .withColumn("tiles", tiled("item_text", "text"))
         .withColumns({"covered_words": covered, "coverage": covered / F.col("item_words")})
@@ -81,28 +81,23 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling
 
     Of equally covered items the least id is named. Both are null for a clean document.
     """
-    worst = F.min(F.struct((-F.col("coverage")).alias("uncovered"), "item_id"))
-    summary = F.struct(F.count("*").alias("n_items"), worst["item_id"].alias("item_id"), F.max("coverage").alias("top"))
+    worst = F.min(F.struct((-F.col("coverage")).alias("uncovered"), "item_id"))["item_id"].alias("item_id")
     name = unused_name(documents, "_leak")
-    leaks = find_leaks(documents, benchmark, tiling).groupBy("doc_id", "doc_hash").agg(summary.alias("found"))
-    leaks = broadcast_if_short(materialize(leaks.select(F.struct("doc_id", "doc_hash", "found.*").alias(name))))
-    leak = F.col(name)
-    own = F.equal_null("doc_id", leak["doc_id"]) & (F.xxhash64(text_or_empty()) == leak["doc_hash"])
+    summary = F.struct(F.count("*").alias("n_items"), worst, F.max("coverage").alias("coverage")).alias(name)
+    leaks, leak = find_leaks(documents, benchmark, tiling).groupBy("doc_id", "doc_hash").agg(summary), F.col(name)
     added = {
         "contaminated": leak.isNotNull(),
         "n_items": F.coalesce(leak["n_items"], F.lit(0)),
         "item_id": leak["item_id"],
-        "coverage": leak["top"],
+        "coverage": leak["coverage"],
     }
-    return documents.join(leaks, own, "left").withColumns(added).drop(name)
+    return _join_back(documents, leaks, "left").withColumns(added).drop(name)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The rows in which no item has leaked, unchanged. With an empty benchmark, those are all."""
-    leaks = materialize(find_leaks(documents, benchmark, tiling).select("doc_id", "doc_hash").distinct())
-    leaked_id, leaked_hash = (unused_name(documents, name) for name in ("_leaked_id", "_leaked_hash"))
-    own = F.equal_null("doc_id", leaked_id) & (F.xxhash64(text_or_empty()) == F.col(leaked_hash))
-    return documents.join(broadcast_if_short(leaks.toDF(leaked_id, leaked_hash)), own, "left_anti")
+    leaks = find_leaks(documents, benchmark, tiling).select("doc_id", "doc_hash").distinct()
+    return _join_back(documents, leaks, "left_anti")
 
 
 def greedy_tiles(item: np.ndarray, text: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
@@ -138,6 +133,14 @@ def _longest_common_run(item: np.ndarray, text: np.ndarray, shortest: int, longe
     return found
 
 
+def _join_back(documents: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
+    """Join by the hashes of text and id, which also tell apart rows whose id is null or repeated."""
+    keys = of_text, of_id = [unused_name(documents, name) for name in ("_text_hash", "_id_hash")]
+    keyed = documents.withColumns({of_text: F.xxhash64(text_or_empty()), of_id: F.xxhash64("doc_id")})
+    leaks = leaks.withColumns({of_text: F.col("doc_hash"), of_id: F.xxhash64("doc_id")}).drop("doc_id", "doc_hash")
+    return join_narrow(keyed, materialize(leaks), keys, how).drop(*keys)
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(folded(texts), SPLIT_AT_PUNCTUATION)
 
@@ -151,7 +154,7 @@ def _item_seeds(items: DataFrame, width: int) -> DataFrame:
             item = {"item_hash": batch["item_hash"].take(owners), "item_words": counts[owners]}
             yield pa.record_batch({**item, "seed": seeds.view(np.int64), "start": places_in(runs)})
 
-    seeds = items.select("item_hash", "item_text").mapInArrow(cut, "item_hash long, item_words long, seed long, start long")
+    seeds = items.drop("item_id").mapInArrow(cut, "item_hash long, item_words long, seed long, start long")
     return seeds.where(F.col("item_words") >= width).distinct()
 
 

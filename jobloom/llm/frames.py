@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.distribute import sieve
+from jobloom.distribute import broadcast_if_few, sieve
+from jobloom.storage import materialize
 
 # So many rows of a few numbers each make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -55,12 +56,15 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, keys: str | list[str], how:
 
 
 def sample_per_class(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:
-    """At most `size` rows of each label, chosen by a hash of `key` and numbered from 1 in `sample_rank`.
+    """At most `size` rows of each non-null label, with distinct keys, chosen by hash and numbered in `sample_rank`.
 
-    Spark applies the limit before the shuffle too, so a large class is never gathered in one task.
+    Each class is first thinned to a few times that size, so its task gets as few rows from any size of table.
     """
-    by_hash = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("sample_rank", F.row_number().over(by_hash)).where(F.col("sample_rank") <= size)
+    counted, draw = unused_name(rows, "_class_rows"), F.pmod(F.xxhash64(key), F.lit(2**40))
+    sizes = broadcast_if_few(materialize(rows.groupBy(label).agg(F.count("*").alias(counted))))
+    thinned = rows.join(sizes, label).where(draw / 2**40 < (2 * size + 100) / F.col(counted)).drop(counted)
+    rank = F.row_number().over(Window.partitionBy(label).orderBy(draw, key))
+    return thinned.dropDuplicates([label, key]).withColumn("sample_rank", rank).where(F.col("sample_rank") <= size)
 
 
 def excerpt(text: Column, seed: Column | str, length: int) -> Column:

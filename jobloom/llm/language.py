@@ -73,10 +73,9 @@ def fit_language_model(
     `max_examples` in all, every language gives fewer. The classifiers see pieces of all lengths, from one word on.
     """
     text = text_or_empty()
-    usable = labelled.where(F.isnotnull("lang") & text.rlike(r"\p{L}")).select(
-        F.col("lang").cast("string"), excerpt(text, F.octet_length(text), EXCERPT_CHARS).alias("text")
-    )
-    sample = sample_per_class(usable, "lang", "text", examples_per_language)
+    piece = excerpt(text, F.octet_length(text), EXCERPT_CHARS).alias("text")
+    excerpts = labelled.select(F.col("lang").cast("string"), piece)
+    sample = sample_per_class(excerpts, "lang", "text", examples_per_language).where(F.col("text").rlike(r"\p{L}"))
     rows = sample.orderBy("sample_rank", "lang").limit(max_examples).collect()
 
     languages, targets = np.unique([row.lang for row in rows], return_inverse=True)
@@ -92,6 +91,7 @@ def fit_language_model(
         return _ngram_vectors(pa.array([_random_piece(rows[index].text, random) for index in drawn])), targets[drawn]
 
     set_aside = np.array([row.sample_rank % 10 == 0 for row in rows])
+    set_aside[0] = False
     steps = max(200, 5 * len(rows) // TEXTS_AT_ONCE)
     optimiser = Adam({"classifiers": classifiers})
     for step in range(steps):

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.expressions import constant, let
+from jobloom.llm.expressions import constant
 from jobloom.llm.fitting import Adam, sigmoid
 from jobloom.llm.frames import sample_per_class, text_or_empty
 
@@ -54,7 +54,7 @@ def fit_url_model(labelled: DataFrame, examples_per_class: int = 10_000, penalty
     Spark hashes the n-grams, with the expression that later scores them. The `penalty` on the weights' sizes lets
     only n-grams that recur count. Rows with a null label are ignored. Without any row, the model blocks nothing.
     """
-    usable = labelled.select(text_or_empty("url").alias("url"), F.col("blocked").cast("boolean")).dropna().distinct()
+    usable = labelled.select(text_or_empty("url").alias("url"), F.col("blocked").cast("boolean"))
     sample = sample_per_class(usable, "blocked", "url", examples_per_class)
     rows = sorted(sample.select("blocked", _ngram_buckets(*host_and_path(F.col("url")))).collect())
     weights, bias = np.zeros(BUCKETS), np.array([-1.0])
