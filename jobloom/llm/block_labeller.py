@@ -131,7 +131,9 @@ class ForwardPass:
         words = _bag_sums(weights["words"], pages.words, len(pages.measures)) * self._word_shares
         self._inputs = _with_ones(path, words, pages.measures)
         self._blocks = np.tanh(self._inputs @ weights["block"])
-        self._reading = BidirectionalPass(_with_ones(self._blocks), pages.lengths, weights["entering"], weights["recurrent"])
+        self._reading = BidirectionalPass(
+            _with_ones(self._blocks), pages.lengths, weights["entering"], weights["recurrent"]
+        )
         self._in_context = _with_ones(self._blocks, self._reading.states)
         self.logits = (self._in_context @ weights["output"])[:, 0]
 
@@ -163,7 +165,7 @@ def _with_ones(*parts: np.ndarray) -> np.ndarray:
 
 
 def _measures(page: list[Block]) -> Iterator[tuple[float, ...]]:
-    """For each block: its size and form, how it lies to its neighbours, and how to the bulk of the text and the title."""
+    """For each block: its size and form, and how it lies to its neighbours, the bulk of the text and the title."""
     if not page:
         return
     unlinked = Counter()

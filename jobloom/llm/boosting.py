@@ -21,7 +21,9 @@ class Split:
     high: "Split | float"
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float = 0.3) -> list[Split | float]:
+def fit_trees(
+    features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float = 0.3
+) -> list[Split | float]:
     """Newton boosting of the logistic loss over integer features, each tried at up to 16 limits."""
     tests = [
         (feature, int(limit))

@@ -43,7 +43,9 @@ def probe_links(texts: DataFrame, classes: DataFrame, similarity: Similarity, sp
     members = materialize(members.join(_disputed_bands(texts, members, similarity), "doc_id"))
     texts = materialize(join_narrow(texts, members, "doc_id"))
     index = _index(texts, similarity, with_deletions=True)
-    postings = materialize(join_narrow(index.drop("weight", "min_equal"), materialize(_mixed_lists(index)), "signature"))
+    postings = materialize(
+        join_narrow(index.drop("weight", "min_equal"), materialize(_mixed_lists(index)), "signature")
+    )
 
     probes = materialize(_cheapest_probes(postings))
     probed = broadcast_if_short(materialize(probes.select("signature", "deleted").distinct()))

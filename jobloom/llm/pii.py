@@ -4,7 +4,7 @@ Loose patterns propose overlapping spans. Those that a strict format proves alwa
 the others by format and context, and a span is kept if its calibrated probability reaches the threshold of its kind.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -114,9 +114,8 @@ def redact(documents: DataFrame, model: PiiModel) -> DataFrame:
         rest = between(points, F.element_at(reached, -1), F.shiftright(F.length(points), 2))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    redacted = let(
-        code_points(text_or_empty()), lambda points: let(running(spans["end"], F.greatest), lambda ends: rewritten(points, ends))
-    )
+    given = F.struct(code_points(text_or_empty()).alias("points"), running(spans["end"], F.greatest).alias("reached"))
+    redacted = let(given, lambda bound: rewritten(bound["points"], bound["reached"]))
     text = F.when(F.size(spans) > 0, redacted).otherwise(F.col("text"))
     return find_pii(documents, model, column).withColumn("text", text).drop(column)
 
@@ -132,18 +131,18 @@ def _threshold(chances: np.ndarray, labels: np.ndarray) -> float:
 
 
 def _without_covered(spans: Column) -> Column:
-    def ordered(among: Column, *keys) -> Column:
-        def keyed(span: Column) -> Column:
-            return F.struct(*(key(span).alias(f"key{at}") for at, key in enumerate(keys)), span.alias("span"))
-
-        return F.sort_array(F.transform(among, keyed))["span"]
-
     def uncovered(widest_first: Column) -> Column:
         return let(
             running(widest_first["end"], F.greatest),
             lambda reached: F.filter(widest_first, lambda span, at: span["base"] | (span["end"] > reached[at])),
         )
 
-    by_width = ordered(spans, lambda span: span["start"], lambda span: -span["end"], lambda span: -span["score"])
-    kinds = F.lit(list(KINDS))
-    return ordered(let(by_width, uncovered), lambda span: span["start"], lambda span: F.array_position(kinds, span["kind"]))
+    kept = let(_sorted_by(spans, lambda span: [span["start"], -span["end"], -span["score"]]), uncovered)
+    return _sorted_by(kept, lambda span: [span["start"], F.array_position(F.lit(list(KINDS)), span["kind"])])
+
+
+def _sorted_by(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
+    def keyed(span: Column) -> Column:
+        return F.struct(*(key.alias(f"key{at}") for at, key in enumerate(keys(span))), span.alias("span"))
+
+    return F.sort_array(F.transform(spans, keyed))["span"]

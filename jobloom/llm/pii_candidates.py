@@ -28,9 +28,19 @@ class Generator:
 
 
 _DIGIT = "[0-9]"
+_NUMBER_START = r"(?=[+(0-9])(?<!\w)"
+_DATE = r"(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})(?!\w)"
 _SECRET_LEAD = r"""(?i:pass(?:word|wd|wort|phrase)|pwd|secret|token|api[ _-]?key|access[ _-]?key)["']? ?[=:] ?["']?"""
-_AT, _DOT = (rf"(?: ?[\[(]{word}[\])] ?)" for word in ("at", "dot"))
-_LABEL = "[a-z0-9-]{1,40}+"
+
+_AT, _DOT, _LABEL = r" ?[\[(]at[\])] ?", r" ?[\[(]dot[\])] ?| dot ", "[a-z0-9-]{1,40}+"
+_SPELT_OUT_EMAIL = (
+    rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+(?:{_AT}{_LABEL}(?:(?:{_DOT}|\.){_LABEL}){{1,5}}"
+    rf"|(?: at |@){_LABEL}(?:(?:{_DOT}){_LABEL}){{1,5}})"
+)
+_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)"
+_SEVEN_TO_FIFTEEN_DIGITS = r"(?=(?:[ ()./+-]{0,2}[0-9]){7,15}+(?![ ()./-]{0,2}[0-9]))"
+_ANY_PHONE = _SEVEN_TO_FIFTEEN_DIGITS + r"[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]{2,8}+){0,5}(?!\w)"
+_STREET = r"[0-9]{1,5} (?:[A-Z][a-z]{1,20} ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard)\b"
 
 BASE_GENERATORS = (
     Generator("email", "@", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
@@ -40,22 +50,17 @@ BASE_GENERATORS = (
 )
 GENERATORS = (
     *BASE_GENERATORS,
-    Generator(
-        "email",
-        r"(?i)[\[(](?:at|dot)[\])]| dot ",
-        rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+(?:{_AT}{_LABEL}(?:(?:{_DOT}| dot |\.){_LABEL}){{1,5}}"
-        rf"|(?: at |@){_LABEL}(?:(?:{_DOT}| dot ){_LABEL}){{1,5}})",
-    ),
+    Generator("email", r"(?i)[\[(](?:at|dot)[\])]| dot ", _SPELT_OUT_EMAIL),
     Generator("ip", "[=:]", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}+(?![\w:])"),
-    Generator("card", _DIGIT, r"[0-9](?<!\w.)(?:[0-9]{12,18}|[0-9]{3}(?:[ .-][0-9]{4,6}){2,3})(?!\w)"),
-    Generator("phone", _DIGIT, r"(?=[+(0-9])(?<!\w)(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?!\w)"),
-    Generator("phone", _DIGIT, r"(?=[+(0-9])(?<!\w)(?=(?:[ ()./+-]{0,2}[0-9]){7,15}+(?![ ()./-]{0,2}[0-9]))[+(]?[0-9]{1,15}+(?:[ ()./-]{1,2}[0-9]{2,8}+){0,5}(?!\w)"),
-    Generator("ssn", _DIGIT, r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
-    Generator("iban", _DIGIT, r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
-    Generator("birthdate", _DIGIT, r"(?=[0-9])(?<!\w)(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})(?!\w)"),
-    Generator("address", _DIGIT, r"[0-9](?<!\w.)[0-9]{0,4} (?:[A-Z][a-z]{1,20} ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard)\b"),
+    Generator("card", _DIGIT, _NUMBER_START + r"(?:[0-9]{13,19}|[0-9]{4}(?:[ .-][0-9]{4,6}){2,3})(?!\w)"),
+    Generator("phone", _DIGIT, _NUMBER_START + _AMERICAN_PHONE),
+    Generator("phone", _DIGIT, _NUMBER_START + _ANY_PHONE),
+    Generator("ssn", _DIGIT, _NUMBER_START + r"(?<!-)[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
+    Generator("iban", _DIGIT, r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
+    Generator("birthdate", _DIGIT, _NUMBER_START + _DATE),
+    Generator("address", _DIGIT, _NUMBER_START + _STREET),
     Generator("secret", "[0-9]|AKIA", r"(?<![\w-])(?=AKIA|[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
-    Generator("secret", "[=:]", rf"""{_SECRET_LEAD}[^\s"',;]{{4,}}+"""),
+    Generator("secret", "[=:]", _SECRET_LEAD + r"""[^\s"',;]{4,}+"""),
 )
 
 # Words that announce personal data of each kind, in English, German, French and Spanish.
@@ -76,24 +81,26 @@ IMPERSONAL_CUE = (
     r"reference|total|population|item)\b"
 )
 UNIT_AFTER = r"(?i)^ ?(?:€|(?:usd|eur|euros?|dollars?|km|kg|bytes|people|units|times|views)\b)"
-FORMATS = (
-    r"^[+(]",
-    r"^0",
-    r"^[0-9]+$",
-    r"[0-9]{3}[)-.] ?[0-9]{3}[.-][0-9]{4}$",
-    r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
-    r"^(?:[0-9]{4}(?:-[0-9]{2}){2}|(?:[0-9]{1,2}[./]){2}[0-9]{4})\b",
-    r"^(?:(?:1[5-9]|20)[0-9]{2}\W{0,3}){2,6}$",
-    r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3}){1,6}$|^[0-9]++\.[0-9]++$",
-    r"^[0-9]{1,3}(?:\.[0-9]{1,5}){3}$",
-    r"^(?i)[0-9a-f-]+$",
-    r"^(?:AKIA|gh[pousr]_|sk[_-]|xox[abp]-)",
-    r"::|(?:\w{1,4}:){7}",
-)
+
+COUNTED_PARTS = ("[0-9]", "[0-9]+", "[A-Z]", "[a-z]", "[_-]")
+FORMATS = {
+    "dialling prefix": r"^[+(]",
+    "leading zero": r"^0",
+    "digits only": r"^[0-9]+$",
+    "American phone number": r"[0-9]{3}[).-] ?[0-9]{3}[.-][0-9]{4}$",
+    "social security number": r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
+    "date": f"^{_DATE}",
+    "years": r"^(?:(?:1[5-9]|20)[0-9]{2}\W{0,3}){2,6}$",
+    "amount": r"^[1-9][0-9]{0,2}(?:[ .][0-9]{3}){1,6}$|^[0-9]++\.[0-9]++$",
+    "four dotted parts": r"^[0-9]{1,3}(?:\.[0-9]{1,5}){3}$",
+    "hexadecimal": r"^(?i)[0-9a-f-]+$",
+    "prefix of a published key format": r"^(?:AKIA|gh[pousr]_|sk[_-]|xox[abp]-)",
+    "IPv6 address": r"::|(?:\w{1,4}:){7}",
+}
 
 
 def proposals(text: Column) -> Column:
-    """Every generator's matches: generator, kind, start and end in code points, value, and the text before and after."""
+    """All matches, each with generator, kind, start and end in code points, value, and the text before and after."""
     hints = sorted({generator.hint for generator in GENERATORS})
 
     def search(number: int, generator: Generator, hinted: Column) -> Column:
@@ -137,9 +144,9 @@ def features(proposal: Column) -> Column:
         *(proposal["generator"] == number for number in range(len(BASE_GENERATORS), len(GENERATORS))),
         F.length(value),
         F.size(F.array_distinct(F.split(value, ""))),
-        *(F.size(F.regexp_extract_all(value, F.lit(part), 0)) for part in ("[0-9]", "[0-9]+", "[A-Z]", "[a-z]", "[_-]")),
+        *(F.size(F.regexp_extract_all(value, F.lit(part), 0)) for part in COUNTED_PARTS),
         _is_card_number(_digits(value)),
-        *(value.rlike(shape) for shape in FORMATS),
+        *(value.rlike(shape) for shape in FORMATS.values()),
         own_cue,
         before.rlike(IMPERSONAL_CUE),
         before.rlike(r"[$€£#/] ?\z|[0-9][.,]\z"),
@@ -167,7 +174,9 @@ def _located(search: Column) -> Column:
         )
 
     steps = F.transform(found, lambda match, at: F.length(gaps[at]) + F.length(match))
-    return let(running(steps, operator.add), lambda ends: F.transform(found, lambda match, at: proposal(match, at, ends)))
+    return let(
+        running(steps, operator.add), lambda ends: F.transform(found, lambda match, at: proposal(match, at, ends))
+    )
 
 
 def _digits(value: Column) -> Column:
@@ -180,5 +189,6 @@ def _is_card_number(digits: Column) -> Column:
     def weighted(digit: Column, at: Column) -> Column:
         return F.when(at % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda so_far, one: so_far + one)
+    from_the_right = F.split(F.reverse(digits), "")
+    total = F.aggregate(F.transform(from_the_right, weighted), F.lit(0), lambda so_far, one: so_far + one)
     return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)

@@ -19,23 +19,35 @@ _ALPHABETS = {
     "X": string.ascii_letters + string.digits,
 }
 _WORDS = """the of and to in that was for with as on by from this which river morning garden window letter winter
-    market harbour maple stone green little village anna marco lena omar smith weber garcia der und les pour los""".split()
+    market harbour maple stone green little village anna marco lena omar smith weber garcia der und les los""".split()
 
 _DATES = ("19##-0N-1#", "1#.0N.19##", "N/2#/19##", "200#-0N-2#", "0N/1#/201#")
 _THINGS = "Order no.|Invoice|Tracking number|Serial|SKU|Ticket|Part number|Reference|Item"
 
 # The kind, or None for a harmless look-alike; what may stand before it, parted by bars; and its shapes.
 _RECIPES = (
-    ("email", "||Mail|Write to", ("w` [at] `w` [dot] com`", "w.w`(at)`w`.org`", "w##` at `w` dot net`", "w`[at]`w`[dot]de`")),
+    (
+        "email",
+        "||Mail|Write to",
+        ("w` [at] `w` [dot] com`", "w.w`(at)`w`.org`", "w##` at `w` dot net`", "w`[at]`w`[dot]de`"),
+    ),
     ("ip", "||IP|Client address", ("h{4}:h{3}::h{3}", "h{4}:h{4}:h{4}:h:h:h{4}:h{3}:h{4}", "h{4}::h{4}:h{4}:h{2}")),
     ("card", "||Card|Visa|Karte", ("#{16}", "N#{15}", "N### #### #### ####", "N###-####-####-####", "3### #{6} #{5}")),
     ("card", "Card number:|Amex|Tarjeta", ("3#{14}", "4#{12}", "N###.####.####.####")),
-    ("phone", "||Phone:|Call", ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (###) N##-####", "1-N##-N##-####")),
+    (
+        "phone",
+        "||Phone:|Call",
+        ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (###) N##-####", "1-N##-N##-####"),
+    ),
     ("phone", "||Tel.|Mobile", ("0N# N### ####", "0N ## ## ## ##", "0N## N######", "(0N#) N#####", "+N# N# N### ####")),
     ("phone", "Phone|Tel:|Call me on|Fax|Teléfono", ("N#{9}", "0#{10}", "N## ### ###", "N##-####", "N## N## ####")),
     ("ssn", "||SSN", ("N##-##-####", "0##-##-####")),
     ("ssn", "SSN:|Social security number", ("N#{8}", "N## ## ####")),
-    ("iban", "||IBAN|Account", ("UU#{20}", "UU## #### #### #### #### ##", "UU## UUUU #### #### #### ##", "UU##U{4}#{10}")),
+    (
+        "iban",
+        "||IBAN|Account",
+        ("UU#{20}", "UU## #### #### #### #### ##", "UU## UUUU #### #### #### ##", "UU##U{4}#{10}"),
+    ),
     ("birthdate", "Born on|Date of birth:|DOB|geboren am|né le|nacido el", _DATES),
     ("address", "||lives at|Deliver to", ("N# W` Street`", "N### W W` Ave`", "N W` Road`", "N## W` Lane`")),
     ("secret", 'password=|token = "|api_key: |SECRET=|pwd:', ("h{18}", "h{40}", "X{23}#", "W##!", "X{9}#", "w#{3}")),
@@ -46,7 +58,11 @@ _RECIPES = (
     (None, "||Published|Updated on", (*_DATES, "201#-0N-1# 1#:3#")),
     (None, "||At", ("1#:3#:4#", "N:1#:2#", "N:N:N", "`std::add`")),
     (None, "||From", ("19##-19##", "(18##-19##)", "19## 19## 200#", "200# 201# 201# 202#", "N##-N###")),
-    (None, "||$|Total|Population", ("N ### ###", "N#.###.###", "N#{6}", "N#{7}", "N#{8}", "N#{9}", "N#{12}", "N#{4}.##")),
+    (
+        None,
+        "||$|Total|Population",
+        ("N ### ###", "N#.###.###", "N#{6}", "N#{7}", "N#{8}", "N#{9}", "N#{12}", "N#{4}.##"),
+    ),
     (None, "", ("N#{15}` bytes`", "N## ### ###` people`", "#.#{15}", "N#.#{6}", "0.#{8}", "N# N# N# N#", "0{16}")),
     (None, "|Version|Build", ("N#.#.N###.N##", "N##.N#.N##.N#", "N.N#.N#{4}")),
     (None, "|Commit|sha256|Checksum", ("h{40}", "h{32}", "h{64}", "h{8}-h{4}-h{4}-h{4}-h{12}")),

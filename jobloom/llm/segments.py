@@ -118,7 +118,8 @@ def signatures(sets: ShingleSets, placed: Placements, with_deletions: bool) -> S
     subsets = Signatures(placement, segment, np.zeros(len(sums), bool), counts, mixed(sums))
     if not with_deletions:
         return subsets
-    deletions = placement[slots], segment[slots], np.ones(len(slots), bool), counts[slots] - 1, mixed(sums[slots] - hashes)
+    less_one = mixed(sums[slots] - hashes)
+    deletions = Signatures(placement[slots], segment[slots], np.ones(len(slots), bool), counts[slots] - 1, less_one)
     return Signatures(*map(np.append, subsets, deletions))
 
 

@@ -30,8 +30,8 @@ def starter_urls(spark: SparkSession, size: int = 3000, seed: int = 0) -> DataFr
         letters = "".join(chance.choices(string.ascii_lowercase + "aeiouthnrs" * 3, k=chance.randint(3, 8)))
         # Half of an unwanted word is innocent, as in `fishing` or `table`.
         word = chance.choice(UNWANTED_WORDS)
-        half = len(word) // 2
-        return chance.choice([*chance.choices(ORDINARY_WORDS, k=2), letters, word[:half] + letters, letters + word[-half:]])
+        lookalikes = word[: len(word) // 2] + letters, letters + word[-(len(word) // 2) :]
+        return chance.choice([*chance.choices(ORDINARY_WORDS, k=2), letters, *lookalikes])
 
     def name(word: str) -> str:
         others = [chance.choice([harmless(), chance.choice(NEUTRAL_WORDS)]) for _ in range(chance.randint(0, 2))]

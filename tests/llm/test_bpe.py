@@ -43,9 +43,13 @@ def test_the_stored_documents(spark, data_dir, ranks):
 def test_odd_and_very_long_texts(spark, ranks):
     rng = random.Random(1)
     pieces = [token.decode(errors="ignore") for token in ranks.tokens.to_pylist()]
-    texts = [None, "", "", "<|endoftext|>", "it's  \n\t x \x1c\x85\x00", "ការងារ 会计 🙂‍↔️", "a" * 30_001, " " * 5000 + "x"]
+    texts = [
+        None, "", "", "<|endoftext|>", "it's  \n\t x \x1c\x85\x00", "ការងារ 会计 🙂‍↔️", "a" * 30_001, " " * 5000 + "x"
+    ]
     texts += ["".join(rng.choices("acgt", k=30_000)), "".join(rng.choices(pieces, k=400_000))]
-    assert_encodes_and_decodes(spark, ranks, texts + ["".join(rng.choices(pieces, k=8)).replace(" ", "") for _ in range(2000)])
+    assert_encodes_and_decodes(
+        spark, ranks, texts + ["".join(rng.choices(pieces, k=8)).replace(" ", "") for _ in range(2000)]
+    )
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -53,11 +57,15 @@ def test_vocabularies_whose_merges_unlock_earlier_ones(spark, seed):
     rng = random.Random(seed)
     tokens = [bytes(letters) for size in range(2, 6) for letters in product(b"ab", repeat=size)]
     ranks = bpe.Ranks.of(BYTES | {token: 256 + rank for rank, token in enumerate(rng.sample(tokens, 40))})
-    assert_encodes_and_decodes(spark, ranks, ["".join(rng.choices("ab", [3, 1], k=rng.randint(1, 40))) for _ in range(3000)])
+    assert_encodes_and_decodes(
+        spark, ranks, ["".join(rng.choices("ab", [3, 1], k=rng.randint(1, 40))) for _ in range(3000)]
+    )
 
 
 def test_lists_that_are_no_encoding_decode_to_null(spark):
-    lists = spark.createDataFrame(enumerate([[104, 105], [], None, [104, None], [-1], [256], [999]]), "n int, token_ids array<int>")
+    lists = spark.createDataFrame(
+        enumerate([[104, 105], [], None, [104, None], [-1], [256], [999]]), "n int, token_ids array<int>"
+    )
     decoded = bpe.decode(lists, bpe.Ranks.of(BYTES | {b"hi": 257}))
     assert [found for _, found in tuples(decoded, "n", "decoded")] == [b"hi", b"", *[None] * 5]
     with pytest.raises(ValueError, match="256 bytes"):

@@ -22,7 +22,11 @@ def read_back(transcripts):
 
 
 def test_the_best_branch_becomes_a_transcript(spark):
-    rows = [(1, 1, None, "user", "Hi 🙂", 0.0), (1, 2, 1, "assistant", "Go away", -1.0), (1, 3, 1, "assistant", "<|im_end|>", 2.0)]
+    rows = [
+        (1, 1, None, "user", "Hi 🙂", 0.0),
+        (1, 2, 1, "assistant", "Go away", -1.0),
+        (1, 3, 1, "assistant", "<|im_end|>", 2.0),
+    ]
     messages = with_columns_named(spark.createDataFrame(rows, MESSAGES), "leaf_id", "height", "variant", "turns")
     (row,) = records(chat.format_conversations(messages))
     assert row["formatted"] == "<|im_start|>user\nHi 🙂<|im_end|>\n<|im_start|>assistant\n<\\|im_end|><|im_end|>\n"
@@ -35,7 +39,9 @@ def test_the_best_branch_becomes_a_transcript(spark):
 def test_random_trees_against_a_walk_from_every_leaf(spark, branches):
     rng, rows, expected = random.Random(1), [], []
     for conv_id in range(25):
-        parents = [rng.choice([None, *[n - 1] * 20, *[rng.randrange(n)] * 6]) if n else None for n in range(rng.randint(1, 70))]
+        parents = [
+            rng.choice([None, *[n - 1] * 20, *[rng.randrange(n)] * 6]) if n else None for n in range(rng.randint(1, 70))
+        ]
         scores = [rng.randint(0, 2) for _ in parents]
         rows += [(conv_id, n, parent, "user", str(n), float(scores[n])) for n, parent in enumerate(parents)]
         paths = [[leaf] for leaf in range(len(parents)) if leaf not in parents]
@@ -50,22 +56,45 @@ def test_random_trees_against_a_walk_from_every_leaf(spark, branches):
 
 def test_any_text_and_role_comes_back_and_is_masked_exactly(spark):
     rng = random.Random(2)
-    pieces = ["<", "|", "\\", ">", "<|im_start|>", "<|im_end|>", "\n", "$1", "assistant", "🙂", "\N{BYTE ORDER MARK}", "%", "+", " "]
+    pieces = [
+        "<",
+        "|",
+        "\\",
+        ">",
+        "<|im_start|>",
+        "<|im_end|>",
+        "\n",
+        "$1",
+        "assistant",
+        "🙂",
+        "\N{BYTE ORDER MARK}",
+        "%",
+        "+",
+        " ",
+    ]
 
     def noise():
         return "".join(rng.choices(pieces, k=rng.randint(0, 8)))
 
-    said = [[(rng.choice(["assistant", "user", noise()]), noise()) for _ in range(rng.randint(1, 6))] for _ in range(300)]
+    said = [
+        [(rng.choice(["assistant", "user", noise()]), noise()) for _ in range(rng.randint(1, 6))] for _ in range(300)
+    ]
     said += [[("assistant", "é" * 1_000_000)], [(("user", "assistant")[n % 2], f"turn {n}") for n in range(1500)]]
     rows = [(conv_id, 3 * n, *turn) for conv_id, turns in enumerate(said) for n, turn in enumerate(turns)]
     found = read_back(chat.format_conversations(chat.reply_chains(spark.createDataFrame(rows[::-1], TURNS))))
     assert [row["turns"] for row in found] == said
-    assert [row["loss"] for row in found] == ["".join(text for role, text in own if role == "assistant") for own in said]
+    assert [row["loss"] for row in found] == [
+        "".join(text for role, text in own if role == "assistant") for own in said
+    ]
 
 
 def test_flat_rows_with_nulls_ties_and_repeats(spark):
-    rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "b"), (1, 1, "user", "a")]
-    (row,) = read_back(chat.format_conversations(chat.reply_chains(spark.createDataFrame([*rows, (None, 0, "", "")], TURNS))))
+    rows = [
+        (1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "b"), (1, 1, "user", "a")
+    ]
+    (row,) = read_back(
+        chat.format_conversations(chat.reply_chains(spark.createDataFrame([*rows, (None, 0, "", "")], TURNS)))
+    )
     assert row["turns"] == [("", ""), *(("user", text) for text in ("a", "b", "b", "last"))]
     assert (row["loss_spans"], row["loss"]) == ([], "")
 
@@ -74,7 +103,9 @@ def test_orphans_are_roots_and_circles_are_on_no_path(spark):
     links = [(1, 1, 99), (1, 2, 1), (1, 2, 1), (1, None, 2), (2, 1, 2), (2, 2, 1), (2, 3, 2), (2, 4, None), (3, 1, 1)]
     messages = spark.createDataFrame([(*link, "user", "x", None) for link in links], MESSAGES)
     found = read_back(chat.format_conversations(messages, branches=None))
-    assert [(row["conv_id"], row["leaf_id"], row["score"], len(row["turns"])) for row in found] == [(1, 2, None, 2), (2, 4, None, 1)]
+    assert [
+        (row["conv_id"], row["leaf_id"], row["score"], len(row["turns"])) for row in found
+    ] == [(1, 2, None, 2), (2, 4, None, 1)]
     assert tuples(chat.format_conversations(messages.limit(0))) == []
 
 

@@ -4,15 +4,16 @@ import random
 import re
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobloom.llm import jaccard, queries
+from jobloom.llm import jaccard, jaccard_probe, queries
 from jobloom.llm.segments import ShingleSets, Similarity, signatures
 from tests import brute_force
 from tests.llm.support import documents, prose, with_columns_named
-from tests.support import stored_table, tuples
+from tests.support import assert_same_rows, tuples
 
 
 def shingles(text, width):
@@ -75,8 +76,10 @@ def test_no_link_between_different_sets_is_lost(spark, families, similarity, mon
 
 
 def test_the_stored_documents(spark, data_dir):
-    texts = {row["doc_id"]: row["text"] for row in stored_table(data_dir, "documents")}
-    assert tuples(queries.near_duplicate_classes(spark, data_dir)) == expected_classes(texts, Similarity(4, 85))
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = pa.table(connection.sql(queries.NEAR_DUPLICATE_CLASSES_SQL))
+    assert_same_rows(queries.near_duplicate_classes(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("percent", [50, 80, 85, 99])
@@ -94,13 +97,19 @@ def test_the_pigeonhole_holds_at_the_threshold_for_every_size(percent):
 
 
 def test_a_large_group_of_near_copies_is_joined_without_its_pairs(spark, monkeypatch):
-    rng, tiled = random.Random(6), []
+    rng, indexed, index = random.Random(6), {}, jaccard_probe._index
+
+    def counting_index(texts, similarity, with_deletions):
+        indexed[with_deletions] = texts.count()
+        return index(texts, similarity, with_deletions)
+
+    monkeypatch.setattr(jaccard_probe, "_index", counting_index)
     original = prose(rng, 300)
-    tiles = jaccard.probe_links.__globals__["_tiles"]
-    monkeypatch.setattr("jobloom.llm.jaccard_probe._tiles", lambda *parts: tiled.append(tiles(*parts)) or tiled[-1])
-    classes = jaccard.similarity_classes(documents(spark, [edited(rng, original, 2) for _ in range(3000)]))
-    assert set(tuples(classes, "component_id")) == {(0,)}
-    assert tiled[0].isEmpty()
+    texts = [edited(rng, original, 2) for _ in range(3000)] + [prose(rng, rng.randint(100, 900)) for _ in range(1000)]
+    classes = jaccard.similarity_classes(documents(spark, texts))
+    assert tuples(classes, "doc_id", "component_id") == [(n, 0 if n < 3000 else n) for n in range(4000)]
+    assert indexed[False] <= 3000
+    assert indexed[True] == 0
 
 
 def test_odd_rows_keep_their_columns_and_one_of_each_group_stays(spark):

@@ -22,8 +22,9 @@ LINKS = "<ul><li><a href=/>Home</a><li><a href=/w>World</a><li><a href=/s>Sport<
 LAYOUTS = [
     f"<header><h1>The Daily</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
     f"<section id=comments><article><p>{ASIDE}</p></article></section></main><aside><p>{ASIDE}</aside><footer>{ASIDE}",
-    f"<div class=cookie-notice>{ASIDE}</div><div id=menu>{LINKS}</div><div class='wrap has-sidebar'><div class=postBody>"
-    f"{STORY}</div><div class=sidebar><p>{ASIDE}</div></div><div class=comment><p>{ASIDE}</div><div id=footer>{ASIDE}</div>",
+    f"<div class=cookie-notice>{ASIDE}</div><div id=menu>{LINKS}</div><div class='wrap has-sidebar'>"
+    f"<div class=postBody>{STORY}</div><div class=sidebar><p>{ASIDE}</div></div>"
+    f"<div class=comment><p>{ASIDE}</div><div id=footer>{ASIDE}</div>",
     f"<article><header><h1>High water</h1></header><p>{FIRST}<div class=ad-box>{ASIDE}</div><p>{SECOND}"
     f"<form><p>{ASIDE}<input></form><div class=comments><p>{ASIDE}</div></article>",
     f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3><p>© All rights reserved. <a>Terms</a></div>",
@@ -99,7 +100,9 @@ def test_blocks_hold_the_visible_text(page, blocks):
 
 def test_no_markup_makes_reading_fail_or_slow():
     rng = random.Random(1)
-    pieces = ["<", "</", ">", "/>", "<!", "--", "=", '"', " ", "&#", "0" * 5000, *"p li td tr a b svg script hidden".split()]
+    pieces = [
+        "<", "</", ">", "/>", "<!", "--", "=", '"', " ", "&#", "0" * 5000, *"p li td tr a b svg script hidden".split()
+    ]
     for _ in range(3000):
         assert all(block.text for block in leaf_blocks("".join(rng.choices(pieces, k=30))))
     started = time.process_time()

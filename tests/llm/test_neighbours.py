@@ -43,7 +43,9 @@ def test_recall_over_many_blocks_and_a_stored_index(spark, tmp_path, monkeypatch
     assert sorted(found for (ids,) in tuples(index.select("ids")) for found in ids) == list(range(16_000))
 
     truth = dict(true_nearest(rows, 100))
-    share = len(truth.keys() & tuples(neighbours.nearest_neighbours(index, asked, beam=24), "query_id", "vec_id")) / len(truth)
+    share = len(
+        truth.keys() & tuples(neighbours.nearest_neighbours(index, asked, beam=24), "query_id", "vec_id")
+    ) / len(truth)
     assert neighbours.recall(index, asked, beam=24) == pytest.approx(share)
     assert share >= 0.9
 
@@ -62,12 +64,18 @@ def test_a_full_shard_in_which_a_third_are_near_copies():
 def test_ties_go_to_the_least_ids_among_thousands_of_copies(spark):
     rows = table(spark, [(n, [1.0, 2.0, float(n % 3)]) for n in range(3000)])
     found = neighbours.nearest_neighbours(neighbours.build_index(rows), rows.where("vec_id IN (3, 2999)"), k=3)
-    assert tuples(found, "query_id", "rank", "vec_id") == [(3, 1, 0), (3, 2, 6), (3, 3, 9), (2999, 1, 2), (2999, 2, 5), (2999, 3, 8)]
+    assert tuples(found, "query_id", "rank", "vec_id") == [
+        (3, 1, 0), (3, 2, 6), (3, 3, 9), (2999, 1, 2), (2999, 2, 5), (2999, 3, 8)
+    ]
 
 
 def test_odd_vectors_take_no_part_and_repeated_rows_count_once(spark):
-    broken = enumerate([None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]], start=10)
-    rows = table(spark, [(1, [1e200, 0.0]), (1, [1e200, 0.0]), (2, [0.0, 1e-200]), (3, [-2.0, 0.0]), (None, [1.0, 0.0]), *broken])
+    broken = enumerate(
+        [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]], start=10
+    )
+    rows = table(
+        spark, [(1, [1e200, 0.0]), (1, [1e200, 0.0]), (2, [0.0, 1e-200]), (3, [-2.0, 0.0]), (None, [1.0, 0.0]), *broken]
+    )
     found = neighbours.nearest_neighbours(neighbours.build_index(rows), rows)
     assert tuples(found) == [(1, 1, 2, 0), (1, 2, 3, -1), (2, 1, 1, 0), (2, 2, 3, 0), (3, 1, 2, 0), (3, 2, 1, -1)]
     assert neighbours.nearest_neighbours(neighbours.build_index(table(spark, [])), rows).isEmpty()

@@ -81,7 +81,9 @@ def test_the_stored_documents(spark, data_dir):
 
 def test_the_trees_find_held_out_spans(spark, model):
     rows = records(pii.find_pii(starter_examples(spark, 1500, seed=1), model))
-    true, found = ({(n, *span) for n, row in enumerate(rows) for span in places(row[name])} for name in ("spans", "pii_spans"))
+    true, found = (
+        {(n, *span) for n, row in enumerate(rows) for span in places(row[name])} for name in ("spans", "pii_spans")
+    )
     assert len(true & found) >= 0.93 * max(len(true), len(found))
 
 
@@ -126,5 +128,7 @@ def test_trees_learn_an_interaction_and_score_alike_in_sql(spark):
     forest = boosting.fit_trees(features, labels, trees=15, depth=3)
     assert ((boosting.log_odds(forest, features) > 0) == labels).all()
     table = spark.createDataFrame(enumerate(features.tolist()), "n int, inputs array<int>")
-    in_sql = [score for _, score in tuples(table.selectExpr("n", f"{boosting.log_odds_sql(forest, 'inputs')} AS score"))]
+    in_sql = [
+        score for _, score in tuples(table.selectExpr("n", f"{boosting.log_odds_sql(forest, 'inputs')} AS score"))
+    ]
     assert in_sql == pytest.approx(boosting.log_odds(forest, features))

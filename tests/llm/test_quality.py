@@ -40,7 +40,8 @@ def test_held_out_documents_are_classified_and_calibrated(spark, data_dir):
 def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     flipped = F.when(held_out, 1 - F.col("quality")).otherwise(F.col("quality"))
-    queries.read_table(spark, small_dir, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    misleading = queries.read_table(spark, small_dir, "labels").withColumn("quality", flipped)
+    misleading.write.parquet(f"{tmp_path}/labels.parquet")
     queries.read_table(spark, small_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert tuples(queries.quality_scores(spark, str(tmp_path))) == tuples(queries.quality_scores(spark, small_dir))
 

@@ -12,7 +12,9 @@ TEXTS = st.lists(st.none() | st.text(st.sampled_from("aA \t\né\x00\N{NO-BREAK S
 @given(TEXTS, st.integers(1, 5))
 def test_shingles_hash_equally_exactly_if_their_words_are_equal(texts, width):
     split = [(text or "").encode().lower().split() for text in texts]
-    runs = [[tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))] for words in split]
+    runs = [
+        [tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))] for words in split
+    ]
     hashes, counts = shingle_hashes(*word_hashes(pa.array(texts, pa.string())), width)
     assert counts.tolist() == [len(own) for own in runs]
     pairs = set(zip((run for own in runs for run in own), hashes.tolist(), strict=True))
