@@ -6,13 +6,14 @@ an over-long one. So built-in regular expressions cut the text into records and
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.distribute import ROW_GROUP_BYTES, broadcast_if_few, spread, task_count, with_group_totals
+from jobloom.distribute import ROW_GROUP_BYTES, broadcast_if_few, spread, with_group_totals
 from jobloom.functions.dates import utc_date
 from jobloom.functions.text import constant
 from jobloom.schemas import RAW_COLUMNS
+from jobloom.sources.csv_lines import numbered_records
 from jobloom.storage import existing, materialize
 
 # What spreadsheets and data tools write for a missing value.
@@ -65,7 +66,9 @@ def file_records(files: DataFrame) -> DataFrame:
     return (
         (_records_of_texts if "csv_text" in files.columns else _records_of_lines)(files)
         .withColumn("fields", _fields(F.col("record")))
-        .select("file_id", "row_no", "run_date", *map(value, range(len(RAW_COLUMNS))), problem.alias("problem"), "record")
+        .select(
+            "file_id", "row_no", "run_date", *map(value, range(len(RAW_COLUMNS))), problem.alias("problem"), "record"
+        )
         .select(
             "file_id",
             "row_no",
@@ -116,77 +119,13 @@ def _records_of_texts(files: DataFrame) -> DataFrame:
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field runs over.
-
-    A block does not know whether it begins inside quotes, so it counts its records for both cases. One row for each
-    block then tells which case holds, and how many records came before.
-    """
-    line, cases = F.col("line"), {"out": False, "in": True}
-    in_block = Window.partitionBy("file_id", "block").orderBy("line_order")
-    in_file = Window.partitionBy("file_id").orderBy("block")
-
-    def ends_inside(begins_inside: bool) -> Column:
-        fields = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
-        return F.when(line.contains('"'), F.concat(F.lit('"' * begins_inside), line).rlike(fields)).otherwise(begins_inside)
-
-    def records_begun(case: str) -> Column:
-        return F.count_if(~F.col(f"begins_{case}") & ~line.isin("", "\r")).over(in_block)
-
-    marked = materialize(
-        lines.withColumns({f"from_{case}": ends_inside(inside) for case, inside in cases.items()})
-        .withColumns({f"begins_{case}": _begins_inside(in_block, inside) for case, inside in cases.items()})
-        .withColumns({f"records_{case}": records_begun(case) for case in cases})
-    )
-
-    def by_case(inside: str, name: str) -> Column:
-        return F.when(F.col(inside), F.col(f"{name}_in")).otherwise(F.col(f"{name}_out"))
-
-    blocks = (
-        marked.groupBy("file_id", "block")
-        .agg(
-            *(F.max_by(by_case(f"begins_{case}", "from"), "line_order").alias(f"from_{case}") for case in cases),
-            *(F.max(f"records_{case}").alias(f"records_{case}") for case in cases),
-        )
-        .withColumn("inside", _begins_inside(in_file, False))
-        .select("file_id", "block", "inside", by_case("inside", "records").alias("records"))
-        .withColumn("earlier", F.sum("records").over(in_file) - F.col("records"))
-        .withColumn("records", F.sum("records").over(Window.partitionBy("file_id")))
-    )
-    numbered = marked.join(broadcast_if_few(materialize(blocks)), ["file_id", "block"]).select(
-        "file_id",
-        "run_date",
-        (F.col("records") < 2).alias("is_empty"),
-        F.greatest(F.col("earlier") + by_case("inside", "records") - 1, F.lit(0)).cast("int").alias("row_no"),
-        F.when(by_case("inside", "begins") | ~line.isin("", "\r"), F.struct("block", "line_order", "line")).alias("piece"),
-    )
-
-    def joined(pieces: DataFrame) -> DataFrame:
-        text = F.array_join(F.sort_array(F.collect_list("piece"))["line"], "\n")
-        whole = pieces.groupBy("file_id", "row_no", "run_date").agg(text.alias("record"))
-        record = F.col("record")
-        return whole.withColumn("record", F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
-
-    header = F.transform(_fields(F.col("record")), _unquoted)
-    layouts = joined(numbered.where("row_no = 0")).select("file_id", header.alias("header"))
-    data = numbered.where("row_no > 0 OR is_empty").repartition(task_count(lines.sparkSession), "file_id", "row_no")
-    return (
-        joined(data)
-        .join(broadcast_if_few(materialize(layouts.select("file_id", *_layout(F.col("header"))))), "file_id")
-        .withColumns({name: F.when(F.col("row_no") > 0, F.col(name)) for name in ("record", "row_no")})
-        .withColumn("lost", F.lit(False))
+    files, records = numbered_records(lines)
+    named = files.withColumn("header", F.transform(_fields(F.col("header")), _unquoted))
+    layouts = materialize(named.select("file_id", "run_date", "data_records", *_layout(F.col("header"))))
+    with_empty_files = records.unionByName(
+        layouts.where("data_records < 1").select("file_id"), allowMissingColumns=True
     )
-
-
-def _begins_inside(in_order: WindowSpec, at_first: bool) -> Column:
-    """Whether each piece of text begins inside quotes, from whether each ends there `from_out` and `from_in`.
-
-    A piece keeps the state, flips it, or settles it whatever it was. So the state is that of the last piece that
-    settled it, flipped as often as it was since.
-    """
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    flips = F.count_if(F.col("from_out") & ~F.col("from_in")).over(before)
-    settled = F.when(F.col("from_out") == F.col("from_in"), F.col("from_out").cast("int") + flips)
-    return (F.coalesce(F.last(settled, ignorenulls=True).over(before), F.lit(int(at_first))) + flips) % 2 == 1
+    return with_empty_files.join(broadcast_if_few(layouts), "file_id").withColumn("lost", F.lit(False))
 
 
 def _layout(header: Column) -> list[Column]:

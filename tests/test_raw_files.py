@@ -68,13 +68,23 @@ def random_texts(count, longest):
     return [rng.choice(headers) + "".join(rng.choices(pieces, k=rng.randint(0, longest))) for _ in range(count)]
 
 
-def test_files_on_disk_are_read_alike_however_they_are_cut_into_blocks(spark, tmp_path, with_settings):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_files_on_disk_are_read_alike_however_they_are_cut(
+    spark, tmp_path, with_settings, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("jobloom.distribute.BROADCAST_BYTES", broadcast_bytes)
+    small_pieces = {
+        "spark.sql.files.maxPartitionBytes": "500",
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     texts = [f"{text}\n" for text in (*random_texts(60, 25), *random_texts(20, 2000))]
     for number, text in enumerate(texts, start=1):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
-    with with_settings({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "0"}):
+    with with_settings(small_pieces):
         lines = read_raw_files(spark, str(tmp_path), RUN_DATE)
-        assert lines.select("file_id", "block").distinct().count() > len(texts) + 50
+        assert lines.select("file_id", "block").distinct().count() > len(texts) + 30
         found = file_records(lines).withColumn("file_id", F.regexp_extract("file_id", r"(\d+)\.csv", 1).cast("long"))
         assert_same_rows(usable(found), list(expected_postings(as_files(texts))))
         in_cells = file_records(frame(spark, schemas.RAW_JOB_FILES, as_files(texts)))
