@@ -20,8 +20,12 @@ def learn_categories(jobs: DataFrame, min_significance: float = 3.0) -> Learned:
     commonest category.
     """
     category = F.col("job_category")
-    terms = F.array_distinct(F.concat(marked(words("job_title"), "title"), words("job_title"), words("job_description")))
-    rows = materialize(spread(jobs).select("job_id", data_split(category != OTHER_CATEGORY), category, terms.alias("terms")))
+    terms = F.array_distinct(
+        F.concat(marked(words("job_title"), "title"), words("job_title"), words("job_description"))
+    )
+    rows = materialize(
+        spread(jobs).select("job_id", data_split(category != OTHER_CATEGORY), category, terms.alias("terms"))
+    )
     train = rows.where(in_split(TRAIN))
     sizes = materialize(train.groupBy(category).agg(F.count("*").alias("category_jobs")))
     commonest = sizes.orderBy(F.desc("category_jobs"), category).select(category).limit(1).scalar()

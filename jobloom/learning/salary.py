@@ -51,8 +51,9 @@ def learn_salaries(jobs: DataFrame, pairs: DataFrame, passes: int = 2, hash_buck
         for name in ("company_name", "location", "job_category"):
             estimated = _corrected(estimated.join(_effects(estimated, name), name, "left"))
         by_trait = estimated.withColumn("trait", F.explode("traits"))
-        of_traits = by_trait.join(_effects(by_trait, "trait"), "trait").groupBy("job_id").agg(F.avg("effect").alias("effect"))
-        estimated = _corrected(estimated.join(of_traits, "job_id", "left"))
+        of_traits = by_trait.join(_effects(by_trait, "trait"), "trait")
+        mean_effects = of_traits.groupBy("job_id").agg(F.avg("effect").alias("effect"))
+        estimated = _corrected(estimated.join(mean_effects, "job_id", "left"))
 
     bounded = F.round(F.least(F.greatest(F.exp("prediction"), F.lit(_SMALLEST)), F.lit(_LARGEST)), 2)
     predicted = F.when(F.isnotnull("prediction"), bounded).alias("predicted_salary")

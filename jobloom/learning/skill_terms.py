@@ -58,7 +58,7 @@ def discover_skill_terms(
 
 
 def _described(jobs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each description's `tokens` with known terms marked, its known `skills`, and as `traits` those and its category."""
+    """Each job's `tokens` with known terms marked, its known `skills`, and as `traits` those and its category."""
     text = F.concat(F.lit(" "), F.lower(squish_prose("job_description")))
     # Adverts repeat their own title and employer, often after a colon as if they were requirements.
     for own_name in ("job_title", "company_name"):

@@ -109,7 +109,8 @@ def topped_up_postings(
 def board_report(shortfalls: DataFrame, page_report: DataFrame) -> DataFrame:
     """For each board, its real postings and its placeholders, and how many pages failed with one of the reasons."""
     error = F.coalesce("parse_error", F.when(F.col("outcome") == "failed", F.coalesce("fetch_error", "outcome")))
-    failures = page_report.groupBy("source_name").agg(F.count(error).alias("failed_pages"), F.coalesce(F.min("parse_error"), F.min(error)).alias("reason"))
+    reason = F.coalesce(F.min("parse_error"), F.min(error)).alias("reason")
+    failures = page_report.groupBy("source_name").agg(F.count(error).alias("failed_pages"), reason)
     counts = F.col("live_count").alias("real_postings"), F.col("shortfall").alias("placeholders")
     return shortfalls.select("source_name", "quota", *counts).join(failures, "source_name", "left").fillna(0)
 

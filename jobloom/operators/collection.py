@@ -94,7 +94,9 @@ def page_postings(judged: DataFrame) -> DataFrame:
 def page_report(judged: DataFrame) -> DataFrame:
     """What became of each page of `judge_pages`, and why."""
     counts = ["card_count", "accepted_cards", "capped_cards", "posting_count"]
-    return judged.select("page_id", "source_name", "url", "scraped_at", "outcome", "fetch_error", "parse_error", *counts)
+    return judged.select(
+        "page_id", "source_name", "url", "scraped_at", "outcome", "fetch_error", "parse_error", *counts
+    )
 
 
 def crawl_health(report: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -144,6 +144,6 @@ def _identifying_columns(raw: DataFrame) -> DataFrame:
 
 
 def _listing_key() -> Column:
-    """A digest of the listing. Cleaned text is never empty and has no line breaks, so the fields cannot run together."""
+    """A digest of the listing. Cleaned text is never empty and has no line breaks, so no fields run together."""
     *names, url = LISTING_COLUMNS
     return F.unhex(F.sha2(F.concat_ws("\n", *map(or_empty, names), or_empty(squish(url))), 256))

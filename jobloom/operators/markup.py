@@ -58,7 +58,8 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _ENTITY_IN_TEXT = re.compile(r"&#?\w{1,32};?")
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&#\w{1,32};?|&\w{1,32};")
 _SELECTOR = re.compile(
-    r"(?P<tag>[A-Za-z][\w-]*)?(?P<classes>(?:\.[\w-]+)*)(?:\[(?P<name>class|href)(?:\*=['\"](?P<part>[^'\"]+)['\"])?\])?"
+    r"(?P<tag>[A-Za-z][\w-]*)?(?P<classes>(?:\.[\w-]+)*)"
+    r"(?:\[(?P<name>class|href)(?:\*=['\"](?P<part>[^'\"]+)['\"])?\])?"
     r"(?::(?:(?P<edge>first|last)-child|nth-child\((?P<nth>\d+)\)))?"
 )
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
@@ -157,7 +158,8 @@ class Outline:
         elif tag == "table" or tag in _TABLE_PARTS:
             self._end([tag], "table")
         elif tag in _STRUCTURE:
-            if not self._end(_HEADINGS if tag in _HEADINGS else [tag], "LIST" if tag == "li" else "SCOPE") and tag == "p":
+            shield = "LIST" if tag == "li" else "SCOPE"
+            if not self._end(_HEADINGS if tag in _HEADINGS else [tag], shield) and tag == "p":
                 self._push("p")
                 self._end_tag("p")
         elif tag == "br":

@@ -65,7 +65,9 @@ def database_summaries(spark: SparkSession, data_dir: str, database: Database |
     maintenance.load_database(database, DataFolder(spark, data_dir).model().with_valid_pairs())
     items = {view: key for view, (key, _) in JOB_SUMMARIES.items()}
     items |= {"skill_demand_summary": "skill_name", "salary_summary": "category"}
-    names = {"unique_locations": "location_count", "unique_categories": "category_count", "salary_avg": "average_salary_usd"}
+    names = {
+        "unique_locations": "location_count", "unique_categories": "category_count", "salary_avg": "average_salary_usd"
+    }
     views = (
         database.read(view).withColumnsRenamed(names | {item: "item"}).withColumn("view_name", F.lit(view))
         for view, item in items.items()

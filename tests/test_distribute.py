@@ -49,7 +49,9 @@ def test_a_sieve_parts_rows_without_losing_a_match(spark):
 def test_a_large_matrix_is_built_by_many_tasks(spark, with_settings):
     with with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
         axes = (spark.range(size).toDF(name).distinct() for name, size in (("row", 1500), ("column", 1999)))
-        per_task = [cells for _, cells in tuples(distribute.matrix_cells(*axes).groupBy(F.spark_partition_id()).count())]
+        per_task = [
+            cells for _, cells in tuples(distribute.matrix_cells(*axes).groupBy(F.spark_partition_id()).count())
+        ]
     assert sum(per_task) == 1500 * 1999 > 4 * max(per_task)
 
 

@@ -64,12 +64,14 @@ def test_salaries_beat_the_median_without_seeing_the_holdout(data):
 def made_up_jobs(spark, count, **columns):
     """Jobs whose given columns are SQL expressions of their number, `id`."""
     jobs = spark.range(count).selectExpr("string(abs(hash(id))) || '-' || id || abs(hash(id)) % 10 AS job_id", "id")
-    return with_missing_columns(jobs.withColumns({name: F.expr(sql) for name, sql in columns.items()}), schemas.STORED_JOBS)
+    return with_missing_columns(
+        jobs.withColumns({name: F.expr(sql) for name, sql in columns.items()}), schemas.STORED_JOBS
+    )
 
 
 def test_every_one_of_800_categories_is_learnt(spark):
     jobs = made_up_jobs(
-        spark, 24_000, job_category="'c' || id % 800", job_title="'Senior role' || id % 800", job_description="'Join us'"
+        spark, 24_000, job_category="'c' || id % 800", job_title="'Lead role' || id % 800", job_description="'Join us'"
     )
     learned = learn_categories(jobs)
     assert learned.scores["accuracy"] == 1

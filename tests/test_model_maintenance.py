@@ -146,8 +146,12 @@ def test_jobs_that_share_a_folder_lose_no_job_and_leave_no_orphan(spark, small_d
     for job in chain:
         job(spark, small_dir, str(tmp_path))
         model = Workspace(spark, str(tmp_path)).snapshot().model()
-        ids, skills, links = after = [set(tuples(table)) for table in (model.jobs[["job_id"]], model.skills, model.pairs)]
-        assert all(old >= new if job is loading.cascade_delete else old <= new for old, new in zip(before, after, strict=True))
+        ids, skills, links = after = [
+            set(tuples(table)) for table in (model.jobs[["job_id"]], model.skills, model.pairs)
+        ]
+        assert all(
+            old >= new if job is loading.cascade_delete else old <= new for old, new in zip(before, after, strict=True)
+        )
         assert links and all((job_id,) in ids and skill_id in dict(skills) for job_id, skill_id in links)
         before = after
 
@@ -171,9 +175,13 @@ def test_maintaining_a_model_equals_its_six_changes_in_sql(spark, data_dir):
     model["stored_skills"] = run_sql("merge_skill_dimension", data_dir, **model).drop_columns("origin")
     links = records(run_sql("merge_job_skills", data_dir, **model))
 
-    new = {row["job_id"] for row in records(run_sql("append_new_postings", data_dir, **model)) if row["status"] == "new"}
+    new = {
+        row["job_id"] for row in records(run_sql("append_new_postings", data_dir, **model)) if row["status"] == "new"
+    }
     appended = [job | {"load_seq": 1} for job in records(run_sql("clean_postings", data_dir)) if job["job_id"] in new]
-    rules, ids = DataFolder(spark, data_dir).vocabulary().skill, dict(tuples(model["stored_skills"], "skill_name", "skill_id"))
+    rules, ids = DataFolder(spark, data_dir).vocabulary().skill, dict(
+        tuples(model["stored_skills"], "skill_name", "skill_id")
+    )
     for job in appended:
         text = " ".join(job[name] or "" for name in ("job_title", "job_category", "job_description", "skills"))
         links += [{"job_id": job["job_id"], "skill_id": ids[skill]} for skill in brute_force.skills_in(text, rules)]

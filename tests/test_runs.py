@@ -204,7 +204,9 @@ def test_a_failing_board_is_reported_and_topped_up_while_the_others_deliver(spar
     failing = delivered[0][-1]
 
     broken = F.when(F.col("source_name") == failing, F.lit(["ul > li"])).otherwise(F.col("card_selectors"))
-    inputs |= {"profiles": inputs["profiles"].withColumn("card_selectors", broken), "templates": data["backfill_templates"]}
+    inputs |= {
+        "profiles": inputs["profiles"].withColumn("card_selectors", broken), "templates": data["backfill_templates"]
+    }
     settings = CollectionSettings(cap=None, quota=40, as_of=date(2026, 3, 15))
     counts = run_stages(workspace, data.vocabulary(), **inputs, settings=settings).counts
 
@@ -278,7 +280,9 @@ def test_the_command_line_takes_hand_kept_profiles(spark, tmp_path):
     assert tuples(Workspace(spark, str(tmp_path / "out")).export("category_summary")) == [("Healthcare", 5, 1, 1, 300)]
 
 
-@pytest.mark.parametrize(("options", "quota"), [(["--target", "1301"], 101), (["--target", "1301", "--quota", "60"], 60)])
+@pytest.mark.parametrize(
+    ("options", "quota"), [(["--target", "1301"], 101), (["--target", "1301", "--quota", "60"], 60)]
+)
 def test_the_command_line_takes_cap_target_and_quota(small_dir, workspace, options, quota):
     tables = {"--pages": "listing_pages", "--profiles": "source_profiles", "--templates": "backfill_templates"}
     inputs = [part for option, table in tables.items() for part in (option, f"{small_dir}/{table}.parquet")]
