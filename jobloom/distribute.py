@@ -26,7 +26,7 @@ ROW_GROUP_BYTES = 128 * 2**20
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 100_000
 
-# The 64-bit words of a Bloom filter. With 2 million keys in it, one other key in 150 passes.
+# The most 64-bit words of a Bloom filter. With 2 million keys in it, one other key in 150 passes.
 FILTER_WORDS = 2**19
 
 
@@ -104,23 +104,29 @@ def with_nested_totals(
 
     for depth, totals in enumerate(levels.values(), start=1):
         group = Window.partitionBy(*list(levels)[:depth], *scattered_by)
-        flagged = flagged.withColumns({name: F.coalesce(f"_hot_{name}", own.over(group)) for name, own in totals.items()})
+        flagged = flagged.withColumns(
+            {name: F.coalesce(f"_hot_{name}", own.over(group)) for name, own in totals.items()}
+        )
         added |= totals
     return flagged.select(*rows.columns, *added)
 
 
-def sieve(rows: DataFrame, key: Column | str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+def sieve(
+    rows: DataFrame, key: Column | str, keys: DataFrame, how: str = "left_semi", key_count: int | None = None
+) -> DataFrame:
     """Part `rows` by a Bloom filter of the one column of `keys`, which has the type of `key`, without moving them.
 
     `left_semi` gives all rows whose key is there, and a few more; `left_anti` gives the others. The filter has a
-    fixed size, so it can be broadcast however many the keys are, and only its rows need to go on into a shuffle.
+    bounded size, so it can be broadcast however many the keys are, and only its rows need to go on into a shuffle.
+    It is made smaller if `key_count` is known to allow that.
     """
+    words = FILTER_WORDS if key_count is None else min(2 ** (key_count // 4).bit_length(), FILTER_WORDS)
 
     def word_and_bits(value: Column | str) -> tuple[Column, Column]:
         hashed = F.xxhash64(value)
         places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-        return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)
+        return hashed.bitwiseAND(words - 1), reduce(lambda some, more: some.bitwiseOR(more), bits)
 
     word, bits = word_and_bits(keys[0])
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
