@@ -1,76 +1,90 @@
-"""Gradient-boosted trees that are fitted on a small sample and then run as one SQL expression.
+"""Gradient-boosted trees that are fitted on a small sample and then walked by a SQL expression.
 
-As an expression they can score the elements of an array in place, where a model that scores rows would need the
-array exploded and put together again.
+An expression can score the elements of an array in place, where a model that scores rows would need the array
+exploded and put together again.
 """
 
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from jobloom.llm.expressions import constant
 from jobloom.llm.fitting import sigmoid
 
+MIN_GAIN = 0.5
+_NO_SPLIT = 0, 2**31 - 1
 
-@dataclass(frozen=True)
-class Split:
-    """Go to `low` if the feature is `limit` at most, else to `high`. A leaf is a number of log odds."""
 
-    feature: int
-    limit: int
-    low: "Split | float"
-    high: "Split | float"
+class Tree(NamedTuple):
+    """A complete binary tree, level by level.
 
+    From node n a row goes to 2n + 1 if its feature is at the limit or below, and else to 2n + 2. The nodes beyond
+    the last split are the leaves, which hold log odds.
+    """
 
-def fit_trees(
-    features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float = 0.3
-) -> list[Split | float]:
+    features: list[int]
+    limits: list[int]
+    leaves: list[float]
+
+
+def fit_trees(features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float = 0.3) -> list[Tree]:
     """Newton boosting of the logistic loss over integer features, each tried at up to 16 limits."""
-    tests = [
+    splits = [
         (feature, int(limit))
         for feature, values in enumerate(features.T)
         for limit in np.unique(np.quantile(values, np.linspace(0, 1, 16, endpoint=False), method="lower"))
     ]
-    goes_low = np.column_stack([features[:, feature] <= limit for feature, limit in tests])
-
-    def grow(rows: np.ndarray, moments: np.ndarray, levels: int) -> Split | float:
-        slope, curvature = totals = moments[:, rows].sum(axis=1)
-        if levels:
-            low = moments[:, rows] @ goes_low[rows]
-            high = totals[:, None] - low
-            gains = low[0] ** 2 / (low[1] + 1) + high[0] ** 2 / (high[1] + 1) - slope**2 / (curvature + 1)
-            if gains[best := gains.argmax()] > 0.5:
-                sides = rows[goes_low[rows, best]], rows[~goes_low[rows, best]]
-                return Split(*tests[best], *(grow(side, moments, levels - 1) for side in sides))
-        return round(float(-rate * slope / (curvature + 1)), 4)
+    goes_low = np.column_stack([features[:, feature] <= limit for feature, limit in splits])
+
+    def best_split(rows: np.ndarray, moments: np.ndarray) -> tuple[int, int]:
+        both, low = moments[:, rows].sum(axis=1, keepdims=True), moments[:, rows] @ goes_low[rows]
+        of_low, of_high, of_both = (slope**2 / (curvature + 1) for slope, curvature in (low, both - low, both))
+        gains = of_low + of_high - of_both
+        return splits[gains.argmax()] if gains.max() > MIN_GAIN else _NO_SPLIT
+
+    def grow(moments: np.ndarray) -> Tree:
+        tree, rows_at = Tree([], [], []), [np.arange(len(labels))]
+        for node in range(2**depth - 1):
+            feature, limit = best_split(rows_at[node], moments)
+            low = features[rows_at[node], feature] <= limit
+            rows_at += [rows_at[node][low], rows_at[node][~low]]
+            tree.features.append(feature)
+            tree.limits.append(limit)
+        for slope, curvature in (moments[:, rows].sum(axis=1) for rows in rows_at[2**depth - 1 :]):
+            tree.leaves.append(round(float(-rate * slope / (curvature + 1)), 4))
+        return tree
 
     forest, logits = [], np.zeros(len(labels))
     for _ in range(trees):
         predicted = sigmoid(logits)
-        forest.append(grow(np.arange(len(labels)), np.array([predicted - labels, predicted * (1 - predicted)]), depth))
+        forest.append(grow(np.array([predicted - labels, predicted * (1 - predicted)])))
         logits += log_odds(forest[-1:], features)
     return forest
 
 
-def log_odds(forest: list[Split | float], features: np.ndarray) -> np.ndarray:
+def log_odds(forest: list[Tree], features: np.ndarray) -> np.ndarray:
     """The sum of the trees for each row of features."""
+    total, rows = np.zeros(len(features)), np.arange(len(features))
+    for tree in forest:
+        node = np.zeros(len(features), int)
+        for _ in range(len(tree.limits).bit_length()):
+            node = 2 * node + 1 + (features[rows, np.take(tree.features, node)] > np.take(tree.limits, node))
+        total += np.take(tree.leaves, node - len(tree.limits))
+    return total
 
-    def walk(node: Split | float) -> np.ndarray | float:
-        if not isinstance(node, Split):
-            return node
-        return np.where(features[:, node.feature] <= node.limit, walk(node.low), walk(node.high))
-
-    return sum(map(walk, forest), np.zeros(len(features)))
 
+def log_odds_column(forest: list[Tree], features: Column) -> Column:
+    """`log_odds` for an array of ints, which should be a column or a lambda variable since it is read often."""
+    levels = constant([0] * max((len(tree.limits).bit_length() for tree in forest), default=0), "array<int>")
 
-def log_odds_sql(forest: list[Split | float], features: str) -> str:
-    """`log_odds` in SQL, for the array that the expression `features` gives."""
+    def leaf(tree: Column) -> Column:
+        def descend(node: Column, _: Column) -> Column:
+            return 2 * node + 1 + (features[tree["features"][node]] > tree["limits"][node]).cast("int")
 
-    def walk(node: Split | float) -> str:
-        if not isinstance(node, Split):
-            return f"{node}D"
-        return f"if({features}[{node.feature}] <= {node.limit}, {walk(node.low)}, {walk(node.high)})"
+        return tree["leaves"][F.aggregate(levels, F.lit(0), descend) - F.size(tree["limits"])]
 
-    if len(forest) <= 1:
-        return walk(forest[0] if forest else 0.0)
-    half = len(forest) // 2
-    return f"({log_odds_sql(forest[:half], features)} + {log_odds_sql(forest[half:], features)})"
+    fields = "features array<int>, limits array<int>, leaves array<double>"
+    trees = constant([tree._asdict() for tree in forest], f"array<struct<{fields}>>")
+    return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree))

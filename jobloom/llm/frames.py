@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from jobloom.distribute import broadcast_if_few, sieve
 from jobloom.storage import materialize
 
-# So many rows of a few numbers each make a hash table of some tens of megabytes.
-BROADCAST_ROWS = 500_000
+# So many rows of a few numbers each make a hash table of about ten megabytes.
+BROADCAST_ROWS = 100_000
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -45,14 +45,13 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, keys: str | list[str], how:
     aliases = {key: unused_name(rows, f"_other_{key}") for key in keys}
     other = narrow.withColumnsRenamed(aliases)
     on = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    if narrow.count() <= BROADCAST_ROWS:
+    if (count := narrow.count()) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(other), on, how).drop(*aliases.values())
 
     first_key = F.col(keys[0]).cast("long")
-    joined = sieve(rows, first_key, narrow.select(first_key)).join(other, on, how).drop(*aliases.values())
-    if how in ("inner", "left_semi"):
-        return joined
-    return joined.unionByName(sieve(rows, first_key, narrow.select(first_key), "left_anti"), allowMissingColumns=True)
+    near, apart = (sieve(rows, first_key, narrow.select(first_key), side, count) for side in ("left_semi", "left_anti"))
+    joined = near.join(other, on, how).drop(*aliases.values())
+    return joined if how in ("inner", "left_semi") else joined.unionByName(apart, allowMissingColumns=True)
 
 
 def sample_per_class(rows: DataFrame, label: str, key: str, size: int) -> DataFrame:

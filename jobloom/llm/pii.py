@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.boosting import Split, fit_trees, log_odds, log_odds_sql
+from jobloom.llm.boosting import Tree, fit_trees, log_odds, log_odds_column
 from jobloom.llm.expressions import between, code_points, constant, let, running
 from jobloom.llm.fitting import Calibration, calibrate
 from jobloom.llm.frames import text_or_empty, unused_name
@@ -25,10 +25,14 @@ COST_OF_A_MISS = 2
 class PiiModel:
     """The trees, the map from their sum to a probability, and the least probability that redacts each kind."""
 
-    forest: list[Split | float]
+    forest: list[Tree]
     calibration: Calibration
     thresholds: Mapping[str, float]
 
+    def probability(self, proposal: Column) -> Column:
+        summed = let(features(proposal), lambda inputs: log_odds_column(self.forest, inputs))
+        return 1 / (1 + F.exp(-float(self.calibration.weights[0]) * summed - self.calibration.bias))
+
 
 def fit_pii_model(examples: DataFrame, max_candidates: int = 20_000, trees: int = 40, depth: int = 4) -> PiiModel:
     """Learn from rows of `text` and its true `spans` (kind, start, end); null spans are none.
@@ -76,25 +80,21 @@ def find_pii(documents: DataFrame, model: PiiModel, column: str = "pii_spans") -
     it. Base spans all stay, also where they overlap; any other span goes if it lies within one that stays. A null
     or empty text has no spans, and repeated rows stay repeated.
     """
-    text, found, scored = (unused_name(documents, name) for name in ("_text", "_proposals", "_scored"))
-    (slope,), bias = model.calibration.weights, model.calibration.bias
-    chance = f"1 / (1 + exp(-({slope}D * {log_odds_sql(model.forest, 'inputs')} + {bias}D)))"
+    text, kept = (unused_name(documents, name) for name in ("_text", "_kept"))
     thresholds = constant(dict(model.thresholds), "map<string, double>")
 
-    def span(proposal: Column, score: Column) -> Column:
-        base = is_base(proposal)
+    def span(proposal: Column) -> Column:
+        # A strict format is certain either way.
+        score = F.when(is_base(proposal), is_proven(proposal).cast("double")).otherwise(model.probability(proposal))
         place = (proposal[name].alias(name) for name in ("kind", "start", "end"))
-        stays = F.when(base, is_proven(proposal)).otherwise(score >= thresholds[proposal["kind"]])
-        return F.when(stays, F.struct(*place, score.alias("score"), base.alias("base")))
+        return F.struct(*place, score.alias("score"), is_base(proposal).alias("base"))
 
+    scored = F.transform(proposals(F.col(text)), span)
     return (
         documents.withColumn(text, text_or_empty())
-        .withColumn(found, proposals(F.col(text)))
-        .withColumn(scored, F.transform(found, lambda proposal: F.when(~is_base(proposal), features(proposal))))
-        .withColumn(scored, F.expr(f"transform({scored}, inputs -> if(inputs IS NULL, 1D, {chance}))"))
-        .withColumn(scored, F.filter(F.zip_with(found, scored, span), lambda kept: kept.isNotNull()))
-        .withColumn(column, _without_covered(F.col(scored)))
-        .drop(text, found, scored)
+        .withColumn(kept, F.filter(scored, lambda found: found["score"] >= thresholds[found["kind"]]))
+        .withColumn(column, _without_covered(F.col(kept)))
+        .drop(text, kept)
     )
 
 

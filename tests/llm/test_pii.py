@@ -128,7 +128,6 @@ def test_trees_learn_an_interaction_and_score_alike_in_sql(spark):
     forest = boosting.fit_trees(features, labels, trees=15, depth=3)
     assert ((boosting.log_odds(forest, features) > 0) == labels).all()
     table = spark.createDataFrame(enumerate(features.tolist()), "n int, inputs array<int>")
-    in_sql = [
-        score for _, score in tuples(table.selectExpr("n", f"{boosting.log_odds_sql(forest, 'inputs')} AS score"))
-    ]
+    scored = table.select("n", boosting.log_odds_column(forest, table["inputs"]).alias("score"))
+    in_sql = [score for _, score in tuples(scored)]
     assert in_sql == pytest.approx(boosting.log_odds(forest, features))
