@@ -15,7 +15,10 @@ SLICE_ROWS = 10_000
 def slice_bounds(
     column: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[tuple[int, int]]:
-    """The start and length of consecutive slices of texts or of integer lists. A larger value is a slice by itself."""
+    """The start and length of consecutive slices of texts or of integer lists. A larger value is a slice by itself.
+
+    After each slice Arrow returns the memory that it freed, which its allocator would keep for the worker's life.
+    """
     if pa.types.is_list(column.type):
         sizes = 4 * pc.list_value_length(column).fill_null(0).to_numpy()
     else:
@@ -26,6 +29,7 @@ def slice_bounds(
         fitting = int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1 - start
         length = min(max(fitting, 1), max_rows)
         yield start, length
+        pa.default_memory_pool().release_unused()
         start += length
 
 

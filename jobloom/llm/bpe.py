@@ -23,8 +23,8 @@ from jobloom.llm.frames import text_or_empty, with_fields
 # The published pattern that cuts a text into words for the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# So much text shares one replay. More finds more repeated words, and needs about twelve times its size in memory.
-REPLAY_BYTES = 8 * 2**20
+# So much text shares one replay. More finds more repeated words, and needs about 16 times its size in memory.
+REPLAY_BYTES = 4 * 2**20
 
 _NONE = np.iinfo(np.int32).max
 
