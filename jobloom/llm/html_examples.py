@@ -21,7 +21,7 @@ PARTS = {
     "notice": ("dialog", "cookie cookies cookie-banner consent gdpr notice alert popup modal overlay paywall"),
     "advert": ("aside", "ad ads advert adverts advertisement ad-slot adsbygoogle sponsor sponsored promo banner"),
     "sharing": ("footer", "share sharing social share-buttons tags toolbar"),
-    "form": ("form", "newsletter subscribe signup login search form"),
+    "form": ("form", "newsletter subscribe signup login search"),
     "comments": ("section", "comments comment comment-list discussion replies responses reader-comments disqus"),
     "footer": ("footer", "footer site-footer foot copyright legal colophon bottom"),
 }
@@ -78,9 +78,13 @@ class LayoutMaker:
         if "semantic" in self._styles and self._sometimes(0.5):
             middle = f"<main>{middle}</main>"
         columns = [self._some("sidebar", 0.25), self._wrapped(middle), self._some("sidebar", 0.5)]
-        if self._sometimes(0.1):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
-        return top + self._wrapped("".join(columns)) + self._some("footer", 0.85) + self._some("notice", 0.2)
+        bottom = self._some("footer", 0.85) + self._some("notice", 0.2)
+        if self._sometimes(0.15):
+            frame = self._pick("{}<table><tr><td>{}</table>{}", "<table><tr><td>{}<tr><td>{}<tr><td>{}</table>")
+            return frame.format(top, "<td>".join(columns), bottom)
+        page = top + self._wrapped("".join(columns)) + bottom
+        # Some frameworks put a whole page into one form.
+        return f"<form>{page}</form>" if self._sometimes(0.04) else page
 
     def _no_article(self) -> str:
         self._styles = ["semantic", "named"]
@@ -89,7 +93,7 @@ class LayoutMaker:
 
     def _article(self) -> str:
         style = self._pick(*self._styles)
-        title = self._main(self._pick("h1", "h1", "h1", "h2"), 12) if self._sometimes(0.9) else ""
+        title = self._main(self._pick("h1", "h1", "h1", "h1", "h2", "div"), 12) if self._sometimes(0.9) else ""
         if style != "opaque" and self._sometimes(0.25):
             title = self._pick("<header>{}</header>", '<div class="entry-header title">{}</div>').format(title)
         body = self._body()
@@ -100,9 +104,10 @@ class LayoutMaker:
 
     def _body(self) -> str:
         count = round(12 ** self._random.random())
+        tag = "div" if self._sometimes(0.15) else "p"
         if self._sometimes(0.25):
-            return "".join(self._main("p", 90) for _ in range(count))
-        tag, frame = ("div" if self._sometimes(0.15) else "p"), ("<div>{}</div>" if self._sometimes(0.06) else "{}")
+            return "".join(self._main(tag, 90) for _ in range(count))
+        frame = "<div>{}</div>" if self._sometimes(0.06) else "{}"
         pieces = (self._paragraph(tag) if self._sometimes(0.75) else self._insert(tag) for _ in range(count))
         return "".join(map(frame.format, pieces))
 
@@ -162,7 +167,8 @@ class LayoutMaker:
         elif part in ("menu", "sharing", "sidebar"):
             inner = heading + self._links(self._text(10), 10) if part == "sidebar" else self._links(phrase, 2)
         else:
-            inner = f"<p>{phrase} {self._text(12)} {self._pick('', f'<a>{self._text(3)}</a>')}</p>"
+            link = self._pick("", f"<a>{self._text(3)}</a>")
+            inner = self._pick("<p>{}</p>", "{}", "<small>{}</small>").format(f"{phrase} {self._text(12)} {link}")
             inner += self._links(self._text(2), 2) if part == "footer" and self._sometimes(0.6) else ""
         return self._part(part, style, self._wrapped(inner))
 
