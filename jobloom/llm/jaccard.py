@@ -5,7 +5,8 @@
 3. `jaccard_probe` adds the one-deletion neighbourhoods of the rest, lets each read its cheapest lists, and verifies.
 
 For classes, each document is first checked against its few likeliest partners. That joins a group of near copies
-with work in proportion to its size, and step 3 then only searches between the classes that remain.
+with work in proportion to its size, and step 3 then indexes only those documents that still share enough subsets
+with another class.
 
 A document is a non-null integer `doc_id`. Rows that repeat an id are one document, with the text of the greatest
 hash among them. A null text is an empty one. Texts of any length are read whole.

@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from jobloom.llm import jaccard, jaccard_probe, queries
 from jobloom.llm.segments import ShingleSets, Similarity, signatures
@@ -112,6 +113,17 @@ def test_a_large_group_of_near_copies_is_joined_without_its_pairs(spark, monkeyp
     assert indexed[True] == 0
 
 
+def test_failing_tasks_change_no_class(spark, families):
+    def die_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up executor loss")
+
+    table = documents(spark, families).coalesce(2)
+    found = jaccard.similarity_classes(table.mapInArrow(die_at_the_end_of_the_first_attempt, table.schema))
+    assert tuples(found.drop("n_rows")) == expected_classes(dict(enumerate(families)), jaccard.NEAR_DUPLICATE)
+
+
 def test_odd_rows_keep_their_columns_and_one_of_each_group_stays(spark):
     rng = random.Random(7)
     long, other = prose(rng, 300_000), prose(rng, 30)
