@@ -65,7 +65,7 @@ _SELECTOR = re.compile(
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
     """An element. Its descendants follow it in the outline, up to but not including position `end`."""
 
@@ -144,7 +144,8 @@ class Outline:
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
         if tag in _BLOCKS:
-            self._end(["p"], "STRUCTURE")
+            if self._depths["p"][-1]:
+                self._end(["p"], "STRUCTURE")
             if tag in _HEADINGS and self._open[-1].tag in _HEADINGS:
                 self._close_from(len(self._open) - 1)
         self._push(tag, attributes)
@@ -167,6 +168,7 @@ class Outline:
         elif tag not in ("body", "html") and not self._end([tag], "STRUCTURE"):
             if tag in _FORMATTING and self._depths[tag][-1] > self._depths["SCOPE"][-1]:
                 # As in `<a><h3>Cook</a>`: the link ends here, and the blocks that began in it go on.
+                self._end_text_node()
                 self._close(self._open[self._depths[tag][-1]])
 
     def _push(self, tag: str, attributes: str = "") -> None:
@@ -198,7 +200,6 @@ class Outline:
                 self._close(element)
 
     def _close(self, element: Element) -> None:
-        self._end_text_node()
         element.end, element.text_end = len(self._elements), self._text_length
         for name in _NAMES.get(element.tag) or [element.tag]:
             self._depths[name].pop()
@@ -231,7 +232,8 @@ def _matching(elements: list[Element], selector: str) -> list[Element]:
     if tag := (parts["tag"] or "").lower():
         elements = [element for element in elements if element.tag == tag]
     for name in parts["classes"].split(".")[1:]:
-        elements = [element for element in elements if name in element.attributes.get("class", "").split()]
+        elements = [element for element in elements if name in element.attributes.get("class", "")]
+        elements = [element for element in elements if name in element.attributes["class"].split()]
     if name := parts["name"]:
         part = parts["part"] or ""
         elements = [element for element in elements if name in element.attributes and part in element.attributes[name]]
