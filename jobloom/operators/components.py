@@ -22,6 +22,9 @@ from jobloom.storage import materialize
 
 EDGES_PER_CHUNK = 1_000_000
 
+# Most nodes have a link or two, while the centres of stars gather whole components. Their links are scattered.
+HUB_LINKS = 100
+
 # The merging code travels with its tasks, so executors need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -51,13 +54,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     both_ways = links.union(links.select("component", "node")).toDF("centre", "node")
-    least = with_group_totals(both_ways, "centre", "node", least=F.min(F.least("centre", "node")))
+    least = with_group_totals(both_ways, "centre", "node", HUB_LINKS, least=F.min(F.least("centre", "node")))
     return least.where(F.col("node") > F.col("centre")).select("node", F.col("least").alias("component")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and its lesser neighbours, to the least of them."""
-    least = with_group_totals(links, "node", "component", least=F.min("component"))
+    least = with_group_totals(links, "node", "component", HUB_LINKS, least=F.min("component"))
     relinked = F.when(F.col("component") == F.col("least"), F.col("node")).otherwise(F.col("component"))
     return least.select(relinked.alias("node"), F.col("least").alias("component"))
 
