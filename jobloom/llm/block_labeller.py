@@ -36,9 +36,9 @@ class Pages(NamedTuple):
     @classmethod
     def of(cls, pages: Sequence[list[Block]]) -> "Pages":
         blocks = [block for page in pages for block in page]
-        buckets = {path: [zlib.crc32(token.encode()) for token in path] for path in {block.path for block in blocks}}
-        tokens = np.array([bucket for block in blocks for bucket in buckets[block.path]], np.int64)
-        path = np.array([owners_of(np.array([len(block.path) for block in blocks], int)), tokens % HASH_BUCKETS])
+        hashed = {path: _path_hashes(path) for path in {block.path for block in blocks}}
+        tokens = [(at, token % HASH_BUCKETS) for at, block in enumerate(blocks) for token in hashed[block.path]]
+        path = np.array(tokens, np.int64).reshape(-1, 2).T
         hashes, counts = word_hashes(pa.array([block.text for block in blocks], pa.string()), SPLIT_AT_PUNCTUATION)
         words = np.array([owners_of(counts), hashes.view(np.int64) % HASH_BUCKETS])
         measures = np.array([row for page in pages for row in _measures(page)], np.float32).reshape(-1, MEASURES)
@@ -164,6 +164,12 @@ def _with_ones(*parts: np.ndarray) -> np.ndarray:
     return np.hstack([*parts, np.ones((len(parts[0]), 1), np.float32)])
 
 
+def _path_hashes(path: tuple[str, ...]) -> list[int]:
+    """The path's tokens, and again the outermost and the parent's: a form around a page is not one inside it."""
+    placed = [f"^{token}" for token in path[:1]] + [f">{token}" for token in path[-2:-1]]
+    return [zlib.crc32(token.encode()) for token in (*path, *placed)]
+
+
 def _measures(page: list[Block]) -> Iterator[tuple[float, ...]]:
     """For each block: its size and form, and how it lies to its neighbours, the bulk of the text and the title."""
     if not page:

@@ -98,8 +98,8 @@ class LayoutMaker:
             title = self._pick("<header>{}</header>", '<div class="entry-header title">{}</div>').format(title)
         body = self._body()
         if self._sometimes(0.5):
-            body += self._some("advert advert sidebar form notice sharing", 0.15, in_article=True) + self._body()
-        ending = self._some("sharing sidebar comments footer", 0.12, in_article=True)
+            body += self._some("advert advert sidebar form form notice sharing", 0.15, in_article=True) + self._body()
+        ending = self._some("sharing sidebar form comments footer", 0.12, in_article=True)
         return self._part("article", style, title + self._wrapped(body) + ending)
 
     def _body(self) -> str:

@@ -18,7 +18,7 @@ def fit_main_text_model(
     pages: DataFrame,
     sample_pages: int = 150,
     max_page_bytes: int = 200_000,
-    layouts: int = 2000,
+    layouts: int = 2500,
     steps: int = 600,
     seed: int = 0,
 ) -> BlockLabeller:
