@@ -17,7 +17,6 @@ import operator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.distribute import first_per_key
 from jobloom.llm.expressions import between, code_points, let, running
 from jobloom.llm.frames import text_or_empty
 from jobloom.storage import materialize
@@ -31,13 +30,14 @@ _BRANCH = ["conv_id", "leaf_id"]
 def reply_chains(turns: DataFrame) -> DataFrame:
     """Flat conversations (conv_id, turn, role, text) as trees in which each row replies to the one before.
 
-    Every row is a message, repeated ones too. Null turns come last, and equal turns in order of role and text.
+    Every row is a message, repeated ones too. Null turns come last, and equal turns by role and how the text begins.
     """
     rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    return rows.withColumn("message_id", position).select(
-        *_MESSAGE, F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"), "role", "text", F.lit(0).alias("score")
-    )
+    # Ties are broken by a short key, so that finding the paths moves no texts.
+    order = F.asc_nulls_last("turn"), "role", F.left("text", F.lit(16)), F.xxhash64("text")
+    numbered = rows.withColumn("message_id", F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)))
+    parent = F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id")
+    return numbered.select(*_MESSAGE, parent, "role", "text", F.lit(0).alias("score"))
 
 
 def format_conversations(messages: DataFrame, branches: int | None = 1, learnt_role: str = "assistant") -> DataFrame:
@@ -49,13 +49,12 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, learnt_r
     text of `learnt_role`.
 
     Null roles and texts are empty. A message whose parent is null or absent is a root. Messages without both ids,
-    and those from which no root can be reached, are on no path. Rows that repeat an id count once.
+    and those from which no root can be reached, are on no path. Rows that repeat an id are one message,
+    with the least of their values.
     """
-    content = [text_or_empty(name).alias(name) for name in ("role", "text")]
-    rows = messages.select(*_MESSAGE, "parent_id", F.col("score").try_cast("decimal(28,10)").alias("score"), *content)
-    rows = first_per_key(rows.dropna(subset=_MESSAGE).withColumn("variant", F.xxhash64("*")), _MESSAGE, "variant")
-
-    tree = materialize(rows.select(*_MESSAGE, "parent_id", "score"))
+    rows = messages.dropna(subset=_MESSAGE)
+    score = F.min(F.col("score").try_cast("decimal(28,10)")).alias("score")
+    tree = materialize(rows.groupBy(*_MESSAGE).agg(F.min("parent_id").alias("parent_id"), score))
     paths = materialize(root_to_leaf_paths(tree))
     best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("score"), F.desc("length"), "leaf_id")
     ranked = (
@@ -67,16 +66,21 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, learnt_r
     chosen = materialize(ranked if branches is None else ranked.where(F.col("branch_rank") <= branches))
 
     turn = F.struct(
-        "height",
+        (-F.col("height")).alias("position"),
         F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("head"),
         F.regexp_replace("text", r"<(\\*+)\|", r"<\\$1|").alias("body"),
         (F.col("role") == learnt_role).alias("learnt"),
     )
+
+    def is_first_of_its_message(turn: Column, at: Column) -> Column:
+        return ~F.equal_null(turn["position"], F.get("turns", at - 1)["position"])
+
     turns = (
         paths.join(chosen, _BRANCH)
-        .join(rows.select(*_MESSAGE, "role", "text"), _MESSAGE)
+        .join(rows.select(*_MESSAGE, *(text_or_empty(name).alias(name) for name in ("role", "text"))), _MESSAGE)
         .groupBy(*_BRANCH, "branch_rank", F.col("score").cast("double").alias("score"))
-        .agg(F.sort_array(F.collect_list(turn), asc=False).alias("turns"))
+        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        .withColumn("turns", F.filter("turns", is_first_of_its_message))
     )
     written = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
     transcript = {"formatted": F.array_join(written, ""), "loss_spans": _loss_spans(F.col("turns"))}
@@ -96,7 +100,8 @@ def root_to_leaf_paths(tree: DataFrame) -> DataFrame:
     while remaining:
         jumps.append(links)
         onward = links.toDF("conv_id", "parent_id", "further")
-        links = materialize(links.join(onward, ["conv_id", "parent_id"]).select(*_MESSAGE, "further").toDF(*links.columns))
+        doubled = links.join(onward, ["conv_id", "parent_id"])
+        links = materialize(doubled.select(*_MESSAGE, F.col("further").alias("parent_id")))
         before, remaining = remaining, links.count()
         if remaining == before:
             # Only replies that go round in a circle never run out of ancestors.
