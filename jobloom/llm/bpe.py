@@ -13,16 +13,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import offsets_of, owners_of, places_in, runs_of, sliced_udf, struct_of, text_bytes
+from jobloom.llm.bpe_words import SPLIT_PATTERN, split_words
 from jobloom.llm.frames import text_or_empty, with_fields
 
-# The published pattern that cuts a text into words for the 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # So much text shares one replay. More finds more repeated words, and needs about 16 times its size in memory.
 REPLAY_BYTES = 4 * 2**20
 
@@ -170,10 +167,8 @@ class _Replay:
 
 
 def _encode(texts: pa.Array, ranks: Ranks, pattern: str) -> pa.ListArray:
-    split = regex.compile(pattern).findall
-    words = [pa.array(split(text), pa.string()) for text in texts.to_pylist()]
-    word_offsets = offsets_of(np.array([len(own) for own in words]))
-    words = pa.concat_arrays(words).cast(pa.binary()).dictionary_encode()
+    words, word_offsets = split_words(texts, pattern)
+    words = words.dictionary_encode()
     ids = _Replay(words.dictionary, ranks).run().take(words.indices)
     return pa.ListArray.from_arrays(ids.offsets.take(word_offsets), ids.values)
 

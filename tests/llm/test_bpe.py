@@ -2,12 +2,16 @@
 
 import hashlib
 import random
-from itertools import product
+import sys
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from jobloom.llm import bpe, queries
+from jobloom.llm.bpe_words import split_words
 from tests.llm.support import documents, plan, with_columns_named
 from tests.support import stored_table, tuples
 
@@ -52,6 +56,31 @@ def test_odd_and_very_long_texts(spark, ranks):
     )
 
 
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"(\w)+|\W"])
+def test_words_are_the_matches_of_the_pattern_in_every_short_text(pattern):
+    texts = ["".join(text) for size in range(6) for text in product("'srel \n1é!", repeat=size)]
+    texts += ["we've I'm he'd don't IT'S", "a\x1c\x1d b\xa0c\u3000 ", ""]
+    words, offsets = split_words(pa.array(texts), pattern)
+    words, matches = words.cast(pa.string()).to_pylist(), regex.compile(pattern).finditer
+    expected = [[match[0] for match in matches(text)] for text in texts]
+    assert [words[start:end] for start, end in pairwise(offsets)] == expected
+
+
+def test_every_code_point_is_a_letter_number_or_space_where_it_is_for_tiktoken(spark):
+    # In this vocabulary a letter, a digit or a mark merges with any byte after it, unless a cut lies between them.
+    merges = [bytes(pair) for pair in product(b"a1!", range(256))]
+    ranks = bpe.Ranks.of(BYTES | {token: 256 + rank for rank, token in enumerate(merges)})
+    points = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    blocks = (points[start : start + 4096] for start in range(0, len(points), 4096))
+    assert_encodes_and_decodes(spark, ranks, [before.join(block) for block in blocks for before in "a1"])
+    assert_encodes_and_decodes(spark, ranks, [f"!{point}" for point in points if point.isspace()])
+
+
+@pytest.mark.parametrize("texts", [[None], ["", ""], ["'"], [" "]])
+def test_tables_with_hardly_any_text(spark, ranks, texts):
+    assert_encodes_and_decodes(spark, ranks, texts)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_vocabularies_whose_merges_unlock_earlier_ones(spark, seed):
     rng = random.Random(seed)
