@@ -17,14 +17,19 @@ import operator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobloom.distribute import ranked
 from jobloom.llm.expressions import between, code_points, let, running
 from jobloom.llm.frames import text_or_empty
 from jobloom.storage import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+# A conversation of more rows is never gathered in one task. The number changes the plan, not the result.
+LARGE_ROWS = 1000
+
 _MESSAGE = ["conv_id", "message_id"]
 _BRANCH = ["conv_id", "leaf_id"]
+_RANKED_BRANCH = [*_BRANCH, "branch_rank", "score"]
 
 
 def reply_chains(turns: DataFrame) -> DataFrame:
@@ -54,34 +59,22 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, learnt_r
     """
     rows = messages.dropna(subset=_MESSAGE)
     score = F.min(F.col("score").try_cast("decimal(28,10)")).alias("score")
-    tree = materialize(rows.groupBy(*_MESSAGE).agg(F.min("parent_id").alias("parent_id"), score))
-    paths = materialize(root_to_leaf_paths(tree))
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("score"), F.desc("length"), "leaf_id")
-    ranked = (
-        paths.join(tree, _MESSAGE)
-        .groupBy(*_BRANCH)
-        .agg(F.avg("score").alias("score"), F.count("*").alias("length"))
-        .withColumn("branch_rank", F.row_number().over(best_first))
-    )
-    chosen = materialize(ranked if branches is None else ranked.where(F.col("branch_rank") <= branches))
+    parent, copies = F.min("parent_id").alias("parent_id"), F.count("*").alias("copies")
+    tree = materialize(rows.groupBy(*_MESSAGE).agg(parent, score, copies))
+    chosen = materialize(_best_branches(tree, branches))
+    large = materialize(tree.groupBy("conv_id").agg(F.sum("copies").alias("size")).where(F.col("size") > LARGE_ROWS))
 
     turn = F.struct(
-        (-F.col("height")).alias("position"),
-        F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")).alias("head"),
-        F.regexp_replace("text", r"<(\\*+)\|", r"<\\$1|").alias("body"),
-        (F.col("role") == learnt_role).alias("learnt"),
-    )
-
-    def is_first_of_its_message(turn: Column, at: Column) -> Column:
-        return ~F.equal_null(turn["position"], F.get("turns", at - 1)["position"])
-
-    turns = (
-        paths.join(chosen, _BRANCH)
-        .join(rows.select(*_MESSAGE, *(text_or_empty(name).alias(name) for name in ("role", "text"))), _MESSAGE)
-        .groupBy(*_BRANCH, "branch_rank", F.col("score").cast("double").alias("score"))
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
-        .withColumn("turns", F.filter("turns", is_first_of_its_message))
+        F.concat(F.lit(TURN_START), F.url_encode(text_or_empty("role")), F.lit("\n")).alias("head"),
+        F.regexp_replace(text_or_empty(), r"<(\\*+)\|", r"<\\$1|").alias("body"),
+        (text_or_empty("role") == learnt_role).alias("learnt"),
     )
+    said = rows.select(*_MESSAGE, turn.alias("turn"))
+    if large.isEmpty():
+        turns = _turns_by_conversation(chosen, said)
+    else:
+        of_small, of_large = ([side.join(large, "conv_id", how) for side in (chosen, said)] for how in ("anti", "semi"))
+        turns = _turns_by_conversation(*of_small).unionByName(_turns_by_message(*of_large))
     written = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit(TURN_END)))
     transcript = {"formatted": F.array_join(written, ""), "loss_spans": _loss_spans(F.col("turns"))}
     return turns.withColumns(transcript).drop("turns")
@@ -136,6 +129,39 @@ def loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(let(code_points(formatted), masked), "")
 
 
+def _best_branches(tree: DataFrame, branches: int | None) -> DataFrame:
+    """The chosen branches with their ranks and scores, and the ids on their `path` from the root down."""
+    from_the_root = F.sort_array(F.collect_list(F.struct("height", "message_id")), asc=False)["message_id"]
+    steps = root_to_leaf_paths(tree).join(tree, _MESSAGE)
+    paths = steps.groupBy(*_BRANCH).agg(F.avg("score").alias("score"), from_the_root.alias("path"))
+    best_first = [F.desc_nulls_last("score"), F.size("path").desc(), "leaf_id"]
+    if branches is None:
+        paths = ranked(paths, "branch_rank", best_first, within=["conv_id"])
+    else:
+        rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(*best_first))
+        paths = paths.withColumn("branch_rank", rank).where(F.col("branch_rank") <= branches)
+    return paths.withColumn("score", F.col("score").cast("double")).select(*_RANKED_BRANCH, "path")
+
+
+def _turns_by_conversation(chosen: DataFrame, said: DataFrame) -> DataFrame:
+    """The `turns` of each branch, picked from one row of all that its conversation said. The texts move once."""
+    gathered = said.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("message_id", "turn"))).alias("said"))
+
+    def on_path(ids: Column) -> Column:
+        return F.transform("path", lambda step: F.get("said", (F.array_position(ids, step) - 1).cast("int"))["turn"])
+
+    turns = let(F.col("said.message_id"), on_path)
+    return gathered.join(chosen, "conv_id").select(*_RANKED_BRANCH, turns.alias("turns"))
+
+
+def _turns_by_message(chosen: DataFrame, said: DataFrame) -> DataFrame:
+    """The same for large conversations, whose messages stay spread over all tasks until a branch needs them."""
+    once = said.groupBy(*_MESSAGE).agg(F.min("turn").alias("turn"))
+    steps = chosen.select(*_RANKED_BRANCH, F.posexplode("path").alias("position", "message_id")).join(once, _MESSAGE)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"]
+    return steps.groupBy(*_RANKED_BRANCH).agg(in_order.alias("turns"))
+
+
 def _unescaped(body: Column) -> Column:
     return F.regexp_replace(body, r"<\\(\\*+)\|", "<$1|")
 

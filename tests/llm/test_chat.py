@@ -1,13 +1,14 @@
 """Reply trees and their transcripts. All chat turns are made up."""
 
 import random
+import re
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobloom.llm import chat, queries
-from tests.llm.support import assert_runs_in_the_jvm, with_columns_named
+from tests.llm.support import assert_runs_in_the_jvm, plan, with_columns_named
 from tests.support import records, stored_table, tuples
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
@@ -35,8 +36,9 @@ def test_the_best_branch_becomes_a_transcript(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("branches", [2, None])
-def test_random_trees_against_a_walk_from_every_leaf(spark, branches):
+@pytest.mark.parametrize(("branches", "large_rows"), [(2, chat.LARGE_ROWS), (None, chat.LARGE_ROWS), (3, 30)])
+def test_random_trees_against_a_walk_from_every_leaf(spark, monkeypatch, branches, large_rows):
+    monkeypatch.setattr(chat, "LARGE_ROWS", large_rows)
     rng, rows, expected = random.Random(1), [], []
     for conv_id in range(25):
         parents = [
@@ -109,10 +111,18 @@ def test_orphans_are_roots_and_circles_are_on_no_path(spark):
     assert tuples(chat.format_conversations(messages.limit(0))) == []
 
 
+@pytest.mark.parametrize("copies", [1, chat.LARGE_ROWS])
+def test_rows_that_repeat_an_id_are_the_least_of_them(spark, copies):
+    rows = [(1, 1, None, "user", text, None) for text in "bac"] * copies
+    (row,) = read_back(chat.format_conversations(spark.createDataFrame(rows, MESSAGES)))
+    assert row["turns"] == [("user", "a")]
+
+
 def test_the_stored_conversations(spark, data_dir):
     expected = {}
     for row in sorted(stored_table(data_dir, "conversations"), key=lambda row: row["turn"]):
         expected.setdefault(row["conv_id"], []).append((row["role"], row["text"]))
     transcripts = chat.format_conversations(chat.reply_chains(queries.read_table(spark, data_dir, "conversations")))
     assert_runs_in_the_jvm(transcripts)
+    assert set(re.findall(r"Exchange hashpartitioning\(([^)]*)#\d+L, \d+\)", plan(transcripts))) == {"conv_id"}
     assert {row["conv_id"]: row["turns"] for row in read_back(transcripts)} == expected
