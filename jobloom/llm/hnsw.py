@@ -2,8 +2,12 @@
 
 The nodes are unit vectors in random order. Layer 0 holds them all and each higher layer a shorter prefix, so node 0
 is the entry point. Every layer gives each of its nodes the same number of slots in one array, with -1 in the unused.
+
+Nodes are inserted a batch at a time. After the first few thousand, each batch searches the graph built so far for
+its neighbours, so building takes n log n steps and a shard may be as large as a task's memory allows.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +17,7 @@ from jobloom.llm.batches import offsets_of, places_in, runs_of
 # The most numbers that one step gathers from the vectors.
 _GATHERED = 2**21
 _UPPER_BEAM = 8
+_INSERTED_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -29,40 +34,15 @@ class Graph:
         sizes = [len(vectors)]
         while sizes[-1] > links:
             sizes.append(-(-sizes[-1] // links))
-        layers = [_link_layer(vectors[:size], links, candidates).ravel() for size in sizes]
-        return cls(vectors, np.array(sizes, np.int32), np.concatenate(layers))
+        layers = []
+        for size in reversed(sizes):
+            layers.append(_link_layer(vectors[:size], layers, links, candidates))
+        return cls(vectors, np.array(sizes, np.int32), np.vstack(layers[::-1]).ravel())
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """Up to `beam` near nodes for each unit query, padded with -1. All queries walk down the layers in step."""
+        """Up to `beam` near nodes for each unit query, padded with -1."""
         slots = self.neighbours.reshape(self.layer_sizes.sum(), -1)
-        found = np.zeros((len(queries), 1), np.int32)
-        for level, layer in reversed(list(enumerate(np.split(slots, offsets_of(self.layer_sizes)[1:-1])))):
-            found = self._walk(layer, queries, found, min(beam, _UPPER_BEAM) if level else beam)
-        return found
-
-    def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> np.ndarray:
-        """Best-first search: expand each query's nearest unexpanded node until its whole beam is expanded."""
-        nodes = np.full((len(queries), beam), -1, np.int32)
-        nearness = np.full(nodes.shape, -np.inf, np.float32)
-        unexpanded = np.zeros(nodes.shape, bool)
-        # The last column stands for the empty slot.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, -1] = True
-
-        active, offered = np.arange(len(queries)), entries
-        while active.size:
-            fresh = ~seen[active[:, None], offered]
-            seen[active[:, None], offered] = True
-            cosines = np.where(fresh, (self.vectors[offered] @ queries[active, :, None])[..., 0], -np.inf)
-            best = np.hstack([nearness[active], cosines]).argpartition(-beam)[:, -beam:]
-            for kept, new in ((nodes, np.where(fresh, offered, -1)), (nearness, cosines), (unexpanded, fresh)):
-                kept[active] = np.take_along_axis(np.hstack([kept[active], new]), best, 1)
-
-            active = active[unexpanded[active].any(axis=1)]
-            chosen = np.where(unexpanded[active], nearness[active], -np.inf).argmax(axis=1)
-            unexpanded[active, chosen] = False
-            offered = layer[nodes[active, chosen]]
-        return nodes
+        return _descend(self.vectors, np.split(slots, offsets_of(self.layer_sizes)[1:-1])[::-1], queries, beam)[0]
 
 
 def rows_at_once(width: int, dimensions: int) -> int:
@@ -70,32 +50,85 @@ def rows_at_once(width: int, dimensions: int) -> int:
     return max(1, _GATHERED // (width * max(dimensions, width)))
 
 
-def _link_layer(vectors: np.ndarray, links: int, candidates: int) -> np.ndarray:
-    """Insert the nodes in order. A shard is small, so a matrix product finds their nearest earlier nodes exactly."""
-    count, step = len(vectors), min(256, rows_at_once(candidates, vectors.shape[1]))
-    chosen = []
-    for start in range(0, count, step):
-        nodes = np.arange(start, min(start + step, count))
-        cosines = vectors[nodes] @ vectors[: nodes[-1] + 1].T
-        cosines[:, start:][nodes[:, None] <= nodes] = -np.inf
+def _descend(
+    vectors: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The near nodes in the last of `layers` and their cosines. All queries walk down from the first in step."""
+    entries = np.zeros((len(queries), 1), np.int32)
+    for layer in layers[:-1]:
+        entries, _ = _walk(vectors, layer, queries, entries, min(beam, _UPPER_BEAM))
+    return _walk(vectors, layers[-1], queries, entries, beam)
+
+
+def _walk(
+    vectors: np.ndarray, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Best-first search: expand each query's nearest unexpanded node until its whole beam is expanded."""
+    nodes = np.full((len(queries), beam), -1, np.int32)
+    nearness = np.full(nodes.shape, -np.inf, np.float32)
+    unexpanded = np.zeros(nodes.shape, bool)
+    # The first column stands for the empty slot.
+    seen = np.zeros((len(queries), len(layer) + 1), bool)
+    seen[:, 0] = True
+
+    active, offered = np.arange(len(queries)), entries
+    while active.size:
+        visits = active[:, None] * seen.shape[1] + 1 + offered
+        fresh = ~seen.take(visits)
+        seen.put(visits, True)
+        offered = np.where(fresh, offered, -1)
+        cosines = np.full(offered.shape, -np.inf, np.float32)
+        cosines[fresh] = np.vecdot(vectors.take(offered[fresh], 0), queries[active].repeat(fresh.sum(axis=1), 0))
+        best = np.hstack([nearness[active], cosines]).argpartition(-beam)[:, -beam:]
+        best = best + np.arange(len(active))[:, None] * (beam + offered.shape[1])
+        for kept, new in ((nodes, offered), (nearness, cosines), (unexpanded, fresh)):
+            kept[active] = np.hstack([kept[active], new]).take(best)
+
+        active = active[unexpanded[active].any(axis=1)]
+        chosen = np.where(unexpanded[active], nearness[active], -np.inf).argmax(axis=1)
+        unexpanded[active, chosen] = False
+        offered = layer[nodes[active, chosen]]
+    return nodes, nearness
+
+
+def _link_layer(vectors: np.ndarray, above: list[np.ndarray], links: int, candidates: int) -> np.ndarray:
+    """Insert the nodes in order. Each chooses among those that its search finds and those before it in its batch."""
+    step = min(_INSERTED_AT_ONCE, rows_at_once(max(candidates, 3 * links), vectors.shape[1]))
+    # With spare slots, a full node need not choose again for every further link that it gets.
+    slots = np.full((len(vectors), 3 * links), -1, np.int32)
+
+    def prune(crowded: np.ndarray) -> None:
+        for own in (crowded[at : at + step] for at in range(0, len(crowded), step)):
+            slots[own, : 2 * links], slots[own, 2 * links :] = _diverse(vectors, own, slots[own], 2 * links), -1
+
+    for start in range(0, len(vectors), step):
+        nodes = np.arange(start, min(start + step, len(vectors)))
+        # While the layer has no more nodes than a search would be offered, it is cheaper to offer them all.
+        searching = start > candidates * slots.shape[1]
+        direct = np.arange(start if searching else 0, nodes[-1] + 1, dtype=np.int32)
+        offered = np.where(direct < nodes[:, None], direct, -1)
+        cosines = np.where(offered >= 0, vectors[nodes] @ vectors[direct].T, -np.inf)
+        if searching:
+            inserted = [*(layer for layer in above if len(layer) <= start), slots[:start]]
+            found, nearness = _descend(vectors, inserted, vectors[nodes], candidates)
+            offered, cosines = np.hstack([found, offered]), np.hstack([nearness, cosines])
         nearest = cosines.argpartition(-min(candidates, cosines.shape[1]))[:, -candidates:]
-        chosen.append(_diverse(vectors, nodes, np.where(nearest < nodes[:, None], nearest, -1), links))
-    chosen = np.vstack(chosen)
-
-    # Links go both ways. A node that gets more than fit chooses again, and again after each further load.
-    later, earlier = np.nonzero(chosen >= 0)[0], chosen[chosen >= 0]
-    order = np.append(later, earlier).argsort(kind="stable")
-    sources, targets = np.append(later, earlier)[order], np.append(earlier, later)[order]
-    loads, places = np.divmod(places_in(runs_of(sources)[1]), 2 * links)
-    slots = np.full((count, 2 * links), -1, np.int32)
-    slots[sources[loads == 0], places[loads == 0]] = targets[loads == 0]
-    for load in range(1, loads.max(initial=0) + 1):
-        further = np.full_like(slots, -1)
-        further[sources[loads == load], places[loads == load]] = targets[loads == load]
-        crowded = np.flatnonzero(further[:, 0] >= 0)
-        for nodes in np.split(crowded, range(step, len(crowded), step)):
-            slots[nodes] = _diverse(vectors, nodes, np.hstack([slots[nodes], further[nodes]]), 2 * links)
-    return slots
+        slots[nodes, :links] = chosen = _diverse(vectors, nodes, np.take_along_axis(offered, nearest, 1), links)
+
+        for sources, targets in _back_links(nodes, chosen):
+            firsts, gained = runs_of(sources)
+            prune(sources[firsts][(slots[sources[firsts]] < 0).sum(axis=1) < gained])
+            slots[sources, (slots[sources] >= 0).sum(axis=1) + places_in(gained)] = targets
+    prune(np.flatnonzero(slots[:, 2 * links] >= 0))
+    return slots[:, : 2 * links]
+
+
+def _back_links(nodes: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links from the chosen back to the nodes, sorted, in loads that give none more than a row of `chosen` has."""
+    order = chosen[chosen >= 0].argsort(kind="stable")
+    sources, targets = chosen[chosen >= 0][order], nodes[np.nonzero(chosen >= 0)[0][order]]
+    loads = places_in(runs_of(sources)[1]) // chosen.shape[1]
+    return ((sources[loads == load], targets[loads == load]) for load in range(loads.max(initial=-1) + 1))
 
 
 def _diverse(vectors: np.ndarray, nodes: np.ndarray, offered: np.ndarray, limit: int) -> np.ndarray:

@@ -49,10 +49,11 @@ def build_index(embeddings: DataFrame, shard_rows: int = 10_000, links: int = 20
             "ids": ids,
         }
         lists = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
-        return pa.table({"shard": rows["shard"][:1], "dimensions": rows["dimensions"][:1], **lists})
+        return pa.table({"shard": rows["shard"][:1].cast(pa.int64()), "dimensions": rows["dimensions"][:1], **lists})
 
-    rows = _usable(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
-    by_shard = rows.repartition(task_count(rows.sparkSession), "shard").groupBy("shard", "dimensions")
+    rows = _usable(embeddings).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    # Hashing the shard numbers would give some tasks several graphs to build and others none.
+    by_shard = rows.repartitionById(min(shards, task_count(rows.sparkSession)), "shard").groupBy("shard", "dimensions")
     return materialize(by_shard.applyInArrow(build, _INDEX))
 
 

@@ -61,6 +61,25 @@ def test_a_full_shard_in_which_a_third_are_near_copies():
     assert np.mean([np.isin(true, found) for true, found in zip(truth, graph.search(asked, 96), strict=True)]) >= 0.9
 
 
+@pytest.mark.parametrize("count", [1, 2, 9, 257, 3000])
+def test_every_node_has_distinct_links_within_its_layer_and_is_found_in_clustered_vectors(count):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(30, 16))[rng.integers(30, size=count)] + 0.1 * rng.normal(size=(count, 16))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    graph = Graph.build(vectors, links=8, candidates=32)
+    for layer in np.split(graph.neighbours.reshape(-1, 16), graph.layer_sizes.cumsum()[:-1]):
+        for node, slots in enumerate(layer.tolist()):
+            linked = [other for other in slots if other >= 0]
+            assert len(set(linked) - {node}) == len(linked) >= min(8, len(layer) - 1)
+            assert max(slots) < len(layer)
+    assert (graph.search(vectors, 32) == np.arange(count)[:, None]).any(axis=1).mean() >= 0.99
+
+
+def test_each_task_builds_as_many_graphs(spark):
+    index = neighbours.build_index(table(spark, [(n, [1.0, float(n)]) for n in range(200)]))
+    assert tuples(index.selectExpr("spark_partition_id()", "shard")) == [(n, n) for n in range(neighbours.MIN_SHARDS)]
+
+
 def test_ties_go_to_the_least_ids_among_thousands_of_copies(spark):
     rows = table(spark, [(n, [1.0, 2.0, float(n % 3)]) for n in range(3000)])
     found = neighbours.nearest_neighbours(neighbours.build_index(rows), rows.where("vec_id IN (3, 2999)"), k=3)
