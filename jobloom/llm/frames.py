@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.distribute import broadcast_if_few, sieve
+from jobloom.distribute import FILTER_WORDS, broadcast_if_few, sieve
 from jobloom.storage import materialize
 
 # So many rows of a few numbers each make a hash table of about ten megabytes.
 BROADCAST_ROWS = 100_000
+# With more keys the Bloom filter passes about half of all rows, which does not pay for a second scan.
+SIEVE_ROWS = 32 * FILTER_WORDS
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -38,8 +40,8 @@ def broadcast_if_short(narrow: DataFrame) -> DataFrame:
 def join_narrow(rows: DataFrame, narrow: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join materialized rows of a few numbers to a large table, on integer keys, moving as little of it as possible.
 
-    If they are too many to broadcast, only the rows that pass a Bloom filter of their keys are shuffled. The columns
-    of `rows` keep their order.
+    If they are too many to broadcast, only the rows that pass a Bloom filter of their keys are shuffled. If they
+    would fill that filter too, `rows` are scanned and shuffled once. The columns of `rows` keep their order.
     """
     keys = [keys] if isinstance(keys, str) else keys
     aliases = {key: unused_name(rows, f"_other_{key}") for key in keys}
@@ -47,6 +49,8 @@ def join_narrow(rows: DataFrame, narrow: DataFrame, keys: str | list[str], how:
     on = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
     if (count := narrow.count()) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(other), on, how).drop(*aliases.values())
+    if count > SIEVE_ROWS:
+        return rows.join(other, on, how).drop(*aliases.values())
 
     first_key = F.col(keys[0]).cast("long")
     near, apart = (sieve(rows, first_key, narrow.select(first_key), side, count) for side in ("left_semi", "left_anti"))

@@ -6,8 +6,9 @@ from tests.support import tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_a_narrow_join_is_a_plain_join_whether_or_not_it_broadcasts(spark, monkeypatch, how, broadcast_rows):
+@pytest.mark.parametrize(("broadcast_rows", "sieve_rows"), [(0, 0), (0, 1000), (1000, 1000)])
+def test_a_narrow_join_is_a_plain_join_under_each_of_its_plans(spark, monkeypatch, how, broadcast_rows, sieve_rows):
+    monkeypatch.setattr(frames, "SIEVE_ROWS", sieve_rows)
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     rows = spark.range(300).selectExpr("'own' AS _other_key", "int(nullif(id % 100, 7)) AS key", "id AS _word")
     narrow = spark.range(0, 200, 7).selectExpr("id AS key", "-id AS value")
