@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.distribute import ROW_GROUP_BYTES, broadcast_if_few, spread, with_group_totals
+from jobloom.distribute import ROW_GROUP_BYTES, broadcast_if_few, spread, task_count, with_group_totals
 from jobloom.functions.dates import utc_date
 from jobloom.functions.text import constant
 from jobloom.schemas import RAW_COLUMNS
@@ -22,6 +22,9 @@ MISSING_TOKENS = (
     "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# The records of a larger file in a table are dealt out to all tasks before their fields are cut.
+LARGE_FILE_BYTES = 16 * 2**20
+
 # All repetition is possessive, so matching takes linear time and no stack, however long a field is.
 _QUOTED = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -110,12 +113,20 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def _records_of_texts(files: DataFrame) -> DataFrame:
-    return (
-        _with_records(files)
-        .select("file_id", "run_date", "lost", *_layout(F.col("header")), "records")
-        .select("*", F.posexplode_outer("records").alias("position", "record"))
-        .withColumn("row_no", F.col("position") + 1)
-    )
+    def records(some: DataFrame) -> DataFrame:
+        return (
+            _with_records(some)
+            .select("file_id", "run_date", "lost", *_layout(F.col("header")), "records")
+            .select("*", F.posexplode_outer("records").alias("position", "record"))
+            .withColumn("row_no", F.col("position") + 1)
+            .drop("records")
+        )
+
+    large = F.coalesce(F.octet_length("csv_text"), F.lit(0)) > LARGE_FILE_BYTES
+    if files.where(large).isEmpty():
+        return records(files)
+    dealt = records(files.where(large)).repartition(task_count(files.sparkSession), "file_id", "row_no")
+    return records(files.where(~large)).union(dealt)
 
 
 def _records_of_lines(lines: DataFrame) -> DataFrame:

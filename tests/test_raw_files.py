@@ -98,6 +98,16 @@ def test_random_text_is_read_like_a_character_by_character_reader(spark):
     assert_same_rows(audit_files(delivered), list(expected_audit(files)))
 
 
+def test_the_fields_of_a_large_file_in_a_table_are_cut_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("jobloom.sources.raw_files.LARGE_FILE_BYTES", 1000)
+    files = as_files(["job_id,salary\n" + "".join(f'{n},"a\nb"\n' for n in range(800)), None, *random_texts(40, 1500)])
+    records = file_records(frame(spark, schemas.RAW_JOB_FILES, files))
+    assert_same_rows(usable(records), list(expected_postings(files)))
+    assert tuples(records.where("file_id = 2"), "problem") == [("lost_file",)]
+    by_task = records.select("file_id", F.spark_partition_id().alias("task")).where("file_id = 1").groupBy("task")
+    assert max(count for _, count in tuples(by_task.count())) < 200
+
+
 def test_a_very_long_field_needs_no_deep_stack(spark):
     files = as_files(['job_description\n"' + 'say ""hi"",\r\n' * 200_000 + '"'])
     records = file_records(frame(spark, schemas.RAW_JOB_FILES, files))
