@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.distribute import broadcast_if_few, first_per_key, spread
+from jobloom.distribute import broadcast_if_few, first_per_key, sieve, spread
 from jobloom.functions.labels import OTHER_CATEGORY
 from jobloom.learning.features import HOLDOUT, TRAIN, Learned, data_split, in_split, marked, words
 from jobloom.storage import materialize
@@ -11,6 +11,13 @@ from jobloom.storage import materialize
 # Imaginary jobs of no category that use each word, so that a rare word cannot convince by chance.
 DOUBT = 3
 
+# So many votes of the most used terms are broadcast, if term and category are this short. All others are joined.
+COMMON_VOTES = 50_000
+COMMON_VOTE_BYTES = 160
+
+# A task holds a tally for each of its jobs and their categories, so it gets jobs with about so many terms in all.
+TERMS_PER_TASK = 1_000_000
+
 
 def learn_categories(jobs: DataFrame, min_significance: float = 3.0) -> Learned:
     """Propose a category for every job, learnt from those that have one other than `Other`.
@@ -31,9 +38,7 @@ def learn_categories(jobs: DataFrame, min_significance: float = 3.0) -> Learned:
     commonest = sizes.orderBy(F.desc("category_jobs"), category).select(category).limit(1).scalar()
 
     tallies = (
-        rows.select("job_id", F.explode("terms").alias("term"))
-        .join(broadcast_if_few(materialize(_votes(train, sizes, min_significance))), "term")
-        .select("job_id", F.inline("votes"))
+        _ballots(rows.select("job_id", "terms"), materialize(_votes(train, sizes, min_significance)))
         .groupBy("job_id", category.alias("winner"))
         .agg(F.sum("weight").alias("weight"))
     )
@@ -47,8 +52,34 @@ def learn_categories(jobs: DataFrame, min_significance: float = 3.0) -> Learned:
     return Learned(predictions, scores.first().asDict())
 
 
+def _ballots(jobs: DataFrame, votes: DataFrame) -> DataFrame:
+    """Every vote of every job's `terms`, dealt out by job to a number of tasks that grows with the text.
+
+    The votes of much used terms are looked up in the job's own task. Only rarer terms that may have a vote are
+    shuffled one by one, so a large vocabulary does not scatter all words of all jobs.
+    """
+    short = votes.where(F.octet_length("term") + F.octet_length("vote.job_category") <= COMMON_VOTE_BYTES)
+    most_used = short.orderBy(F.desc("term_jobs"), "term", "vote").limit(COMMON_VOTES)
+    common = F.broadcast(materialize(most_used.select("term", "vote")))
+    rare = votes.join(common, ["term", "vote"], "left_anti").select("term", F.col("vote").alias("rare_vote"))
+    uses = jobs.select("job_id", F.explode("terms").alias("term"))
+    rare_ballots = sieve(uses, "term", rare.select("term")).join(rare, "term").drop("term")
+
+    term_count = jobs.agg(F.sum(F.size("terms"))).first()[0] or 0
+    tasks = max(jobs.sparkSession.sparkContext.defaultParallelism, term_count // TERMS_PER_TASK + 1)
+    return (
+        jobs.unionByName(rare_ballots, allowMissingColumns=True)
+        .repartition(tasks, "job_id")
+        .select("job_id", "rare_vote", F.explode_outer("terms").alias("term"))
+        .join(common, "term", "left")
+        .select("job_id", F.coalesce("vote", "rare_vote").alias("vote"))
+        .where(F.isnotnull("vote"))
+        .select("job_id", "vote.*")
+    )
+
+
 def _votes(train: DataFrame, sizes: DataFrame, min_significance: float) -> DataFrame:
-    """For each telling term, its categories, each weighted by how far its share of the term's jobs exceeds chance.
+    """A `vote` for each telling term and category, weighted by how far its share of the term's jobs exceeds chance.
 
     A vote must be most of the term's jobs, or beyond chance by a Poisson log-likelihood of `min_significance`. Words
     that all jobs use therefore have no vote, and cannot become hot keys of the join. Weights are whole numbers, so
@@ -65,6 +96,5 @@ def _votes(train: DataFrame, sizes: DataFrame, min_significance: float) -> DataF
         .withColumn("term_jobs", F.sum(found).over(Window.partitionBy("term")))
         .join(broadcast_if_few(sizes), "job_category")
         .where((found > expected) & ((significance >= min_significance) | (found - expected >= term_jobs / 2)))
-        .groupBy("term")
-        .agg(F.collect_list(F.struct("job_category", weight)).alias("votes"))
+        .select("term", term_jobs, F.struct("job_category", weight).alias("vote"))
     )

@@ -46,3 +46,23 @@ def many_partitions(with_settings):
         {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     ):
         yield
+
+
+@pytest.fixture
+def shuffled(spark, with_settings, many_partitions, monkeypatch):
+    """Sum up a metric, such as `shuffleBytesWritten`, over the plans of all that the test has checkpointed."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return checkpoint(rows)
+
+    def total(node, metric):
+        own = node.metrics().get(metric)
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        return (own.get().value() if own.isDefined() else 0) + sum(total(child, metric) for child in children)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recorded)
+    with with_settings({"spark.sql.adaptive.enabled": "false"}):
+        yield lambda metric: sum(total(plan, metric) for plan in plans)

@@ -78,6 +78,23 @@ def test_every_one_of_800_categories_is_learnt(spark):
     assert learned.predictions.select("predicted_category").distinct().count() == 800
 
 
+def test_a_model_too_large_to_broadcast_does_not_scatter_the_words_of_all_jobs(spark, shuffled, monkeypatch):
+    monkeypatch.setattr("jobloom.distribute.BROADCAST_BYTES", 0)
+    text = repr(" ".join(f"word{n}" for n in range(50)))
+    jobs = made_up_jobs(spark, 4000, job_category="'c' || id % 2", job_title="'r' || id % 2", job_description=text)
+    assert learn_categories(jobs).scores["accuracy"] == 1
+    assert 0 < shuffled("shuffleRecordsWritten") < 10 * 4000
+
+
+def test_more_text_gets_more_tasks_and_votes_count_the_same_whether_broadcast_or_joined(data, monkeypatch):
+    expected = tuples(learn_categories(data["stored_jobs"]).predictions)
+    monkeypatch.setattr("jobloom.learning.category.COMMON_VOTES", 100)
+    monkeypatch.setattr("jobloom.learning.category.TERMS_PER_TASK", 1500)
+    predictions = learn_categories(data["stored_jobs"]).predictions
+    assert predictions.rdd.getNumPartitions() > 20
+    assert tuples(predictions) == expected
+
+
 def test_the_pay_of_every_one_of_10000_employers_is_learnt(spark):
     pay = "decimal(200 + abs(hash(id % 10000)) % 900)"
     jobs = made_up_jobs(spark, 200_000, company_name="'e' || id % 10000", job_title="'Clerk'", salary_avg=pay)
