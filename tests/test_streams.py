@@ -1,9 +1,11 @@
 """The streaming jobs under shuffled and repeated deliveries, restarts and crashes."""
 
 import random
+from datetime import UTC, datetime
 from functools import partial
 from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -122,6 +124,32 @@ def test_each_page_is_ingested_once(spark, data, deliver, crash):
     assert tuples(tables["pages"], "page_id") == sorted({(page["page_id"],) for page in pages})
 
 
+def test_python_gets_a_large_delivery_a_few_megabytes_at_a_time(deliver):
+    def sizes(batches):
+        return (pa.record_batch({"pages": [batch.num_rows], "bytes": [batch.nbytes]}) for batch in batches)
+
+    def job(pages, out_dir):
+        measured = pages.mapInArrow(sizes, "pages long, bytes long")
+        return start_publishing(measured, out_dir, lambda rows, snapshot: snapshot.append("sizes", rows))
+
+    # The pages are made up for the test.
+    tables = deliver(job, schemas.LISTING_PAGES, [{"page_id": n, "html": "x" * 100_000} for n in range(200)])
+    counts, lengths = zip(*tuples(tables["sizes"]), strict=True)
+    assert sum(counts) == 200
+    assert max(lengths) < 3 * 2**20
+
+
+def test_the_worker_that_parses_pages_also_drops_their_later_copies(spark, data, tmp_path, monkeypatch):
+    # The copies are made up for the test.
+    copies = [{"page_id": 1, "scraped_at": datetime(2026, 3, day, tzinfo=UTC)} for day in (2, 1, 3)]
+    pq.write_table(arrow_table(schemas.LISTING_PAGES, copies), tmp_path / "pages.parquet")
+    monkeypatch.setattr("jobloom.operators.cards.spread", lambda pages: pages)
+    monkeypatch.setattr(crawl, "start_publishing", lambda fresh, *_: fresh)
+    fresh = crawl.start_page_ingest(spark.read.parquet(str(tmp_path)), data["source_profiles"], VOCABULARY, "")
+    assert fresh._jdf.queryExecution().analyzed().toString().count("MapInArrow") == 1
+    assert tuples(fresh, "page_id", "scraped_at") == [(1, copies[1]["scraped_at"])]
+
+
 def test_cleaning_remembers_ids_and_keys_separately(deliver, crash):
     def rows(*sightings):
         return [{"ingest_seq": seq, "job_id": job_id, "job_title": title} for seq, job_id, title in sightings]
