@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.distribute import broadcast_if_small, first_per_key, numbered
+from jobloom.distribute import broadcast_if_small, first_per_key, join_null_safe, numbered, sieve
 from jobloom.functions.identity import duplicate_key
 from jobloom.functions.text import constant
 from jobloom.model import Model
 from jobloom.operators.cleaning import with_missing_columns
 from jobloom.schemas import CENTS, SALARY_COLUMNS, STORED_JOBS
+from jobloom.storage import materialize_columns
 
 
 def salary_out_of_range() -> Column:
@@ -53,8 +54,12 @@ def incoming_jobs(staged: DataFrame) -> DataFrame:
 
 
 def upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Insert the incoming jobs; each replaces a stored job of its id whole."""
-    return stored.join(incoming, "job_id", "left_anti").unionByName(incoming)
+    """Insert the incoming jobs; each replaces a stored job of its id whole.
+
+    Stored jobs are shuffled only if a Bloom filter finds that their id may be among the incoming ones.
+    """
+    touched, untouched = _parted_by_id(stored, incoming)
+    return touched.join(incoming, "job_id", "left_anti").unionByName(untouched).unionByName(incoming)
 
 
 def migrate(older: DataFrame) -> DataFrame:
@@ -86,7 +91,8 @@ def snapshot_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def recognise_postings(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `status` (`known_id`, `known_posting`, `refused` or `new`) and the `stored_job_id` a job is known by.
 
-    Stored jobs are reduced to one id for each duplicate key first, so a key that many share repeats no row.
+    Stored jobs are reduced to one id for each duplicate key first, so a key that many share repeats no row. Jobs are
+    matched by their ids and keys alone; the texts are shuffled only of those that may have a match.
     """
     key = duplicate_key("job_title", "company_name", "location").alias("duplicate_key")
     by_id = stored.select("job_id", F.col("job_id").alias("same_id"))
@@ -97,10 +103,19 @@ def recognise_postings(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
         .when(salary_out_of_range(), "refused")
         .otherwise("new")
     )
-    return (
-        cleaned.select("*", key)
+    jobs = materialize_columns(cleaned)
+    matches = materialize_columns(
+        jobs.select("job_id", key)
         .join(by_key, "duplicate_key", "left")
+        .distinct()
         .join(by_id, "job_id", "left")
+        .dropna(how="all", subset=["same_id", "same_posting"])
+    )
+    likely, unknown = _parted_by_id(jobs, matches)
+    matched = join_null_safe(likely.select("*", key), matches, ["job_id", "duplicate_key"], "left")
+    return (
+        materialize_columns(matched.drop("duplicate_key"))
+        .unionByName(unknown, allowMissingColumns=True)
         .select(*cleaned.columns, status.alias("status"), F.coalesce("same_id", "same_posting").alias("stored_job_id"))
     )
 
@@ -166,3 +181,9 @@ def cascade_delete(model: Model, delete_job: Column, delete_skill: Column) -> Mo
     jobs = model.jobs.where(~F.coalesce(delete_job, F.lit(False)))
     skills = model.skills.where(~F.coalesce(delete_skill, F.lit(False)))
     return Model(jobs, skills, model.pairs).with_valid_pairs()
+
+
+def _parted_by_id(jobs: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The jobs whose id the others may have, and those whose id they surely lack. Neither part is moved."""
+    ids = others.select(F.col("job_id").cast(jobs.schema["job_id"].dataType))
+    return sieve(jobs, F.col("job_id"), ids), sieve(jobs, F.col("job_id"), ids, "left_anti")

@@ -117,7 +117,7 @@ def append_new_jobs(
 
     With `tag_by`, the new jobs also get the pairs of the skills in their text; the snapshot must hold a model then.
     """
-    recognised = materialize(merging.recognise_postings(cleaned, snapshot.get("jobs", initial)))
+    recognised = merging.recognise_postings(cleaned, snapshot.get("jobs", initial))
     new, refused = (recognised.where(F.col("status") == status) for status in ("new", "refused"))
     jobs = merging.storable_jobs(new).select(*STORED_JOBS.names)
     writes = {
@@ -125,7 +125,8 @@ def append_new_jobs(
         "refused": partial(snapshot.replace, "refused_postings", merging.refused_jobs(refused[cleaned.columns])),
     }
     if tag_by is not None:
-        found = skill_pairs(tag_jobs(new, tag_by), unique_ids=True)
+        # A job has few pairs, so one shuffle by job can serve both to count them and to join them.
+        found = skill_pairs(tag_jobs(new, tag_by), unique_ids=True).repartition("job_id")
         pairs = merging.loadable_pairs(merging.resolve_pairs(found, jobs, snapshot["skills"]))
         writes["pairs"] = partial(snapshot.append, "job_skills", pairs)
     concurrently(snapshot.spark, **writes)

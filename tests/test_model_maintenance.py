@@ -9,7 +9,7 @@ from jobloom import schemas
 from jobloom.errors import IntegrityError, LoadError, MissingInputError
 from jobloom.model import Model
 from jobloom.operators.cleaning import clean_postings
-from jobloom.operators.merging import migrate
+from jobloom.operators.merging import migrate, recognise_postings, upsert
 from jobloom.plans import maintenance
 from jobloom.plans.workspace import Workspace
 from jobloom.queries import loading
@@ -125,6 +125,39 @@ def test_appending_again_finds_nothing_new(data, opened):
     assert opened().row_count("jobs") == data["stored_jobs"].count() + new
 
 
+def wordy_jobs(spark, start, end):
+    """Jobs named by their number, each with 2,048 characters that do not compress."""
+    text = "array_join(transform(sequence(1, 32), n -> sha2(id || '/' || n, 256)), '') AS job_description"
+    return migrate(spark.range(start, end).selectExpr("string(id) AS job_id", "'Cook ' || id AS job_title", text))
+
+
+def test_an_upsert_does_not_shuffle_the_texts_of_untouched_jobs(spark, shuffled):
+    incoming = wordy_jobs(spark, 1990, 2010).withColumn("location", F.lit("Kep"))
+    merged = upsert(wordy_jobs(spark, 0, 2000), incoming).checkpoint()
+    assert tuples(merged, "job_id", "location") == sorted((str(n), "Kep" if n >= 1990 else None) for n in range(2010))
+    assert 0 < shuffled("shuffleBytesWritten") < 0.1 * 2000 * 2048
+
+
+def test_recognising_postings_does_not_shuffle_the_texts_of_new_ones(spark, shuffled, monkeypatch):
+    # As checkpoints, the intermediate tables are measured too.
+    monkeypatch.setattr("jobloom.operators.merging.materialize_columns", lambda rows: rows.checkpoint(), raising=False)
+    stored = wordy_jobs(spark, 0, 3).replace({"1": "other"}, subset="job_id")
+    cleaned = wordy_jobs(spark, 0, 2000).withColumn("job_id", F.nullif("job_id", F.lit("2")))
+    recognised = recognise_postings(cleaned, stored).checkpoint()
+    known = tuples(recognised.where("status != 'new'"), "job_id", "status", "stored_job_id")
+    assert known == [("0", "known_id", "0"), ("1", "known_posting", "other"), (None, "known_posting", "2")]
+    assert_same_rows(recognised[cleaned.columns], cleaned)
+    assert 0 < shuffled("shuffleBytesWritten") < 0.1 * 2000 * 2048
+
+
+def test_valid_pairs_are_shuffled_as_one_row_for_each_job(spark, shuffled):
+    skills = spark.range(20).selectExpr("id AS skill_id", "string(id) AS skill_name")
+    links = spark.range(4000).selectExpr("string(id DIV 20) AS job_id", "id % 20 AS skill_id")
+    valid = Model(wordy_jobs(spark, 1, 200), skills, links).with_valid_pairs().pairs.checkpoint()
+    assert tuples(valid) == tuples(links.where("job_id != '0'"))
+    assert 0 < shuffled("shuffleRecordsWritten") < 1000
+
+
 def test_migration_binds_by_name_and_is_idempotent(data):
     legacy = data["legacy_jobs"]
     migrated = migrate(legacy.select(*reversed(legacy.columns)))
